@@ -6,46 +6,56 @@ the first value, and it gives the same text for the string "12" and the number 1
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from ebbwatch.functions.sql import literal, quoted
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_STRING_TOKEN = literal(r'"((?:[^"\\]++|\\.)*+"?)')
+_STRICT = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"""
+_END = "_end"
+_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
 
 # No JSON number, literal, array or object begins with this letter.
 STRING_TAG = "s"
 
 
-def _parse_whole_object(text: str, schema: str, closing_field: str) -> str:
+def _parse_whole_object(text: str, schema: str) -> str:
     """Parse the text as the first element of an array whose second element holds its checksum.
 
-    The parser reaches that second element only if the text is exactly one well-formed value.
+    The parser reaches that second element only if the text is exactly one value. The struct around
+    the array reports errors that the parser would otherwise skip over.
     """
     checksum = f"string(xxhash64({text}))"
-    wrapped = f"""concat('[', {text}, ',{{"{closing_field}":"', {checksum}, '"}}]')"""
-    parsed = f"from_json({wrapped}, {literal(f'array<{schema}>')}, {_STRICT})"
-    is_whole = f"size(pair) = 2 AND pair[1]['{closing_field}'] = {checksum}"
-    return f"transform(array({parsed}), pair -> if({is_whole}, pair[0], NULL))[0]"
+    wrapped = f"""concat('{{"pair":[', {text}, ',{{"{_END}":"', {checksum}, '"}}]}}')"""
+    wrapper = literal(f"struct<pair: array<{schema}>, error: string>")
+    is_whole = f"doc.error IS NULL AND size(doc.pair) = 2 AND doc.pair[1]['{_END}'] = {checksum}"
+    parsed = f"from_json({wrapped}, {wrapper}, {_STRICT})"
+    return f"transform(array({parsed}), doc -> if({is_whole}, doc.pair[0], NULL))[0]"
 
 
-def object_fields(text: str, names: Iterable[str]) -> str:
-    """A struct of the named top-level fields as text; null unless the text is one JSON object.
+def _struct_of_texts(names: Iterable[str]) -> str:
+    return f"struct<{', '.join(f'{quoted(name)}: string' for name in names)}>"
 
-    Of repeated names the last counts. An absent field and a JSON null both give null.
+
+def object_fields(text: str, fields: Mapping[str, str]) -> str:
+    """A struct of top-level fields as text; null unless the text is one JSON object.
+
+    ``fields`` maps each name in the struct to the exact name in the JSON. Of repeated names the
+    last counts. An absent field and a JSON null both give null.
     """
-    fields = ", ".join(f"{quoted(name)}: string" for name in [*names, "_end"])
-    return _parse_whole_object(text, f"struct<{fields}>", "_end")
+    parsed = _parse_whole_object(text, _struct_of_texts([*fields.values(), _END]))
+    return f"CAST({parsed} AS {_struct_of_texts([*fields, _END])})"
 
 
 def object_map(text: str) -> str:
     """All top-level fields as text, repeated names included; null unless it is one JSON object."""
-    return _parse_whole_object(text, "map<string, string>", "_end")
+    return _parse_whole_object(text, "map<string, string>")
 
 
 def tag_strings(text: str) -> str:
     """JSON text in which every string, field names included, begins with ``STRING_TAG``."""
-    return f"""regexp_replace({text}, {_STRING_TOKEN}, '"{STRING_TAG}$1')"""
+    string = literal(f'"{_REST_OF_STRING}')
+    return f"""regexp_replace({text}, {string}, '"{STRING_TAG}$1')"""
 
 
 def is_string(tagged: str) -> str:
@@ -54,10 +64,16 @@ def is_string(tagged: str) -> str:
 
 
 def untagged(tagged: str) -> str:
-    """A name or value parsed from tagged text, as it was sent."""
+    """A name, string, number or literal parsed from tagged text, as it was sent."""
     return f"if({is_string(tagged)}, substr({tagged}, 2), {tagged})"
 
 
+def untagged_value(tagged: str) -> str:
+    """Like ``untagged``, for values that may also be arrays or objects. Those stay JSON text."""
+    string = literal(f'"{STRING_TAG}{_REST_OF_STRING}')
+    return f"""if({is_string(tagged)}, substr({tagged}, 2), regexp_replace({tagged}, {string}, '"$1'))"""
+
+
 def json_type(tagged: str) -> str:
     """The JSON type of a value parsed from tagged text."""
     return f"""CASE

@@ -19,12 +19,14 @@ def is_finite(value: str) -> str:
 
 def all_finite(columns: Iterable[str]) -> str:
     """Whether all the named columns are finite."""
-    return "(" + " AND ".join(is_finite(quoted(name)) for name in columns) + ")"
+    # Zero times a finite number is zero; any other value makes the sum null or NaN.
+    return "(" + " + ".join(f"0D * {quoted(name)}" for name in columns) + " <=> 0D)"
 
 
 def finite_or_null(value: str) -> str:
     """The value as a double, with NaN and the infinities turned into null."""
-    return f"if({is_finite(value)}, double({value}), NULL)"
+    # This remainder is the value itself if it is finite and NaN otherwise, and reads it only once.
+    return f"nanvl(double({value}) % double('Infinity'), NULL)"
 
 
 def as_doubles(columns: Iterable[str]) -> str:
@@ -42,10 +44,14 @@ def nine_decimals(share: str) -> str:
     return f"(floor({share} * 1e9D + 0.5D) / 1e9D)"
 
 
+def zero_or_one(number: str) -> str:
+    """The number as a label: 0, 1, or else null."""
+    return f"CASE {number} WHEN 0 THEN 0 WHEN 1 THEN 1 END"
+
+
 def parse_double(text: str) -> str:
     """The finite decimal number that the text spells, exponent allowed, or else null."""
-    number = f"try_cast({text} AS double)"
-    return f"if({text} RLIKE {_DECIMAL} AND {is_finite(number)}, {number}, NULL)"
+    return finite_or_null(f"if({text} RLIKE {_DECIMAL}, try_cast({text} AS double), NULL)")
 
 
 def is_integer(text: str) -> str:

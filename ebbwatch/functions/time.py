@@ -17,9 +17,9 @@ _FIRST_MONDAY_MS = -3 * DAY_MS
 
 NANOSECONDS_PER_UNIT = {"s": 10**9, "ms": 10**6, "us": 10**3, "ns": 1}
 
-_DATE_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?"
-_WITHOUT_OFFSET = literal(_DATE_TIME + r"\z")
-_WITH_OFFSET = literal(_DATE_TIME + r"(?:Z|[+-]\d\d(?::?\d\d)?)\z")
+_ISO_DATE_TIME = literal(
+    r"^(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d)(?::?(\d\d(?:[.,]\d+)?))?(Z|[+-]\d\d(?::?\d\d)?)?\z"
+)
 
 
 def whole_periods(milliseconds: str, period_ms: int) -> str:
@@ -81,8 +81,7 @@ def to_milliseconds(epoch: str, unit: str) -> str:
 
 def parse_iso_milliseconds(text: str) -> str:
     """An ISO 8601 date-time as epoch milliseconds: UTC if it has no offset, null if impossible."""
-    zoned = f"""CASE
-        WHEN {text} RLIKE {_WITH_OFFSET} THEN {text}
-        WHEN {text} RLIKE {_WITHOUT_OFFSET} THEN concat({text}, 'Z')
-    END"""
-    return f"unix_millis(try_cast(replace({zoned}, ',', '.') AS timestamp_ltz))"
+    # Seconds and offset are put in brackets, so that a missing one shows and can be filled in.
+    parts = f"regexp_replace({text}, {_ISO_DATE_TIME}, '$1-$2-$3T$4:$5:($6)[$7]')"
+    complete = f"translate(replace(replace({parts}, '()', '00'), '[]', 'Z'), ',()[]', '.')"
+    return f"if({text} RLIKE {_ISO_DATE_TIME}, unix_millis(try_cast({complete} AS timestamp_ltz)), NULL)"

@@ -10,7 +10,7 @@ from ebbwatch.functions.time import event_date
 from ebbwatch.operators import cleaning
 from ebbwatch.runtime import concurrently, materialize, spread
 from ebbwatch.schema import EVENT_TYPES
-from ebbwatch.sources.event_table import EVENT_DATE, EventTable
+from ebbwatch.sources.event_table import EVENT_DATE, LAYOUT_COLUMNS, EventTable
 from ebbwatch.sources.incremental import StepTable
 from ebbwatch.sources.json_lines import REJECTION_REASON, parse_lines
 
@@ -59,7 +59,7 @@ def merge_deliveries(
         lines = lines.join(record.merged_files(), _DELIVERY, "left_anti")
     stored, parsed = concurrently(
         table.spark,
-        table.read_dated,
+        table.scan,
         lambda: materialize(
             parse_lines(lines)
             .selectExpr("*", f"{REJECTION_REASON} AS reason")
@@ -78,14 +78,14 @@ def merge_deliveries(
         lambda: record.files.write(step, _file_counts(parsed, inserted)),
     )
     origin = named(source=f"'{INBOX_SOURCE}'", line_no="line_id")
-    columns = map(quoted, cleaning.event_columns(stored.drop(EVENT_DATE)))
+    columns = map(quoted, cleaning.event_columns(stored.drop(*LAYOUT_COLUMNS)))
     table.add(step, inserted.select(*origin, *columns))
     return record
 
 
 def _unseen(accepted: DataFrame, stored: DataFrame, max_broadcast_hashes: int) -> DataFrame:
     """The first copy of each delivered event that equals no stored one, with its line and file."""
-    columns = cleaning.event_columns(stored.drop(EVENT_DATE))
+    columns = cleaning.event_columns(stored.drop(*LAYOUT_COLUMNS))
     undelivered = {
         name: F.lit(None).cast(stored.schema[name].dataType)
         for name in columns

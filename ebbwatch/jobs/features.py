@@ -17,7 +17,7 @@ from ebbwatch.operators import features, history, snapshots
 from ebbwatch.operators.features import LONGEST_WINDOW_MS, TRAILING_WINDOWS, VALUE_KEY
 from ebbwatch.operators.records import users_per_label
 from ebbwatch.sources.event_table import EVENT_DATE, EventTable
-from ebbwatch.sources.incremental import KeyedTable, StepTable
+from ebbwatch.sources.incremental import STEP, MergedTable, StepTable
 from ebbwatch.sources.tables import write_partitions, write_table
 
 log = logging.getLogger(__name__)
@@ -77,18 +77,19 @@ def refresh_features(table: EventTable, path: str, pages: PageNames = PageNames(
     the last refresh are added to them. Of older events only the last 30 days are read, for the
     trailing windows. The first call, and the first after the table was cleaned anew, reads all.
     """
-    events = table.read_dated()
-    totals = _update_totals(table, pages)
-    snapshot = snapshots.latest_snapshot(totals.selectExpr("last_ts AS ts"))
+    events = table.scan().where("ts IS NOT NULL")
+    totals = _updated_totals(table, events, pages)
+    snapshot = snapshots.latest_snapshot(totals.versions().selectExpr("last_ts AS ts"))
 
     start = literal(snapshot - LONGEST_WINDOW_MS)
     trailing = (
         events.where(f"({EVENT_DATE} < {event_date(start)}) IS NOT TRUE AND ts >= {start}")
         .groupBy("user_id")
-        .agg(*named(**features.trailing_counters(snapshot, pages)))
+        .agg(*named(**features.trailing_counters(pages, literal(snapshot))))
     )
     current = (
-        totals.join(trailing, "user_id", "left")
+        totals.read()
+        .join(trailing, "user_id", "left")
         .fillna(0, list(TRAILING_WINDOWS))
         .selectExpr("*", f"{literal(snapshot)} AS snapshot_ts")
         .select("user_id", "snapshot_ts", "new_events", *features.feature_columns())
@@ -96,27 +97,23 @@ def refresh_features(table: EventTable, path: str, pages: PageNames = PageNames(
     return write_table(current, path)
 
 
-def _update_totals(table: EventTable, pages: PageNames) -> DataFrame:
+def _updated_totals(table: EventTable, events: DataFrame, pages: PageNames) -> MergedTable:
     """Add the table's new steps to the users' stored counters, each step once."""
-    totals = KeyedTable(table.spark, table.annex("user_totals"), ["user_id"])
+    totals = MergedTable(table.spark, table.annex("user_totals"), features.add_tallies)
     seen = StepTable(table.spark, table.annex("user_values"))
-    applied = totals.changes.steps()
-    pending = [step for step in table.steps() if step > max(applied, default=-1)]
-    if not pending:
-        return totals.read()
+    applied, step = totals.steps(), table.steps()[-1]
+    if step in applied:
+        return totals
 
-    step, events = pending[-1], table.read(pending).where("ts IS NOT NULL")
-    values = features.distinct_values(events, pages).drop("ts")
+    added = events.where(f"{STEP} > {max(applied, default=-1)}")
+    values = features.distinct_values(added, pages).drop("ts")
     if applied:
-        known = seen.read(applied).join(events.select("user_id").distinct(), "user_id", "left_semi")
+        known = seen.read(applied).join(added.select("user_id").distinct(), "user_id", "left_semi")
         is_same = " AND ".join(f"new.{name} <=> old.{name}" for name in VALUE_KEY)
-        values = values.alias("new").join(known.alias("old"), F.expr(is_same), "left_anti")
+        values = values.alias("new").join(known.alias("old").hint("merge"), F.expr(is_same), "left_anti")
     seen.write(step, values)
 
-    counters = features.all_counters(pages) | {"new_events": f"count_if(source = '{INBOX_SOURCE}')"}
-    changed = features.tally(features.with_values(events, seen.read([step])), ["user_id"], counters)
-    if applied:
-        earlier = totals.matching(step, events.select("user_id").distinct())
-        changed = features.add_tallies(changed.unionByName(earlier), ["user_id"])
-    totals.upsert(step, changed)
-    return totals.read()
+    counters = features.event_counters(pages) | {"new_events": f"count_if(source = '{INBOX_SOURCE}')"}
+    tallies = features.tally(added, ["user_id"], counters)
+    totals.upsert(step, features.with_distinct_counts(tallies, seen.read([step]), ["user_id"]))
+    return totals

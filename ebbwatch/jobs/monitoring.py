@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 
 from ebbwatch.config import DriftSettings, ForestSettings
 from ebbwatch.functions.sql import literal
-from ebbwatch.models.comparison import trial_aucs
+from ebbwatch.models.comparison import aucs_on
 from ebbwatch.models.forest import Forest
 from ebbwatch.models.registry import Decision, ModelRegistry
 from ebbwatch.models.training import TrainingSet, fit_model
@@ -33,11 +33,23 @@ def decide_on_retraining(
 
 
 @dataclass(frozen=True)
-class _Challenger:
-    """A forest fitted on the baseline plus one batch, with the records it is judged on."""
+class _Challenge:
+    """A forest fitted on the baseline plus one batch, and how it did against a live model."""
 
     forest: Forest
-    training: TrainingSet
+    combined_rows: int
+    judged_on: DataFrame
+    old_auc: float | None
+    new_auc: float | None
+
+    @property
+    def succeeds(self) -> bool:
+        """Whether the challenger is no worse. Without both classes nothing can show that."""
+        return None not in (self.old_auc, self.new_auc) and self.new_auc >= self.old_auc
+
+    def against(self, champion: Forest) -> _Challenge:
+        """The same challenger, compared with another live model."""
+        return replace(self, old_auc=aucs_on(self.judged_on, champion)[0])
 
 
 @dataclass(frozen=True)
@@ -73,50 +85,24 @@ class Monitor:
             log.info("there is no new batch to check")
             return []
 
-        verdicts, champion, trainable = concurrently(
-            self.registry.spark,
-            lambda: self._test(batches),
-            self.registry.live,
-            lambda: {row.batch_id for row in usable_records(batches).select("batch_id").distinct().collect()},
-        )
-        due = [v.batch_id for v in verdicts if v.decision == "retrain" and v.batch_id in trainable]
-        fitted = map_concurrently(self.registry.spark, lambda batch: self._fit(batches, batch), due)
-        challengers = dict(zip(due, fitted))
-        aucs = iter(
-            trial_aucs([(forest, self._judged(c)) for c in fitted for forest in (champion, c.forest)])
-        )
+        spark = self.registry.spark
+        verdicts, first_champion = concurrently(spark, lambda: self._test(batches), self.registry.live)
+        challenges = map_concurrently(spark, lambda v: self._challenge(batches, v, first_champion), verdicts)
 
-        live_version, first_champion = champion.run_id, champion
-        origins = {e.live_version: e.batch_id for e in history if e.outcome == "promoted"}
+        live = first_champion
+        promoted_by = {entry.live_version: entry.batch_id for entry in history if entry.outcome == "promoted"}
         decisions = []
-        for verdict in verdicts:
-            decision = Decision(
-                outcome="rejected" if verdict.decision == "retrain" else "no_retrain",
-                live_version=live_version,
-                batch_id=verdict.batch_id,
-                drifted_features=verdict.drifted_features,
-                live_batch_id=origins.get(champion.run_id, BASELINE_BATCH),
-            )
-            if challenger := challengers.get(verdict.batch_id):
-                old_auc, new_auc = next(aucs), next(aucs)
-                if champion is not first_champion:
-                    [old_auc] = trial_aucs([(champion, self._judged(challenger))])
-                decision = replace(
-                    decision,
-                    outcome="kept",
-                    retrained=True,
-                    combined_rows=challenger.training.size,
-                    old_auc=old_auc,
-                    new_auc=new_auc,
-                )
-                if None not in (old_auc, new_auc) and new_auc >= old_auc:
-                    saved = self.registry.save(challenger.forest)
-                    live_version, origins[saved.run_id] = saved.run_id, verdict.batch_id
-                    decision = replace(decision, outcome="promoted", live_version=live_version)
-                    champion = saved if in_sequence else champion
-            log.info("%s", decision)
-            decisions.append(decision)
+        for verdict, challenge in zip(verdicts, challenges):
+            champion = live if in_sequence else first_champion
+            if challenge and champion is not first_champion:
+                challenge = challenge.against(champion)
+            if challenge and challenge.succeeds:
+                live = self.registry.save(challenge.forest)
+                promoted_by[live.run_id] = verdict.batch_id
+            live_batch_id = promoted_by.get(champion.run_id, BASELINE_BATCH)
+            decisions.append(_decision(verdict, challenge, live.run_id, live_batch_id))
         self.registry.record(decisions)
+        log.info("recorded %s", decisions)
         return decisions
 
     def _test(self, batches: DataFrame) -> list[Row]:
@@ -129,11 +115,32 @@ class Monitor:
         )
         return sorted(verdicts)
 
-    def _fit(self, batches: DataFrame, batch_id: int) -> _Challenger:
-        batch = usable_records(batches.where(f"batch_id = {literal(batch_id)}"))
+    def _challenge(self, batches: DataFrame, verdict: Row, champion: Forest) -> _Challenge | None:
+        """Fit and judge a challenger if the verdict calls for one and its batch has usable records."""
+        batch = usable_records(batches.where(f"batch_id = {literal(verdict.batch_id)}"))
+        if verdict.decision != "retrain" or batch.isEmpty():
+            return None
         training = TrainingSet.of(stack_batches(self.baseline, batch))
         forest = fit_model(training, self.forest_settings).to_forest(self.registry.spark)
-        return _Challenger(forest, training)
-
-    def _judged(self, challenger: _Challenger) -> DataFrame:
-        return challenger.training.records if self.holdout is None else usable_records(self.holdout)
+        judged_on = training.records if self.holdout is None else usable_records(self.holdout)
+        return _Challenge(forest, training.size, judged_on, *aucs_on(judged_on, champion, forest))
+
+
+def _decision(verdict: Row, challenge: _Challenge | None, live_version: int, live_batch_id: int) -> Decision:
+    decision = Decision(
+        outcome="rejected" if verdict.decision == "retrain" else "no_retrain",
+        live_version=live_version,
+        batch_id=verdict.batch_id,
+        drifted_features=verdict.drifted_features,
+        live_batch_id=live_batch_id,
+    )
+    if challenge is None:
+        return decision
+    return replace(
+        decision,
+        outcome="promoted" if challenge.succeeds else "kept",
+        retrained=True,
+        combined_rows=challenge.combined_rows,
+        old_auc=challenge.old_auc,
+        new_auc=challenge.new_auc,
+    )

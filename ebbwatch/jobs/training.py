@@ -204,17 +204,13 @@ def backtest(
     The five metrics go to ``backtest_metrics``; the scored users are returned.
     """
     earlier, later = snapshots.exact_snapshots(events, quantiles)
+    in_training = {"in_training": f"min(ts) <= {literal(earlier)}"}
+    both = materialize(features.features_at(events, [earlier, later], pages, extra=in_training))
+    known = events.where(events.ts <= later)
+    labelled = materialize(features.with_labels(both.where(both.snapshot_ts == earlier), known, earlier))
+    model = fit_model(TrainingSet.of(labelled), settings)
 
-    def train() -> FittedModel:
-        known = events.where(f"ts <= {literal(later)}")
-        labelled = materialize(features.labelled_features(known, earlier, pages))
-        return fit_model(TrainingSet.of(labelled), settings)
-
-    def test_records() -> DataFrame:
-        in_training = {"in_training": f"min(ts) <= {literal(earlier)}"}
-        return materialize(features.labelled_features(events, later, pages, extra=in_training))
-
-    model, tested = concurrently(events.sparkSession, train, test_records)
+    tested = features.with_labels(both.where(both.snapshot_ts == later), events, later)
     scores = model.score(tested).select("user_id", "in_training", "churn", "churn_prob")
     scores = write_table(scores, storage.join(folder, "backtest_scores"))
     metrics = evaluation.classification_metrics(scores, [], settings.threshold)

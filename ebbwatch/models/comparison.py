@@ -3,32 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ebbwatch.config import EVALUATION_THRESHOLD, SERVING_THRESHOLD
-from ebbwatch.functions.sql import literal, literals, named
+from ebbwatch.functions.sql import literals, named
 from ebbwatch.models.forest import Forest
-from ebbwatch.models.scoring import with_rounded_scores
+from ebbwatch.models.scoring import scores_by_model, with_rounded_scores
 from ebbwatch.operators import evaluation
 from ebbwatch.operators.ordered import running_totals
 from ebbwatch.operators.records import batch_ids, stack_batches, usable_records
 from ebbwatch.schema import BASELINE_BATCH
 
 
-def trial_aucs(trials: Sequence[tuple[Forest, DataFrame]]) -> list[float | None]:
-    """The ROC-AUC of each forest on the records paired with it, all from one job."""
-    if not trials:
-        return []
-    scores = (
-        with_rounded_scores(records, forest, ["churn"]).withColumn("trial", F.lit(number))
-        for number, (forest, records) in enumerate(trials)
-    )
-    aucs = evaluation.roc_auc(reduce(DataFrame.union, scores), ["trial"]).collect()
-    by_trial = {row.trial: row.roc_auc for row in aucs}
-    return [by_trial.get(number) for number in range(len(trials))]
+def aucs_on(records: DataFrame, *forests: Forest) -> list[float | None]:
+    """The ROC-AUC of each forest on the same labelled records; ``None`` if a class is missing."""
+    scores = scores_by_model(records, dict(enumerate(forests)), "model", ["churn"])
+    aucs = {row.model: row.roc_auc for row in evaluation.roc_auc(scores, ["model"]).collect()}
+    return [aucs.get(number) for number in range(len(forests))]
 
 
 def compare_on_batches(forests: Sequence[Forest], baseline: DataFrame, batches: DataFrame) -> DataFrame:
@@ -38,15 +30,7 @@ def compare_on_batches(forests: Sequence[Forest], baseline: DataFrame, batches:
     batch adds only the pairs that hold one of its rows.
     """
     records = usable_records(stack_batches(baseline, batches))
-    scores = reduce(
-        DataFrame.union,
-        (
-            with_rounded_scores(records, forest, ["batch_id", "churn"]).selectExpr(
-                "*", f"{literal(forest.run_id)} AS run_id"
-            )
-            for forest in forests
-        ),
-    )
+    scores = scores_by_model(records, {f.run_id: f for f in forests}, "run_id", ["batch_id", "churn"])
     is_old = f"batch_id = {BASELINE_BATCH}"
     ranked = running_totals(
         evaluation.score_counts(scores, ["run_id", "batch_id"]),

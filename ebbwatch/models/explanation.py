@@ -66,25 +66,22 @@ def top_contributions(records: DataFrame, forest: Forest, top: int = 3) -> DataF
 
     Each step down a tree credits its change in value to the feature it splits on (Saabas, 2014).
     """
-    entries = ", ".join(
-        f"named_struct('rank', -{nine_decimals(f'walk[{n}]')}, 'feature', {literal(name)}, "
-        f"'feature_value', double({name}), 'contribution', walk[{n}])"
-        for n, name in enumerate(forest.features, start=1)
-    )
+    entries = f"""transform(slice(walk, 2, {len(forest.features)}), (contribution, input_no) -> struct(
+        -{nine_decimals("contribution")} AS rank,
+        {feature_name(forest.features)} AS feature,
+        inputs[input_no] AS feature_value,
+        contribution AS contribution))"""
     return (
-        records.withColumn("walk", forest.contributions())
-        .selectExpr(
-            "user_id",
-            "walk[0] AS churn_prob",
-            f"posexplode(slice(sort_array(array({entries})), 1, {top})) AS (position, entry)",
-        )
+        records.select("user_id", *named(inputs=as_doubles(forest.features)))
+        .withColumn("walk", forest.contributions("inputs"))
+        .selectExpr("*", f"posexplode_outer(slice(sort_array({entries}), 1, {top})) AS (position, entry)")
         .selectExpr(
             "user_id",
             "position + 1 AS place",
             "entry.feature",
             "entry.feature_value",
             "entry.contribution",
-            "churn_prob",
+            "walk[0] AS churn_prob",
         )
     )
 

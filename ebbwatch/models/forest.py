@@ -87,9 +87,9 @@ class Forest:
         """
         return self._apply(Trees.probability, values or as_doubles(self.features))[0]
 
-    def contributions(self) -> Column:
+    def contributions(self, values: str) -> Column:
         """An array of each row's probability followed by the contribution of every input."""
-        return self._apply(Trees.contributions, as_doubles(self.features))
+        return self._apply(Trees.contributions, values)
 
     def substitution_effects(self, values: str, substitutes: str) -> Column:
         """An array of each row's probability followed by its change under each raw substitute."""

@@ -1,15 +1,66 @@
-"""A logistic regression, as a readable baseline for the forest."""
+"""A logistic regression, as a readable baseline for the forest.
+
+It is fitted by Newton's method. With two dozen terms the Hessian is tiny, and about seven passes
+over the data reach the minimum to machine precision, where a gradient method needs over a hundred.
+"""
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ebbwatch.models.training import TrainingSet
 from ebbwatch.runtime import small_table
 
+MAX_PASSES = 100
+
+# Newton's error is about the square of its last step.
+_LAST_STEP = 1e-6
+
+
+def _partition_sums(batches: Iterator[pa.RecordBatch], terms: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A partition's weighted log loss, gradient and Hessian, as numbered cells."""
+    loss, gradient, hessian = 0.0, np.zeros(len(terms)), np.zeros((len(terms), len(terms)))
+    for batch in batches:
+        inputs = batch["inputs"].flatten().to_numpy(zero_copy_only=False).reshape(-1, len(terms))
+        label, weight = batch["churn"].to_numpy(), batch["weight"].to_numpy()
+        margin = inputs @ terms
+        normalizer = np.logaddexp(0, margin)
+        probability = np.exp(margin - normalizer)
+        loss += weight @ (normalizer - label * margin)
+        gradient += (weight * (probability - label)) @ inputs
+        hessian += (inputs.T * (weight * probability * (1 - probability))) @ inputs
+    sums = np.concatenate([[loss], gradient, hessian.ravel()])
+    yield pa.record_batch({"cell": np.arange(len(sums)), "part": sums})
+
+
+def _sums(rows: DataFrame, terms: np.ndarray) -> np.ndarray:
+    parts = rows.mapInArrow(lambda batches: _partition_sums(batches, terms), "cell bigint, part double")
+    return np.array([total for _, total in sorted(parts.groupBy("cell").sum("part").collect())])
+
+
+def _minimize(training: TrainingSet, penalty: float) -> np.ndarray:
+    """The coefficients of the features, followed by the intercept."""
+    inputs = f"array({', '.join(training.scaler.expressions().values())}, 1D) AS inputs"
+    rows = training.records.selectExpr(inputs, "churn", f"{training.weight} AS weight")
+    ridge = np.array([2 * penalty] * len(training.scaler.features) + [0])
+    terms, step, lowest = np.zeros(len(ridge)), np.zeros(len(ridge)), np.inf
+    for _ in range(MAX_PASSES):
+        trial = terms + step
+        loss, gradient, hessian = np.split(_sums(rows, trial) / training.size, [1, 1 + len(ridge)])
+        objective = loss[0] + ridge @ trial**2 / 2
+        if objective > lowest and not np.isclose(objective, lowest, rtol=1e-12, atol=0):
+            step = step / 2
+            continue
+        terms, lowest = trial, objective
+        step = -np.linalg.solve(hessian.reshape(len(ridge), -1) + np.diag(ridge), gradient + ridge * terms)
+        if np.abs(step).max() < _LAST_STEP:
+            return terms + step
+    raise ArithmeticError(f"the logistic regression did not converge in {MAX_PASSES} passes")
+
 
 def odds_ratios(records: DataFrame, penalty: float = 0.005) -> DataFrame:
     """The factor by which one standard deviation of each feature changes the odds of leaving.
@@ -17,14 +68,8 @@ def odds_ratios(records: DataFrame, penalty: float = 0.005) -> DataFrame:
     The fit minimises the class-balanced mean log loss plus ``penalty`` times the squared feature
     coefficients. The 'intercept' has a row too. With one class there are no rows.
     """
-    training = TrainingSet.of(records)
-    terms = {}
+    training, rows = TrainingSet.of(records), []
     if training.has_both_classes:
-        learner = LogisticRegression(
-            regParam=2 * penalty, standardization=False, weightCol="weight", tol=1e-14, maxIter=500
-        )
-        model = learner.fit(training.vectors())
-        terms = dict(zip(training.scaler.features, model.coefficients.toArray()))
-        terms["intercept"] = model.intercept
-    rows = [{"term": term, "odds_ratio": math.exp(value)} for term, value in terms.items()]
+        ratios = zip([*training.scaler.features, "intercept"], np.exp(_minimize(training, penalty)))
+        rows = [{"term": term, "odds_ratio": ratio} for term, ratio in ratios]
     return small_table(records.sparkSession, rows, "term string, odds_ratio double")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from ebbwatch.functions.numbers import nine_decimals
 from ebbwatch.functions.sql import literal, named
 from ebbwatch.functions.time import DAY_MS
 from ebbwatch.models.forest import Forest
-from ebbwatch.operators.features import IS_PAID, user_features
+from ebbwatch.operators.features import IS_PAID, features_at
 from ebbwatch.operators.requests import decode_requests
 
 IS_PREDICTED = f"churn_prob > {literal(SERVING_THRESHOLD)}"
@@ -33,13 +33,23 @@ def with_rounded_scores(records: DataFrame, forest: Forest, keep: Sequence[str])
     return scored.selectExpr(*keep, f"{nine_decimals('churn_prob')} AS churn_prob")
 
 
+def scores_by_model(
+    records: DataFrame, forests: Mapping[int | str, Forest], key: str, keep: Sequence[str]
+) -> DataFrame:
+    """``with_rounded_scores`` for several forests in one pass; column ``key`` tells them apart."""
+    columns = [forest.probability().alias(f"_prob_{n}") for n, forest in enumerate(forests.values())]
+    pairs = ", ".join(f"{literal(name)}, {nine_decimals(f'_prob_{n}')}" for n, name in enumerate(forests))
+    stacked = f"stack({len(forests)}, {pairs}) AS ({key}, churn_prob)"
+    return records.select(*keep, *columns).selectExpr(*keep, stacked)
+
+
 def request_probabilities(requests: DataFrame, forest: Forest) -> DataFrame:
     """Replace ``body`` in a table or stream by ``valid``, ``n_defaulted`` and ``churn_prob``.
 
     Omitted features count as 0. An invalid request keeps its row and has no probability.
     """
     keep = [name for name in requests.columns if name != "body"]
-    served = ", ".join(f"coalesce({name}, 0D)" for name in forest.features)
+    served = ", ".join(f"if(valid, coalesce({name}, 0D), NULL)" for name in forest.features)
     return decode_requests(requests, forest.features).select(
         *keep, "valid", "n_defaulted", forest.probability(f"array({served})").alias("churn_prob")
     )
@@ -82,12 +92,9 @@ def score_users(
 ) -> DataFrame:
     """Each user's features at the snapshot, with probability, class and early-warning flag."""
     return (
-        user_features(events, snapshot, pages)
+        features_at(events, [snapshot], pages)
         .withColumn("churn_prob", forest.probability())
-        .select(
-            "*",
-            *named(snapshot_ts=literal(snapshot), churn_pred=f"int({IS_PREDICTED})", flagged=IS_FLAGGED),
-        )
+        .select("*", *named(churn_pred=f"int({IS_PREDICTED})", flagged=IS_FLAGGED))
     )
 
 
@@ -105,7 +112,7 @@ def at_risk_payers(
     shown = ["churn_prob", "days_since_last_activity", "events_last_30d"]
     risk = nine_decimals("churn_prob")
     return (
-        user_features(events, snapshot, pages, extra={"qualifies": qualifies})
+        features_at(events, [snapshot], pages, extra={"qualifies": qualifies})
         .where("qualifies")
         .withColumn("churn_prob", forest.probability())
         .select("user_id", *shown)

@@ -13,6 +13,9 @@ from ebbwatch.functions.sql import named
 from ebbwatch.models.training import TrainingSet, input_vector
 from ebbwatch.runtime import map_concurrently, materialize
 
+# A run has converged once no mean moves by more than this many standard deviations.
+SETTLED = 0.02
+
 
 class Segmentation(NamedTuple):
     """One row per user, and one row per segment and feature with its mean and the scaling."""
@@ -21,15 +24,20 @@ class Segmentation(NamedTuple):
     means: DataFrame
 
 
-def _best_clustering(training: TrainingSet, segments: int, seed: int, starts: int) -> KMeansModel:
-    """The tightest of several runs, since one run can settle in a poor local optimum."""
+def _with_segment(points: DataFrame, training: TrainingSet, segments: int, seeds: range) -> DataFrame:
+    """Assign by the tightest of several k-means runs, since one can settle in a poor local optimum."""
+    # MLlib fails if it finds fewer than k starting points; each of its first steps finds another.
+    k = training.records.selectExpr(*training.scaler.features).distinct().limit(segments).count()
+    if k < 2:
+        return points.selectExpr("*", "0 AS segment")
     vectors = training.vectors()
 
-    def fit(start: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed + start, maxIter=100, tol=0.02).fit(vectors)
+    def fit(seed: int) -> KMeansModel:
+        learner = KMeans(k=k, initSteps=k, seed=seed, maxIter=100, tol=SETTLED, predictionCol="segment")
+        return learner.fit(vectors)
 
-    models = map_concurrently(vectors.sparkSession, fit, range(starts))
-    return min(models, key=lambda model: model.summary.trainingCost)
+    models = map_concurrently(points.sparkSession, fit, seeds)
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
 
 def segment_users(
@@ -37,14 +45,9 @@ def segment_users(
 ) -> Segmentation:
     """Give each user a segment, their distance from its mean, and its size and churn rate."""
     training = TrainingSet.of(records)
-    model = _best_clustering(training, segments, seed, starts)
-    assigned = model.transform(records.select("user_id", "churn", input_vector(training.scaler)))
-    members = assigned.select(
-        "user_id",
-        "churn",
-        *named(segment="prediction"),
-        vector_to_array(assigned.features).alias("point"),
-    )
+    points = records.select("user_id", "churn", input_vector(training.scaler))
+    assigned = _with_segment(points, training, segments, range(seed, seed + starts))
+    members = assigned.withColumn("point", vector_to_array(assigned.features))
 
     axes = range(len(training.scaler.features))
     centre = f"array({', '.join(f'avg(point[{axis}])' for axis in axes)})"
@@ -53,7 +56,7 @@ def segment_users(
             *named(centre=centre, segment_users="count(*)", segment_churn_rate="avg(churn)")
         )
     )
-    squares = " + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in axes)
+    squares = "aggregate(zip_with(point, centre, (x, mean) -> x - mean), 0D, (sum, gap) -> sum + gap * gap)"
     users = members.join(summary, "segment").selectExpr(
         "user_id", "segment", f"sqrt({squares}) AS distance", "segment_users", "segment_churn_rate"
     )

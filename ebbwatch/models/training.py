@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
+from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -28,6 +29,16 @@ MIN_PARTITION_ROWS = 2_000
 MAX_PARTITION_ROWS = 250_000
 
 
+class _ForestModel(RandomForestRegressionModel):
+    # As a cached property, this is evaluated after every fit, at thousands of calls to the JVM.
+    trees = property(RandomForestRegressionModel.trees.func)
+
+
+class _ForestLearner(RandomForestRegressor):
+    def _create_model(self, java_model: JavaObject) -> _ForestModel:
+        return _ForestModel(java_model)
+
+
 def input_vector(scaler: Scaler) -> Column:
     """The standardised inputs of a row as the ``features`` vector that MLlib reads."""
     values = F.expr(f"array({', '.join(scaler.expressions().values())})")
@@ -62,6 +73,12 @@ class TrainingSet:
         """Whether there is anything to learn."""
         return len(self.weights) == 2
 
+    @property
+    def weight(self) -> str:
+        """The class weight of a row, as a SQL expression."""
+        stay, leave = (literal(self.weights.get(label, 1.0)) for label in (0, 1))
+        return f"if(churn = 1, {leave}, {stay})"
+
     def restricted_to(self, features: Sequence[str]) -> TrainingSet:
         """The same records with fewer inputs."""
         return replace(self, scaler=self.scaler.restricted_to(features))
@@ -77,15 +94,11 @@ class TrainingSet:
             min(cores, self.size // MIN_PARTITION_ROWS), math.ceil(self.size / MAX_PARTITION_ROWS), 1
         )
         columns = [*self.scaler.features, "churn"]
-        stay, leave = (literal(self.weights.get(label, 1.0)) for label in (0, 1))
         return (
             self.records.selectExpr(*columns)
             .repartition(partitions)
             .sortWithinPartitions(F.expr(f"xxhash64({', '.join(columns)})"))
-            .select(
-                input_vector(self.scaler),
-                *named(label="double(churn)", weight=f"if(churn = 1, {leave}, {stay})"),
-            )
+            .select(input_vector(self.scaler), *named(label="double(churn)", weight=self.weight))
         )
 
 
@@ -143,10 +156,8 @@ def fit_model(training: TrainingSet, settings: ForestSettings = ForestSettings()
     if isinstance(settings, BoostingSettings):
         learner = GBTClassifier(maxIter=settings.n_estimators, stepSize=settings.learning_rate, **shape)
     else:
-        candidates = math.isqrt(len(training.scaler.features))
-        learner = RandomForestRegressor(
-            numTrees=settings.n_estimators, featureSubsetStrategy=str(candidates), **shape
-        )
+        candidates = str(math.isqrt(len(training.scaler.features)))
+        learner = _ForestLearner(numTrees=settings.n_estimators, featureSubsetStrategy=candidates, **shape)
     return FittedModel(training.scaler, learner.fit(training.vectors()))
 
 
@@ -178,7 +189,7 @@ def _node_table(spark: SparkSession, model: RandomForestRegressionModel) -> pd.D
     # MLlib numbers each tree's nodes from 0 in depth-first order; renumber them level by level.
     tree_start = nodes.index.to_numpy() - nodes.id.to_numpy()
     splits = np.flatnonzero(~nodes.is_leaf)
-    left, right = (tree_start[splits] + nodes[side].to_numpy()[splits] for side in ("leftChild", "rightChild"))
+    left, right = ((tree_start + nodes[side].to_numpy())[splits] for side in ("leftChild", "rightChild"))
     node_no = np.ones(len(nodes), np.int32)
     for _ in range(model.getMaxDepth()):
         node_no[left], node_no[right] = 2 * node_no[splits], 2 * node_no[splits] + 1

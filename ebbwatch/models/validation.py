@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.config import ForestSettings
 from ebbwatch.functions.sql import named
+from ebbwatch.models.scoring import scores_by_model
 from ebbwatch.models.training import TrainingSet, fit_model
 from ebbwatch.operators.evaluation import roc_auc
 from ebbwatch.operators.preparation import with_stratified_folds
@@ -70,18 +71,9 @@ class CrossValidation:
             leaf_size, fold = fit
             deepest = replace(settings, max_depth=max(depths), min_samples_leaf=leaf_size)
             forest = fit_model(self._training[fold], deepest).to_forest(self.spark)
-            by_depth = {f"prob_{depth}": forest.cut_back(depth).probability() for depth in depths}
-            pairs = ", ".join(f"{depth}, prob_{depth}" for depth in depths)
-            return (
-                self._held_out(fold)
-                .withColumns(by_depth)
-                .selectExpr(
-                    f"stack({len(depths)}, {pairs}) AS (max_depth, churn_prob)",
-                    f"{leaf_size} AS min_samples_leaf",
-                    "fold",
-                    "churn",
-                )
-            )
+            by_depth = {depth: forest.cut_back(depth) for depth in depths}
+            scores = scores_by_model(self._held_out(fold), by_depth, "max_depth", ["fold", "churn"])
+            return scores.withColumn("min_samples_leaf", F.lit(leaf_size))
 
         return _stack(map_concurrently(self.spark, score, product(leaf_sizes, self.folds)))
 

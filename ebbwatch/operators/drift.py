@@ -7,6 +7,7 @@ distribution functions, tied values taken together.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 from ebbwatch.config import EVALUATION_THRESHOLD, SERVING_THRESHOLD, DriftSettings
 from ebbwatch.functions import kolmogorov
 from ebbwatch.functions.numbers import is_finite
-from ebbwatch.functions.sql import literal, named
+from ebbwatch.functions.sql import literal, literals, named
 from ebbwatch.operators.ordered import running_totals
-from ebbwatch.operators.records import feature_name, value_counts
+from ebbwatch.operators.records import feature_name, feature_values, value_counts
 from ebbwatch.runtime import small_table
 from ebbwatch.schema import BASELINE_BATCH, FEATURES
 
@@ -242,19 +243,20 @@ def _decile_edges(baseline: DataFrame) -> list[list[tuple[float, float]]]:
 
 def population_stability(baseline: DataFrame, batches: DataFrame) -> DataFrame:
     """The population stability index of every feature of every batch, over the baseline's deciles."""
-    bins, baseline_shares = [], []
-    for feature, edges in zip(FEATURES, _decile_edges(baseline)):
-        edges_below = "".join(f" + int({feature} > {literal(value)})" for value, _ in edges)
-        bins.append(f"if({is_finite(feature)}, 0{edges_below}, NULL)")
+    edge_lists, baseline_shares = [], []
+    for edges in _decile_edges(baseline):
         bounds = [0.0, *(share for _, share in edges), 1.0]
-        shares = ", ".join(literal(upper - lower) for lower, upper in zip(bounds, bounds[1:]))
-        baseline_shares.append(f"array({shares})")
+        edge_lists.append(f"array({literals(value for value, _ in edges)})")
+        baseline_shares.append(f"array({literals(upper - lower for lower, upper in pairwise(bounds))})")
 
+    edges_below = " + ".join(f"if(value > get(edges, {n}), 1, 0)" for n in range(STABILITY_BINS - 1))
     sizes = ", ".join(f"count_if(bin = {number})" for number in range(STABILITY_BINS))
     old, new = (f"greatest({share}, {_SMALLEST_SHARE}D)" for share in ("share", "sizes[i] / n_new"))
     terms = f"transform(shares, (share, i) -> ({new} - {old}) * ln({new} / {old}))"
     return (
-        batches.selectExpr("batch_id", f"posexplode(array({', '.join(bins)})) AS (input_no, bin)")
+        feature_values(batches, ["batch_id"])
+        .selectExpr("*", f"array({', '.join(edge_lists)})[input_no] AS edges")
+        .selectExpr("*", f"if({is_finite('value')}, {edges_below}, NULL) AS bin")
         .groupBy("batch_id", "input_no")
         .agg(*named(n_new="count(bin)", n_missing="count_if(bin IS NULL)", sizes=f"array({sizes})"))
         .selectExpr("*", f"array({', '.join(baseline_shares)})[input_no] AS shares")

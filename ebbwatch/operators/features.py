@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 
 from ebbwatch.config import PageNames
 from ebbwatch.functions.numbers import ratio_or_zero
-from ebbwatch.functions.sql import literal, named
+from ebbwatch.functions.sql import literal, literals, named
 from ebbwatch.functions.time import DAY_MS, day_number, elapsed_days
 from ebbwatch.schema import FEATURES
 
@@ -91,10 +91,10 @@ def tally(events: DataFrame, keys: Sequence[str], counters: Mapping[str, str]) -
     return events.groupBy(*keys).agg(*named(first_ts="min(ts)", last_ts="max(ts)", **counters))
 
 
-def add_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+def add_tallies(tallies: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
     """Merge tallies of separate events into the tally of all of them."""
-    merged = {name: f"sum({name})" for name in tallies.columns if name not in keys}
-    merged |= {"first_ts": "min(first_ts)", "last_ts": "max(last_ts)"}
+    extremes = {"first_ts": "min", "last_ts": "max"}
+    merged = {name: f"{extremes.get(name, 'sum')}({name})" for name in tallies.columns if name not in keys}
     return tallies.groupBy(*keys).agg(*named(**merged))
 
 
@@ -121,31 +121,30 @@ def distinct_values(events: DataFrame, pages: PageNames) -> DataFrame:
     return counted_values(events, pages).groupBy(*VALUE_KEY).agg(*named(ts="min(ts)"))
 
 
-def with_values(events: DataFrame, values: DataFrame) -> DataFrame:
-    """Stack distinct values under events. Having no ``ts`` or page, they move no event counter."""
-    return events.unionByName(values.drop("ts"), allowMissingColumns=True)
+def distinct_counters() -> dict[str, str]:
+    """The aggregates that turn rows of ``distinct_values`` into the four distinct counts."""
+    return {name: f"count_if(_kind = {kind})" for kind, name in enumerate(DISTINCT_COUNTS)}
 
 
-def all_counters(pages: PageNames) -> dict[str, str]:
-    """The event counters and the four distinct counts, as aggregates over ``with_values``."""
-    distinct = {name: f"count_if(_kind = {kind})" for kind, name in enumerate(DISTINCT_COUNTS)}
-    return event_counters(pages) | distinct
+def with_distinct_counts(tallies: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to each tally how many of the distinct ``values`` fall into its group."""
+    counts = values.groupBy(*keys).agg(*named(**distinct_counters()))
+    return tallies.join(counts.hint("merge"), list(keys), "left").fillna(0, DISTINCT_COUNTS)
 
 
-def trailing_counters(snapshot: int, pages: PageNames) -> dict[str, str]:
-    """The aggregates that count the events in each window that ends at the snapshot."""
+def trailing_counters(pages: PageNames, snapshot: str = "snapshot_ts") -> dict[str, str]:
+    """The aggregates that count the events in each window up to ``snapshot``, a SQL expression."""
     return {
-        name: f"""count_if({window.admits(pages)}
-            AND ts BETWEEN {literal(snapshot - window.span_ms)} AND {literal(snapshot)})"""
+        name: f"count_if(ts BETWEEN {snapshot} - {window.span_ms} AND {snapshot} AND {window.admits(pages)})"
         for name, window in TRAILING_WINDOWS.items()
     }
 
 
-def feature_columns(names: Iterable[str] = FEATURES, snapshot: str = "snapshot_ts") -> list[Column]:
-    """The named features, computed from a user's counters. ``snapshot`` is a SQL expression."""
+def feature_columns(names: Iterable[str] = FEATURES) -> list[Column]:
+    """The named features, computed from a user's counters and ``snapshot_ts``."""
     derived = {
         "tenure_days": elapsed_days("first_ts", "last_ts"),
-        "days_since_last_activity": elapsed_days("last_ts", snapshot),
+        "days_since_last_activity": elapsed_days("last_ts", "snapshot_ts"),
         "avg_events_per_session": ratio_or_zero("total_events", "total_sessions"),
         "avg_song_length": ratio_or_zero("total_listen_time", "timed_plays"),
         "error_rate": ratio_or_zero("errors", "total_events"),
@@ -155,33 +154,37 @@ def feature_columns(names: Iterable[str] = FEATURES, snapshot: str = "snapshot_t
     return named(**{name: derived.get(name, name) for name in names})
 
 
-def user_features(
+def features_at(
     events: DataFrame,
-    snapshot: int,
+    snapshots: Sequence[int],
     pages: PageNames = PageNames(),
     extra: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """The features of every user with history, from that history alone.
+    """The features of every user with history at each of a few snapshots, from that history alone.
 
-    ``extra`` names further aggregates over the same events, which are computed in the same pass.
+    The snapshots share the scans and the shuffle of distinct values. ``extra`` names further
+    aggregates over the same history.
     """
-    extra = extra or {}
-    history = events.where(f"ts <= {literal(snapshot)}")
-    counters = {**all_counters(pages), **trailing_counters(snapshot, pages), **extra}
-    totals = tally(with_values(history, distinct_values(history, pages)), ["user_id"], counters)
-    return totals.select("user_id", *feature_columns(snapshot=literal(snapshot)), *extra)
+    extra, keys = extra or {}, ["snapshot_ts", "user_id"]
+    history = events.where(f"ts <= {literal(max(snapshots))}")
 
+    def per_snapshot(rows: DataFrame) -> DataFrame:
+        each = f"explode(array({literals(sorted(set(snapshots)))})) AS snapshot_ts"
+        return rows.selectExpr("*", each).where("ts <= snapshot_ts")
 
-def labelled_features(
-    events: DataFrame,
-    snapshot: int,
-    pages: PageNames = PageNames(),
-    extra: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """``user_features`` with ``churn``: 1 for a user with no event after the snapshot, else 0."""
-    returned = events.where(f"ts > {literal(snapshot)}").select("user_id").distinct()
-    return (
-        user_features(events, snapshot, pages, extra)
-        .join(returned.selectExpr("user_id", "0 AS churn"), "user_id", "left")
-        .fillna(1, "churn")
+    counters = {**event_counters(pages), **trailing_counters(pages), **extra}
+    totals = with_distinct_counts(
+        tally(per_snapshot(history), keys, counters), per_snapshot(distinct_values(history, pages)), keys
     )
+    return totals.select(*keys, *feature_columns(), *extra)
+
+
+def with_labels(users: DataFrame, events: DataFrame, snapshot: int) -> DataFrame:
+    """Add ``churn``: 1 for a user with no event after the snapshot, else 0."""
+    returned = events.where(f"ts > {literal(snapshot)}").select("user_id").distinct()
+    return users.join(returned.selectExpr("user_id", "0 AS churn"), "user_id", "left").fillna(1, "churn")
+
+
+def labelled_features(events: DataFrame, snapshot: int, pages: PageNames = PageNames()) -> DataFrame:
+    """The feature table: ``user_id``, the features at the snapshot and ``churn``."""
+    return with_labels(features_at(events, [snapshot], pages).drop("snapshot_ts"), events, snapshot)

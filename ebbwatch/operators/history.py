@@ -21,7 +21,7 @@ from ebbwatch.functions.time import (
     whole_periods,
 )
 from ebbwatch.operators import features
-from ebbwatch.operators.features import TRAILING_WINDOWS
+from ebbwatch.operators.features import DISTINCT_COUNTS, TRAILING_WINDOWS
 from ebbwatch.runtime import materialize
 
 
@@ -40,13 +40,13 @@ def weekly_features(events: DataFrame, pages: PageNames = PageNames()) -> DataFr
     weeks = sorted(row.week for row in timed.select("week").distinct().collect())
 
     # A trailing window covers some whole weeks and the tail of the week before them.
-    counters, trailing = features.all_counters(pages), {}
-    cumulative = list(counters)
+    counters, trailing = features.event_counters(pages), {}
+    cumulative = [*counters, *DISTINCT_COUNTS]
     by_week = "PARTITION BY user_id ORDER BY week"
     for name, window in TRAILING_WINDOWS.items():
         reach, tail_ms = divmod(window.span_ms, WEEK_MS)
         in_head = f"ts < {_week_end('week')} - {tail_ms}"
-        counters[f"week_{name}"] = f"count(ts) FILTER (WHERE {window.admits(pages)})"
+        counters[f"week_{name}"] = f"count_if({window.admits(pages)})"
         counters[f"head_{name}"] = f"count_if({window.admits(pages)} AND {in_head})"
         trailing[name] = f"""
             sum(week_{name}) OVER ({by_week} RANGE {reach} PRECEDING) - coalesce(
@@ -54,7 +54,7 @@ def weekly_features(events: DataFrame, pages: PageNames = PageNames()) -> DataFr
         """
 
     first_uses = features.distinct_values(timed, pages).select("*", *named(week=week_number("ts")))
-    active = features.tally(features.with_values(timed, first_uses), keys, counters)
+    active = features.with_distinct_counts(features.tally(timed, keys, counters), first_uses, keys)
 
     # An active week also stands for the silent snapshot weeks up to the user's next active one.
     covered = f"""filter(CAST(array({literals(weeks)}) AS array<bigint>),
@@ -65,23 +65,25 @@ def weekly_features(events: DataFrame, pages: PageNames = PageNames()) -> DataFr
         .selectExpr("*", f"explode({covered}) AS week")
         .selectExpr(
             *keys,
+            "next_week",
             "first_ts",
             "last_ts",
-            *(f"if(week = active_week, {name}, 0) AS {name}" for name in counters),
+            *(f"if(week = active_week, {name}, 0) AS {name}" for name in [*counters, *DISTINCT_COUNTS]),
         )
     )
+    so_far = f"{by_week} ROWS UNBOUNDED PRECEDING"
     totals = grid.select(
         *keys,
+        "next_week",
         "last_ts",
         *named(
             snapshot_ts=_week_end("week"),
-            first_ts=f"min(first_ts) OVER ({by_week})",
-            final_ts="max(last_ts) OVER (PARTITION BY user_id)",
-            **{name: f"sum({name}) OVER ({by_week})" for name in cumulative},
+            first_ts=f"min(first_ts) OVER ({so_far})",
+            **{name: f"sum({name}) OVER ({so_far})" for name in cumulative},
             **trailing,
         ),
     )
-    churn = f"if(week < {literal(max(weeks, default=0))}, int(final_ts = last_ts), NULL)"
+    churn = f"if(week < {literal(max(weeks, default=0))}, int(next_week IS NULL), NULL)"
     return totals.select("snapshot_ts", "user_id", *features.feature_columns(), *named(churn=churn))
 
 

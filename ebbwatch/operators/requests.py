@@ -28,22 +28,20 @@ def decode_requests(requests: DataFrame, features: Sequence[str] = FEATURES) ->
     ``n_defaulted``. Other fields are ignored, and of repeated names the last counts.
     """
     keep = [quoted(name) for name in requests.columns if name != "body"]
-    # NaN marks a field that was sent but is no finite number; null marks one that was not sent.
-    number = f"coalesce({parse_double('get(texts, place - 1)')}, double('NaN'))"
-    places = f"transform(array({literals(features)}), name -> int(array_position(names, name)))"
-    numbers = f"transform({places}, place -> if(place = 0, NULL, {number}))"
-    valid = "NOT isnan(coalesce(array_max(numbers), 0D))"
+    # The parser cannot tell a null from an absent field, so nulls become another non-number first.
+    texts = json.object_fields("replace(body, 'null', 'true')", {name: name for name in features})
+    sent = " + ".join(f"int(texts.{name} IS NOT NULL)" for name in features)
+    valid = f"is_object AND n_sent = {' + '.join(f'int({name} IS NOT NULL)' for name in features)}"
+    numbers = ", ".join(f"{parse_double(f'texts.{name}')} AS {name}" for name in features)
+    decoded = f"struct(texts IS NOT NULL AS is_object, {sent} AS n_sent, {numbers})"
     # Filters are not pushed through a generator, so each body is parsed once whatever follows.
-    return (
-        requests.selectExpr(*keep, f"{json.object_map('body')} AS fields")
-        .selectExpr(*keep, "reverse(map_keys(fields)) AS names", "reverse(map_values(fields)) AS texts")
-        .selectExpr(*keep, f"explode_outer(array({numbers})) AS numbers")
-        .selectExpr(
-            *keep,
-            f"{valid} AS valid",
-            f"if({valid}, {len(features)} - size(array_compact(numbers)), NULL) AS n_defaulted",
-            *(f"numbers[{n}] AS {quoted(name)}" for n, name in enumerate(features)),
-        )
+    return requests.selectExpr(
+        *keep, f"inline_outer(transform(array({texts}), texts -> {decoded}))"
+    ).selectExpr(
+        *keep,
+        f"{valid} AS valid",
+        f"if({valid}, {len(features)} - n_sent, NULL) AS n_defaulted",
+        *features,
     )
 
 

@@ -86,17 +86,14 @@ def _centred_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
         f"if({is_constant}, 0D, value - mass_total / users_total) AS linear",
         "(users_below + users_upto - users_total) / 2 AS ranked",
     )
-    cells = ", ".join(
-        f"max({kind}) FILTER (WHERE input_no = {input_no})"
-        for kind in ("linear", "ranked")
-        for input_no in range(len(columns))
-    )
+    # Spark's size estimates overlook that each record became many rows, so it must not broadcast.
     return (
         feature_values(salted, ["user_id", "salt"], columns)
-        .join(centred, ["input_no", "value", "salt"])
+        .join(centred.hint("merge"), ["input_no", "value", "salt"])
+        .repartition("user_id")
         .groupBy("user_id")
-        .agg(*named(cells=f"array({cells})"))
-        .select("cells")
+        .agg(*named(entries="sort_array(collect_list(struct(input_no, linear, ranked)))"))
+        .selectExpr("concat(entries.linear, entries.ranked) AS cells")
     )
 
 

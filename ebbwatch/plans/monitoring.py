@@ -9,12 +9,12 @@ from ebbwatch.models import comparison
 from ebbwatch.models.forest import load_all
 from ebbwatch.models.scoring import with_rounded_scores
 from ebbwatch.operators import drift, records, sketches
-from ebbwatch.operators.features import FEATURE_INPUTS, user_features
+from ebbwatch.operators.features import FEATURE_INPUTS, features_at
 from ebbwatch.operators.requests import decode_requests, distinct_requests
 from ebbwatch.operators.snapshots import exact_snapshots
 from ebbwatch.plans import inputs
 from ebbwatch.plans.inputs import baseline, batches, live_model, output_path
-from ebbwatch.runtime import concurrently
+from ebbwatch.runtime import concurrently, materialize
 from ebbwatch.sources import storage
 from ebbwatch.sources.tables import write_partitions, write_table
 
@@ -65,7 +65,9 @@ def snapshot_feature_drift(
 ) -> DataFrame:
     """Measure drift straight from the logs, between the feature tables of two snapshots."""
     events = inputs.stored_events(spark, data_dir, *FEATURE_INPUTS)
-    old, new = (user_features(events, snapshot) for snapshot in exact_snapshots(events, quantiles))
+    snapshots = exact_snapshots(events, quantiles)
+    both = materialize(features_at(events, snapshots))
+    old, new = (both.where(both.snapshot_ts == snapshot) for snapshot in snapshots)
     return drift.table_drift(old, new)
 
 

@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.functions.numbers import parse_double
+from ebbwatch.functions.numbers import parse_double, zero_or_one
 from ebbwatch.functions.sql import literal, named
 from ebbwatch.runtime import map_concurrently, small_table
 from ebbwatch.schema import FEATURE_TABLE, FEATURE_TYPES, FEATURES
@@ -18,12 +18,15 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     """A feature table with ``user_id``, the features and ``churn``. A path ending in .csv is CSV.
 
     Columns are found by name, and the key may be headed ``userId``. A column that the table lacks
-    is null throughout; columns that are no features are left out.
+    is null throughout; columns that are no features are left out. CSV cells may hold line breaks,
+    so a file is read by one task: deliver a large table as a folder of files.
     """
     if str(path).rstrip("/").endswith(".csv"):
-        rows = spark.read.csv(str(path), header=True, escape='"', mode="FAILFAST", enforceSchema=False)
+        rows = spark.read.csv(
+            str(path), header=True, escape='"', multiLine=True, mode="FAILFAST", enforceSchema=False
+        )
         present = {name: parse_double(name) for name in FEATURES}
-        present["churn"] = f"CASE {parse_double('churn')} WHEN 0 THEN 0 WHEN 1 THEN 1 END"
+        present["churn"] = zero_or_one(parse_double("churn"))
     else:
         rows = spark.read.parquet(str(path))
         present = {}

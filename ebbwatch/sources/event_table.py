@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.time import event_date, to_milliseconds
 from ebbwatch.sources import storage
-from ebbwatch.sources.incremental import StepTable
+from ebbwatch.sources.incremental import STEP, StepTable
 
 EVENT_DATE = "event_date"
+LAYOUT_COLUMNS = (STEP, EVENT_DATE)
 
 
 class EventTable:
@@ -38,13 +37,13 @@ class EventTable:
         """Store events that the table lacks as the given step."""
         self._table.write(step, _dated(events))
 
-    def read_dated(self, steps: Sequence[int] | None = None) -> DataFrame:
-        """The events with their ``event_date``. A filter on it skips whole folders."""
-        return self._table.read(steps)
+    def scan(self) -> DataFrame:
+        """The events with their ``event_date`` and ``step``. A filter on those skips whole folders."""
+        return self._table.scan()
 
-    def read(self, steps: Sequence[int] | None = None) -> DataFrame:
-        """The events of the given steps, by default all of them."""
-        return self.read_dated(steps).drop(EVENT_DATE)
+    def read(self) -> DataFrame:
+        """All events."""
+        return self.scan().drop(*LAYOUT_COLUMNS)
 
     def annex(self, name: str) -> str:
         """A hidden folder for records that hold only until the table is replaced, and go with it."""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.functions.numbers import parse_double
+from ebbwatch.functions.numbers import parse_double, zero_or_one
 from ebbwatch.functions.sql import literal, literals, named
 from ebbwatch.schema import FEATURES
 
@@ -73,17 +73,17 @@ def split_records(uploads: DataFrame) -> DataFrame:
 
 def typed_records(records: DataFrame) -> DataFrame:
     """The records that have as many cells as their header, as one typed feature table."""
-    cells = {name: f"get(cells, places[{n}])" for n, name in enumerate(_HEADINGS)}
-    label = parse_double("churn")
+    numbers = f"transform(places, place -> {parse_double('get(cells, place)')})"
+    number = {name: f"numbers[{n}]" for n, name in enumerate(_HEADINGS)}
     return (
         records.where("size(cells) = header_cells")
-        .select("file_id", *named(**cells))
+        .selectExpr("*", f"{numbers} AS numbers")
         .select(
             "file_id",
             *named(
-                user_id="nullif(userId, '')",
-                **{name: parse_double(name) for name in FEATURES},
-                churn=f"CASE {label} WHEN 0 THEN 0 WHEN 1 THEN 1 END",
+                user_id="nullif(get(cells, places[0]), '')",
+                **{name: number[name] for name in FEATURES},
+                churn=zero_or_one(number["churn"]),
             ),
         )
     )

@@ -12,11 +12,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.sql import quoted
 from ebbwatch.sources import storage, tables
 
 STEP = "step"
 DELETED = "is_deleted"
+BLOCK_SIZE = 32
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class StepTable:
@@ -79,57 +81,81 @@ class StepTable:
         writer.partitionBy(*partition_by).parquet(path)
 
 
-class KeyedTable:
-    """A table with one current row per key, changed by upserts and deletions.
+class MergedTable:
+    """A table with one row per key, into which changes are upserted without reading it.
 
-    A step stores only the changed rows, and the latest step that has a key wins. The first step of
-    every block of ``block_size`` step numbers stores the whole table instead. A key therefore has
-    at most that many versions to resolve, and folders of earlier blocks may be expired.
+    A step stores only its changes, and ``merge`` combines a key's versions when the table is read.
+    The first step of every block of ``block_size`` step numbers stores the whole merged table. A key
+    therefore has at most that many versions, and the folders of earlier blocks may be expired.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], block_size: int = 32
+        self, spark: SparkSession, path: str, merge: Transform, block_size: int = BLOCK_SIZE
     ) -> None:
-        self.changes = StepTable(spark, path)
-        self.keys = list(keys)
+        self.spark = spark
         self.block_size = block_size
+        self._changes = StepTable(spark, path)
+        self._merge = merge
+
+    def steps(self, before: int | None = None) -> list[int]:
+        """The finished steps in rising order, optionally only those below ``before``."""
+        return self._changes.steps(before)
+
+    def next_step(self) -> int:
+        """The step after the last finished one."""
+        return self._changes.next_step()
 
     def versions(self, before: int | None = None) -> DataFrame:
-        """The stored versions and deletions, with their ``step``, that make up the table."""
-        steps = self.changes.steps(before)
-        return self.changes.scan([step for step in steps if self._same_block(step, steps[-1])])
+        """The unmerged rows that make up the table, each with its ``step``."""
+        return self._changes.scan(self._last_block(self.steps(before)))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those that stood before a step."""
+        block = self._last_block(self.steps(before))
+        return self._combine(self._changes.scan(block)) if len(block) > 1 else self._changes.read(block)
+
+    def upsert(self, step: int, changes: DataFrame) -> None:
+        """Store ``changes``, at most one row per key, as the given step."""
+        earlier = self.steps(before=step)
+        if earlier and earlier[-1] // self.block_size != step // self.block_size:
+            newest = changes.withColumn(STEP, F.lit(step))
+            changes = self._combine(self.versions(before=step).unionByName(newest))
+        self._changes.write(step, changes)
+
+    def _combine(self, versions: DataFrame) -> DataFrame:
+        return self._merge(versions).drop(STEP)
+
+    def _last_block(self, steps: Sequence[int]) -> list[int]:
+        return [step for step in steps if step // self.block_size == steps[-1] // self.block_size]
+
+
+class KeyedTable(MergedTable):
+    """A merged table in which a key's latest version wins, and a true ``is_deleted`` removes it."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], block_size: int = BLOCK_SIZE
+    ) -> None:
+        super().__init__(spark, path, self._latest, block_size)
+        self.keys = list(keys)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        return super().read(before).drop(DELETED)
 
-    def read(
-        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        """The current rows, or those that stood before a step.
+    def read_some(self, before: int, narrow: Transform) -> DataFrame:
+        """Like ``read``, but ``narrow`` filters the versions ahead of the shuffle that merges them.
 
-        ``narrow`` filters the stored versions ahead of the shuffle that resolves them. Where it
-        keeps one version of a key it must keep the later ones too, as any filter on the key does.
+        Where it keeps one version of a key it must keep the later ones, as any filter on the key does.
         """
-        steps = self.changes.steps(before)
-        versions = self.versions(before)
-        columns = [quoted(name) for name in versions.columns if name not in (STEP, DELETED)]
-        if narrow:
-            versions = narrow(versions)
-        if len(steps) > 1 and self._same_block(steps[-2], steps[-1]):
-            age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {STEP} DESC)"
-            versions = versions.withColumn("_age", F.expr(age)).where("_age = 1")
-        return versions.where(f"NOT {DELETED}").selectExpr(*columns)
-
-    def matching(self, before: int, wanted: DataFrame) -> DataFrame:
-        """The rows before a step that agree with a row of ``wanted`` in all of its columns."""
-        return self.read(before, lambda rows: rows.join(wanted, wanted.columns, "left_semi"))
-
-    def upsert(self, step: int, rows: DataFrame) -> None:
-        """Store ``rows``, one per key, as a step. A true ``is_deleted`` column removes the key."""
-        if DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
-        earlier = self.changes.steps(before=step)
-        if earlier and not self._same_block(earlier[-1], step):
-            kept = self.read(before=step).join(rows, self.keys, "left_anti")
-            rows = rows.where(f"NOT {DELETED}").unionByName(kept.withColumn(DELETED, F.lit(False)))
-        self.changes.write(step, rows)
-
-    def _same_block(self, step: int, other: int) -> bool:
-        return step // self.block_size == other // self.block_size
+        return self._combine(narrow(self.versions(before))).drop(DELETED)
+
+    def upsert(self, step: int, changes: DataFrame, replacing: DataFrame | None = None) -> None:
+        """Store ``changes``, and delete those rows of ``replacing`` whose key is not among them."""
+        versions = changes.withColumn(DELETED, F.lit(False))
+        if replacing is not None:
+            gone = replacing.join(changes, self.keys, "left_anti")
+            versions = versions.unionByName(gone.withColumn(DELETED, F.lit(True)))
+        super().upsert(step, versions)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {STEP} DESC)"
+        return versions.withColumn("_age", F.expr(age)).where(f"_age = 1 AND NOT {DELETED}").drop("_age")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ END"""
 
 
 def _typed_value(column: str, tagged: str) -> str:
+    if column not in EVENT_TYPES:
+        return json.untagged_value(tagged)
     text, kind = json.untagged(tagged), EVENT_TYPES[column]
     if column == "user_id":
         return f"if({json.is_string(tagged)} OR {is_integer(tagged)}, {text}, NULL)"
@@ -33,20 +35,16 @@ def _typed_value(column: str, tagged: str) -> str:
     return parse_double(text) if kind == "double" else parse_whole(text, kind)
 
 
-def parse_lines(lines: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
+def parse_lines(lines: DataFrame, extra_fields: Mapping[str, str] | None = None) -> DataFrame:
     """Add ``parsed`` and the event columns to a table or stream with a text column ``line``.
 
     A line that is not one JSON object has ``parsed`` false and null event columns. A value that
-    does not fit its column is null in that column alone. ``extra_fields`` are kept as text.
+    does not fit its column is null in that column alone. ``extra_fields`` maps further columns
+    to the fields that they keep as text.
     """
-
-    def value_of(field: str) -> str:
-        return f"_fields.{quoted(json.STRING_TAG + field)}"
-
-    names = [json.STRING_TAG + field for field in [*JSON_FIELDS.values(), *extra_fields]]
-    fields = json.object_fields("_tagged", names)
-    values = {name: _typed_value(name, value_of(field)) for name, field in JSON_FIELDS.items()}
-    values |= {field: json.untagged(value_of(field)) for field in extra_fields}
+    sent_as = JSON_FIELDS | dict(extra_fields or {})
+    fields = json.object_fields("_tagged", {name: json.STRING_TAG + field for name, field in sent_as.items()})
+    values = {name: _typed_value(name, f"_fields.{quoted(name)}") for name in sent_as}
     # Filters are not pushed through a generator, so each line is parsed once whatever follows.
     return (
         lines.withColumn("_tagged", F.expr(json.tag_strings("line")))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +9,7 @@ from ebbwatch.functions.sql import named
 from ebbwatch.functions.text import is_blank
 from ebbwatch.runtime import small_table
 from ebbwatch.schema import EVENT_TYPES, JSON_FIELDS, ORIGIN_COLUMNS
-from ebbwatch.sources.event_table import EVENT_DATE
-from ebbwatch.sources.incremental import STEP
+from ebbwatch.sources.event_table import LAYOUT_COLUMNS
 from ebbwatch.sources.json_lines import explode_fields, parse_lines
 
 # Each file of a folder gets its own range of line numbers, wide enough for four terabytes.
@@ -20,7 +17,7 @@ _FILE_RANGE = 2**42
 _ROWS_PER_TASK = 2**33
 
 MAX_EXTRA_FIELDS = 1000
-_RESERVED_NAMES = (*EVENT_TYPES, *ORIGIN_COLUMNS, EVENT_DATE, STEP, "line", "parsed", "reason")
+_RESERVED_NAMES = (*EVENT_TYPES, *ORIGIN_COLUMNS, *LAYOUT_COLUMNS, "line", "parsed", "reason", "")
 
 
 def with_declared_types(log: DataFrame) -> DataFrame:
@@ -75,15 +72,20 @@ def read_json_log(spark: SparkSession, path: str) -> DataFrame:
     return parse_lines(lines, _extra_fields(lines)).drop("line", "parsed")
 
 
-def _extra_fields(lines: DataFrame) -> list[str]:
+def _extra_fields(lines: DataFrame) -> dict[str, str]:
+    """The log's unknown fields by column name. A name that is taken gains an underscore."""
     others = explode_fields(lines, "line").where(~F.col("field").isin(*JSON_FIELDS.values()))
     fields = sorted(row.field for row in others.select("field").distinct().take(MAX_EXTRA_FIELDS + 1))
     if len(fields) > MAX_EXTRA_FIELDS:
         raise ValueError(f"the log has over {MAX_EXTRA_FIELDS} unknown fields, too many for columns")
-    uses = Counter(name.lower() for name in [*_RESERVED_NAMES, *fields])
-    if clashes := [field for field in fields if uses[field.lower()] > 1]:
-        raise ValueError(f"these fields of the log clash with other column names: {clashes}")
-    return fields
+    columns, taken = {}, set(_RESERVED_NAMES)
+    for field in fields:
+        name = field
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        columns[name] = field
+    return columns
 
 
 def read_log(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:

@@ -36,25 +36,23 @@ class UserFeatureStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, pages: PageNames = PageNames()) -> None:
         super().__init__(spark, folder)
         self.pages = pages
-        self.users = self._keyed_table("users", "user_id")
+        self.users = self._summed_table("users", "user_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Counting titles needs only their presence; the title itself stays in the fingerprint.
         titled = stream.withColumns({"_title": F.col("song"), "song": F.expr("nvl2(song, '', NULL)")})
         events = event_copies(titled, ["user_id", "ts", "page", "level", "status", "song", "length"])
-        values = features.counted_values(timed_rows(stream), self.pages)
-        return first_arrivals(features.with_values(events, values))
+        # Having no time and no page, these rows move none of the event counters.
+        values = features.counted_values(timed_rows(stream), self.pages).drop("ts")
+        return first_arrivals(events.unionByName(values, allowMissingColumns=True))
 
     def store(self, batch: DataFrame, step: int) -> None:
-        changes = features.tally(batch, ["user_id"], features.all_counters(self.pages))
-        totals = self._accumulated(
-            self.users, step, changes, first_ts="min(first_ts)", last_ts="max(last_ts)"
-        )
-        derived = [name for name in CUMULATIVE_FEATURES if name not in totals.columns]
-        self.users.upsert(step, totals.select("*", *features.feature_columns(derived)))
+        counters = features.event_counters(self.pages) | features.distinct_counters()
+        self.users.upsert(step, features.tally(batch, ["user_id"], counters))
 
     def result(self) -> DataFrame:
-        return self.users.read().select("user_id", "first_ts", "last_ts", *CUMULATIVE_FEATURES)
+        columns = features.feature_columns(CUMULATIVE_FEATURES)
+        return self.users.read().select("user_id", "first_ts", "last_ts", *columns)
 
 
 class HourlyActivityStream(StreamJob):
@@ -62,7 +60,7 @@ class HourlyActivityStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.hours = self._keyed_table("hours", "hour_ts", "page")
+        self.hours = self._summed_table("hours", "hour_ts", "page")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         events = event_copies(stream, ["ts", "page", "level", "status"])
@@ -78,7 +76,7 @@ class HourlyActivityStream(StreamJob):
                 errors=f"count_if(visitor IS NULL AND {IS_ERROR})",
             )
         )
-        self.hours.upsert(step, self._accumulated(self.hours, step, changes))
+        self.hours.upsert(step, changes)
 
     def result(self) -> DataFrame:
         return self.hours.read()

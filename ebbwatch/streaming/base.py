@@ -5,15 +5,16 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ebbwatch.functions.sql import named, quoted
-from ebbwatch.runtime import materialize
+from ebbwatch.operators.features import add_tallies
 from ebbwatch.sources import storage
-from ebbwatch.sources.incremental import KeyedTable
+from ebbwatch.sources.incremental import BLOCK_SIZE, KeyedTable, MergedTable
 
 # State that is never expired belongs on disk, and only its changes should be uploaded per batch.
 STATE_DEFAULTS = {
@@ -25,20 +26,21 @@ STATE_DEFAULTS = {
 }
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+def first_arrivals(stream: DataFrame, keys: Sequence[str] | None = None, **aggregates: str) -> DataFrame:
     """Each key, by default each whole row, once: in the micro-batch that first brings it.
 
     ``dropDuplicates`` would send every copy of a row to one task. An aggregation combines copies
     before the shuffle, and a key is new exactly if its first and last micro-batch are the same.
+    ``aggregates`` become further columns over the copies in that first micro-batch.
     """
     keys = stream.columns if keys is None else keys
     carried = {name: f"first({quoted(name)})" for name in stream.columns if name not in keys}
     return (
         stream.withColumn("_batch_time", F.current_timestamp())
         .groupBy(*map(quoted, keys))
-        .agg(*named(_is_new="min(_batch_time) = max(_batch_time)", **carried))
+        .agg(*named(_is_new="min(_batch_time) = max(_batch_time)", **carried, **aggregates))
         .where("_is_new")
-        .select(*map(quoted, stream.columns))
+        .select(*map(quoted, stream.columns), *aggregates)
     )
 
 
@@ -63,6 +65,9 @@ class StreamJob(ABC):
     twice. To resume, start the job on the same folder.
     """
 
+    # Tables with one row per key are compacted once in this many micro-batches.
+    block_size = BLOCK_SIZE
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder)
@@ -101,13 +106,7 @@ class StreamJob(ABC):
         return storage.join(self.folder, name)
 
     def _keyed_table(self, name: str, *keys: str) -> KeyedTable:
-        return KeyedTable(self.spark, self._path(name), keys)
-
-    def _accumulated(self, table: KeyedTable, step: int, changes: DataFrame, **merges: str) -> DataFrame:
-        """``changes`` added to the stored rows of their keys. Columns not in ``merges`` are summed."""
-        if not table.changes.steps(before=step):
-            return changes
-        changes = materialize(changes, self.spark)
-        earlier = table.matching(step, changes.select(*table.keys)).select(*changes.columns)
-        sums = {name: f"sum({name})" for name in changes.columns if name not in table.keys}
-        return changes.union(earlier).groupBy(*table.keys).agg(*named(**sums | merges))
+        return KeyedTable(self.spark, self._path(name), keys, self.block_size)
+
+    def _summed_table(self, name: str, *keys: str) -> MergedTable:
+        return MergedTable(self.spark, self._path(name), partial(add_tallies, keys=keys), self.block_size)

@@ -26,7 +26,8 @@ def arriving_lines(spark: SparkSession, folder: str, files_per_batch: int | None
 class DeliveryCleaner(StreamJob):
     """Turns a stream of JSON lines into clean events, each stored once whatever file brings it.
 
-    Unreadable and keyless lines go to a quarantine with their text and all other input columns.
+    Unreadable and keyless lines go to a quarantine with their text and all other input columns;
+    lines that agree in all of those share a row, which counts their ``copies``.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -39,14 +40,14 @@ class DeliveryCleaner(StreamJob):
         rejected = f"if(reason IS NULL, NULL, struct({', '.join(stream.columns)}, reason))"
         cleaned = {name: CLEANED_VALUES.get(name, name) for name in EVENT_TYPES}
         lines = parse_lines(stream).selectExpr("*", f"{REJECTION_REASON} AS reason")
-        return first_arrivals(lines.select(*named(**cleaned, rejected=rejected)))
+        return first_arrivals(lines.select(*named(**cleaned, rejected=rejected)), copies="count(*)")
 
     def store(self, batch: DataFrame, step: int) -> None:
         rows = materialize(batch, self.spark)
+        rejected = rows.where("rejected IS NOT NULL").select("rejected.*", "copies")
+        events = rows.where("rejected IS NULL").select(*EVENT_TYPES)
         concurrently(
-            self.spark,
-            lambda: self.quarantine.write(step, rows.where("rejected IS NOT NULL").select("rejected.*")),
-            lambda: self.events.add(step, rows.where("rejected IS NULL").drop("rejected")),
+            self.spark, lambda: self.quarantine.write(step, rejected), lambda: self.events.add(step, events)
         )
 
     def result(self) -> DataFrame:

@@ -53,7 +53,7 @@ class ScoreMonitor(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, forest: Forest) -> None:
         super().__init__(spark, folder)
         self.forest = forest
-        self.hours = self._keyed_table("hours", "hour_ts")
+        self.hours = self._summed_table("hours", "hour_ts")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         timed = stream.where("received_at IS NOT NULL").select(
@@ -72,12 +72,11 @@ class ScoreMonitor(StreamJob):
                 prob_sum="sum(churn_prob)",
             )
         )
-        totals = self._accumulated(self.hours, step, changes)
-        mean = "try_divide(prob_sum, requests - n_invalid) AS mean_prob"
-        self.hours.upsert(step, totals.selectExpr("*", mean))
+        self.hours.upsert(step, changes)
 
     def result(self) -> DataFrame:
-        return self.hours.read().drop("prob_sum")
+        mean = "try_divide(prob_sum, requests - n_invalid) AS mean_prob"
+        return self.hours.read().selectExpr("*", mean).drop("prob_sum")
 
 
 class RequestDriftMonitor(StreamJob):

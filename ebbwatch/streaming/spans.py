@@ -16,29 +16,21 @@ from ebbwatch.functions.time import DAY_MS, MINUTE_MS
 from ebbwatch.operators.features import is_play, listen_time
 from ebbwatch.operators.sessions import merge_spans, span_fragments
 from ebbwatch.runtime import materialize
-from ebbwatch.sources.incremental import DELETED, KeyedTable
+from ebbwatch.sources.incremental import STEP, KeyedTable
 from ebbwatch.streaming.activity import event_copies, timed_rows
 from ebbwatch.streaming.base import StreamJob, first_arrivals
 
 
-def _replacing(rows: DataFrame, earlier: DataFrame, table: KeyedTable) -> DataFrame:
-    """``rows``, and a deletion for each of the ``earlier`` rows whose key is not among them."""
-    gone = earlier.join(rows, table.keys, "left_anti").withColumn(DELETED, F.lit(True))
-    return rows.withColumn(DELETED, F.lit(False)).unionByName(gone)
-
-
 def _merge_into(table: KeyedTable, step: int, fragments: DataFrame, gap_ms: int) -> None:
     """Upsert the spans that a micro-batch's fragments open, extend or join."""
-    if not table.changes.steps(before=step):
+    if not table.steps(before=step):
         table.upsert(step, merge_spans(fragments, gap_ms))
         return
-    spark = table.changes.spark
-    fragments = materialize(fragments, spark)
+    fragments = materialize(fragments, table.spark)
     reach = fragments.groupBy(*named(reached="user_id")).agg(*named(since=f"min(start_ts) - {gap_ms}"))
     within_reach = F.expr("user_id = reached AND end_ts >= since")
-    earlier = materialize(table.read(step, lambda spans: spans.join(reach, within_reach, "left_semi")))
-    merged = merge_spans(fragments.unionByName(earlier), gap_ms)
-    table.upsert(step, _replacing(merged, earlier, table))
+    earlier = materialize(table.read_some(step, lambda spans: spans.join(reach, within_reach, "left_semi")))
+    table.upsert(step, merge_spans(fragments.unionByName(earlier), gap_ms), replacing=earlier)
 
 
 class ListeningSessionStream(StreamJob):
@@ -87,16 +79,20 @@ class SilenceAlertStream(StreamJob):
     def store(self, batch: DataFrame, step: int) -> None:
         _merge_into(self.spans, step, span_fragments(batch, self.gap_ms, {}), self.gap_ms)
         clock = self._clock(before=step + 1)
-        if not self.alerts.changes.steps(before=step):
+        if not self.alerts.steps(before=step):
             self.alerts.upsert(step, self._silences(self.spans.read(before=step + 1), clock))
             return
 
         # Alerts change for users with new events, and for those whose silence has just fallen due.
         fell_due = f"end_ts + {self.gap_ms} BETWEEN {literal(self._clock(before=step))} AND {clock}"
-        stirred = self.spans.versions(before=step + 1).where(f"step = {step} OR {fell_due}")
+        stirred = self.spans.versions(before=step + 1).where(f"{STEP} = {step} OR {fell_due}")
         users = materialize(stirred.select("user_id").distinct())
-        current = self._silences(self.spans.matching(step + 1, users), clock)
-        self.alerts.upsert(step, _replacing(current, self.alerts.matching(step, users), self.alerts))
+
+        def of_those_users(rows: DataFrame) -> DataFrame:
+            return rows.join(users, "user_id", "left_semi")
+
+        current = self._silences(self.spans.read_some(step + 1, of_those_users), clock)
+        self.alerts.upsert(step, current, replacing=self.alerts.read_some(step, of_those_users))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbwatch.models.forest import NODE_COLUMNS, Forest
+from ebbwatch.operators.preparation import Scaler
 from ebbwatch.runtime import small_table
 from ebbwatch.schema import EVENT_TYPES, FEATURE_TABLE, FEATURES, ddl
+from ebbwatch.sources import storage
 
 LOG_SCHEMA = f"line_no bigint, {ddl(EVENT_TYPES)}"
 
@@ -55,6 +63,52 @@ def feature_table(spark: SparkSession, records: Iterable[Mapping]) -> DataFrame:
     return small_table(spark, records, f"batch_id bigint, {FEATURE_TABLE}" if batched else FEATURE_TABLE)
 
 
+def learnable_records(count: int, seed: int = 0, shift: int = 0, **values) -> list[dict]:
+    """Records whose churn rises with ``days_since_last_activity``; ``shift`` moves three features."""
+    random = np.random.default_rng(seed)
+    return [
+        record(
+            f"user-{seed}-{n}",
+            churn=int(random.random() < (days + 1) / 40),
+            days_since_last_activity=days,
+            total_events=int(random.integers(50)) + shift,
+            total_sessions=int(random.integers(10)) + shift,
+            total_listen_time=float(random.random()) + shift,
+        )
+        | values
+        for n, days in enumerate(random.integers(30, size=count).tolist())
+    ]
+
+
+def stump(feature: str, cut: float, low: float, high: float, run_id: int | None = None) -> Forest:
+    """A forest of one split, whose probability is ``low`` up to the cut and ``high`` above it."""
+    nodes = [
+        (0, 1, False, FEATURES.index(feature), float(cut), 2 - low - high, low + high),
+        (0, 2, True, -1, 0.0, 1 - low, low),
+        (0, 3, True, -1, 0.0, 1 - high, high),
+    ]
+    return Forest(Scaler.identity(), pd.DataFrame(nodes, columns=NODE_COLUMNS), run_id)
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_before(path_part: str) -> Iterator[None]:
+    """Kill the job inside once a table with this in its path is written but not marked finished."""
+    publish = storage.publish_text
+
+    def publish_or_stop(spark: SparkSession, path: str, text: str) -> None:
+        if path_part in path:
+            raise Stop(f"stopped before {path_part}")
+        publish(spark, path, text)
+
+    with mock.patch.object(storage, "publish_text", publish_or_stop):
+        with pytest.raises((Stop, StreamingQueryException), match="stopped before"):
+            yield
+
+
 def write_parquet(path: Path, records: Iterable[Mapping], schema: str) -> None:
     """Write records as one Parquet file. Absent keys become null."""
     fields = [(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))]
