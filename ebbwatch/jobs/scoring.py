@@ -11,6 +11,7 @@ from ebbwatch.models.forest import Forest
 from ebbwatch.operators.requests import distinct_requests
 from ebbwatch.operators.snapshots import latest_snapshot
 from ebbwatch.sources import storage
+from ebbwatch.sources.json_lines import write_json_lines
 from ebbwatch.sources.tables import write_partitions, write_table
 
 
@@ -28,7 +29,7 @@ def answer_requests(requests: DataFrame, forest: Forest, folder: str) -> DataFra
     scored = scoring.with_responses(scoring.request_probabilities(distinct_requests(requests), forest))
     scores = write_table(with_version(scored, forest), storage.join(folder, "scores"))
     responses = scores.where("valid").select("request_id", "churn_pred", "churn_prob")
-    responses.write.mode("overwrite").json(storage.join(folder, "responses"))
+    write_json_lines(responses, storage.join(folder, "responses"))
     return scores
 
 

@@ -14,6 +14,7 @@ from ebbwatch.functions.time import DAY_MS
 from ebbwatch.models.forest import Forest
 from ebbwatch.operators.features import IS_PAID, features_at
 from ebbwatch.operators.requests import decode_requests
+from ebbwatch.runtime import materialize
 
 IS_PREDICTED = f"churn_prob > {literal(SERVING_THRESHOLD)}"
 IS_FLAGGED = f"churn_prob > {literal(EVALUATION_THRESHOLD)}"
@@ -73,7 +74,8 @@ def score_batches(batches: DataFrame, forest: Forest) -> DataFrame:
     A record with any other value that is not finite keeps its row and has no score.
     """
     flags = ", ".join(f"count({name}) = 0" for name in forest.features)
-    absences = (
+    # Stored, this side has a known size, so Spark broadcasts it if it is small and shuffles nothing.
+    absences = materialize(
         batches.groupBy("batch_id")
         .agg(*named(is_absent=f"array({flags})"))
         .selectExpr("*", "size(array_remove(is_absent, false)) AS n_defaulted")
@@ -120,3 +122,31 @@ def at_risk_payers(
         .limit(top)
         .selectExpr("user_id", f"row_number() OVER (ORDER BY {risk} DESC, user_id) AS place", *shown)
     )
+
+
+def risk_migration(
+    events: DataFrame, earlier: int, later: int, forest: Forest, pages: PageNames = PageNames()
+) -> DataFrame:
+    """How many users moved between the risk bands from one snapshot to a later one.
+
+    The two decision thresholds divide 'low', 'flagged' and 'high'. A user without history at the
+    earlier snapshot comes from the band 'new'.
+    """
+    band = f"CASE WHEN {IS_PREDICTED} THEN 3 WHEN {IS_FLAGGED} THEN 2 ELSE 1 END"
+    names = "array('new', 'low', 'flagged', 'high')"
+    then, now = (f"FILTER (WHERE snapshot_ts = {literal(snapshot)})" for snapshot in (earlier, later))
+    return (
+        features_at(events, [earlier, later], pages)
+        .withColumn("churn_prob", forest.probability())
+        .groupBy("user_id")
+        .agg(
+            *named(
+                from_band=f"{names}[coalesce(max({band}) {then}, 0)]",
+                to_band=f"{names}[max({band}) {now}]",
+                is_paid="max(is_paid)",
+                change=f"max(churn_prob) {now} - max(churn_prob) {then}",
+            )
+        )
+        .groupBy("from_band", "to_band")
+        .agg(*named(users="count(*)", ever_paid_users="sum(is_paid)", mean_change="avg(change)"))
+    )

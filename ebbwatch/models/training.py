@@ -19,7 +19,7 @@ from ebbwatch.config import BoostingSettings, ForestSettings
 from ebbwatch.functions.sql import literal, named
 from ebbwatch.models.forest import NODE_COLUMNS, Forest
 from ebbwatch.operators.preparation import Scaler, class_weights
-from ebbwatch.runtime import concurrently, scratch_folder
+from ebbwatch.runtime import concurrently, scratch_path
 from ebbwatch.schema import FEATURES
 from ebbwatch.sources import storage
 
@@ -86,8 +86,8 @@ class TrainingSet:
     def vectors(self) -> DataFrame:
         """The rows as ``features``, ``label`` and ``weight``.
 
-        MLlib draws its random numbers by partition and row order. Sorting before the rows are dealt
-        out evenly makes a fit repeatable, and keeps a lost partition the same when it is redone.
+        Rows are dealt out evenly, however many are alike. MLlib draws its random numbers by row order,
+        so each partition is sorted; one that is lost and redone then gets the same bootstrap sample.
         """
         cores = self.records.sparkSession.sparkContext.defaultParallelism
         partitions = max(
@@ -168,7 +168,7 @@ def fit_forest(records: DataFrame, settings: ForestSettings = ForestSettings())
 
 def _node_table(spark: SparkSession, model: RandomForestRegressionModel) -> pd.DataFrame:
     """The nodes of an MLlib forest. Python can reach their weights only through the saved model."""
-    path = storage.join(scratch_folder(spark), "forest")
+    path = scratch_path(spark)
     model.save(path)
     saved = spark.read.parquet(storage.join(path, "data")).select("treeID", "nodeData.*")
     nodes = saved.select(

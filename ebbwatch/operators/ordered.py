@@ -20,6 +20,9 @@ SLICE = "_slice"
 # A shuffled order is cut into this many slices, whatever the cluster, so that it never changes.
 SHUFFLE_SLICES = 4096
 
+# When ranks are joined back to users, those who share a value, such as 0, are split this many ways.
+TIE_SALTS = 64
+
 
 def slice_by_range(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Number the rows' slices: ranges of about equal size along ``order`` that split no ties.

@@ -19,6 +19,7 @@ def first_row_per_user(events: DataFrame, sources: Sequence[str], columns: Seque
 
 
 def _summary(rows: DataFrame, name: str, item: str, top: int | None = None) -> DataFrame:
+    """Count and rank the items. Only the ``top`` counts, or one count per plan, reach the ranking."""
     counts = rows.groupBy(F.col(item).alias("item")).agg(*named(n="count(*)"))
     if top is not None:
         counts = counts.orderBy(F.desc("n"), "item").limit(top)

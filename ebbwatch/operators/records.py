@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.numbers import all_finite, as_doubles, finite_or_null
 from ebbwatch.functions.sql import literal, literals, named
 from ebbwatch.functions.text import is_blank, stripped
+from ebbwatch.runtime import materialize
 from ebbwatch.schema import BASELINE_BATCH, FEATURES
 
 IS_LABELLED = "(churn IS NOT NULL AND churn IN (0, 1))"
@@ -72,9 +73,13 @@ def batch_ids(batches: DataFrame) -> list[int]:
 
 
 def with_broken_rules(batches: DataFrame) -> DataFrame:
-    """Add ``broken_rules``, the names of the rules that each record breaks."""
+    """Add ``broken_rules``, the names of the rules that each record breaks.
+
+    Repeated keys are counted and joined back, since a window would put all rows of a key in one
+    task. Spark broadcasts their stored list if it is small, and otherwise splits the heavy keys.
+    """
     keyed = batches.withColumn("_key", F.expr(stripped("user_id")))
-    repeated = (
+    repeated = materialize(
         keyed.where("_key != ''")
         .groupBy("batch_id", "_key")
         .agg(*named(_is_repeated="count(*) > 1"))

@@ -11,13 +11,10 @@ from pyspark.sql import DataFrame
 from ebbwatch.functions.numbers import nine_decimals
 from ebbwatch.functions.sql import literal, named
 from ebbwatch.operators.evaluation import roc_auc
-from ebbwatch.operators.ordered import running_totals
+from ebbwatch.operators.ordered import TIE_SALTS, running_totals
 from ebbwatch.operators.records import feature_name, feature_values, value_counts
 from ebbwatch.schema import FEATURES
 
-# The users who share a value, such as 0, are split this many ways when ranks are joined back.
-RANK_SALTS = 64
-
 
 def _quantile(share: float) -> str:
     """The aggregate that interpolates an exact quantile from value counts with running totals."""
@@ -74,7 +71,7 @@ def single_feature_auc(records: DataFrame) -> DataFrame:
 
 def _centred_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per user one array: the columns' values less their mean, then their ranks less the mean rank."""
-    salted = records.selectExpr("*", f"pmod(hash(user_id), {RANK_SALTS}) AS salt")
+    salted = records.selectExpr("*", f"pmod(hash(user_id), {TIE_SALTS}) AS salt")
     counts = value_counts(salted, ["salt"], columns)
     is_constant = "users_upto - users_below = users_total"
     centred = running_totals(

@@ -115,6 +115,22 @@ def churn_labels(events: DataFrame, snapshot: int) -> DataFrame:
     )
 
 
+def label_revisions(events: DataFrame, delivered: DataFrame, snapshot: int) -> DataFrame:
+    """The churners of ``events`` whom ``delivered`` events show to have been active after all.
+
+    ``cause`` is 'late_event' if such an event lies within the time that the log already covered, so
+    that the label was wrong when it was given. Otherwise the user 'came_back' later.
+    """
+    churners = churn_labels(events, snapshot).where("churn = 1").select("user_id", "last_seen_ts")
+    evidence = (
+        delivered.where(f"ts > {literal(snapshot)}")
+        .groupBy("user_id")
+        .agg(*named(returned_ts="min(ts)", revised_at="min(delivered_at)"))
+    )
+    cause = f"if(returned_ts <= {literal(latest_snapshot(events))}, 'late_event', 'came_back')"
+    return churners.join(evidence, "user_id").select("*", *named(cause=cause))
+
+
 def snapshot_outcomes(events: DataFrame, snapshots: Mapping[int, int]) -> DataFrame:
     """Events, users and churners under each snapshot, given by ``quantile_pct``, from one pass."""
     history = {f"upto_{pct}": f"count_if(ts <= {literal(ts)})" for pct, ts in snapshots.items()}

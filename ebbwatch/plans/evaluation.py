@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.jobs.experiments import record_promotions, record_runs
-from ebbwatch.operators import bootstrap, evaluation, sketches
+from ebbwatch.operators import bootstrap, evaluation, significance, sketches
 from ebbwatch.plans import inputs
 from ebbwatch.plans.inputs import output_path
 
@@ -62,3 +62,8 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_auc_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a 95% interval on each run's ROC-AUC, to tell real improvements from noise."""
     return bootstrap.auc_intervals(_scores(spark, data_dir))
+
+
+def paired_auc_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether each run's ROC-AUC differs from the previous run's on the users they share."""
+    return significance.paired_auc_tests(_scores(spark, data_dir))

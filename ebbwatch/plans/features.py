@@ -10,11 +10,14 @@ from ebbwatch.config import SNAPSHOT_QUANTILE
 from ebbwatch.jobs.deliveries import merge_deliveries
 from ebbwatch.jobs.features import backfill_features, build_features, refresh_features
 from ebbwatch.operators import history, sketches, snapshots
+from ebbwatch.operators.cleaning import keyed_rows
 from ebbwatch.operators.features import FEATURE_INPUTS
 from ebbwatch.operators.measures import DEFAULT_MEASURES, Measure, user_measures
 from ebbwatch.plans import inputs
 from ebbwatch.plans.inputs import output_path
+from ebbwatch.runtime import spread
 from ebbwatch.sources import storage
+from ebbwatch.sources.json_lines import parse_lines
 from ebbwatch.sources.tables import is_finished, write_table
 
 
@@ -30,6 +33,13 @@ def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.churn_labels(*inputs.events_and_snapshot(spark, data_dir, "user_id", "ts"))
 
 
+def label_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the churn labels that later deliveries overturn, to show how final the labels are."""
+    events, snapshot = inputs.events_and_snapshot(spark, data_dir, "user_id", "ts")
+    delivered = keyed_rows(parse_lines(spread(inputs.table(spark, data_dir, "inbox_lines"))))
+    return snapshots.label_revisions(events, delivered, snapshot)
+
+
 def snapshot_quantiles(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 60, 70, 80, 90)
 ) -> DataFrame:

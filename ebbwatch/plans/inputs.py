@@ -12,7 +12,7 @@ from ebbwatch.models.forest import Forest
 from ebbwatch.operators import cleaning
 from ebbwatch.operators.preparation import Scaler
 from ebbwatch.operators.snapshots import exact_snapshot
-from ebbwatch.runtime import materialize, scratch_folder
+from ebbwatch.runtime import materialize, scratch_path
 from ebbwatch.sources import storage
 from ebbwatch.sources.catalog import Catalog
 from ebbwatch.sources.event_table import EventTable
@@ -89,4 +89,4 @@ def monitor(spark: SparkSession, data_dir: str, folder: str) -> Monitor:
 
 def output_path(spark: SparkSession, output: str | None) -> str:
     """Where a plan stores its results: ``output``, or else a place that lasts for the session."""
-    return str(output) if output else storage.join(scratch_folder(spark), "output")
+    return str(output) if output else scratch_path(spark)

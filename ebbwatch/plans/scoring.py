@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbwatch.functions.time import WEEK_MS
 from ebbwatch.jobs import scoring
 from ebbwatch.models import explanation
 from ebbwatch.models.forest import Forest
-from ebbwatch.models.scoring import RESULT_COLUMNS, at_risk_payers
+from ebbwatch.models.scoring import RESULT_COLUMNS, at_risk_payers, risk_migration
 from ebbwatch.operators.features import FEATURE_INPUTS
 from ebbwatch.operators.requests import distinct_requests, field_audit
 from ebbwatch.operators.snapshots import latest_snapshot
@@ -51,6 +52,13 @@ def top_at_risk_paid_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return at_risk_payers(events, latest_snapshot(events), forest)
 
 
+def weekly_risk_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the users who changed risk band in the last week, to size the next campaign."""
+    events, forest = _events_and_model(spark, data_dir)
+    now = latest_snapshot(events)
+    return risk_migration(events, now - WEEK_MS, now, forest)
+
+
 def request_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which features callers omit or garble, and which of their fields the model ignores."""
     requests = distinct_requests(inputs.table(spark, data_dir, "score_requests"))

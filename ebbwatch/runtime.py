@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -24,11 +26,17 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Value counts and scores compress well, so even a small shuffle can hold much work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A job generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 MAX_CONCURRENT_JOBS = 6
 
+_scope: ContextVar[storage.TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with settings that suit the jobs. They also run on any session of your own."""
@@ -49,11 +57,22 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder on shared storage. It is removed when the application ends."""
-    path = storage.join(shared_folder(spark), f"ebbwatch-{uuid.uuid4().hex}")
-    storage.make_temporary_folder(spark, path)
-    return path
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path on shared storage, which lasts until the scratch scope or application ends."""
+    folder = _scope.get() or storage.TemporaryFolder(spark, shared_folder(spark))
+    return storage.join(folder.path, uuid.uuid4().hex)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends; for long-running applications."""
+    folder = storage.TemporaryFolder(spark, shared_folder(spark))
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -63,7 +82,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     column pruning, filter pushdown and a true size for join planning.
     """
     spark = spark or rows.sparkSession
-    path = storage.join(scratch_folder(spark), "rows")
+    path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -86,7 +105,9 @@ def map_concurrently(
 ) -> list[Result]:
     """Apply a Spark action to each item, several at a time, and return the results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
+        ]
         return [future.result() for future in futures]
 
 

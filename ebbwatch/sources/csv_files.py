@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ebbwatch.sources import storage
+
 # Standard quoting, and none of Spark's default trimming or backslash escapes.
 _DIALECT = {
     "header": "true",
@@ -23,6 +25,7 @@ MAX_ROWS_PER_FILE = 1_000_000
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace ``path`` with a folder of CSV files, each with a header line."""
+    storage.require_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **_DIALECT)
     writer.csv(str(path))
 

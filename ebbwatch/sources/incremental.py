@@ -54,6 +54,7 @@ class StepTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Start the table afresh, with ``rows`` as step 0."""
+        storage.require_replaceable(self.spark, self.path)
         first = self._clustered(rows).withColumn(STEP, F.lit(0))
         self._save(first, self.path, [STEP, *self.partition_by])
         tables.mark_finished(self.spark, self.folder(0), rows.schema)

@@ -14,6 +14,7 @@ from ebbwatch.functions.text import is_blank
 from ebbwatch.functions.time import parse_iso_milliseconds
 from ebbwatch.runtime import materialize
 from ebbwatch.schema import EVENT_TYPES, JSON_FIELDS
+from ebbwatch.sources import storage
 
 # Why a parsed line gives no event; null if it gives one.
 REJECTION_REASON = f"""CASE
@@ -54,6 +55,12 @@ def parse_lines(lines: DataFrame, extra_fields: Mapping[str, str] | None = None)
     )
 
 
+def write_json_lines(rows: DataFrame, path: str) -> None:
+    """Replace ``path`` with a folder of files that hold one JSON object per row."""
+    storage.require_replaceable(rows.sparkSession, path)
+    rows.write.mode("overwrite").json(str(path))
+
+
 def explode_fields(rows: DataFrame, text: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``field`` and ``value`` per top-level name of each JSON object in column ``text``.
 

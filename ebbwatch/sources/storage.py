@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import re
+import uuid
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-
-def _java_class(spark: SparkSession, name: str) -> JavaClass:
-    return getattr(spark._jvm, name)
+# Data files, their checksums, steps of incremental tables, and markers and annexes.
+_OUTPUT_ENTRY = re.compile(r"part-.*|\..*\.crc|step=\d+|_.*")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = _java_class(spark, "org.apache.hadoop.fs.Path")(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -67,9 +67,29 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that must not exist yet, and have it removed when the application ends."""
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that holds anything but the files of an earlier output.
+
+    Spark's overwrite mode clears whatever is there, so a mistyped path must not get that far.
+    """
     file_system, location = _locate(spark, path)
-    if file_system.exists(location) or not file_system.mkdirs(location):
-        raise OSError(f"could not create {path} as a new folder")
-    file_system.deleteOnExit(location)
+    if file_system.exists(location):
+        for entry in file_system.listStatus(location):
+            if not _OUTPUT_ENTRY.fullmatch(name := entry.getPath().getName()):
+                raise FileExistsError(f"will not replace {path}: {name!r} is no part of an earlier output")
+
+
+class TemporaryFolder:
+    """A newly made folder with a random name. It is removed when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = join(parent, f"ebbwatch-{uuid.uuid4().hex}")
+        self._file_system, self._location = _locate(spark, self.path)
+        if not self._file_system.mkdirs(self._location):
+            raise OSError(f"could not create {self.path}")
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

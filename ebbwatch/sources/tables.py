@@ -52,6 +52,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table in ``path``, even with no rows, and return a scan of what was stored."""
+    storage.require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(str(path))
     mark_finished(rows.sparkSession, path, rows.schema)
     return _scan(rows.sparkSession, path, rows.schema)

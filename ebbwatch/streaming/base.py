@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ebbwatch.functions.sql import named, quoted
 from ebbwatch.operators.features import add_tallies
+from ebbwatch.runtime import scratch_scope
 from ebbwatch.sources import storage
 from ebbwatch.sources.incremental import BLOCK_SIZE, KeyedTable, MergedTable
 
@@ -24,6 +26,7 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str] | None = None, **aggregates: str) -> DataFrame:
@@ -91,10 +94,10 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", self._path("checkpoint"))
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_tidy)
             .trigger(**trigger)
         )
-        with _defaults(self.spark, STATE_DEFAULTS):
+        with _STARTING, _defaults(self.spark, STATE_DEFAULTS):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -102,6 +105,10 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _store_and_tidy(self, batch: DataFrame, step: int) -> None:
+        with scratch_scope(self.spark):
+            self.store(batch, step)
+
     def _path(self, name: str) -> str:
         return storage.join(self.folder, name)
 

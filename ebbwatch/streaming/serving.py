@@ -15,8 +15,9 @@ from ebbwatch.models.forest import Forest
 from ebbwatch.operators import drift
 from ebbwatch.operators.records import value_counts
 from ebbwatch.operators.requests import decode_requests
-from ebbwatch.runtime import materialize
+from ebbwatch.runtime import concurrently
 from ebbwatch.sources.incremental import StepTable
+from ebbwatch.sources.tables import write_table
 from ebbwatch.streaming.base import StreamJob, first_arrivals
 
 
@@ -106,7 +107,11 @@ class RequestDriftMonitor(StreamJob):
         return first_arrivals(valid, ["request_id"])
 
     def store(self, batch: DataFrame, step: int) -> None:
-        self.sent.write(step, value_counts(batch, ["request_date"]))
+        baseline_counts, _ = concurrently(
+            self.spark,
+            lambda: self._baseline_counts,
+            lambda: self.sent.write(step, value_counts(batch, ["request_date"])),
+        )
         dates = [row[0] for row in self.sent.read([step]).select("request_date").distinct().collect()]
         touched = f"request_date IN ({literals(dates)})" if dates else "false"
         sent = (
@@ -115,11 +120,11 @@ class RequestDriftMonitor(StreamJob):
             .groupBy("request_date", "input_no", "value")
             .agg(*named(n="sum(n)"))
         )
-        self.days.upsert(step, drift.daily_verdicts(self._baseline_counts, sent, self.feature_limit))
+        self.days.upsert(step, drift.daily_verdicts(baseline_counts, sent, self.feature_limit))
 
     def result(self) -> DataFrame:
         return self.days.read()
 
     @cached_property
     def _baseline_counts(self) -> DataFrame:
-        return materialize(value_counts(self.baseline))
+        return write_table(value_counts(self.baseline), self._path("baseline_values"))

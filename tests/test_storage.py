@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from ebbwatch.jobs.batches import upsert_batches, validate_batches
 from ebbwatch.operators.features import add_tallies
 from ebbwatch.operators.records import latest_records
-from ebbwatch.runtime import materialize, shared_folder, small_table
+from ebbwatch.runtime import concurrently, materialize, scratch_scope, shared_folder, small_table
+from ebbwatch.sources.csv_files import write_csv
 from ebbwatch.sources.incremental import KeyedTable, MergedTable, StepTable
 from ebbwatch.sources.tables import UnfinishedTableError, read_table, write_table
 from tests.support import feature_table, record, rows, stopping_before
@@ -93,6 +95,24 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_a_scratch_scope_removes_only_its_own_tables(spark):
+    earlier = materialize(spark.range(3))
+    with scratch_scope(spark):
+        [inside] = concurrently(spark, lambda: materialize(spark.range(3)))
+        files = [Path(urlparse(file).path) for file in inside.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert earlier.count() == 3 and not any(file.exists() for file in files)
+
+
+@pytest.mark.parametrize("write", [write_table, write_csv])
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write(pairs(spark, a=1), path)
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
