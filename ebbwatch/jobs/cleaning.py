@@ -31,19 +31,14 @@ def event_table(spark: SparkSession, folder: str) -> EventTable:
     return EventTable(spark, storage.join(folder, "events"))
 
 
-def clean_logs(
-    logs: cleaning.Logs, folder: str, time_unit: str = "ms"
-) -> tuple[DataFrame, CleaningReport]:
-    """Replace ``events`` and ``quarantine`` in ``folder``; return the stored events and a report.
-
-    ``time_unit`` only decides the date under which an event is filed. ``ts`` is stored as it came.
-    """
+def clean_logs(logs: cleaning.Logs, folder: str) -> tuple[DataFrame, CleaningReport]:
+    """Replace ``events`` and ``quarantine`` in ``folder``; return the stored events and a report."""
     raw = cleaning.stack_logs(logs)
     spark = raw.sparkSession
     table = event_table(spark, folder)
     _, quarantined, rows_read = concurrently(
         spark,
-        lambda: table.replace(cleaning.clean_events(logs), time_unit),
+        lambda: table.replace(cleaning.clean_events(logs)),
         lambda: write_table(cleaning.keyless_rows(raw), storage.join(folder, "quarantine")).count(),
         raw.count,
     )

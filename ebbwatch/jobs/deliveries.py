@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ebbwatch.functions.sql import literals, named, quoted
 from ebbwatch.functions.time import event_date
 from ebbwatch.operators import cleaning
+from ebbwatch.operators.novelty import MAX_BROADCAST_HASHES, rows_not_in
 from ebbwatch.runtime import concurrently, materialize, spread
 from ebbwatch.schema import EVENT_TYPES
 from ebbwatch.sources.event_table import EVENT_DATE, LAYOUT_COLUMNS, EventTable
@@ -16,10 +20,6 @@ from ebbwatch.sources.json_lines import REJECTION_REASON, parse_lines
 
 INBOX_SOURCE = "inbox"
 
-# Up to this many delivered events, their 8-byte hashes are broadcast to sift the stored events
-# where they lie. A larger delivery is joined with the stored dates by a shuffle instead.
-MAX_BROADCAST_HASHES = 4_000_000
-
 _DELIVERY = ["file_name", "delivered_at"]
 
 
@@ -45,7 +45,7 @@ class DeliveryLog:
 
 
 def merge_deliveries(
-    lines: DataFrame, table: EventTable, max_broadcast_hashes: int = MAX_BROADCAST_HASHES
+    lines: DataFrame, table: EventTable, max_broadcast: int = MAX_BROADCAST_HASHES
 ) -> DeliveryLog:
     """Insert the events of raw JSON ``lines`` that the table lacks, however old they are.
 
@@ -53,70 +53,58 @@ def merge_deliveries(
     events are written last and make the merge count, so a stopped merge can simply be run again.
     Files that were merged before are passed over.
     """
-    record, step = DeliveryLog(table), table.next_step()
+    spark, record, step = table.spark, DeliveryLog(table), table.next_step()
     lines = spread(lines)
     if record.finished_merges():
         lines = lines.join(record.merged_files(), _DELIVERY, "left_anti")
-    stored, parsed = concurrently(
-        table.spark,
-        table.scan,
-        lambda: materialize(
-            parse_lines(lines)
-            .selectExpr("*", f"{REJECTION_REASON} AS reason")
-            .withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
-        ),
-    )
-    if parsed.isEmpty():
+    stored, parsed = concurrently(spark, table.scan, lambda: materialize(_parsed(lines)))
+    dates = [row[0] for row in parsed.selectExpr(event_date("ts")).distinct().collect()]
+    if not dates:
         return record
 
-    accepted = parsed.where("reason IS NULL")
-    inserted = materialize(_unseen(accepted, stored, max_broadcast_hashes))
+    candidates = stored.where(_is_one_of(dates)).drop(*LAYOUT_COLUMNS)
+    delivered = materialize(_first_copies(parsed, candidates.schema))
+    columns = cleaning.event_columns(candidates)
+    inserted = materialize(rows_not_in(delivered, candidates, columns, max_broadcast))
     rejected = parsed.where("reason IS NOT NULL").select("line_id", *_DELIVERY, "line", "reason")
     concurrently(
-        table.spark,
+        spark,
         lambda: record.rejects.write(step, rejected),
         lambda: record.files.write(step, _file_counts(parsed, inserted)),
     )
-    origin = named(source=f"'{INBOX_SOURCE}'", line_no="line_id")
-    columns = map(quoted, cleaning.event_columns(stored.drop(*LAYOUT_COLUMNS)))
-    table.add(step, inserted.select(*origin, *columns))
+    table.add(step, inserted.select(*map(quoted, candidates.columns)))
     return record
 
 
-def _unseen(accepted: DataFrame, stored: DataFrame, max_broadcast_hashes: int) -> DataFrame:
-    """The first copy of each delivered event that equals no stored one, with its line and file."""
-    columns = cleaning.event_columns(stored.drop(*LAYOUT_COLUMNS))
-    undelivered = {
-        name: F.lit(None).cast(stored.schema[name].dataType)
-        for name in columns
-        if name not in EVENT_TYPES
-    }
-    copies = cleaning.normalize(accepted)
-    delivered = (
-        copies.groupBy(*EVENT_TYPES)
-        .agg(*named(first="min(struct(delivered_at, line_id, file_name))"))
-        .select(*EVENT_TYPES, "first.*")
-        .withColumns(undelivered)
-    )
+def _parsed(lines: DataFrame) -> DataFrame:
+    """The typed lines. Only the rejected ones, which have a ``reason``, keep their text."""
+    judged = parse_lines(lines).selectExpr("*", f"{REJECTION_REASON} AS reason")
+    return judged.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
 
-    sizes = dict(accepted.groupBy(F.expr(event_date("ts"))).count().collect())
-    touched = [f"{EVENT_DATE} IS NULL"] if None in sizes else ["false"]
-    if dates := [day for day in sizes if day is not None]:
-        touched.append(f"{EVENT_DATE} IN ({literals(dates)})")
-    candidates = stored.where(" OR ".join(touched))
-    if sum(sizes.values()) <= max_broadcast_hashes:
-        digest = named(_digest=f"xxhash64({', '.join(EVENT_TYPES)})")
-        digests = F.broadcast(copies.select(*digest))
-        candidates = candidates.select("*", *digest).join(digests, "_digest", "left_semi")
 
-    is_same = " AND ".join(f"new.{name} <=> old.{name}" for name in map(quoted, columns))
-    return delivered.alias("new").join(candidates.alias("old"), F.expr(is_same), "left_anti")
+def _is_one_of(dates: list[date | None]) -> str:
+    conditions = [f"{EVENT_DATE} IS NULL"] if None in dates else []
+    if days := [day for day in dates if day is not None]:
+        conditions.append(f"{EVENT_DATE} IN ({literals(days)})")
+    return " OR ".join(conditions)
+
+
+def _first_copies(parsed: DataFrame, schema: StructType) -> DataFrame:
+    """Each delivered event once, in the stored columns, with the ``_delivery`` that brought it first."""
+    events = (
+        cleaning.normalize(parsed)
+        .groupBy(*EVENT_TYPES)
+        .agg(*named(_delivery="min(struct(delivered_at, line_id, file_name))"))
+        .select("*", *named(source=f"'{INBOX_SOURCE}'", line_no="_delivery.line_id"))
+    )
+    undelivered = [field for field in schema if field.name not in events.columns]
+    return events.withColumns({field.name: F.lit(None).cast(field.dataType) for field in undelivered})
 
 
 def _file_counts(parsed: DataFrame, inserted: DataFrame) -> DataFrame:
-    outcomes = parsed.selectExpr(*_DELIVERY, "if(reason IS NULL, 'accepted', 'rejected') AS fate")
+    judged = parsed.selectExpr(*_DELIVERY, "if(reason IS NULL, 'accepted', 'rejected') AS fate")
     return (
-        outcomes.union(inserted.selectExpr(*_DELIVERY, "'inserted' AS fate"))
+        judged.union(inserted.select("_delivery.*").selectExpr(*_DELIVERY, "'inserted' AS fate"))
         .groupBy(*_DELIVERY)
         .agg(
             *named(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.config import SNAPSHOT_QUANTILE, ForestSettings, PageNames
 from ebbwatch.jobs.cleaning import clean_logs, event_table
-from ebbwatch.jobs.features import build_features, in_milliseconds
+from ebbwatch.jobs.features import build_features
 from ebbwatch.jobs.scoring import with_version
 from ebbwatch.jobs.training import model_registry
 from ebbwatch.models.scoring import score_users
@@ -37,7 +37,6 @@ class ChurnWorkflow:
     read_logs: Callable[[], Logs]
     folder: str
     quantile: float = SNAPSHOT_QUANTILE
-    time_unit: str = "ms"
     pages: PageNames = PageNames()
     settings: ForestSettings = ForestSettings()
 
@@ -69,10 +68,10 @@ class ChurnWorkflow:
         return storage.join(self.folder, name)
 
     def _events(self) -> DataFrame:
-        return in_milliseconds(event_table(self.spark, self.folder).read(), self.time_unit)
+        return event_table(self.spark, self.folder).read()
 
     def _clean(self) -> None:
-        clean_logs(self.read_logs(), self.folder, self.time_unit)
+        clean_logs(self.read_logs(), self.folder)
 
     def _build_features(self) -> None:
         build_features(self._events(), self._path("features"), quantile=self.quantile, pages=self.pages)

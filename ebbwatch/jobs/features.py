@@ -15,7 +15,9 @@ from ebbwatch.functions.time import event_date, to_milliseconds
 from ebbwatch.jobs.deliveries import INBOX_SOURCE
 from ebbwatch.operators import features, history, snapshots
 from ebbwatch.operators.features import LONGEST_WINDOW_MS, TRAILING_WINDOWS, VALUE_KEY
+from ebbwatch.operators.novelty import rows_not_in
 from ebbwatch.operators.records import users_per_label
+from ebbwatch.runtime import materialize
 from ebbwatch.sources.event_table import EVENT_DATE, EventTable
 from ebbwatch.sources.incremental import STEP, MergedTable, StepTable
 from ebbwatch.sources.tables import write_partitions, write_table
@@ -30,11 +32,6 @@ class FeatureReport(NamedTuple):
     users_per_label: dict[int, int]
 
 
-def in_milliseconds(events: DataFrame, time_unit: str) -> DataFrame:
-    """The events with ``ts`` converted from the given unit."""
-    return events.withColumn("ts", F.expr(to_milliseconds("ts", time_unit)))
-
-
 def build_features(
     events: DataFrame,
     path: str,
@@ -47,8 +44,9 @@ def build_features(
     """Replace the labelled feature table in ``path``; return the stored table and a report.
 
     The snapshot is ``snapshot_ts``, in epoch milliseconds, or else the exact quantile of the times.
+    ``time_unit`` is the unit in which the given events hold ``ts``.
     """
-    events = in_milliseconds(events, time_unit)
+    events = events.withColumn("ts", F.expr(to_milliseconds("ts", time_unit)))
     if snapshot_ts is None:
         snapshot_ts = snapshots.exact_snapshot(events, quantile)
     table = write_table(features.labelled_features(events, snapshot_ts, pages), path)
@@ -108,9 +106,7 @@ def _updated_totals(table: EventTable, events: DataFrame, pages: PageNames) -> M
     added = events.where(f"{STEP} > {max(applied, default=-1)}")
     values = features.distinct_values(added, pages).drop("ts")
     if applied:
-        known = seen.read(applied).join(added.select("user_id").distinct(), "user_id", "left_semi")
-        is_same = " AND ".join(f"new.{name} <=> old.{name}" for name in VALUE_KEY)
-        values = values.alias("new").join(known.alias("old").hint("merge"), F.expr(is_same), "left_anti")
+        values = rows_not_in(materialize(values), seen.read(applied), VALUE_KEY)
     seen.write(step, values)
 
     counters = features.event_counters(pages) | {"new_events": f"count_if(source = '{INBOX_SOURCE}')"}

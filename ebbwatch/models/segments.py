@@ -41,7 +41,7 @@ def _with_segment(points: DataFrame, training: TrainingSet, segments: int, seeds
 
 
 def segment_users(
-    records: DataFrame, segments: int = 6, seed: int = SEED, starts: int = 3
+    records: DataFrame, segments: int = 6, seed: int = SEED, starts: int = 2
 ) -> Segmentation:
     """Give each user a segment, their distance from its mean, and its size and churn rate."""
     training = TrainingSet.of(records)

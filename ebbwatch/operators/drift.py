@@ -201,23 +201,23 @@ def daily_verdicts(baseline_counts: DataFrame, sent_counts: DataFrame, feature_l
 def score_drift(scores: DataFrame) -> DataFrame:
     """Describe each batch's ``churn_prob``, null where unscored, and its distance from batch 0's."""
     counts = scores.groupBy("batch_id", *named(value="churn_prob")).agg(*named(n="count(*)"))
-    baseline = counts.where(f"batch_id = {BASELINE_BATCH}").drop("batch_id")
+    baseline, batches = (counts.where(f"batch_id {test} {BASELINE_BATCH}") for test in ("=", "!="))
+    scored = "sum(old + new)"
 
     def share_above(threshold: float) -> str:
-        return f"try_divide(sum(if(value > {literal(threshold)}, new, 0)), sum(new))"
+        return f"try_divide(sum(if(value > {literal(threshold)}, n, 0)), {scored})"
 
     return (
-        distribution_gaps(baseline, counts, by=[], sample_keys=["batch_id"])
-        .where("NOT is_baseline")
+        distribution_gaps(baseline, batches, by=[], sample_keys=["batch_id"])
         .groupBy("batch_id")
         .agg(
             *named(
                 n_rows="sum(n)",
-                n_scored="sum(new)",
-                mean_prob=_mean("new"),
+                n_scored=scored,
+                mean_prob=f"try_divide(sum(value * n), {scored})",
                 flagged_share=share_above(EVALUATION_THRESHOLD),
                 predicted_share=share_above(SERVING_THRESHOLD),
-                ks_d="max(gap)",
+                ks_d="max(if(old > 0, 0D, gap))",
             )
         )
     )

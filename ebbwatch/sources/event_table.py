@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.time import event_date, to_milliseconds
+from ebbwatch.functions.time import event_date
 from ebbwatch.sources import storage
 from ebbwatch.sources.incremental import STEP, StepTable
 
@@ -29,9 +29,9 @@ class EventTable:
         """The step that the next merge writes."""
         return self._table.next_step()
 
-    def replace(self, events: DataFrame, time_unit: str = "ms") -> None:
+    def replace(self, events: DataFrame) -> None:
         """Make ``events`` the whole table."""
-        self._table.replace(_dated(events, time_unit))
+        self._table.replace(_dated(events))
 
     def add(self, step: int, events: DataFrame) -> None:
         """Store events that the table lacks as the given step."""
@@ -50,5 +50,5 @@ class EventTable:
         return storage.join(self.path, f"_{name}")
 
 
-def _dated(events: DataFrame, time_unit: str = "ms") -> DataFrame:
-    return events.withColumn(EVENT_DATE, F.expr(event_date(to_milliseconds("ts", time_unit))))
+def _dated(events: DataFrame) -> DataFrame:
+    return events.withColumn(EVENT_DATE, F.expr(event_date("ts")))

@@ -39,6 +39,10 @@ class StepTable:
         numbers = [int(name.partition("=")[2]) for name in names if name.startswith(f"{STEP}=")]
         return sorted(number for number in numbers if before is None or number < before)
 
+    def has(self, step: int) -> bool:
+        """Whether the step is finished."""
+        return tables.is_finished(self.spark, self.folder(step))
+
     def next_step(self) -> int:
         """The step after the last finished one."""
         return max(self.steps(), default=-1) + 1

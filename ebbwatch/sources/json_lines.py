@@ -11,7 +11,7 @@ from ebbwatch.functions import json
 from ebbwatch.functions.numbers import is_integer, parse_double, parse_whole
 from ebbwatch.functions.sql import literals, named, quoted
 from ebbwatch.functions.text import is_blank
-from ebbwatch.functions.time import parse_iso_milliseconds
+from ebbwatch.functions.time import parse_iso_milliseconds, to_milliseconds
 from ebbwatch.runtime import materialize
 from ebbwatch.schema import EVENT_TYPES, JSON_FIELDS
 from ebbwatch.sources import storage
@@ -23,29 +23,33 @@ REJECTION_REASON = f"""CASE
 END"""
 
 
-def _typed_value(column: str, tagged: str) -> str:
+def _typed_value(column: str, tagged: str, time_unit: str) -> str:
     if column not in EVENT_TYPES:
         return json.untagged_value(tagged)
     text, kind = json.untagged(tagged), EVENT_TYPES[column]
     if column == "user_id":
         return f"if({json.is_string(tagged)} OR {is_integer(tagged)}, {text}, NULL)"
     if column == "ts":
-        return f"coalesce({parse_whole(text, kind)}, {parse_iso_milliseconds(text)})"
+        epoch = to_milliseconds(parse_whole(text, kind), time_unit)
+        return f"coalesce({epoch}, {parse_iso_milliseconds(text)})"
     if kind == "string":
         return f"if({json.is_string(tagged)}, {text}, NULL)"
     return parse_double(text) if kind == "double" else parse_whole(text, kind)
 
 
-def parse_lines(lines: DataFrame, extra_fields: Mapping[str, str] | None = None) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, extra_fields: Mapping[str, str] | None = None, time_unit: str = "ms"
+) -> DataFrame:
     """Add ``parsed`` and the event columns to a table or stream with a text column ``line``.
 
     A line that is not one JSON object has ``parsed`` false and null event columns. A value that
     does not fit its column is null in that column alone. ``extra_fields`` maps further columns
-    to the fields that they keep as text.
+    to the fields that they keep as text. ``ts`` comes out in milliseconds, from ISO 8601 text or
+    from a number in ``time_unit``.
     """
     sent_as = JSON_FIELDS | dict(extra_fields or {})
     fields = json.object_fields("_tagged", {name: json.STRING_TAG + field for name, field in sent_as.items()})
-    values = {name: _typed_value(name, f"_fields.{quoted(name)}") for name in sent_as}
+    values = {name: _typed_value(name, f"_fields.{quoted(name)}", time_unit) for name in sent_as}
     # Filters are not pushed through a generator, so each line is parsed once whatever follows.
     return (
         lines.withColumn("_tagged", F.expr(json.tag_strings("line")))
@@ -72,10 +76,11 @@ def explode_fields(rows: DataFrame, text: str, keep: Sequence[str] = ()) -> Data
         *keep,
         "array_append(reverse(map_keys(fields)), string(NULL)) AS names",
         "reverse(map_values(fields)) AS texts",
+        "size(array_distinct(map_keys(fields))) = size(fields) AS all_differ",
     )
     return (
         last_first.selectExpr("*", "posexplode_outer(names) AS (place, field)")
-        .where("field IS NULL OR array_position(names, field) = place + 1")
+        .where("all_differ OR field IS NULL OR array_position(names, field) = place + 1")
         .selectExpr(*keep, "field", "get(texts, place) AS value")
     )
 

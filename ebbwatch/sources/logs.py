@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.sql import named
 from ebbwatch.functions.text import is_blank
+from ebbwatch.functions.time import to_milliseconds
 from ebbwatch.runtime import small_table
 from ebbwatch.schema import EVENT_TYPES, JSON_FIELDS, ORIGIN_COLUMNS
 from ebbwatch.sources.event_table import LAYOUT_COLUMNS
@@ -30,9 +31,10 @@ def with_declared_types(log: DataFrame) -> DataFrame:
     return log.withColumns(casts) if casts else log
 
 
-def read_parquet_log(spark: SparkSession, path: str) -> DataFrame:
+def read_parquet_log(spark: SparkSession, path: str, time_unit: str = "ms") -> DataFrame:
     """A log table with ``line_no`` and any of the event columns. Further columns are kept."""
-    return with_declared_types(spark.read.parquet(str(path)))
+    log = with_declared_types(spark.read.parquet(str(path)))
+    return log if time_unit == "ms" else log.withColumn("ts", F.expr(to_milliseconds("ts", time_unit)))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -61,7 +63,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_json_log(spark: SparkSession, path: str) -> DataFrame:
+def read_json_log(spark: SparkSession, path: str, time_unit: str = "ms") -> DataFrame:
     """A JSON-lines log with ``line_no`` and the event columns; other fields become text columns.
 
     Blank lines are skipped. A line that cannot be read gives a row of nulls, which cleaning sets
@@ -69,7 +71,7 @@ def read_json_log(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = read_lines(spark, path).where(f"NOT {is_blank('line')}")
     lines = lines.selectExpr("line_id AS line_no", "line")
-    return parse_lines(lines, _extra_fields(lines)).drop("line", "parsed")
+    return parse_lines(lines, _extra_fields(lines), time_unit).drop("line", "parsed")
 
 
 def _extra_fields(lines: DataFrame) -> dict[str, str]:
@@ -88,10 +90,15 @@ def _extra_fields(lines: DataFrame) -> dict[str, str]:
     return columns
 
 
-def read_log(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
-    """Read a log as 'parquet' or 'json'. By default, paths ending in .json or .jsonl are JSON."""
+def read_log(
+    spark: SparkSession, path: str, file_format: str | None = None, time_unit: str = "ms"
+) -> DataFrame:
+    """Read a log as 'parquet' or 'json', and turn its ``ts`` from ``time_unit`` into milliseconds.
+
+    By default, paths ending in .json or .jsonl are JSON.
+    """
     if file_format is None:
         name = str(path).rstrip("/").removesuffix(".gz")
         file_format = "json" if name.endswith((".json", ".jsonl")) else "parquet"
     readers = {"json": read_json_log, "parquet": read_parquet_log}
-    return readers[file_format](spark, path)
+    return readers[file_format](spark, path, time_unit)

@@ -38,7 +38,7 @@ class RequestScorer(StreamJob):
         return with_version(scoring.with_responses(first_arrivals(scored, ["request_id"])), self.forest)
 
     def store(self, batch: DataFrame, step: int) -> None:
-        if step in self.responses.steps():
+        if self.responses.has(step):
             # These answers are out already and must not change with the model; only state is rebuilt.
             batch.write.format("noop").mode("append").save()
         else:

@@ -55,7 +55,7 @@ def data_files(table: EventTable) -> dict[Path, int]:
 def test_merging_together_without_a_broadcast_leaves_stored_files_alone(spark, table):
     before = data_files(table)
     both = delivery(spark, 2, SECOND).union(delivery(spark, 1, FIRST))
-    record = merge_deliveries(both, table, max_broadcast_hashes=0)
+    record = merge_deliveries(both, table, max_broadcast=0)
 
     assert rows(table.read(), "source", "line_no") == MERGED
     assert rows(record.merged_files(), *FILE_COLUMNS) == FILES
