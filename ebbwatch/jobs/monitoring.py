@@ -17,7 +17,7 @@ from ebbwatch.models.training import TrainingSet, fit_model
 from ebbwatch.operators import drift
 from ebbwatch.operators.records import stack_batches, usable_records
 from ebbwatch.runtime import concurrently, map_concurrently, materialize
-from ebbwatch.schema import BASELINE_BATCH
+from ebbwatch.schema import BASELINE_BATCH, features_among
 from ebbwatch.sources.batches import read_batches
 from ebbwatch.sources.tables import write_partitions
 
@@ -28,7 +28,8 @@ def decide_on_retraining(
     baseline: DataFrame, locations: Mapping[int, str], settings: DriftSettings = DriftSettings()
 ) -> DataFrame:
     """Whether drift calls for retraining, for each batch expected at a location of its own."""
-    report = drift.drift_report(baseline, read_batches(baseline.sparkSession, locations), settings)
+    batches = read_batches(baseline.sparkSession, locations, features_among(baseline.columns))
+    report = drift.drift_report(baseline, batches, settings)
     return drift.retrain_decisions(report, list(locations), settings)
 
 
@@ -67,9 +68,14 @@ class Monitor:
     forest_settings: ForestSettings = ForestSettings()
     holdout: DataFrame | None = None
 
+    @property
+    def features(self) -> tuple[str, ...]:
+        """The features that are tested and retrained on: those of the baseline."""
+        return features_among(self.baseline.columns)
+
     def check_location(self, batch_id: int, path: str) -> Decision | None:
         """Decide on the batch expected at ``path``. If it is not there, nothing changes."""
-        decisions = self.check(read_batches(self.registry.spark, {batch_id: path}))
+        decisions = self.check(read_batches(self.registry.spark, {batch_id: path}, self.features))
         return decisions[0] if decisions else None
 
     def check(self, batches: DataFrame, in_sequence: bool = True) -> list[Decision]:
@@ -117,10 +123,11 @@ class Monitor:
 
     def _challenge(self, batches: DataFrame, verdict: Row, champion: Forest) -> _Challenge | None:
         """Fit and judge a challenger if the verdict calls for one and its batch has usable records."""
-        batch = usable_records(batches.where(f"batch_id = {literal(verdict.batch_id)}"))
+        delivered = batches.where(f"batch_id = {literal(verdict.batch_id)}")
+        batch = usable_records(delivered.selectExpr("batch_id", "user_id", *self.features, "churn"))
         if verdict.decision != "retrain" or batch.isEmpty():
             return None
-        training = TrainingSet.of(stack_batches(self.baseline, batch))
+        training = TrainingSet.of(stack_batches(self.baseline, batch), self.features)
         forest = fit_model(training, self.forest_settings).to_forest(self.registry.spark)
         judged_on = training.records if self.holdout is None else usable_records(self.holdout)
         return _Challenge(forest, training.size, judged_on, *aucs_on(judged_on, champion, forest))

@@ -43,23 +43,25 @@ def write_importances(spark: SparkSession, model: FittedModel, path: str) -> Dat
     return ranking
 
 
-def train_model(
-    labelled: DataFrame, folder: str, settings: ForestSettings = ForestSettings()
-) -> DataFrame:
+def train_model(labelled: DataFrame, folder: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Cross-validate the forest, refit it on all users and make that the live model.
 
-    Also writes the ranking of the features to ``importances`` and records the run. Returns the
-    mean and deviation of each metric over the folds.
+    Every column but the key, the label and a few known others is a feature. The job also writes
+    their ranking to ``importances`` and records the run. It returns the mean and deviation of each
+    metric over the folds.
     """
     spark = labelled.sparkSession
     registry = model_registry(spark, folder)
+    per_label = records.users_per_label(labelled)
+    if None in per_label:
+        raise ValueError(f"{per_label[None]} records lack a label of 0 or 1, or a finite feature")
+    log.info("training on these users per label: %s", per_label)
 
     def validate() -> DataFrame:
         scores = CrossValidation(labelled, settings).scores({"churn_prob": settings})
         return materialize(evaluation.classification_metrics(scores, ["fold"], settings.threshold))
 
     def refit() -> Forest:
-        log.info("training on these users per label: %s", records.users_per_label(labelled))
         model = fit_model(TrainingSet.of(labelled), settings)
         write_importances(spark, model, storage.join(folder, "importances"))
         return registry.save(model.to_forest(spark))
@@ -72,9 +74,7 @@ def train_model(
     return evaluation.metric_summary(per_fold)
 
 
-def cross_validate(
-    labelled: DataFrame, path: str, settings: ForestSettings = ForestSettings()
-) -> DataFrame:
+def cross_validate(labelled: DataFrame, path: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Write and return every user's probability and class from a forest that never saw them."""
     scores = CrossValidation(labelled, settings).scores({"churn_prob": settings})
     predicted = f"int(churn_prob > {literal(float(settings.threshold))}) AS churn_pred"
@@ -115,9 +115,7 @@ def tune_forest(
     best = max(runs, key=merit)
     registry = model_registry(spark, folder)
     location = registry.location(registry.save(fit_forest(labelled, best.settings)).run_id)
-    run_log(spark, folder).record(
-        [run._replace(model_path=location) if run is best else run for run in runs]
-    )
+    run_log(spark, folder).record([run._replace(model_path=location) if run is best else run for run in runs])
     rows = [
         {
             "max_depth": run.settings.max_depth,
@@ -170,7 +168,7 @@ def retrain_challenger(
         .where("user_id IS NOT NULL")
         .withColumn("held_out", F.expr(f"pmod(xxhash64({settings.seed}, user_id), 100) < {held_out_pct}"))
     )
-    challenger = fit_forest(stacked.where("NOT held_out"), settings)
+    challenger = fit_forest(stacked.where("NOT held_out").drop("held_out"), settings)
     scored = stacked.select(
         "batch_id",
         "user_id",
@@ -208,7 +206,7 @@ def backtest(
     both = materialize(features.features_at(events, [earlier, later], pages, extra=in_training))
     known = events.where(events.ts <= later)
     labelled = materialize(features.with_labels(both.where(both.snapshot_ts == earlier), known, earlier))
-    model = fit_model(TrainingSet.of(labelled), settings)
+    model = fit_model(TrainingSet.of(labelled.drop("in_training")), settings)
 
     tested = features.with_labels(both.where(both.snapshot_ts == later), events, later)
     scores = model.score(tested).select("user_id", "in_training", "churn", "churn_prob")

@@ -40,9 +40,7 @@ def _with_segment(points: DataFrame, training: TrainingSet, segments: int, seeds
     return min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
 
-def segment_users(
-    records: DataFrame, segments: int = 6, seed: int = SEED, starts: int = 2
-) -> Segmentation:
+def segment_users(records: DataFrame, segments: int = 6, seed: int = SEED, starts: int = 2) -> Segmentation:
     """Give each user a segment, their distance from its mean, and its size and churn rate."""
     training = TrainingSet.of(records)
     points = records.select("user_id", "churn", input_vector(training.scaler))

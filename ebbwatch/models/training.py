@@ -20,11 +20,12 @@ from ebbwatch.functions.sql import literal, named
 from ebbwatch.models.forest import NODE_COLUMNS, Forest
 from ebbwatch.operators.preparation import Scaler, class_weights
 from ebbwatch.runtime import concurrently, scratch_path
-from ebbwatch.schema import FEATURES
+from ebbwatch.schema import features_among
 from ebbwatch.sources import storage
 
-# Every partition sends a full set of split statistics per tree level, so partitions should not be
-# tiny; each also caches a bootstrap count per row and tree, so they must not be huge.
+# Every partition sends split statistics for every node, so it should hold many rows per leaf. It also
+# caches a bootstrap count per row and tree, so it must not be huge.
+ROWS_PER_LEAF = 64
 MIN_PARTITION_ROWS = 2_000
 MAX_PARTITION_ROWS = 250_000
 
@@ -55,8 +56,9 @@ class TrainingSet:
     size: int
 
     @classmethod
-    def of(cls, records: DataFrame, features: Sequence[str] = FEATURES) -> TrainingSet:
-        """Fit the scaling and the class weights."""
+    def of(cls, records: DataFrame, features: Sequence[str] | None = None) -> TrainingSet:
+        """Fit the scaling and the class weights, by default for all features of the records."""
+        features = features or features_among(records.columns)
 
         def fit_scaler() -> Scaler:
             try:
@@ -83,16 +85,15 @@ class TrainingSet:
         """The same records with fewer inputs."""
         return replace(self, scaler=self.scaler.restricted_to(features))
 
-    def vectors(self) -> DataFrame:
+    def vectors(self, tree_depth: int = 0) -> DataFrame:
         """The rows as ``features``, ``label`` and ``weight``.
 
         Rows are dealt out evenly, however many are alike. MLlib draws its random numbers by row order,
         so each partition is sorted; one that is lost and redone then gets the same bootstrap sample.
         """
         cores = self.records.sparkSession.sparkContext.defaultParallelism
-        partitions = max(
-            min(cores, self.size // MIN_PARTITION_ROWS), math.ceil(self.size / MAX_PARTITION_ROWS), 1
-        )
+        fewest_rows = max(MIN_PARTITION_ROWS, ROWS_PER_LEAF * 2**tree_depth)
+        partitions = max(min(cores, self.size // fewest_rows), math.ceil(self.size / MAX_PARTITION_ROWS), 1)
         columns = [*self.scaler.features, "churn"]
         return (
             self.records.selectExpr(*columns)
@@ -158,7 +159,7 @@ def fit_model(training: TrainingSet, settings: ForestSettings = ForestSettings()
     else:
         candidates = str(math.isqrt(len(training.scaler.features)))
         learner = _ForestLearner(numTrees=settings.n_estimators, featureSubsetStrategy=candidates, **shape)
-    return FittedModel(training.scaler, learner.fit(training.vectors()))
+    return FittedModel(training.scaler, learner.fit(training.vectors(settings.max_depth)))
 
 
 def fit_forest(records: DataFrame, settings: ForestSettings = ForestSettings()) -> Forest:

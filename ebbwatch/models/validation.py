@@ -17,7 +17,7 @@ from ebbwatch.models.training import TrainingSet, fit_model
 from ebbwatch.operators.evaluation import roc_auc
 from ebbwatch.operators.preparation import with_stratified_folds
 from ebbwatch.runtime import concurrently, map_concurrently, materialize, small_table
-from ebbwatch.schema import FEATURES
+from ebbwatch.schema import features_among
 
 
 def _stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -34,19 +34,22 @@ class CrossValidation:
     def __init__(self, records: DataFrame, settings: ForestSettings = ForestSettings()) -> None:
         self.spark = records.sparkSession
         self.folds = range(settings.cv_folds)
-        labelled = records.selectExpr("user_id", *FEATURES, "churn")
+        self.features = features_among(records.columns)
+        labelled = records.selectExpr("user_id", *self.features, "churn")
         self.records = materialize(with_stratified_folds(labelled, settings.cv_folds, settings.seed))
-        self._training = map_concurrently(
-            self.spark, lambda fold: TrainingSet.of(self.records.where(f"fold != {fold}")), self.folds
-        )
+        self._training = map_concurrently(self.spark, self._without, self.folds)
+
+    def _without(self, fold: int) -> TrainingSet:
+        return TrainingSet.of(self.records.where(f"fold != {fold}"), self.features)
 
     def _held_out(self, fold: int) -> DataFrame:
         return self.records.where(f"fold = {fold}")
 
     def scores(
-        self, models: Mapping[str, ForestSettings], features: Sequence[str] = FEATURES
+        self, models: Mapping[str, ForestSettings], features: Sequence[str] | None = None
     ) -> DataFrame:
         """``user_id``, ``churn`` and ``fold``, and the held-out probability under each given name."""
+        features = features or self.features
         fits = list(product(self.folds, models))
         fitted = map_concurrently(
             self.spark,
@@ -90,8 +93,8 @@ def eliminate_features(
     validation, everyone = concurrently(
         spark, lambda: CrossValidation(records, settings), lambda: TrainingSet.of(records)
     )
-    remaining, rankings, scores = list(FEATURES), [], []
-    for number, size in enumerate(range(len(FEATURES), 0, -step), start=1):
+    remaining, rankings, scores = list(validation.features), [], []
+    for number, size in enumerate(range(len(remaining), 0, -step), start=1):
         importances, held_out = concurrently(
             spark,
             lambda: fit_model(everyone.restricted_to(remaining), settings).importances(),

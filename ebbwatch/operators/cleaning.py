@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.sql import fingerprint, literal, literals, named, quoted
 from ebbwatch.functions.text import is_blank, stripped
 from ebbwatch.runtime import small_table
-from ebbwatch.schema import EVENT_DEFAULTS, EVENT_TYPES, ORIGIN_COLUMNS
+from ebbwatch.schema import EVENT_DEFAULTS, EVENT_TYPES, ORIGIN_COLUMNS, UNREADABLE_LINE
 
 Logs = Mapping[str, DataFrame]
 
@@ -65,7 +65,7 @@ def normalize(rows: DataFrame) -> DataFrame:
     """The keyed rows of a table or stream: key stripped, defaults filled, NaN lengths made null."""
     present = rows.columns
     changes = {name: F.expr(value) for name, value in CLEANED_VALUES.items() if name in present}
-    return rows.where(f"NOT {is_blank('user_id')}").withColumns(changes)
+    return rows.where(f"NOT {is_blank('user_id')}").withColumns(changes).drop(UNREADABLE_LINE)
 
 
 def narrowed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -143,7 +143,7 @@ def cleaning_audit(logs: Logs) -> DataFrame:
         .groupBy("source")
         .agg(*named(clean_rows="count(*)", users="count(DISTINCT user_id)"))
     )
-    names = {source: set(log.columns) - {"line_no"} for source, log in logs.items()}
+    names = {source: set(log.columns) - {"line_no", UNREADABLE_LINE} for source, log in logs.items()}
     names[ALL_SOURCES] = set().union(*names.values())
     widths = small_table(
         raw.sparkSession,

@@ -19,7 +19,7 @@ from ebbwatch.functions.sql import literal, literals, named
 from ebbwatch.operators.ordered import running_totals
 from ebbwatch.operators.records import feature_name, feature_values, value_counts
 from ebbwatch.runtime import small_table
-from ebbwatch.schema import BASELINE_BATCH, FEATURES
+from ebbwatch.schema import BASELINE_BATCH, FEATURES, features_among
 
 BEYOND_FIVE_PERCENT_LIMIT = (
     f"{kolmogorov.scaled_distance('ks_d', 'n_old', 'n_new')} > {kolmogorov.FIVE_PERCENT_LIMIT}D"
@@ -59,16 +59,14 @@ def distribution_gaps(
 
 
 def drift_report(
-    baseline: DataFrame,
-    batches: DataFrame,
-    settings: DriftSettings = DriftSettings(),
-    features: Sequence[str] = FEATURES,
+    baseline: DataFrame, batches: DataFrame, settings: DriftSettings = DriftSettings()
 ) -> DataFrame:
-    """Test every feature of every batch against the baseline.
+    """Test every feature of the baseline against every batch.
 
     ``method`` tells how the p-value was found, 'exact' or 'series', or why there is none: the
     feature is 'absent' from the batch, or 'incomplete' because some of its values are missing.
     """
+    features = features_among(baseline.columns)
     gaps = distribution_gaps(
         value_counts(baseline, features=features),
         value_counts(batches, ["batch_id"], features),

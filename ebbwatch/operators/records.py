@@ -11,7 +11,7 @@ from ebbwatch.functions.numbers import all_finite, as_doubles, finite_or_null
 from ebbwatch.functions.sql import literal, literals, named
 from ebbwatch.functions.text import is_blank, stripped
 from ebbwatch.runtime import materialize
-from ebbwatch.schema import BASELINE_BATCH, FEATURES
+from ebbwatch.schema import BASELINE_BATCH, FEATURES, features_among
 
 IS_LABELLED = "(churn IS NOT NULL AND churn IN (0, 1))"
 
@@ -55,14 +55,18 @@ def value_counts(
     return values.groupBy(*keys, "input_no", "value").agg(*named(n="count(*)"))
 
 
+def _is_usable(records: DataFrame) -> str:
+    return f"{IS_LABELLED} AND {all_finite(features_among(records.columns))}"
+
+
 def usable_records(records: DataFrame) -> DataFrame:
     """The records that can be trained on or judged by: all features finite and a label of 0 or 1."""
-    return records.where(f"{IS_LABELLED} AND {all_finite(FEATURES)}")
+    return records.where(_is_usable(records))
 
 
 def stack_batches(baseline: DataFrame, batches: DataFrame) -> DataFrame:
     """The baseline as batch 0, and the batches below it. A user in several stays in each."""
-    columns = ["user_id", *FEATURES, "churn"]
+    columns = ["user_id", *features_among(baseline.columns), "churn"]
     first = baseline.selectExpr(f"{literal(BASELINE_BATCH)} AS batch_id", *columns)
     return first.union(batches.selectExpr("batch_id", *columns))
 
@@ -120,6 +124,6 @@ def latest_records(records: DataFrame) -> DataFrame:
     )
 
 
-def users_per_label(records: DataFrame) -> dict[int, int]:
-    """The number of records with each value of ``churn``."""
-    return dict(records.groupBy("churn").count().collect())
+def users_per_label(records: DataFrame) -> dict[int | None, int]:
+    """The number of usable records with each label. Any others are counted under ``None``."""
+    return dict(records.groupBy(F.expr(f"if({_is_usable(records)}, churn, NULL)")).count().collect())

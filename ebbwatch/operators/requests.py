@@ -29,7 +29,8 @@ def decode_requests(requests: DataFrame, features: Sequence[str] = FEATURES) ->
     """
     keep = [quoted(name) for name in requests.columns if name != "body"]
     # The parser cannot tell a null from an absent field, so nulls become another non-number first.
-    texts = json.object_fields("replace(body, 'null', 'true')", {name: name for name in features})
+    fields = {name: name.replace("null", "true") for name in features}
+    texts = json.object_fields("replace(body, 'null', 'true')", fields)
     sent = " + ".join(f"int(texts.{name} IS NOT NULL)" for name in features)
     valid = f"is_object AND n_sent = {' + '.join(f'int({name} IS NOT NULL)' for name in features)}"
     numbers = ", ".join(f"{parse_double(f'texts.{name}')} AS {name}" for name in features)

@@ -62,9 +62,7 @@ def single_feature_auc(records: DataFrame) -> DataFrame:
     place = f"row_number() OVER (ORDER BY {nine_decimals('strength')} DESC, feature)"
     return (
         roc_auc(values, ["input_no"])
-        .selectExpr(
-            f"{feature_name()} AS feature", "roc_auc", "greatest(roc_auc, 1 - roc_auc) AS strength"
-        )
+        .selectExpr(f"{feature_name()} AS feature", "roc_auc", "greatest(roc_auc, 1 - roc_auc) AS strength")
         .selectExpr("*", f"{place} AS place")
     )
 
@@ -74,9 +72,7 @@ def _centred_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     salted = records.selectExpr("*", f"pmod(hash(user_id), {TIE_SALTS}) AS salt")
     counts = value_counts(salted, ["salt"], columns)
     is_constant = "users_upto - users_below = users_total"
-    centred = running_totals(
-        counts, ["input_no"], ["value"], {"users": "n", "mass": "value * n"}
-    ).selectExpr(
+    centred = running_totals(counts, ["input_no"], ["value"], {"users": "n", "mass": "value * n"}).selectExpr(
         "input_no",
         "value",
         "salt",

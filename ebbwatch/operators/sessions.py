@@ -98,9 +98,7 @@ def plan_spells(events: DataFrame) -> DataFrame:
             f"int(first_level <=> lag(last_level) OVER ({by_hour})) AS continues",
             f"lead(first_ts) OVER ({by_hour}) AS next_hour_ts",
         )
-        .selectExpr(
-            *hour_keys, "next_hour_ts", f"sum(runs - continues) OVER ({by_hour}) - runs AS offset"
-        )
+        .selectExpr(*hour_keys, "next_hour_ts", f"sum(runs - continues) OVER ({by_hour}) - runs AS offset")
     )
     return (
         runs.join(hours, hour_keys)

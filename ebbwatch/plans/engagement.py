@@ -6,58 +6,64 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.operators import audience, churn, sessions, sketches
 from ebbwatch.operators.snapshots import latest_snapshot
-from ebbwatch.plans import inputs
-from ebbwatch.plans.inputs import output_path
+from ebbwatch.plans.inputs import open_folder, output_path
 from ebbwatch.sources.tables import write_table
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every client session: when it ran, what was played, where it began and ended."""
+    data = open_folder(spark, data_dir)
     columns = ["user_id", "session_id", "ts", "item_in_session", "page", "status", "length"]
-    return sessions.client_sessions(inputs.events(spark, data_dir, *columns))
+    return sessions.client_sessions(data.events(*columns))
 
 
 def plan_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct each user's free and paid periods."""
-    return sessions.plan_spells(inputs.events(spark, data_dir, "user_id", "ts", "level"))
+    data = open_folder(spark, data_dir)
+    return sessions.plan_spells(data.events("user_id", "ts", "level"))
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count daily, weekly and monthly active users exactly for every day of the log."""
-    return audience.rolling_active_users(inputs.events(spark, data_dir, "user_id", "ts"))
+    data = open_folder(spark, data_dir)
+    return audience.rolling_active_users(data.events("user_id", "ts"))
 
 
-def approx_rolling_active_users(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
+def approx_rolling_active_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimate daily, weekly and monthly active users per plan from stored daily sketches."""
-    daily = sketches.daily_audience_sketches(inputs.events(spark, data_dir, "user_id", "ts", "level"))
+    data = open_folder(spark, data_dir)
+    daily = sketches.daily_audience_sketches(data.events("user_id", "ts", "level"))
     return sketches.rolling_user_estimates(write_table(daily, output_path(spark, output)))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each week's new users, and show what share is active in each later week."""
-    return audience.cohort_retention(inputs.event_times(spark, data_dir))
+    data = open_folder(spark, data_dir)
+    return audience.cohort_retention(data.event_times())
 
 
 def return_after_silence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the definition of churn: how often do users come back after a long silence?"""
-    times = inputs.event_times(spark, data_dir)
+    data = open_folder(spark, data_dir)
+    times = data.event_times()
     return audience.return_after_silence(times, log_end=latest_snapshot(times))
 
 
 def churn_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the churn rate down by plan, gender, tenure and the last page before the snapshot."""
+    data = open_folder(spark, data_dir)
     columns = ["user_id", "ts", "page", "level", "gender"]
-    return churn.churn_by_segment(*inputs.events_and_snapshot(spark, data_dir, *columns))
+    return churn.churn_by_segment(*data.events_and_snapshot(*columns))
 
 
 def survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how long free and paying users stay, allowing for those who have not left."""
-    return churn.survival_curve(*inputs.events_and_snapshot(spark, data_dir, "user_id", "ts", "level"))
+    data = open_folder(spark, data_dir)
+    return churn.survival_curve(*data.events_and_snapshot("user_id", "ts", "level"))
 
 
 def artist_churn_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each artist's audience and what share of it leaves."""
+    data = open_folder(spark, data_dir)
     columns = ["user_id", "ts", "page", "artist", "length"]
-    return churn.artist_churn_rates(*inputs.events_and_snapshot(spark, data_dir, *columns))
+    return churn.artist_churn_rates(*data.events_and_snapshot(*columns))

@@ -6,64 +6,65 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.jobs.experiments import record_promotions, record_runs
 from ebbwatch.operators import bootstrap, evaluation, significance, sketches
-from ebbwatch.plans import inputs
-from ebbwatch.plans.inputs import output_path
-
-
-def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.table(spark, data_dir, "holdout_scores")
-
-
-def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.table(spark, data_dir, "training_runs")
+from ebbwatch.plans.inputs import open_folder, output_path
 
 
 def fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the confusion counts and the five metrics of every fold of every run."""
-    return evaluation.fold_metrics(_scores(spark, data_dir), _runs(spark, data_dir))
+    data = open_folder(spark, data_dir)
+    return evaluation.fold_metrics(data.table("holdout_scores"), data.table("training_runs"))
 
 
 def record_training_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the experiment log: each run's settings with the mean and spread of its metrics."""
-    return record_runs(_runs(spark, data_dir), _scores(spark, data_dir), output_path(spark, output))
+    data = open_folder(spark, data_dir)
+    return record_runs(data.table("training_runs"), data.table("holdout_scores"), output_path(spark, output))
 
 
 def promotion_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the register of which run leads after each, promoting any that is no worse."""
+    data = open_folder(spark, data_dir)
     path = output_path(spark, output)
-    return record_promotions(_runs(spark, data_dir), _scores(spark, data_dir), path)
+    return record_promotions(data.table("training_runs"), data.table("holdout_scores"), path)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each decision threshold would catch and cost, and mark the best F1."""
-    return evaluation.threshold_sweep(_scores(spark, data_dir), ["run_id"])
+    data = open_folder(spark, data_dir)
+    return evaluation.threshold_sweep(data.table("holdout_scores"), ["run_id"])
 
 
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every point of each run's ROC and precision-recall curves."""
-    return evaluation.roc_curve(_scores(spark, data_dir), ["run_id"])
+    data = open_folder(spark, data_dir)
+    return evaluation.roc_curve(data.table("holdout_scores"), ["run_id"])
 
 
 def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check predicted probabilities against observed churn, which class weights pull apart."""
-    return evaluation.calibration_bins(_scores(spark, data_dir), ["run_id"])
+    data = open_folder(spark, data_dir)
+    return evaluation.calibration_bins(data.table("holdout_scores"), ["run_id"])
 
 
 def lift_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many churners a campaign reaches with each tenth of the users, riskiest first."""
-    return evaluation.lift_deciles(_scores(spark, data_dir), ["run_id"])
+    data = open_folder(spark, data_dir)
+    return evaluation.lift_deciles(data.table("holdout_scores"), ["run_id"])
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each run's ROC-AUC in one pass, from summaries of bounded size."""
-    return sketches.estimated_auc(_scores(spark, data_dir), ["run_id"])
+    data = open_folder(spark, data_dir)
+    return sketches.estimated_auc(data.table("holdout_scores"), ["run_id"])
 
 
 def bootstrap_auc_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a 95% interval on each run's ROC-AUC, to tell real improvements from noise."""
-    return bootstrap.auc_intervals(_scores(spark, data_dir))
+    data = open_folder(spark, data_dir)
+    return bootstrap.auc_intervals(data.table("holdout_scores"))
 
 
 def paired_auc_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether each run's ROC-AUC differs from the previous run's on the users they share."""
-    return significance.paired_auc_tests(_scores(spark, data_dir))
+    data = open_folder(spark, data_dir)
+    return significance.paired_auc_tests(data.table("holdout_scores"))

@@ -13,8 +13,7 @@ from ebbwatch.operators import history, sketches, snapshots
 from ebbwatch.operators.cleaning import keyed_rows
 from ebbwatch.operators.features import FEATURE_INPUTS
 from ebbwatch.operators.measures import DEFAULT_MEASURES, Measure, user_measures
-from ebbwatch.plans import inputs
-from ebbwatch.plans.inputs import output_path
+from ebbwatch.plans.inputs import open_folder, output_path
 from ebbwatch.runtime import spread
 from ebbwatch.sources import storage
 from ebbwatch.sources.json_lines import parse_lines
@@ -23,20 +22,23 @@ from ebbwatch.sources.tables import is_finished, write_table
 
 def build_user_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one row per user with 23 features as of the snapshot, and whether they then left."""
-    events = inputs.stored_events(spark, data_dir, *FEATURE_INPUTS)
+    data = open_folder(spark, data_dir)
+    events = data.stored_events(*FEATURE_INPUTS)
     table, _ = build_features(events, output_path(spark, output))
     return table
 
 
 def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each user by their silence after the snapshot, with the evidence."""
-    return snapshots.churn_labels(*inputs.events_and_snapshot(spark, data_dir, "user_id", "ts"))
+    data = open_folder(spark, data_dir)
+    return snapshots.churn_labels(*data.events_and_snapshot("user_id", "ts"))
 
 
 def label_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the churn labels that later deliveries overturn, to show how final the labels are."""
-    events, snapshot = inputs.events_and_snapshot(spark, data_dir, "user_id", "ts")
-    delivered = keyed_rows(parse_lines(spread(inputs.table(spark, data_dir, "inbox_lines"))))
+    data = open_folder(spark, data_dir)
+    events, snapshot = data.events_and_snapshot("user_id", "ts")
+    delivered = keyed_rows(parse_lines(spread(data.table("inbox_lines"))))
     return snapshots.label_revisions(events, delivered, snapshot)
 
 
@@ -44,14 +46,16 @@ def snapshot_quantiles(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 60, 70, 80, 90)
 ) -> DataFrame:
     """Show how the choice of snapshot moves the population and its churn rate."""
-    events = inputs.stored_events(spark, data_dir, "user_id", "ts")
+    data = open_folder(spark, data_dir)
+    events = data.stored_events("user_id", "ts")
     times = snapshots.exact_snapshots(events, [percent / 100 for percent in percents])
     return snapshots.snapshot_outcomes(events, dict(zip(percents, times)))
 
 
 def approx_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the snapshot in one pass, within 0.1% in rank, and count the labels it gives."""
-    events = inputs.stored_events(spark, data_dir, "user_id", "ts")
+    data = open_folder(spark, data_dir)
+    events = data.stored_events("user_id", "ts")
     snapshot = snapshots.approximate_snapshot(events, SNAPSHOT_QUANTILE)
     return snapshots.snapshot_outcomes(events, {round(100 * SNAPSHOT_QUANTILE): snapshot}).selectExpr(
         "history_events + outcome_events AS n_events",
@@ -64,7 +68,8 @@ def approx_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_trailing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each user's 7-day and 30-day activity as it stood on every day they were active."""
-    return history.daily_trailing_counts(inputs.stored_events(spark, data_dir, "user_id", "ts", "page"))
+    data = open_folder(spark, data_dir)
+    return history.daily_trailing_counts(data.stored_events("user_id", "ts", "page"))
 
 
 def custom_user_measures(
@@ -77,30 +82,32 @@ def custom_user_measures(
 
     ``columns`` names what the measures read besides ``user_id``, ``ts`` and ``page``.
     """
-    events, snapshot = inputs.events_and_snapshot(spark, data_dir, "user_id", "ts", "page", *columns)
+    data = open_folder(spark, data_dir)
+    events, snapshot = data.events_and_snapshot("user_id", "ts", "page", *columns)
     return user_measures(events, snapshot, measures)
 
 
-def weekly_feature_backfill(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
+def weekly_feature_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the labelled feature table as it stood at the end of every week."""
-    events = inputs.stored_events(spark, data_dir, *FEATURE_INPUTS)
+    data = open_folder(spark, data_dir)
+    events = data.stored_events(*FEATURE_INPUTS)
     return backfill_features(events, output_path(spark, output))
 
 
 def refresh_user_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the stored features up to date from the deliveries, without reading all history again."""
+    data = open_folder(spark, data_dir)
     folder = output_path(spark, output)
-    events, path = inputs.clean_event_table(spark, data_dir, folder), storage.join(folder, "features")
+    events, path = data.event_table_in(folder), storage.join(folder, "features")
     if not is_finished(spark, path):
         refresh_features(events, path)
-    merge_deliveries(inputs.table(spark, data_dir, "inbox_lines"), events)
+    merge_deliveries(data.table("inbox_lines"), events)
     return refresh_features(events, path)
 
 
 def approx_user_distincts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimate each user's distinct sessions, artists and songs from stored, mergeable sketches."""
-    events = inputs.events(spark, data_dir, "user_id", "ts", "session_id", "page", "artist", "song")
+    data = open_folder(spark, data_dir)
+    events = data.events("user_id", "ts", "session_id", "page", "artist", "song")
     stored = write_table(sketches.user_sketches(events), output_path(spark, output))
     return sketches.user_estimates(stored)

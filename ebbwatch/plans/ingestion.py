@@ -8,57 +8,60 @@ from pyspark.sql import functions as F
 from ebbwatch.jobs import deliveries
 from ebbwatch.jobs.cleaning import clean_logs
 from ebbwatch.operators import cleaning, profiling
-from ebbwatch.plans import inputs
-from ebbwatch.plans.inputs import output_path
+from ebbwatch.plans.inputs import SOURCES, open_folder, output_path
 from ebbwatch.runtime import materialize, spread
 from ebbwatch.schema import EVENT_TYPES, ORIGIN_COLUMNS
 from ebbwatch.sources import csv_files, json_lines
-from ebbwatch.sources.catalog import LOG_TABLES, Catalog
 from ebbwatch.sources.tables import write_table
 
 
 def clean_event_logs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the two raw logs into stored clean events, and set aside the rows without a user."""
-    events, _ = clean_logs(Catalog(spark, data_dir).logs(), output_path(spark, output))
+    data = open_folder(spark, data_dir)
+    events, _ = clean_logs(data.logs(), output_path(spark, output))
     return events
 
 
-def quarantine_keyless_rows(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
+def quarantine_keyless_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the raw rows that name no user, untouched, with the reason."""
-    raw = cleaning.stack_logs(Catalog(spark, data_dir).logs())
+    data = open_folder(spark, data_dir)
+    raw = cleaning.stack_logs(data.logs())
     return write_table(cleaning.keyless_rows(raw), output_path(spark, output))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw row of each log: keyless, repeated or kept."""
-    return cleaning.cleaning_audit(Catalog(spark, data_dir).logs())
+    data = open_folder(spark, data_dir)
+    return cleaning.cleaning_audit(data.logs())
 
 
 def profile_clean_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the users per plan, the ten most visited pages and the twenty most active users."""
-    events = materialize(inputs.events(spark, data_dir, *ORIGIN_COLUMNS, "user_id", "page", "level"))
-    return write_table(profiling.profile(events, list(LOG_TABLES)), output_path(spark, output))
+    data = open_folder(spark, data_dir)
+    events = materialize(data.events(*ORIGIN_COLUMNS, "user_id", "page", "level"))
+    return write_table(profiling.profile(events, SOURCES), output_path(spark, output))
 
 
 def first_row_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each user by their first logged event, and count their events."""
+    data = open_folder(spark, data_dir)
     shown = [*ORIGIN_COLUMNS, "ts", "page", "level", "gender"]
-    events = inputs.events(spark, data_dir, "user_id", *shown)
-    return profiling.first_row_per_user(events, list(LOG_TABLES), shown)
+    events = data.events("user_id", *shown)
+    return profiling.first_row_per_user(events, SOURCES, shown)
 
 
 def export_clean_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hand the clean events over as CSV files, and return what a reader of those files gets."""
-    events, path = cleaning.clean_events(Catalog(spark, data_dir).logs()), output_path(spark, output)
+    data = open_folder(spark, data_dir)
+    events, path = cleaning.clean_events(data.logs()), output_path(spark, output)
     csv_files.write_csv(events, path)
     return csv_files.read_csv(spark, path, events.schema)
 
 
 def parse_log_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Type the delivered JSON lines, and store the unreadable ones with their text and file."""
-    parsed = json_lines.parse_lines(spread(inputs.table(spark, data_dir, "inbox_lines")))
+    data = open_folder(spark, data_dir)
+    parsed = json_lines.parse_lines(spread(data.table("inbox_lines")))
     stored = write_table(
         parsed.withColumn("line", F.expr("if(parsed, NULL, line)")), output_path(spark, output)
     )
@@ -67,11 +70,13 @@ def parse_log_lines(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def log_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields the delivered lines hold, in which JSON types and how often."""
-    return json_lines.field_census(spread(inputs.table(spark, data_dir, "inbox_lines")))
+    data = open_folder(spark, data_dir)
+    return json_lines.field_census(spread(data.table("inbox_lines")))
 
 
 def merge_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the delivered lines into the stored clean events, skipping events already there."""
-    table = inputs.clean_event_table(spark, data_dir, output_path(spark, output))
-    deliveries.merge_deliveries(inputs.table(spark, data_dir, "inbox_lines"), table)
+    data = open_folder(spark, data_dir)
+    table = data.event_table_in(output_path(spark, output))
+    deliveries.merge_deliveries(data.table("inbox_lines"), table)
     return table.read()

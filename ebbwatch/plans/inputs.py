@@ -1,4 +1,4 @@
-"""The inputs that several plans start from."""
+"""Where the plans get their inputs: a folder of raw tables, or a project folder that jobs have filled."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.config import SNAPSHOT_QUANTILE
 from ebbwatch.jobs.cleaning import event_table
+from ebbwatch.jobs.deliveries import INBOX_SOURCE
 from ebbwatch.jobs.monitoring import Monitor
 from ebbwatch.jobs.training import model_registry
 from ebbwatch.models.forest import Forest
@@ -14,79 +15,101 @@ from ebbwatch.operators.preparation import Scaler
 from ebbwatch.operators.snapshots import exact_snapshot
 from ebbwatch.runtime import materialize, scratch_path
 from ebbwatch.sources import storage
-from ebbwatch.sources.catalog import Catalog
+from ebbwatch.sources.catalog import LOG_TABLES, Catalog
 from ebbwatch.sources.event_table import EventTable
+from ebbwatch.sources.tables import read_table
 
+# The sources of events in input order.
+SOURCES = (*LOG_TABLES, INBOX_SOURCE)
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the data folder."""
-    return Catalog(spark, data_dir).table(name)
 
+class DataFolder(Catalog):
+    """The inputs that several plans share, made from the raw tables of a folder."""
 
-def baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled feature table that training and monitoring start from."""
-    return table(spark, data_dir, "baseline_features")
+    def events(self, *columns: str) -> DataFrame:
+        """Some columns of the clean events, for a plan that reads them once."""
+        return cleaning.select_events(self.logs(), columns)
 
+    def stored_events(self, *columns: str) -> DataFrame:
+        """The same as a plain scan, for a plan with several passes."""
+        return materialize(self.events(*columns))
 
-def batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The new batches of feature records."""
-    return table(spark, data_dir, "fresh_features")
+    def events_and_snapshot(self, *columns: str) -> tuple[DataFrame, int]:
+        """``stored_events`` and the snapshot that divides them into history and outcome."""
+        stored = self.stored_events(*columns)
+        return stored, exact_snapshot(stored, SNAPSHOT_QUANTILE)
 
+    def event_times(self) -> DataFrame:
+        """``user_id`` and ``ts`` of the events, maybe with repeats, for plans that those cannot change."""
+        return cleaning.keyed_rows(cleaning.stack_logs(self.logs()).select("user_id", "ts"))
 
-def events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Some columns of the clean events, for a plan that reads them once."""
-    return cleaning.select_events(Catalog(spark, data_dir).logs(), columns)
+    def baseline(self) -> DataFrame:
+        """The labelled feature table that training and monitoring start from."""
+        return self.table("baseline_features")
 
+    def batches(self) -> DataFrame:
+        """The new batches of feature records."""
+        return self.table("fresh_features")
 
-def stored_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Some columns of the clean events that have a time, stored for a plan with several passes."""
-    return materialize(events(spark, data_dir, *columns).where("ts IS NOT NULL"))
+    def model_tables(self) -> tuple[DataFrame, DataFrame]:
+        """The inputs and the nodes of the stored models."""
+        return self.table("model_inputs"), self.table("forest_nodes")
 
+    def live_model(self) -> Forest:
+        """The model in use: here the stored one with the highest run."""
+        return Forest.load(*self.model_tables())
 
-def events_and_snapshot(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, int]:
-    """``stored_events`` and the snapshot that divides them into history and outcome."""
-    stored = stored_events(spark, data_dir, *columns)
-    return stored, exact_snapshot(stored, SNAPSHOT_QUANTILE)
+    def live_scaler(self) -> Scaler:
+        """The inputs and scaling of the model in use."""
+        stored = self.table("model_inputs")
+        return Scaler.from_table(stored.where(stored.run_id == stored.selectExpr("max(run_id)").scalar()))
 
+    def event_table_in(self, project: str) -> EventTable:
+        """The event table of a project folder, filled from the logs if it is not there yet."""
+        stored = event_table(self.spark, project)
+        if not stored.steps():
+            stored.replace(cleaning.clean_events(self.logs()))
+        return stored
 
-def event_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``user_id`` and ``ts`` of the events with their repeats, for plans that repeats cannot change."""
-    raw = cleaning.stack_logs(Catalog(spark, data_dir).logs())
-    return cleaning.keyed_rows(raw.select("user_id", "ts"))
+    def monitor_in(self, project: str) -> Monitor:
+        """A monitor over the models of a project folder, which starts out with the live model."""
+        registry = model_registry(self.spark, project)
+        if not registry.has_live_model():
+            registry.install(self.live_model())
+        return Monitor(self.baseline(), registry, storage.join(project, "drift_report"))
 
 
-def clean_event_table(spark: SparkSession, data_dir: str, folder: str) -> EventTable:
-    """The event table in ``folder``, filled from the two logs if it is not there yet."""
-    stored = event_table(spark, folder)
-    if not stored.steps():
-        stored.replace(cleaning.clean_events(Catalog(spark, data_dir).logs()))
-    return stored
+class ProjectFolder(DataFolder):
+    """Takes events, features and models as the jobs stored them, so that nothing is cleaned again."""
 
+    def events(self, *columns: str) -> DataFrame:
+        return event_table(self.spark, self.folder).read().select(*columns)
 
-def model_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The inputs and the nodes of the stored models."""
-    return table(spark, data_dir, "model_inputs"), table(spark, data_dir, "forest_nodes")
+    def stored_events(self, *columns: str) -> DataFrame:
+        return self.events(*columns)
 
+    def event_times(self) -> DataFrame:
+        return self.events("user_id", "ts")
 
-def live_model(spark: SparkSession, data_dir: str) -> Forest:
-    """The stored model with the highest run."""
-    return Forest.load(*model_tables(spark, data_dir))
+    def baseline(self) -> DataFrame:
+        return read_table(self.spark, storage.join(self.folder, "features"))
 
+    def model_tables(self) -> tuple[DataFrame, DataFrame]:
+        return model_registry(self.spark, self.folder).tables()
 
-def live_scaler(spark: SparkSession, data_dir: str) -> Scaler:
-    """The inputs and scaling of the stored model with the highest run."""
-    stored = table(spark, data_dir, "model_inputs")
-    return Scaler.from_table(stored.where(stored.run_id == stored.selectExpr("max(run_id)").scalar()))
+    def live_model(self) -> Forest:
+        return model_registry(self.spark, self.folder).live()
 
+    def live_scaler(self) -> Scaler:
+        return self.live_model().scaler
 
-def monitor(spark: SparkSession, data_dir: str, folder: str) -> Monitor:
-    """A monitor over the registry in ``folder``, which starts out with the stored live model."""
-    registry = model_registry(spark, folder)
-    if not registry.has_live_model():
-        registry.install(live_model(spark, data_dir))
-    return Monitor(baseline(spark, data_dir), registry, storage.join(folder, "drift_report"))
+
+def open_folder(spark: SparkSession, folder: str) -> DataFolder:
+    """The inputs in a folder. One that holds clean events is a project folder."""
+    kind = ProjectFolder if event_table(spark, folder).steps() else DataFolder
+    return kind(spark, folder)
 
 
 def output_path(spark: SparkSession, output: str | None) -> str:
-    """Where a plan stores its results: ``output``, or else a place that lasts for the session."""
+    """Where a plan stores its results: ``output``, or else scratch space."""
     return str(output) if output else scratch_path(spark)

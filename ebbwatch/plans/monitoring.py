@@ -12,8 +12,7 @@ from ebbwatch.operators import drift, records, sketches
 from ebbwatch.operators.features import FEATURE_INPUTS, features_at
 from ebbwatch.operators.requests import decode_requests, distinct_requests
 from ebbwatch.operators.snapshots import exact_snapshots
-from ebbwatch.plans import inputs
-from ebbwatch.plans.inputs import baseline, batches, live_model, output_path
+from ebbwatch.plans.inputs import open_folder, output_path
 from ebbwatch.runtime import concurrently, materialize
 from ebbwatch.sources import storage
 from ebbwatch.sources.tables import write_partitions, write_table
@@ -21,13 +20,15 @@ from ebbwatch.sources.tables import write_partitions, write_table
 
 def drift_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a Kolmogorov-Smirnov test of every feature of every batch against the baseline."""
-    report = drift.drift_report(baseline(spark, data_dir), batches(spark, data_dir))
+    data = open_folder(spark, data_dir)
+    report = drift.drift_report(data.baseline(), data.batches())
     return write_partitions(report, output_path(spark, output), by=["batch_id"])
 
 
 def retrain_decision(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """File each batch in a folder of its own, and decide on those and on the next one expected."""
-    delivered, archive = batches(spark, data_dir), output_path(spark, output)
+    data = open_folder(spark, data_dir)
+    delivered, archive = data.batches(), output_path(spark, output)
     known, _ = concurrently(
         spark,
         lambda: records.batch_ids(delivered),
@@ -35,13 +36,14 @@ def retrain_decision(spark: SparkSession, data_dir: str, output: str | None = No
     )
     expected = [*known, max(known, default=0) + 1]
     locations = {batch: storage.join(archive, f"batch_id={batch}") for batch in expected}
-    return decide_on_retraining(baseline(spark, data_dir), locations)
+    return decide_on_retraining(data.baseline(), locations)
 
 
 def monitor_and_retrain(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Test each batch for drift, retrain at three drifted features, and promote what is no worse."""
-    monitor = inputs.monitor(spark, data_dir, output_path(spark, output))
-    monitor.check(batches(spark, data_dir), in_sequence=False)
+    data = open_folder(spark, data_dir)
+    monitor = data.monitor_in(output_path(spark, output))
+    monitor.check(data.batches(), in_sequence=False)
     decisions = monitor.registry.register().where("batch_id IS NOT NULL")
     return decisions.select(
         "batch_id", "drifted_features", "retrained", "combined_rows", "old_auc", "new_auc", "outcome"
@@ -50,21 +52,24 @@ def monitor_and_retrain(spark: SparkSession, data_dir: str, output: str | None =
 
 def population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size each feature's shift, since on large batches even a trivial one tests as significant."""
-    return drift.population_stability(baseline(spark, data_dir), batches(spark, data_dir))
+    data = open_folder(spark, data_dir)
+    return drift.population_stability(data.baseline(), data.batches())
 
 
 def approx_drift_distance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a small summary of the baseline, and screen the batches against that alone."""
-    summary = sketches.feature_summaries(baseline(spark, data_dir))
+    data = open_folder(spark, data_dir)
+    summary = sketches.feature_summaries(data.baseline())
     stored = write_table(summary, output_path(spark, output))
-    return sketches.estimated_drift(stored, batches(spark, data_dir))
+    return sketches.estimated_drift(stored, data.batches())
 
 
 def snapshot_feature_drift(
     spark: SparkSession, data_dir: str, quantiles: tuple[float, float] = (0.7, 0.8)
 ) -> DataFrame:
     """Measure drift straight from the logs, between the feature tables of two snapshots."""
-    events = inputs.stored_events(spark, data_dir, *FEATURE_INPUTS)
+    data = open_folder(spark, data_dir)
+    events = data.stored_events(*FEATURE_INPUTS)
     snapshots = exact_snapshots(events, quantiles)
     both = materialize(features_at(events, snapshots))
     old, new = (both.where(both.snapshot_ts == snapshot) for snapshot in snapshots)
@@ -73,22 +78,26 @@ def snapshot_feature_drift(
 
 def serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare served values with the baseline, telling real change from omitted features."""
-    requests = decode_requests(distinct_requests(inputs.table(spark, data_dir, "score_requests")))
-    return drift.serving_skew(baseline(spark, data_dir), requests.where("valid"))
+    data = open_folder(spark, data_dir)
+    requests = decode_requests(distinct_requests(data.table("score_requests")))
+    return drift.serving_skew(data.baseline(), requests.where("valid"))
 
 
 def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the live model's scores move from batch to batch, before any labels are known."""
-    stacked = records.stack_batches(baseline(spark, data_dir), batches(spark, data_dir))
-    return drift.score_drift(with_rounded_scores(stacked, live_model(spark, data_dir), ["batch_id"]))
+    data = open_folder(spark, data_dir)
+    stacked = records.stack_batches(data.baseline(), data.batches())
+    return drift.score_drift(with_rounded_scores(stacked, data.live_model(), ["batch_id"]))
 
 
 def live_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the live model on each labelled batch, by plan and under both thresholds."""
-    return comparison.metrics_by_plan(live_model(spark, data_dir), batches(spark, data_dir))
+    data = open_folder(spark, data_dir)
+    return comparison.metrics_by_plan(data.live_model(), data.batches())
 
 
 def compare_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare all stored models on the baseline plus each batch, each with its own scaling."""
-    forests = load_all(*inputs.model_tables(spark, data_dir))
-    return comparison.compare_on_batches(forests, baseline(spark, data_dir), batches(spark, data_dir))
+    data = open_folder(spark, data_dir)
+    forests = load_all(*data.model_tables())
+    return comparison.compare_on_batches(forests, data.baseline(), data.batches())

@@ -12,78 +12,78 @@ from ebbwatch.models.scoring import RESULT_COLUMNS, at_risk_payers, risk_migrati
 from ebbwatch.operators.features import FEATURE_INPUTS
 from ebbwatch.operators.requests import distinct_requests, field_audit
 from ebbwatch.operators.snapshots import latest_snapshot
-from ebbwatch.plans import inputs
-from ebbwatch.plans.inputs import baseline, batches, live_model, output_path
+from ebbwatch.plans.inputs import DataFolder, open_folder, output_path
 from ebbwatch.runtime import concurrently, materialize, spread
 from ebbwatch.sources.csv_files import write_csv
 
 
-def _events_and_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Forest]:
-    events, forest = concurrently(
-        spark,
-        lambda: inputs.stored_events(spark, data_dir, *FEATURE_INPUTS),
-        lambda: live_model(spark, data_dir),
-    )
+def _events_and_model(data: DataFolder) -> tuple[DataFrame, Forest]:
+    events, forest = concurrently(data.spark, lambda: data.stored_events(*FEATURE_INPUTS), data.live_model)
     return events, forest
 
 
 def score_request_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Answer every stored request with a class, a probability and a verdict."""
-    requests = inputs.table(spark, data_dir, "score_requests")
-    answers = scoring.answer_requests(requests, live_model(spark, data_dir), output_path(spark, output))
+    data = open_folder(spark, data_dir)
+    requests = data.table("score_requests")
+    answers = scoring.answer_requests(requests, data.live_model(), output_path(spark, output))
     return answers.select("request_id", *RESULT_COLUMNS)
 
 
 def score_feature_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score the new batches, taking the features that a batch lacks as 0."""
-    forest, path = live_model(spark, data_dir), output_path(spark, output)
-    return scoring.score_batches(batches(spark, data_dir), forest, path).drop("run_id")
+    data = open_folder(spark, data_dir)
+    forest, path = data.live_model(), output_path(spark, output)
+    return scoring.score_batches(data.batches(), forest, path).drop("run_id")
 
 
 def score_current_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score every user of the logs on their features as of the latest event."""
-    events, forest = _events_and_model(spark, data_dir)
+    events, forest = _events_and_model(open_folder(spark, data_dir))
     return scoring.score_current_users(events, forest, output_path(spark, output)).drop("run_id")
 
 
 def top_at_risk_paid_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the hundred paying, recently active users most likely to leave."""
-    events, forest = _events_and_model(spark, data_dir)
+    events, forest = _events_and_model(open_folder(spark, data_dir))
     return at_risk_payers(events, latest_snapshot(events), forest)
 
 
 def weekly_risk_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the users who changed risk band in the last week, to size the next campaign."""
-    events, forest = _events_and_model(spark, data_dir)
+    events, forest = _events_and_model(open_folder(spark, data_dir))
     now = latest_snapshot(events)
     return risk_migration(events, now - WEEK_MS, now, forest)
 
 
 def request_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which features callers omit or garble, and which of their fields the model ignores."""
-    requests = distinct_requests(inputs.table(spark, data_dir, "score_requests"))
-    return field_audit(requests, inputs.live_scaler(spark, data_dir).features)
+    data = open_folder(spark, data_dir)
+    requests = distinct_requests(data.table("score_requests"))
+    return field_audit(requests, data.live_scaler().features)
 
 
-def stored_model_importance(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
+def stored_model_importance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rank the features of every stored model by mean impurity decrease, and store that as CSV."""
-    ranking = materialize(explanation.stored_importances(*inputs.model_tables(spark, data_dir)))
+    data = open_folder(spark, data_dir)
+    ranking = materialize(explanation.stored_importances(*data.model_tables()))
     write_csv(ranking.sortWithinPartitions("run_id", "place"), output_path(spark, output))
     return ranking
 
 
 def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the three features that push each baseline user's score up most."""
-    return explanation.top_contributions(spread(baseline(spark, data_dir)), live_model(spark, data_dir))
+    data = open_folder(spark, data_dir)
+    return explanation.top_contributions(spread(data.baseline()), data.live_model())
 
 
 def defaulted_feature_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far scores move when a caller omits a feature and it silently becomes 0."""
-    return explanation.omission_impact(spread(baseline(spark, data_dir)), live_model(spark, data_dir))
+    data = open_folder(spark, data_dir)
+    return explanation.omission_impact(spread(data.baseline()), data.live_model())
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the ROC-AUC that the live model loses when each feature is shuffled."""
-    return explanation.permutation_importance(baseline(spark, data_dir), live_model(spark, data_dir))
+    data = open_folder(spark, data_dir)
+    return explanation.permutation_importance(data.baseline(), data.live_model())

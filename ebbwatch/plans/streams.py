@@ -8,9 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.models.scoring import RESULT_COLUMNS
-from ebbwatch.plans import inputs
-from ebbwatch.plans.inputs import baseline, live_model, output_path
-from ebbwatch.sources.catalog import Catalog
+from ebbwatch.plans.inputs import open_folder, output_path
 from ebbwatch.streaming.activity import HourlyActivityStream, UserFeatureStream
 from ebbwatch.streaming.deliveries import DeliveryCleaner
 from ebbwatch.streaming.retraining import ContinuousRetraining
@@ -18,63 +16,68 @@ from ebbwatch.streaming.serving import RequestDriftMonitor, RequestScorer, Score
 from ebbwatch.streaming.spans import ListeningSessionStream, SilenceAlertStream
 
 
-def stream_clean_deliveries(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
+def stream_clean_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean delivered lines as they land, dropping repeats across files."""
+    data = open_folder(spark, data_dir)
     job = DeliveryCleaner(spark, output_path(spark, output))
-    return job.catch_up(Catalog(spark, data_dir).stream("inbox_lines"))
+    return job.catch_up(data.stream("inbox_lines"))
 
 
 def stream_user_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each user's cumulative features current as events arrive."""
+    data = open_folder(spark, data_dir)
     job = UserFeatureStream(spark, output_path(spark, output))
-    return job.catch_up(Catalog(spark, data_dir).stream("listen_log"))
+    return job.catch_up(data.stream("listen_log"))
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow traffic, audience and errors per hour and page, correcting hours for late events."""
+    data = open_folder(spark, data_dir)
     job = HourlyActivityStream(spark, output_path(spark, output))
-    return job.catch_up(Catalog(spark, data_dir).stream("listen_log"))
+    return job.catch_up(data.stream("listen_log"))
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise an alert when a user has been silent for a week, and close it when they return."""
+    data = open_folder(spark, data_dir)
     job = SilenceAlertStream(spark, output_path(spark, output))
-    return job.catch_up(Catalog(spark, data_dir).stream("listen_log"))
+    return job.catch_up(data.stream("listen_log"))
 
 
-def stream_listening_sessions(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
+def stream_listening_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Form sessions from gaps of over 30 minutes, which also covers clients that send no id."""
+    data = open_folder(spark, data_dir)
     job = ListeningSessionStream(spark, output_path(spark, output))
-    return job.catch_up(Catalog(spark, data_dir).stream("listen_log"))
+    return job.catch_up(data.stream("listen_log"))
 
 
 def score_request_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Answer each request once as it arrives, with the model that is live at the start."""
-    job = RequestScorer(spark, output_path(spark, output), live_model(spark, data_dir))
-    answers = job.catch_up(Catalog(spark, data_dir).stream("score_requests"))
+    data = open_folder(spark, data_dir)
+    job = RequestScorer(spark, output_path(spark, output), data.live_model())
+    answers = job.catch_up(data.stream("score_requests"))
     return answers.select("request_id", *RESULT_COLUMNS, "run_id")
 
 
 def stream_score_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Watch scoring hour by hour: volume, bad requests, mean risk and both thresholds."""
-    job = ScoreMonitor(spark, output_path(spark, output), live_model(spark, data_dir))
-    return job.catch_up(Catalog(spark, data_dir).stream("score_requests"))
+    data = open_folder(spark, data_dir)
+    job = ScoreMonitor(spark, output_path(spark, output), data.live_model())
+    return job.catch_up(data.stream("score_requests"))
 
 
 def stream_request_drift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Test each day's requests against the baseline, and signal when it is time to retrain."""
-    job = RequestDriftMonitor(spark, output_path(spark, output), baseline(spark, data_dir))
-    return job.catch_up(Catalog(spark, data_dir).stream("score_requests"))
+    data = open_folder(spark, data_dir)
+    job = RequestDriftMonitor(spark, output_path(spark, output), data.baseline())
+    return job.catch_up(data.stream("score_requests"))
 
 
 def stream_retraining(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Monitor batches as they arrive; each challenger must match the latest promoted model."""
+    data = open_folder(spark, data_dir)
     folder = output_path(spark, output)
-    job = ContinuousRetraining(spark, folder, inputs.monitor(spark, data_dir, folder))
-    return job.catch_up(Catalog(spark, data_dir).stream("fresh_features")).select(
+    job = ContinuousRetraining(spark, folder, data.monitor_in(folder))
+    return job.catch_up(data.stream("fresh_features")).select(
         "batch_id", "drifted_features", "retrained", "live_batch_id", "old_auc", "new_auc", "outcome"
     )

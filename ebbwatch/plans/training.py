@@ -9,72 +9,81 @@ from ebbwatch.jobs.end_to_end import ChurnWorkflow
 from ebbwatch.models import linear, segments, validation
 from ebbwatch.models.training import TrainingSet, fit_model
 from ebbwatch.operators.features import FEATURE_INPUTS
-from ebbwatch.plans import inputs
-from ebbwatch.plans.inputs import baseline, batches, output_path
-from ebbwatch.sources.catalog import Catalog
+from ebbwatch.plans.inputs import open_folder, output_path
 from ebbwatch.sources.tables import write_table
 
 
 def train_churn_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cross-validate the forest, refit it on all users, and store model, importances and run."""
-    return training.train_model(baseline(spark, data_dir), output_path(spark, output))
+    data = open_folder(spark, data_dir)
+    return training.train_model(data.baseline(), output_path(spark, output))
 
 
 def cross_validated_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a churn score for every user from a forest that never saw them."""
-    return training.cross_validate(baseline(spark, data_dir), output_path(spark, output))
+    data = open_folder(spark, data_dir)
+    return training.cross_validate(data.baseline(), output_path(spark, output))
 
 
 def fit_feature_importance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit the forest on all users, and store the ranking of its features as CSV."""
-    model = fit_model(TrainingSet.of(baseline(spark, data_dir)))
+    data = open_folder(spark, data_dir)
+    model = fit_model(TrainingSet.of(data.baseline()))
     return training.write_importances(spark, model, output_path(spark, output))
 
 
 def logs_to_churn_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run every stage: clean the logs, build features, train, and score each user as of now."""
-    workflow = ChurnWorkflow(spark, Catalog(spark, data_dir).logs, output_path(spark, output))
+    data = open_folder(spark, data_dir)
+    workflow = ChurnWorkflow(spark, data.logs, output_path(spark, output))
     return workflow.run().drop("snapshot_ts", "run_id")
 
 
 def retrain_challenger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Retrain on all labelled records, and compare with the live model on held-out users."""
+    data = open_folder(spark, data_dir)
     return training.retrain_challenger(
-        baseline(spark, data_dir),
-        batches(spark, data_dir),
-        inputs.live_model(spark, data_dir),
+        data.baseline(),
+        data.batches(),
+        data.live_model(),
         output_path(spark, output),
     )
 
 
 def out_of_time_backtest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train at an earlier snapshot and test at a later one, to see how the model ages."""
-    events = inputs.stored_events(spark, data_dir, *FEATURE_INPUTS)
+    data = open_folder(spark, data_dir)
+    events = data.stored_events(*FEATURE_INPUTS)
     return training.backtest(events, output_path(spark, output))
 
 
 def tune_forest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Search depth and leaf size by cross-validation, and save the best forest."""
-    return training.tune_forest(baseline(spark, data_dir), output_path(spark, output))
+    data = open_folder(spark, data_dir)
+    return training.tune_forest(data.baseline(), output_path(spark, output))
 
 
 def boosted_challenger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Try gradient-boosted trees against the forest on the same folds."""
-    return training.challenge_with_boosting(baseline(spark, data_dir), output_path(spark, output))
+    data = open_folder(spark, data_dir)
+    return training.challenge_with_boosting(data.baseline(), output_path(spark, output))
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show with a linear model how each feature changes the odds of leaving."""
-    return linear.odds_ratios(baseline(spark, data_dir))
+    data = open_folder(spark, data_dir)
+    return linear.odds_ratios(data.baseline())
 
 
 def eliminate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the five weakest features again and again, to learn how few the forest needs."""
-    return validation.eliminate_features(baseline(spark, data_dir))
+    data = open_folder(spark, data_dir)
+    return validation.eliminate_features(data.baseline())
 
 
 def behaviour_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Group users into six segments by behaviour, and store the segment means with the scaling."""
-    segmentation = segments.segment_users(baseline(spark, data_dir))
+    data = open_folder(spark, data_dir)
+    segmentation = segments.segment_users(data.baseline())
     write_table(segmentation.means, output_path(spark, output))
     return segmentation.users

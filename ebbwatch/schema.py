@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 EVENT_TYPES = {
     "user_id": "string",
@@ -39,6 +39,9 @@ EVENT_DEFAULTS = {
 # Where a row came from. These columns never make two rows different events.
 ORIGIN_COLUMNS = ("source", "line_no")
 
+# In a log read from JSON, the text of a line that could not be read. Only the quarantine keeps it.
+UNREADABLE_LINE = "unreadable_line"
+
 # The features of a user, in model input order.
 FEATURE_TYPES = {
     "total_events": "bigint",
@@ -67,6 +70,9 @@ FEATURE_TYPES = {
 }
 FEATURES = tuple(FEATURE_TYPES)
 
+# Training and monitoring take every other column of a feature table for a feature.
+NOT_FEATURES = ("user_id", "churn", "churn_score", "last_auth_status", "batch_id", "snapshot_ts")
+
 METRICS = ("accuracy", "roc_auc", "f1_score", "precision", "recall")
 
 RUN_PARAMETER_TYPES = {
@@ -87,6 +93,14 @@ def ddl(types: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in types.items())
 
 
+def features_among(columns: Iterable[str]) -> tuple[str, ...]:
+    """The features of a table with these columns. They may be more or fewer than the usual ones."""
+    features = tuple(name for name in columns if name not in NOT_FEATURES)
+    if unusable := [name for name in features if not (name.isascii() and name.isidentifier())]:
+        raise ValueError(f"feature names may hold only letters, digits and underscores: {unusable}")
+    return features
+
+
 FEATURE_TABLE = f"user_id string, {ddl(FEATURE_TYPES)}, churn int"
 
 TABLE_SCHEMAS = {

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,49 +10,50 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbwatch.functions.numbers import parse_double, zero_or_one
 from ebbwatch.functions.sql import literal, named
 from ebbwatch.runtime import map_concurrently, small_table
-from ebbwatch.schema import FEATURE_TABLE, FEATURE_TYPES, FEATURES
+from ebbwatch.schema import ddl, features_among
 from ebbwatch.sources import storage
 
+_CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
 
-def read_features(spark: SparkSession, path: str) -> DataFrame:
+
+def read_features(spark: SparkSession, path: str, features: Sequence[str] | None = None) -> DataFrame:
     """A feature table with ``user_id``, the features and ``churn``. A path ending in .csv is CSV.
 
-    Columns are found by name, and the key may be headed ``userId``. A column that the table lacks
-    is null throughout; columns that are no features are left out. CSV cells may hold line breaks,
-    so a file is read by one task: deliver a large table as a folder of files.
+    Columns are found by name, and the key may be headed ``userId``. By default the features are
+    the table's own; of given ones, any that it lacks is null throughout. CSV cells may hold line
+    breaks, so a file is read by one task: deliver a large table as a folder of files.
     """
-    if str(path).rstrip("/").endswith(".csv"):
-        rows = spark.read.csv(
-            str(path), header=True, escape='"', multiLine=True, mode="FAILFAST", enforceSchema=False
-        )
-        present = {name: parse_double(name) for name in FEATURES}
-        present["churn"] = zero_or_one(parse_double("churn"))
-    else:
-        rows = spark.read.parquet(str(path))
-        present = {}
+    is_csv = str(path).rstrip("/").endswith(".csv")
+    rows = spark.read.options(**_CSV_OPTIONS).csv(str(path)) if is_csv else spark.read.parquet(str(path))
     if "user_id" not in rows.columns:
         rows = rows.withColumnRenamed("userId", "user_id")
-    if not set(FEATURES) & set(rows.columns):
+    present = rows.columns
+    features = features or features_among(present)
+    if not set(features) & set(present):
         raise ValueError(f"{path} holds none of the features")
-    types = {"user_id": "string", **FEATURE_TYPES, "churn": "int"}
-    values = {
-        name: present.get(name, name) if name in rows.columns else f"CAST(NULL AS {kind})"
-        for name, kind in types.items()
-    }
-    return rows.select(*named(**values))
+
+    def number(name: str) -> str:
+        if name not in present:
+            return "double(NULL)"
+        return parse_double(name) if is_csv else f"double({name})"
+
+    key = "string(user_id)" if "user_id" in present else "string(NULL)"
+    numbers = {name: number(name) for name in features}
+    return rows.select(*named(user_id=key, **numbers, churn=zero_or_one(number("churn"))))
 
 
-def read_batches(spark: SparkSession, locations: Mapping[int, str]) -> DataFrame:
+def read_batches(spark: SparkSession, locations: Mapping[int, str], features: Sequence[str]) -> DataFrame:
     """Stack the batches that have arrived, each under its ``batch_id``.
 
     A batch whose location does not exist adds no rows. One that exists but cannot be read raises.
     """
 
     def read(batch_id: int) -> DataFrame:
-        rows = read_features(spark, locations[batch_id])
+        rows = read_features(spark, locations[batch_id], features)
         return rows.selectExpr(f"{literal(batch_id)} AS batch_id", "*")
 
     arrived = [batch_id for batch_id, path in locations.items() if storage.exists(spark, path)]
     if not arrived:
-        return small_table(spark, [], f"batch_id bigint, {FEATURE_TABLE}")
+        numbers = ddl(dict.fromkeys(features, "double"))
+        return small_table(spark, [], f"batch_id bigint, user_id string, {numbers}, churn int")
     return reduce(DataFrame.union, map_concurrently(spark, read, arrived))

@@ -9,7 +9,7 @@ from ebbwatch.functions.sql import named
 from ebbwatch.functions.text import is_blank
 from ebbwatch.functions.time import to_milliseconds
 from ebbwatch.runtime import small_table
-from ebbwatch.schema import EVENT_TYPES, JSON_FIELDS, ORIGIN_COLUMNS
+from ebbwatch.schema import EVENT_TYPES, JSON_FIELDS, ORIGIN_COLUMNS, UNREADABLE_LINE
 from ebbwatch.sources.event_table import LAYOUT_COLUMNS
 from ebbwatch.sources.json_lines import explode_fields, parse_lines
 
@@ -18,7 +18,8 @@ _FILE_RANGE = 2**42
 _ROWS_PER_TASK = 2**33
 
 MAX_EXTRA_FIELDS = 1000
-_RESERVED_NAMES = (*EVENT_TYPES, *ORIGIN_COLUMNS, *LAYOUT_COLUMNS, "line", "parsed", "reason", "")
+_WORKING_COLUMNS = (UNREADABLE_LINE, "line", "parsed", "reason")
+_RESERVED_NAMES = ("", *EVENT_TYPES, *ORIGIN_COLUMNS, *LAYOUT_COLUMNS, *_WORKING_COLUMNS)
 
 
 def with_declared_types(log: DataFrame) -> DataFrame:
@@ -66,12 +67,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_json_log(spark: SparkSession, path: str, time_unit: str = "ms") -> DataFrame:
     """A JSON-lines log with ``line_no`` and the event columns; other fields become text columns.
 
-    Blank lines are skipped. A line that cannot be read gives a row of nulls, which cleaning sets
-    aside under its line number because it names no user.
+    Blank lines are skipped. A line that cannot be read has only its text, in ``unreadable_line``;
+    cleaning sets it aside because it names no user.
     """
     lines = read_lines(spark, path).where(f"NOT {is_blank('line')}")
     lines = lines.selectExpr("line_id AS line_no", "line")
-    return parse_lines(lines, _extra_fields(lines), time_unit).drop("line", "parsed")
+    log = parse_lines(lines, _extra_fields(lines), time_unit)
+    return log.withColumn(UNREADABLE_LINE, F.expr("if(parsed, NULL, line)")).drop("line", "parsed")
 
 
 def _extra_fields(lines: DataFrame) -> dict[str, str]:

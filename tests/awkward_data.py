@@ -19,8 +19,8 @@ from tests.support import LOG_SCHEMA, millis, write_parquet
 MONDAY = millis("2025-02-03")
 TIMES_OF_DAY = (0, 1, 30 * MINUTE_MS, 30 * MINUTE_MS + 2, HOUR_MS, 13 * HOUR_MS + 5, DAY_MS - 1)
 ACTIVE_DAYS = (0, 1, 4, 6, 7, 8, 11, 13, 14, 28, 30, 31, 34, 36, 37, 41, 44)
-PAGES = ("ThumbsUp", "ThumbsDown", "AddToPlaylist", "AddFriend", "Logout", "Help", "Thumbs　Up")
-OTHER_PAGES = ("ADVERT", "Downgrade", "Home", "unknown", "Ａ", "\U0001f3b5", "", None)
+PAGES = ("ThumbsUp", "ThumbsDown", "AddToPlaylist", "AddFriend", "Logout", "Help", "Thumbs\u3000Up")
+OTHER_PAGES = ("ADVERT", "Downgrade", "Home", "unknown", "\uff21", "\U0001f3b5", "", None)
 TITLES = ("A", "a", " A ", 'say "hi", twice', "back\\", "two\nlines", "cr\r\nlf", "NA", "", None)
 BROKEN_JSON = (None, "", "null", "7", '[{"a": 1}]', '{"userId": "1"', '{"a": 1} {"a": 2}', "{'a': 1}")
 
@@ -30,7 +30,7 @@ def _event(random: Random) -> dict:
     days = ACTIVE_DAYS[: 5 + int(user) % 14] if user.isdigit() else ACTIVE_DAYS
     ts = MONDAY + random.choice(days) * DAY_MS + random.choice(TIMES_OF_DAY)
     return {
-        "user_id": random.choice([user] * 20 + [f" {user}\x1f", f" {user}\n", None, "", "\xa0"]),
+        "user_id": random.choice([user] * 20 + [f"\u2003{user}\x1f", f" {user}\n", None, "", "\xa0"]),
         "ts": random.choice([ts] * 60 + [None, ts // 1000]),
         "session_id": None if user == "10" else random.choice([None, 1, 2, 3]),
         "page": random.choice(["NextSong"] * 12 + [*PAGES, *OTHER_PAGES]),
@@ -39,7 +39,7 @@ def _event(random: Random) -> dict:
         "last_auth": random.choice(["Logged In", "Logged Out", None]),
         "status": random.choice([200, 200, 307, 400, None]),
         "song": random.choice(TITLES),
-        "artist": random.choice(["é", "é", "A", "", None]),
+        "artist": random.choice(["\u00e9", "e\u0301", "A", "", None]),
         "length": random.choice([100.0, 200.0, 360.0, math.nan, None]),
         "item_in_session": random.choice([None, 0, 1]),
         "user_agent": random.choice(["car", "#phone", None]),
@@ -173,7 +173,7 @@ def _runs_and_scores(random: Random) -> tuple[list[dict], list[dict]]:
         return [
             {
                 "run_id": run_id,
-                "user_id": random.choice("aＡ\U0001f3b5") + str(n),
+                "user_id": random.choice("a\uff21\U0001f3b5") + str(n),
                 "fold": n % 3,
                 "churn_prob": random.choice(choices),
                 "churn": int(random.random() < churn_share),

@@ -95,18 +95,30 @@ class Stop(Exception):
 
 
 @contextmanager
-def stopping_before(path_part: str) -> Iterator[None]:
-    """Kill the job inside once a table with this in its path is written but not marked finished."""
-    publish = storage.publish_text
+def interrupting(*path_parts: str) -> Iterator[None]:
+    """Kill the first attempt at each table with one of these in its path, just before it is finished."""
+    publish, stopped = storage.publish_text, set()
 
     def publish_or_stop(spark: SparkSession, path: str, text: str) -> None:
-        if path_part in path:
-            raise Stop(f"stopped before {path_part}")
+        if path not in stopped and any(part in path for part in path_parts):
+            stopped.add(path)
+            raise Stop(f"stopped before {path}")
         publish(spark, path, text)
 
     with mock.patch.object(storage, "publish_text", publish_or_stop):
-        with pytest.raises((Stop, StreamingQueryException), match="stopped before"):
-            yield
+        yield
+
+
+def expect_stop():
+    """Require that the code inside is killed by ``interrupting``."""
+    return pytest.raises((Stop, StreamingQueryException), match="stopped before")
+
+
+@contextmanager
+def stopping_before(path_part: str) -> Iterator[None]:
+    """Kill the job inside at the given table, and require that it gets there."""
+    with interrupting(path_part), expect_stop():
+        yield
 
 
 def write_parquet(path: Path, records: Iterable[Mapping], schema: str) -> None:

@@ -15,6 +15,9 @@ from ebbwatch.sources.logs import read_lines, read_log
 from ebbwatch.sources.tables import read_table
 from tests.support import assert_same_table, event, log_of, rows
 
+# A made-up line, corrupted on purpose.
+CUT_OFF = '{"userId": "7", "ts": 40'
+
 
 def write_lines(path, *lines) -> str:
     path.write_text("\n".join(line if isinstance(line, str) else json.dumps(line) for line in lines))
@@ -34,7 +37,7 @@ def test_json_logs_are_cleaned_quarantined_and_reported(spark, tmp_path):
         {"userId": "8", "ts": 3000, "page": "unknown", "level": "free"},
         {"userId": "", "ts": 2000, "page": "Home"},
         "",
-        '{"userId": "cut off on purp',
+        CUT_OFF,
         {"userId": "7", "ts": 500, "page": "Help", "level": "free"},
     )
     logs = {"sample": read_log(spark, sample), "full": read_log(spark, full)}
@@ -52,6 +55,7 @@ def test_json_logs_are_cleaned_quarantined_and_reported(spark, tmp_path):
         ("full", 5, None, "null"),
         ("sample", 2, None, "empty"),
     ]
+    assert quarantine.where("line_no = 5").first().unreadable_line == CUT_OFF
     assert rows(profiling.users_by_level(events, list(logs)), "item", "n") == [("free", 1), ("paid", 1)]
 
 
@@ -105,7 +109,7 @@ def test_cleaning_clean_events_changes_nothing(spark, awkward_dir):
         ('{"userId": " 007"}', "user_id", " 007"),
         ('{"userid": "7"}', "user_id", None),
         ('{"page": "Home", "page": null}', "page", None),
-        ('{"song": "s\\u00e9\\n\\"x\\""}', "song", 'sé\n"x"'),
+        ('{"song": "s\\u00e9\\n\\"x\\""}', "song", 's\u00e9\n"x"'),
         ('{"song": ""}', "song", ""),
         ('{"device": {"status": 500}}', "status", None),
         ('{"status": "OK", "length": "2.5"}', "length", 2.5),

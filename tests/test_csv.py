@@ -25,7 +25,8 @@ from tests.support import assert_same_table, by_key, rows
 
 def test_any_text_and_number_survives_the_round_trip(spark, tmp_path):
     # Made-up cells from the characters that CSV handles worst.
-    pieces = [*',"\\\n\r\t #\'', "\r\n", '""', "NA", "null", "é", "\U0001f3b5", "﻿", "\x00", " "]
+    pieces = [*',"\\\n\r\t #\'', "\r\n", '""', "NA", "null"]
+    pieces += ["\u00e9", "\U0001f3b5", "\ufeff", "\x00", "\u2028"]
     random = Random(2)
 
     def cell() -> str:
@@ -52,7 +53,7 @@ def records_by_python(uploads: list[dict]) -> list[dict]:
 
     records = []
     for upload in uploads:
-        text = io.StringIO(upload["csv_text"].removeprefix("﻿"), newline="")
+        text = io.StringIO(upload["csv_text"].removeprefix("\ufeff"), newline="")
         header, *lines = [line for line in csv.reader(text) if line] or [[]]
         for line in lines:
             if len(line) == len(header):
@@ -75,7 +76,7 @@ def test_awkward_uploads_are_read_quarantined_and_reported(spark, tmp_path):
     texts = [
         "",
         "userId,churn",
-        '﻿\r\n"userId",note,churn,churn\r\n\r\n007,"a,\r\n\r\n""b""",1.0,0\r\n" 8",5" disc,2,1\r\n"",,,',
+        '\ufeff\r\n"userId",note,churn,churn\r\n\r\n007,"a,\r\n\r\n""b""",1.0,0\r\n" 8",5" disc,2,1\r\n"",,,',
         'total_events,userId\n"1,5",u\n1e2,u\n1e2,u\ninf,\n\nshort\n1,2,3\n \n',
         'userId\n""\n"x"y\n"never closed,\nz',
         "userId,error_rate\n" + "".join(f"u{n},0.{n}\n" for n in range(20_000)),
@@ -97,5 +98,5 @@ def test_files_on_disk_are_read_by_header_name(spark, tmp_path):
     path.write_text('churn,remark,userId,total_events\r\n1,"two\nlines",007,12.0\r\n,x,NA,oops\r\n')
     columns = ("user_id", "total_events", "error_rate", "churn")
     expected = [("007", 12.0, None, 1), ("NA", None, None, None)]
-    assert rows(read_features(spark, path), *columns) == expected
+    assert rows(read_features(spark, path, FEATURES), *columns) == expected
     assert rows(import_uploads(read_uploads(spark, path.parent), tmp_path / "out"), *columns) == expected

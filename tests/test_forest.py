@@ -36,8 +36,9 @@ def walk_node_by_node(forest: Forest, values: np.ndarray) -> np.ndarray:
 
 
 def test_substitutions_and_contributions_match_a_plain_walk(spark, awkward_dir):
-    forest = inputs.live_model(spark, awkward_dir)
-    records = inputs.baseline(spark, awkward_dir).selectExpr(f"{as_doubles(forest.features)} AS own")
+    data = inputs.open_folder(spark, awkward_dir)
+    forest = data.live_model()
+    records = data.baseline().selectExpr(f"{as_doubles(forest.features)} AS own")
     walks = forest.substitution_effects("own", "reverse(own)"), forest.contributions("own")
     values, effects, contributions = map(np.array, zip(*records.select("own", *walks).collect()))
 
@@ -53,7 +54,8 @@ def test_substitutions_and_contributions_match_a_plain_walk(spark, awkward_dir):
 
 def test_permutation_importance_is_near_its_average_over_many_shuffles(spark, sample_dir):
     found = by_key(scoring.permutation_importance(spark, sample_dir), "feature")
-    forest, users = inputs.live_model(spark, sample_dir), inputs.baseline(spark, sample_dir).toPandas()
+    data = inputs.open_folder(spark, sample_dir)
+    forest, users = data.live_model(), data.baseline().toPandas()
     values, random = users[list(forest.features)].to_numpy(float), np.random.default_rng(0)
     base = pairwise_auc(walk_node_by_node(forest, values).round(9), users.churn)
 
@@ -120,4 +122,4 @@ def test_a_stop_during_promotion_leaves_the_old_model_live(spark, tmp_path, mome
 def test_an_oversized_forest_is_not_sent_to_the_executors(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(forest_module, "MAX_NODES", 10)
     with pytest.raises(ValueError, match="nodes"):
-        inputs.live_model(spark, awkward_dir)
+        inputs.open_folder(spark, awkward_dir).live_model()

@@ -32,7 +32,8 @@ def test_white_space_is_what_python_strips(spark):
 
 
 def test_folding_lowers_only_ascii_letters(spark):
-    check(spark, text.folded("x"), {" Thumbs　Up\n": "thumbsup", "ÄB": "Äb", "": "", None: None})
+    cases = {" Thumbs\u3000Up\n": "thumbsup", "\u00c4B": "\u00c4b", "": "", None: None}
+    check(spark, text.folded("x"), cases)
 
 
 @pytest.mark.parametrize("value", ["it's", "back\\slash", "${spark.master}", "a\nb", 0.1 + 0.2, -1e-300, -7])
@@ -42,7 +43,7 @@ def test_literals_come_back_unchanged(spark, value):
 
 def test_only_finite_decimal_numbers_are_parsed(spark):
     good = {"12": 12.0, "-1.5e2": -150.0, ".5": 0.5, "+3.": 3.0, "1e308": 1e308, "1e-999": 0.0}
-    bad = ["", " 1", "1\n", "1,5", "NA", "NaN", "inf", "Infinity", "1d", "0x10", "1e999", "١", None]
+    bad = ["", " 1", "1\n", "1,5", "NA", "NaN", "inf", "Infinity", "1d", "0x10", "1e999", "\u0661", None]
     check(spark, numbers.parse_double("x"), good | dict.fromkeys(bad))
 
 
@@ -96,7 +97,7 @@ def is_one_object(line: str) -> bool:
 
 def test_objects_are_recognised_exactly_as_by_a_strict_parser(spark):
     # Made-up lines, corrupted at random on purpose.
-    sound = r'{"a": [1, {"b": null}], "c": "x\"\\é", "d": -1.5e3, "e": true}'
+    sound = r'{"a": [1, {"b": null}], "c": "x\"\\\u00e9", "d": -1.5e3, "e": true}'
     pieces = [*'{}[]",:\\\' \t\n0-.e', "", "NaN", "null", "/**/", ',{"_end":"1"}]', "]", "\x01"]
     random, lines = Random(3), [sound, "{}", " {} ", "{}{}", "{},{}", "{}]", '{},{"_end":null}]', '""']
     for _ in range(4000):

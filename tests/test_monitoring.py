@@ -12,6 +12,7 @@ from ebbwatch.jobs.monitoring import Monitor, decide_on_retraining
 from ebbwatch.models.registry import ModelRegistry
 from ebbwatch.operators.drift import drift_report
 from ebbwatch.plans import monitoring, sql, streams
+from ebbwatch.runtime import map_concurrently
 from ebbwatch.schema import FEATURE_TABLE, TABLE_SCHEMAS
 from ebbwatch.sources.catalog import Catalog
 from ebbwatch.streaming.retraining import ContinuousRetraining
@@ -44,7 +45,7 @@ def test_the_series_takes_over_above_ten_thousand_rows(spark):
     batches = spark.range(10_001).selectExpr(
         "explode(if(id = 0, array(2), array(1, 2))) AS batch_id", "id + 199 AS x"
     )
-    report = by_key(drift_report(baseline, batches, features=["x"]), "batch_id")
+    report = by_key(drift_report(baseline, batches), "batch_id")
 
     assert (report[1].method, report[1].ks_d, report[2].method) == ("exact", 0.02, "series")
     scaled = report[2].ks_d * math.sqrt(10_000 * 10_001 / 20_001)
@@ -132,8 +133,9 @@ def test_the_stream_resumes_with_the_right_model_and_decides_each_batch_once(spa
 
 
 def test_both_monitoring_plans_agree_with_the_reports(spark, sample_dir):
-    separate = by_key(monitoring.monitor_and_retrain(spark, sample_dir), "batch_id")
-    chained = by_key(streams.stream_retraining(spark, sample_dir), "batch_id")
+    plans = [monitoring.monitor_and_retrain, streams.stream_retraining]
+    results = map_concurrently(spark, lambda plan: plan(spark, sample_dir), plans)
+    separate, chained = (by_key(result, "batch_id") for result in results)
     verdicts = run_sql(sample_dir, sql.statement("retrain_decision")).to_pandas().set_index("batch_id")
     aucs = run_sql(sample_dir, sql.statement("compare_stored_models")).to_pandas()
     live = aucs[aucs.run_id == aucs.run_id.max()].set_index("batch_id")

@@ -9,7 +9,6 @@ import pytest
 from ebbwatch.functions.time import DAY_MS
 from ebbwatch.models.scoring import request_probabilities
 from ebbwatch.operators import cleaning, drift, evaluation, features
-from ebbwatch.plans import inputs
 from ebbwatch.sources.catalog import Catalog
 from ebbwatch.sources.event_table import EventTable
 from ebbwatch.sources.json_lines import parse_lines
@@ -59,8 +58,8 @@ def test_json_is_parsed_once_whatever_filters_follow(plan_of, catalog):
         assert plan.count("from_json(") == 1 and not shuffles(plan)
 
 
-def test_values_are_ranked_only_inside_slices(spark, plan_of, catalog, awkward_dir):
-    report = drift.drift_report(inputs.baseline(spark, awkward_dir), inputs.batches(spark, awkward_dir))
+def test_values_are_ranked_only_inside_slices(plan_of, catalog):
+    report = drift.drift_report(catalog.table("baseline_features"), catalog.table("fresh_features"))
     for table in (report, evaluation.roc_curve(catalog.table("holdout_scores"), ["run_id"])):
         plan = plan_of(table)
         windows = re.findall(r"windowspecdefinition\(([^(]*)", plan)

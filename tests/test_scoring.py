@@ -14,6 +14,7 @@ FOREST = stump("total_events", 1, low=0.5, high=0.12345, run_id=4)
 
 
 def test_responses_verdicts_and_percentages(spark, tmp_path):
+    # Made-up request bodies; the last two are broken on purpose.
     bodies = ["{}", '{"avg_listen_time": "x", "total_events": "2"}', '{"total_events": null}', "{"]
     requests = [{"request_id": n, "body": body} for n, body in enumerate(bodies)] * 2
     scores = answer_requests(small_table(spark, requests, TABLE_SCHEMAS["score_requests"]), FOREST, tmp_path)

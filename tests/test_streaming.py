@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -22,9 +24,10 @@ from tests.support import (
     Stop,
     assert_same_table,
     event,
+    expect_stop,
+    interrupting,
     rows,
     run_sql,
-    stopping_before,
     stump,
     write_parquet,
 )
@@ -50,28 +53,41 @@ def session(spark):
     return small
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_cut_stopped_and_compacted(session, awkward_dir, tmp_path, monkeypatch, name):
-    streamed, written_last = STREAMS[name]
-    landing = tmp_path / "data" / f"{streamed}.parquet"
+def run_in_pieces(session, name: str, source: Path, folder: Path):
+    """Deliver a stream's input shuffled and in four files, with a restart after each and one crash."""
+    landing = folder / "data" / f"{STREAMS[name][0]}.parquet"
     landing.mkdir(parents=True)
-    for other in Path(awkward_dir).iterdir():
-        if other.stem != streamed:
+    for other in source.iterdir():
+        if other.name != landing.name:
             (landing.parent / other.name).symlink_to(other)
-    whole = pq.read_table(Path(awkward_dir) / landing.name)
+    whole = pq.read_table(source / landing.name)
     parts = np.array_split(np.random.default_rng(1).permutation(len(whole)), 4)
-    monkeypatch.setattr(StreamJob, "block_size", 2)
 
-    def deliver_and_run(*numbers: int):
-        for number in numbers:
-            pq.write_table(whole.take(parts[number]), landing / f"{number}.parquet")
-        return all_plans()[name](session, str(landing.parent), output=str(tmp_path / "out"))
+    def deliver_and_run(number: int):
+        pq.write_table(whole.take(parts[number]), landing / f"{number}.parquet")
+        return all_plans()[name](session, str(landing.parent), output=str(folder / "out"))
 
     deliver_and_run(0)
     deliver_and_run(1)
-    with stopping_before(f"{written_last}/step=2"):
+    with expect_stop():
         deliver_and_run(2)
-    assert_same_table(deliver_and_run(3), run_sql(awkward_dir, sql.statement(name)))
+    return deliver_and_run(3).toArrow()
+
+
+@pytest.fixture(scope="module")
+def piecewise(session, awkward_dir, tmp_path_factory):
+    """The outcome of ``run_in_pieces`` for every stream. The crash hits a step that compacts."""
+    crashes = [f"{written_last}/step=2" for _, written_last in STREAMS.values()]
+    with mock.patch.object(StreamJob, "block_size", 2), interrupting(*crashes), ThreadPoolExecutor() as pool:
+        return {
+            name: pool.submit(run_in_pieces, session, name, Path(awkward_dir), tmp_path_factory.mktemp(name))
+            for name in STREAMS
+        }
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_shuffled_cut_stopped_and_compacted(piecewise, awkward_dir, name):
+    assert_same_table(piecewise[name].result(), run_sql(awkward_dir, sql.statement(name)))
 
 
 class Feed:
@@ -103,6 +119,8 @@ def test_a_late_event_joins_two_sessions(session, tmp_path):
     assert feed(job, event("a", 0), event("a", 2 * gap)).count() == 2
     joined = feed(job, event("a", gap, page="NextSong", length=9.0), event("a", 0))
     assert rows(joined) == [("a", 0, 2 * gap, 3, 1, 9.0)]
+    assert any((tmp_path / "out" / "checkpoint").rglob("*.changelog")), "the state is not in RocksDB"
+    assert session.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_a_restart_serves_the_new_model_and_keeps_earlier_answers(session, tmp_path):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -11,13 +12,39 @@ import pytest
 from ebbwatch.config import ForestSettings
 from ebbwatch.jobs.training import model_registry, run_log, train_model
 from ebbwatch.models.linear import odds_ratios
+from ebbwatch.models.scoring import request_probabilities
 from ebbwatch.models.segments import segment_users
 from ebbwatch.operators.preparation import with_stratified_folds
 from ebbwatch.plans import inputs, records, sql, training
+from ebbwatch.runtime import small_table
 from ebbwatch.schema import FEATURES, METRICS
 from ebbwatch.sources.tables import read_table
 from tests.support import by_key, feature_table, learnable_records, pairwise_auc, record, rows, run_sql
 
+PLANS = (
+    "train_churn_model",
+    "cross_validated_scores",
+    "fit_feature_importance",
+    "tune_forest",
+    "boosted_challenger",
+    "eliminate_features",
+    "retrain_challenger",
+    "out_of_time_backtest",
+    "behaviour_segments",
+)
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, sample_dir, tmp_path_factory):
+    """The result and the output folder of each plan in ``PLANS``. Several are fitted at once."""
+
+    def run(name: str, folder: Path):
+        options = {} if name == "eliminate_features" else {"output": str(folder)}
+        return getattr(training, name)(spark, sample_dir, **options), folder
+
+    with ThreadPoolExecutor(3) as pool:
+        return {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in PLANS}
+
 
 @pytest.fixture(scope="module")
 def users(sample_dir):
@@ -49,22 +76,24 @@ def csv_rows(folder: Path) -> list[dict]:
 def test_folds_depend_on_the_seed_and_not_on_the_layout(spark, sample_dir, users):
     dealt = records.stratified_folds(spark, sample_dir)
     assert_stratified(dealt.toPandas(), users)
-    shuffled = inputs.baseline(spark, sample_dir).repartition(7, "total_events").select("user_id", "churn")
+    baseline = inputs.open_folder(spark, sample_dir).baseline()
+    shuffled = baseline.repartition(7, "total_events").select("user_id", "churn")
     assert rows(with_stratified_folds(shuffled, 3, 42)) == rows(dealt)
     unchanged = set(rows(with_stratified_folds(shuffled, 3, 43))) & set(rows(dealt))
     assert len(unchanged) / len(users) == pytest.approx(1 / 3, abs=0.06)
 
 
-def test_training_stores_model_ranking_and_run(spark, sample_dir, silence_auc, tmp_path):
-    summary = by_key(training.train_churn_model(spark, sample_dir, tmp_path), "metric")
+def test_training_stores_model_ranking_and_run(outcomes, spark, silence_auc):
+    result, folder = outcomes["train_churn_model"].result()
+    summary = by_key(result, "metric")
     assert list(summary) == list(METRICS) and {row.folds for row in summary.values()} == {3}
     assert summary["roc_auc"].mean >= silence_auc - 0.03
 
-    forest = model_registry(spark, tmp_path).live()
+    forest = model_registry(spark, folder).live()
     assert forest.features == FEATURES
     assert forest.nodes.tree_no.nunique() == 100 and 32 <= forest.nodes.node_no.max() < 64
-    assert sorted(row["feature"] for row in csv_rows(tmp_path / "importances")) == sorted(FEATURES)
-    [run] = run_log(spark, tmp_path).read().collect()
+    assert sorted(row["feature"] for row in csv_rows(folder / "importances")) == sorted(FEATURES)
+    [run] = run_log(spark, folder).read().collect()
     assert run[1:7] == ("RandomForest", 100, 5, 5, 3, 0.3) and Path(run.model_path).is_dir()
     assert [run[metric] for metric in METRICS] == pytest.approx([row.mean for row in summary.values()])
 
@@ -76,8 +105,31 @@ def test_a_lone_churner_leaves_one_fold_with_an_auc(spark, tmp_path):
     assert summary["recall"][1:] == (0, 0, 3)
 
 
-def test_cross_validated_scores(spark, sample_dir, users, silence_auc):
-    scores = training.cross_validated_scores(spark, sample_dir).toPandas()
+def test_features_are_whatever_columns_the_table_has(spark, tmp_path):
+    labelled = spark.range(90).selectExpr(
+        "string(id) AS user_id",
+        "id % 7 AS skips",
+        "id AS null_days",
+        "1D AS churn_score",
+        "int(id > 60) AS churn",
+    )
+    train_model(labelled, tmp_path, ForestSettings(n_estimators=5, cv_folds=2))
+    forest = model_registry(spark, tmp_path).live()
+    assert forest.features == ("skips", "null_days")
+    requests = small_table(spark, [{"body": "{}"}, {"body": '{"null_days": 80}'}], "body string")
+    quiet, gone = request_probabilities(requests, forest).collect()
+    assert (quiet.n_defaulted, gone.n_defaulted) == (2, 1) and quiet.churn_prob < gone.churn_prob
+
+
+def test_training_refuses_records_that_it_cannot_use(spark, tmp_path):
+    labelled = feature_table(spark, [record("a"), record("b", churn=None), record("c", error_rate=np.nan)])
+    with pytest.raises(ValueError, match="2 records"):
+        train_model(labelled, tmp_path)
+
+
+def test_cross_validated_scores(outcomes, users, silence_auc):
+    result, _ = outcomes["cross_validated_scores"].result()
+    scores = result.toPandas()
     assert_stratified(scores, users)
     assert scores.churn_prob.between(0, 1).all() and (scores.churn_pred == (scores.churn_prob > 0.3)).all()
     assert pairwise_auc(scores.churn_prob, scores.churn) >= silence_auc - 0.03
@@ -90,40 +142,44 @@ def test_held_out_scores_cannot_learn_random_labels(spark, tmp_path):
     assert summary["roc_auc"].mean == pytest.approx(0.5, abs=0.08)
 
 
-def test_fitted_importances(spark, sample_dir, users, tmp_path):
-    ranking = training.fit_feature_importance(spark, sample_dir, tmp_path).toPandas().sort_values("place")
+def test_fitted_importances(outcomes, users):
+    result, folder = outcomes["fit_feature_importance"].result()
+    ranking = result.toPandas().sort_values("place")
     assert ranking.importance.sum() == pytest.approx(1) and ranking.importance.is_monotonic_decreasing
     strongest = max(FEATURES, key=lambda name: abs(pairwise_auc(users[name], users.churn) - 0.5))
     assert strongest in list(ranking.feature[:5])
-    assert [row["feature"] for row in csv_rows(tmp_path)] == list(ranking.feature)
+    assert [row["feature"] for row in csv_rows(folder)] == list(ranking.feature)
 
 
-def test_tuning_records_every_setting_and_saves_the_best(spark, sample_dir, silence_auc, tmp_path):
-    grid = by_key(training.tune_forest(spark, sample_dir, tmp_path), "max_depth", "min_samples_leaf")
+def test_tuning_records_every_setting_and_saves_the_best(outcomes, spark, silence_auc):
+    result, folder = outcomes["tune_forest"].result()
+    grid = by_key(result, "max_depth", "min_samples_leaf")
     assert set(grid) == {(depth, leaf) for depth in (3, 5, 8) for leaf in (5, 20)}
     [best] = [row for row in grid.values() if row.best]
     assert best.mean_auc == max(row.mean_auc for row in grid.values()) >= silence_auc - 0.03
 
-    runs = by_key(run_log(spark, tmp_path).read(), "max_depth", "min_samples_leaf")
+    runs = by_key(run_log(spark, folder).read(), "max_depth", "min_samples_leaf")
     assert set(runs) == set(grid) and [key for key, run in runs.items() if run.model_path] == [best[:2]]
-    registry = model_registry(spark, tmp_path)
+    registry = model_registry(spark, folder)
     assert int(registry.load(1).nodes.node_no.max()).bit_length() - 1 == best.max_depth
     assert not registry.has_live_model()
 
 
-def test_boosted_trees_and_forest_share_their_folds(spark, sample_dir, users, silence_auc, tmp_path):
-    scores = training.boosted_challenger(spark, sample_dir, tmp_path).toPandas()
+def test_boosted_trees_and_forest_share_their_folds(outcomes, spark, users, silence_auc):
+    result, folder = outcomes["boosted_challenger"].result()
+    scores = result.toPandas()
     assert_stratified(scores, users)
     for model in ("forest_prob", "boosted_prob"):
         assert scores[model].between(0, 1).all()
         assert pairwise_auc(scores[model], scores.churn) >= silence_auc - 0.05
-    runs = by_key(run_log(spark, tmp_path).read(), "model_type")
+    runs = by_key(run_log(spark, folder).read(), "model_type")
     assert set(runs) == {"RandomForest", "GradientBoostedTrees"}
     assert all(0 < run[metric] <= 1 for run in runs.values() for metric in METRICS)
 
 
-def test_elimination_drops_the_weakest_features(spark, sample_dir, silence_auc):
-    table = training.eliminate_features(spark, sample_dir).toPandas()
+def test_elimination_drops_the_weakest_features(outcomes, silence_auc):
+    result, _ = outcomes["eliminate_features"].result()
+    table = result.toPandas()
     remaining = set(FEATURES)
     assert table.groupby("round_no").size().to_dict() == {1: 23, 2: 18, 3: 13, 4: 8, 5: 3}
     for number, fit in table.groupby("round_no"):
@@ -134,8 +190,9 @@ def test_elimination_drops_the_weakest_features(spark, sample_dir, silence_auc):
         remaining -= weakest
 
 
-def test_the_challenger_is_judged_on_users_it_never_saw(spark, sample_dir, tmp_path):
-    scores = training.retrain_challenger(spark, sample_dir, tmp_path).toPandas()
+def test_the_challenger_is_judged_on_users_it_never_saw(outcomes, spark, sample_dir):
+    result, folder = outcomes["retrain_challenger"].result()
+    scores = result.toPandas()
     usable = f"""FROM ({sql.statement("shared/stacked_batches")})
         WHERE user_id IS NOT NULL AND churn IN (0, 1) AND {sql.statement("shared/all_finite")}"""
     assert len(scores) == len(run_sql(sample_dir, usable))
@@ -145,14 +202,15 @@ def test_the_challenger_is_judged_on_users_it_never_saw(spark, sample_dir, tmp_p
     unseen = scores[scores.held_out]
     old, new = (pairwise_auc(unseen[name], unseen.churn) for name in ("old_prob", "new_prob"))
     assert new >= old - 0.03
-    reported = dict(rows(read_table(spark, tmp_path / "challenger_aucs"), "model", "roc_auc"))
+    reported = dict(rows(read_table(spark, folder / "challenger_aucs"), "model", "roc_auc"))
     assert reported == pytest.approx({"live": old, "challenger": new})
-    registry = model_registry(spark, tmp_path)
+    registry = model_registry(spark, folder)
     assert registry.versions() == [1] and not registry.has_live_model()
 
 
-def test_backtest(spark, sample_dir, tmp_path):
-    scores = training.out_of_time_backtest(spark, sample_dir, tmp_path).toPandas().set_index("user_id")
+def test_backtest(outcomes, spark, sample_dir):
+    result, folder = outcomes["out_of_time_backtest"].result()
+    scores = result.toPandas().set_index("user_id")
     later = run_sql(sample_dir, sql.statement("build_user_features")).to_pandas().set_index("user_id")
     populations = run_sql(sample_dir, sql.statement("snapshot_quantiles")).to_pandas()
     assert scores.churn.sort_index().equals(later.churn.sort_index())
@@ -160,7 +218,7 @@ def test_backtest(spark, sample_dir, tmp_path):
 
     auc = pairwise_auc(scores.churn_prob, scores.churn)
     assert auc >= pairwise_auc(later.days_since_last_activity, later.churn) - 0.05
-    assert read_table(spark, tmp_path / "backtest_metrics").first().roc_auc == pytest.approx(auc)
+    assert read_table(spark, folder / "backtest_metrics").first().roc_auc == pytest.approx(auc)
 
 
 @pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
@@ -195,8 +253,9 @@ def converged_k_means_cost(points: np.ndarray, seed: int) -> float:
     return squares.min(axis=1).sum()
 
 
-def test_segments_are_a_good_converged_clustering(spark, sample_dir, users, tmp_path):
-    found = training.behaviour_segments(spark, sample_dir, tmp_path).toPandas().set_index("user_id")
+def test_segments_are_a_good_converged_clustering(outcomes, spark, users):
+    result, folder = outcomes["behaviour_segments"].result()
+    found = result.toPandas().set_index("user_id")
     found, points = found.loc[users.index], standardised(users)
     means = np.array([points[found.segment == segment].mean(axis=0) for segment in range(6)])
     distances = np.linalg.norm(points[:, None] - means, axis=2)
@@ -207,7 +266,7 @@ def test_segments_are_a_good_converged_clustering(spark, sample_dir, users, tmp_
     labels = users.churn.groupby(found.segment)
     assert list(found.segment_users) == list(labels.transform("size"))
     assert list(found.segment_churn_rate) == pytest.approx(list(labels.transform("mean")))
-    stored = read_table(spark, tmp_path).orderBy("segment", "input_no").toPandas()
+    stored = read_table(spark, folder).orderBy("segment", "input_no").toPandas()
     assert stored.segment_mean.to_numpy() == pytest.approx(means.ravel(), abs=1e-9)
 
 
