@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
@@ -92,13 +93,24 @@ class Monitor:
             return []
 
         spark = self.registry.spark
-        verdicts, first_champion = concurrently(spark, lambda: self._test(batches), self.registry.live)
-        challenges = map_concurrently(spark, lambda v: self._challenge(batches, v, first_champion), verdicts)
+        verdicts, live = concurrently(spark, lambda: self._test(batches), self.registry.live)
+        challenges = map_concurrently(spark, partial(self._challenge, batches, live), verdicts)
+        decisions = self._promote(zip(verdicts, challenges), live, history, in_sequence)
+        self.registry.record(decisions)
+        log.info("recorded %s", decisions)
+        return decisions
 
-        live = first_champion
+    def _promote(
+        self,
+        reviews: Iterable[tuple[Row, _Challenge | None]],
+        live: Forest,
+        history: list[Decision],
+        in_sequence: bool,
+    ) -> list[Decision]:
+        """Save each challenger that succeeds, and return the decisions that would make them live."""
+        first_champion, decisions = live, []
         promoted_by = {entry.live_version: entry.batch_id for entry in history if entry.outcome == "promoted"}
-        decisions = []
-        for verdict, challenge in zip(verdicts, challenges):
+        for verdict, challenge in reviews:
             champion = live if in_sequence else first_champion
             if challenge and champion is not first_champion:
                 challenge = challenge.against(champion)
@@ -107,8 +119,6 @@ class Monitor:
                 promoted_by[live.run_id] = verdict.batch_id
             live_batch_id = promoted_by.get(champion.run_id, BASELINE_BATCH)
             decisions.append(_decision(verdict, challenge, live.run_id, live_batch_id))
-        self.registry.record(decisions)
-        log.info("recorded %s", decisions)
         return decisions
 
     def _test(self, batches: DataFrame) -> list[Row]:
@@ -121,11 +131,13 @@ class Monitor:
         )
         return sorted(verdicts)
 
-    def _challenge(self, batches: DataFrame, verdict: Row, champion: Forest) -> _Challenge | None:
+    def _challenge(self, batches: DataFrame, champion: Forest, verdict: Row) -> _Challenge | None:
         """Fit and judge a challenger if the verdict calls for one and its batch has usable records."""
+        if verdict.decision != "retrain":
+            return None
         delivered = batches.where(f"batch_id = {literal(verdict.batch_id)}")
         batch = usable_records(delivered.selectExpr("batch_id", "user_id", *self.features, "churn"))
-        if verdict.decision != "retrain" or batch.isEmpty():
+        if batch.isEmpty():
             return None
         training = TrainingSet.of(stack_batches(self.baseline, batch), self.features)
         forest = fit_model(training, self.forest_settings).to_forest(self.registry.spark)

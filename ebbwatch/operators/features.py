@@ -69,7 +69,7 @@ def listen_time(pages: PageNames) -> str:
 
 
 def event_counters(pages: PageNames) -> dict[str, str]:
-    """The aggregates over events whose results can be added up."""
+    """The aggregates over events whose results can be added up. A row of nulls moves none of them."""
     return {
         "total_events": "count(ts)",
         "total_songs": f"count(song) FILTER (WHERE {is_play(pages)})",
@@ -129,6 +129,7 @@ def distinct_counters() -> dict[str, str]:
 def with_distinct_counts(tallies: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to each tally how many of the distinct ``values`` fall into its group."""
     counts = values.groupBy(*keys).agg(*named(**distinct_counters()))
+    # Both sides leave their aggregation partitioned by the keys, so merging them needs no shuffle.
     return tallies.join(counts.hint("merge"), list(keys), "left").fillna(0, DISTINCT_COUNTS)
 
 

@@ -6,12 +6,13 @@ of one user are bounded by the calendar however many events the user has.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from ebbwatch.config import PageNames
 from ebbwatch.functions.sql import literal, literals, named
 from ebbwatch.functions.time import (
-    DAY_MS,
     HOUR_MS,
     WEEK_MS,
     date_of_day,
@@ -25,6 +26,13 @@ from ebbwatch.operators.features import DISTINCT_COUNTS, TRAILING_WINDOWS
 from ebbwatch.runtime import materialize
 
 
+# The events of one user in one hour are joined in this many parts.
+HOUR_SALTS = 8
+
+_BY_WEEK = "PARTITION BY user_id ORDER BY week"
+_BY_HOUR = "PARTITION BY user_id ORDER BY hour"
+
+
 def _week_end(week: str) -> str:
     return f"({week_start(f'{week} + 1')} - 1)"
 
@@ -35,96 +43,120 @@ def weekly_features(events: DataFrame, pages: PageNames = PageNames()) -> DataFr
     A user has a row at each snapshot from their first event on. ``churn`` is null at the last
     snapshot, which nothing follows.
     """
-    keys = ["user_id", "week"]
-    timed = events.where("ts IS NOT NULL").select("*", *named(week=week_number("ts")))
+    keys, week = ["user_id", "week"], named(week=week_number("ts"))
+    timed = events.where("ts IS NOT NULL").select("*", *week)
     weeks = sorted(row.week for row in timed.select("week").distinct().collect())
 
-    # A trailing window covers some whole weeks and the tail of the week before them.
-    counters, trailing = features.event_counters(pages), {}
+    counters = features.event_counters(pages)
+    window_parts, trailing = _weekly_trailing_counts(pages)
     cumulative = [*counters, *DISTINCT_COUNTS]
-    by_week = "PARTITION BY user_id ORDER BY week"
-    for name, window in TRAILING_WINDOWS.items():
-        reach, tail_ms = divmod(window.span_ms, WEEK_MS)
-        in_head = f"ts < {_week_end('week')} - {tail_ms}"
-        counters[f"week_{name}"] = f"count_if({window.admits(pages)})"
-        counters[f"head_{name}"] = f"count_if({window.admits(pages)} AND {in_head})"
-        trailing[name] = f"""
-            sum(week_{name}) OVER ({by_week} RANGE {reach} PRECEDING) - coalesce(
-            sum(head_{name}) OVER ({by_week} RANGE BETWEEN {reach} PRECEDING AND {reach} PRECEDING), 0)
-        """
-
-    first_uses = features.distinct_values(timed, pages).select("*", *named(week=week_number("ts")))
-    active = features.with_distinct_counts(features.tally(timed, keys, counters), first_uses, keys)
-
-    # An active week also stands for the silent snapshot weeks up to the user's next active one.
-    covered = f"""filter(CAST(array({literals(weeks)}) AS array<bigint>),
-        other -> other >= active_week AND (next_week IS NULL OR other < next_week))"""
-    grid = (
-        active.selectExpr("*", f"lead(week) OVER ({by_week}) AS next_week")
-        .withColumnRenamed("week", "active_week")
-        .selectExpr("*", f"explode({covered}) AS week")
-        .selectExpr(
-            *keys,
-            "next_week",
-            "first_ts",
-            "last_ts",
-            *(f"if(week = active_week, {name}, 0) AS {name}" for name in [*counters, *DISTINCT_COUNTS]),
-        )
+    active = features.with_distinct_counts(
+        features.tally(timed, keys, counters | window_parts),
+        features.distinct_values(timed, pages).select("*", *week),
+        keys,
     )
-    so_far = f"{by_week} ROWS UNBOUNDED PRECEDING"
-    totals = grid.select(
-        *keys,
-        "next_week",
+    so_far = f"{_BY_WEEK} ROWS UNBOUNDED PRECEDING"
+    totals = _with_silent_weeks(active, weeks, [*cumulative, *window_parts]).select(
+        "user_id",
         "last_ts",
         *named(
             snapshot_ts=_week_end("week"),
+            churn=f"if(week < {literal(max(weeks, default=0))}, int(next_week IS NULL), NULL)",
             first_ts=f"min(first_ts) OVER ({so_far})",
             **{name: f"sum({name}) OVER ({so_far})" for name in cumulative},
             **trailing,
         ),
     )
-    churn = f"if(week < {literal(max(weeks, default=0))}, int(next_week IS NULL), NULL)"
-    return totals.select("snapshot_ts", "user_id", *features.feature_columns(), *named(churn=churn))
+    return totals.select("snapshot_ts", "user_id", *features.feature_columns(), "churn")
+
+
+def _weekly_trailing_counts(pages: PageNames) -> tuple[dict[str, str], dict[str, str]]:
+    """Aggregates per user and week, and the window expressions that make the trailing counts of them.
+
+    A trailing window covers a run of whole weeks, less the head of the earliest.
+    """
+    parts, counts = {}, {}
+    for name, window in TRAILING_WINDOWS.items():
+        reach, tail_ms = divmod(window.span_ms, WEEK_MS)
+        parts[f"week_{name}"] = f"count_if({window.admits(pages)})"
+        parts[f"head_{name}"] = f"count_if({window.admits(pages)} AND ts < {_week_end('week')} - {tail_ms})"
+        whole = f"sum(week_{name}) OVER ({_BY_WEEK} RANGE {reach} PRECEDING)"
+        head = f"sum(head_{name}) OVER ({_BY_WEEK} RANGE BETWEEN {reach} PRECEDING AND {reach} PRECEDING)"
+        counts[name] = f"{whole} - coalesce({head}, 0)"
+    return parts, counts
+
+
+def _with_silent_weeks(active: DataFrame, weeks: Sequence[int], counters: Sequence[str]) -> DataFrame:
+    """Repeat each active week, with counters of 0, for the ``weeks`` until the user's ``next_week``."""
+    covered = f"""filter(CAST(array({literals(weeks)}) AS array<bigint>),
+        other -> other >= active_week AND (next_week IS NULL OR other < next_week))"""
+    own_counts = [f"if(week = active_week, {name}, 0) AS {name}" for name in counters]
+    return (
+        active.selectExpr("*", f"lead(week) OVER ({_BY_WEEK}) AS next_week")
+        .withColumnRenamed("week", "active_week")
+        .selectExpr("*", f"explode_outer({covered}) AS week")
+        .selectExpr("user_id", "week", "next_week", "first_ts", "last_ts", *own_counts)
+    )
 
 
 def daily_trailing_counts(events: DataFrame, pages: PageNames = PageNames()) -> DataFrame:
     """Each user's trailing counts as of their last event of every day on which they were active.
 
-    Whole hours are summed from hourly counts. Single events are looked at only in an hour that the
-    start of a window cuts in two.
+    Windows are summed from hourly counts. Single events are looked at only to take back those of a
+    window's first hour that precede its start, and most windows have none.
     """
     timed = events.where("ts IS NOT NULL").select("*", *named(hour=whole_periods("ts", HOUR_MS)))
-    counters = {name: f"count_if({window.admits(pages)})" for name, window in TRAILING_WINDOWS.items()}
-    by_hour = "PARTITION BY user_id ORDER BY hour"
-    whole_hours = {
-        name: f"sum({name}) OVER ({by_hour} RANGE {window.span_ms // HOUR_MS} PRECEDING)"
-        for name, window in TRAILING_WINDOWS.items()
-    }
-    next_day = day_number(f"lead(last_ts) OVER ({by_hour})")
-    anchors = materialize(
+    anchors = materialize(_whole_hour_counts(timed, pages))
+    return (
+        anchors.drop("overcounted")
+        .unionByName(_events_before_the_start(timed, anchors, pages))
+        .groupBy("user_id", *named(event_date=date_of_day(day_number("anchor_ts"))), "anchor_ts")
+        .agg(*named(**{name: f"sum({name})" for name in TRAILING_WINDOWS}))
+    )
+
+
+def _whole_hour_counts(timed: DataFrame, pages: PageNames) -> DataFrame:
+    """Per user and active day, the counts over all hours that each window touches.
+
+    ``overcounted`` lists the lengths of the windows whose first hour has an event before their start.
+    """
+    counters, sums, checks = {}, {}, {}
+    for name, window in TRAILING_WINDOWS.items():
+        span, frame = literal(window.span_ms), f"{_BY_HOUR} RANGE {window.span_ms // HOUR_MS} PRECEDING"
+        counters[name] = f"count_if({window.admits(pages)})"
+        sums[name] = f"sum({name}) OVER ({frame})"
+        checks[span] = f"if(min(first_ts) OVER ({frame}) < last_ts - {span}, {span}, NULL)"
+    return (
         features.tally(timed, ["user_id", "hour"], counters)
-        .select("user_id", *named(anchor_ts="last_ts", next_day=next_day, **whole_hours))
+        .select(
+            "user_id",
+            *named(
+                anchor_ts="last_ts",
+                next_day=day_number(f"lead(last_ts) OVER ({_BY_HOUR})"),
+                overcounted=f"array_compact(array({', '.join(checks.values())}))",
+                **sums,
+            ),
+        )
         .where(f"next_day IS DISTINCT FROM {day_number('anchor_ts')}")
         .drop("next_day")
     )
 
-    lengths = sorted({window.days for window in TRAILING_WINDOWS.values()})
-    starts = (
-        anchors.selectExpr("user_id", "anchor_ts", f"explode(array({literals(lengths)})) AS days")
-        .selectExpr("*", f"anchor_ts - days * {DAY_MS} AS start_ts")
-        .selectExpr("*", f"{whole_periods('start_ts', HOUR_MS)} AS hour")
+
+def _events_before_the_start(timed: DataFrame, anchors: DataFrame, pages: PageNames) -> DataFrame:
+    """A correction of -1 for each event that ``_whole_hour_counts`` took into a window wrongly."""
+    windows = materialize(anchors.selectExpr("user_id", "anchor_ts", "explode(overcounted) AS span_ms"))
+    starts = windows.selectExpr(
+        "*",
+        f"{whole_periods('anchor_ts - span_ms', HOUR_MS)} AS hour",
+        f"explode(sequence(0, {HOUR_SALTS - 1})) AS salt",
     )
     corrections = {
-        name: f"if(days = {window.days} AND {window.admits(pages)}, -1L, 0L)"
+        name: f"if(span_ms = {window.span_ms} AND {window.admits(pages)}, -1L, 0L)"
         for name, window in TRAILING_WINDOWS.items()
     }
-    too_early = (
-        timed.join(starts, ["user_id", "hour"])
-        .where("ts < start_ts")
-        .select("user_id", "anchor_ts", *named(**corrections))
-    )
     return (
-        anchors.unionByName(too_early)
-        .groupBy("user_id", *named(event_date=date_of_day(day_number("anchor_ts"))), "anchor_ts")
-        .agg(*named(**{name: f"sum({name})" for name in TRAILING_WINDOWS}))
+        timed.selectExpr("*", f"pmod(hash(ts), {HOUR_SALTS}) AS salt")
+        .join(starts, ["user_id", "hour", "salt"])
+        .where("ts < anchor_ts - span_ms")
+        .select("user_id", "anchor_ts", *named(**corrections))
     )

@@ -17,6 +17,7 @@ from ebbwatch.sources.json_lines import explode_fields
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Each request once. A request that is stored again repeats its whole row."""
+    # Unlike dropDuplicates by id, which would sort to keep a body, this is a hash aggregation.
     return requests.select("request_id", "body").distinct()
 
 
@@ -36,14 +37,9 @@ def decode_requests(requests: DataFrame, features: Sequence[str] = FEATURES) ->
     numbers = ", ".join(f"{parse_double(f'texts.{name}')} AS {name}" for name in features)
     decoded = f"struct(texts IS NOT NULL AS is_object, {sent} AS n_sent, {numbers})"
     # Filters are not pushed through a generator, so each body is parsed once whatever follows.
-    return requests.selectExpr(
-        *keep, f"inline_outer(transform(array({texts}), texts -> {decoded}))"
-    ).selectExpr(
-        *keep,
-        f"{valid} AS valid",
-        f"if({valid}, {len(features)} - n_sent, NULL) AS n_defaulted",
-        *features,
-    )
+    parsed = requests.selectExpr(*keep, f"inline_outer(transform(array({texts}), texts -> {decoded}))")
+    n_defaulted = f"if({valid}, {len(features)} - n_sent, NULL)"
+    return parsed.selectExpr(*keep, f"{valid} AS valid", f"{n_defaulted} AS n_defaulted", *features)
 
 
 def field_audit(requests: DataFrame, features: Sequence[str]) -> DataFrame:
