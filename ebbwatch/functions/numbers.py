@@ -19,8 +19,9 @@ def is_finite(value: str) -> str:
 
 def all_finite(columns: Iterable[str]) -> str:
     """Whether all the named columns are finite."""
-    # Zero times a finite number is zero; any other value makes the sum null or NaN.
-    return "(" + " + ".join(f"0D * {quoted(name)}" for name in columns) + " <=> 0D)"
+    # One condition per column: from a single one over all of them, Catalyst would derive a
+    # constraint for every subset that a later projection renames.
+    return "(" + " AND ".join(is_finite(quoted(name)) for name in columns) + ")"
 
 
 def finite_or_null(value: str) -> str:

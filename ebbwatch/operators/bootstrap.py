@@ -59,9 +59,12 @@ def auc_intervals(
     """
     block = f"(pos_upto + neg_upto) DIV {block_size} AS block"
     lower_neg = "sum(neg) OVER (PARTITION BY run_id, resample ORDER BY block) - neg"
+    # A block is small to shuffle but costly to resample, so Spark must not merge these tasks by size.
+    tasks = scores.sparkSession.sparkContext.defaultParallelism
     aucs = (
         rank_scores(scores, ["run_id"])
         .selectExpr("run_id", block, "churn_prob", "pos", "neg")
+        .repartition(tasks, "run_id", "block")
         .groupBy("run_id", "block")
         .applyInArrow(lambda rows: _block_totals(rows, resamples, seed), _BLOCK_TOTALS)
         .selectExpr("*", f"{lower_neg} AS lower_neg")

@@ -27,10 +27,9 @@ TIE_SALTS = 64
 def slice_by_range(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Number the rows' slices: ranges of about equal size along ``order`` that split no ties.
 
-    Spark draws the range bounds from a sample, so the result is stored before anything reads it
-    twice.
+    Spark draws the bounds from a sample, anew for every use. Store the result before using it twice.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
 def running_totals(
@@ -47,7 +46,7 @@ def running_totals(
     ``x_total`` (the sum over the group). ``within`` names further columns by which an amount is
     summed separately. Tied rows share a task, so count heavy ties first.
     """
-    sliced = rows if SLICE in rows.columns else slice_by_range(rows, [*groups, *order])
+    sliced = rows if SLICE in rows.columns else materialize(slice_by_range(rows, [*groups, *order]))
     keys = {name: (*groups, *(within or {}).get(name, ())) for name in amounts}
     data = sliced.select("*", *named(**amounts, _is_data="true"))
 

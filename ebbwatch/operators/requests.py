@@ -33,13 +33,17 @@ def decode_requests(requests: DataFrame, features: Sequence[str] = FEATURES) ->
     fields = {name: name.replace("null", "true") for name in features}
     texts = json.object_fields("replace(body, 'null', 'true')", fields)
     sent = " + ".join(f"int(texts.{name} IS NOT NULL)" for name in features)
-    valid = f"is_object AND n_sent = {' + '.join(f'int({name} IS NOT NULL)' for name in features)}"
-    numbers = ", ".join(f"{parse_double(f'texts.{name}')} AS {name}" for name in features)
-    decoded = f"struct(texts IS NOT NULL AS is_object, {sent} AS n_sent, {numbers})"
+    numbers = ", ".join(parse_double(f"texts.{name}") for name in features)
+    decoded = f"struct(texts IS NOT NULL AS is_object, {sent} AS n_sent, array({numbers}) AS numbers)"
     # Filters are not pushed through a generator, so each body is parsed once whatever follows.
     parsed = requests.selectExpr(*keep, f"inline_outer(transform(array({texts}), texts -> {decoded}))")
-    n_defaulted = f"if({valid}, {len(features)} - n_sent, NULL)"
-    return parsed.selectExpr(*keep, f"{valid} AS valid", f"{n_defaulted} AS n_defaulted", *features)
+    valid = "is_object AND n_sent = size(array_compact(numbers))"
+    return parsed.selectExpr(
+        *keep,
+        f"{valid} AS valid",
+        f"if({valid}, {len(features)} - n_sent, NULL) AS n_defaulted",
+        *(f"numbers[{n}] AS {name}" for n, name in enumerate(features)),
+    )
 
 
 def field_audit(requests: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from ebbwatch.config import PageNames
 from ebbwatch.functions.sql import named
-from ebbwatch.functions.time import HOUR_MS, whole_periods
+from ebbwatch.functions.time import whole_periods
 from ebbwatch.operators.features import IS_ERROR, is_play, listen_time
+from ebbwatch.operators.ordered import SLICE, slice_by_range
 from ebbwatch.runtime import materialize
 
 
@@ -63,28 +64,46 @@ def merge_spans(spans: DataFrame, gap_ms: int) -> DataFrame:
 def plan_spells(events: DataFrame) -> DataFrame:
     """Each user's longest runs of events on the same plan, in order of time and then plan.
 
-    Runs are found inside each hour of a user and then stitched across hours from one summary row
-    per hour. No task ever sorts all events, or all spells, of one user.
+    The ordered events are cut into even slices. Runs are found inside each slice and then stitched
+    together, so no task ever sorts all events, or all spells, of one user.
     """
-    hour_keys = ["user_id", "hour"]
-    in_hour = "PARTITION BY user_id, hour ORDER BY ts, level"
-    runs = materialize(
-        events.where("ts IS NOT NULL")
-        .groupBy("user_id", *named(hour=whole_periods("ts", HOUR_MS)), "ts", "level")
-        .agg(*named(n="count(*)"))
+    runs = materialize(_runs_inside_slices(events))
+    return (
+        runs.join(_slice_seams(runs), ["user_id", SLICE])
+        .groupBy("user_id", *named(spell_no="spells_before + run_no"), "level")
+        .agg(
+            *named(
+                from_ts="min(from_ts)",
+                to_ts=f"max_by(coalesce(next_ts, next_slice_ts), {SLICE})",
+                n_events="sum(n)",
+            )
+        )
+    )
+
+
+def _runs_inside_slices(events: DataFrame) -> DataFrame:
+    """The runs of each user and slice, numbered from 1, with the ``next_ts`` in that slice."""
+    order = ["user_id", "ts", "level"]
+    points = events.where("ts IS NOT NULL").groupBy(*order).agg(*named(n="count(*)"))
+    in_slice = f"PARTITION BY user_id, {SLICE} ORDER BY ts, level"
+    return (
+        slice_by_range(points, order)
         .selectExpr(
             "*",
-            f"level IS DISTINCT FROM lag(level) OVER ({in_hour}) AS opens",
-            f"lead(ts) OVER ({in_hour}) AS next_ts",
+            f"level IS DISTINCT FROM lag(level) OVER ({in_slice}) AS opens",
+            f"lead(ts) OVER ({in_slice}) AS next_ts",
         )
-        .selectExpr("*", f"sum(int(opens)) OVER ({in_hour}) AS run_no")
-        .groupBy(*hour_keys, "run_no", "level")
+        .selectExpr("*", f"sum(int(opens)) OVER ({in_slice} ROWS UNBOUNDED PRECEDING) AS run_no")
+        .groupBy("user_id", SLICE, "run_no", "level")
         .agg(*named(from_ts="min(ts)", next_ts="max_by(next_ts, ts)", n="sum(n)"))
     )
 
-    by_hour = "PARTITION BY user_id ORDER BY hour"
-    hours = (
-        runs.groupBy(*hour_keys)
+
+def _slice_seams(runs: DataFrame) -> DataFrame:
+    """Per user and slice, how many spells ended before it and when the user's next slice begins."""
+    by_slice = f"PARTITION BY user_id ORDER BY {SLICE}"
+    return (
+        runs.groupBy("user_id", SLICE)
         .agg(
             *named(
                 runs="count(*)",
@@ -93,21 +112,11 @@ def plan_spells(events: DataFrame) -> DataFrame:
                 last_level="max_by(level, run_no)",
             )
         )
+        .selectExpr("*", f"int(first_level <=> lag(last_level) OVER ({by_slice})) AS continues")
         .selectExpr(
-            "*",
-            f"int(first_level <=> lag(last_level) OVER ({by_hour})) AS continues",
-            f"lead(first_ts) OVER ({by_hour}) AS next_hour_ts",
-        )
-        .selectExpr(*hour_keys, "next_hour_ts", f"sum(runs - continues) OVER ({by_hour}) - runs AS offset")
-    )
-    return (
-        runs.join(hours, hour_keys)
-        .groupBy("user_id", *named(spell_no="offset + run_no"), "level")
-        .agg(
-            *named(
-                from_ts="min(from_ts)",
-                to_ts="max_by(coalesce(next_ts, next_hour_ts), hour)",
-                n_events="sum(n)",
-            )
+            "user_id",
+            SLICE,
+            f"sum(runs - continues) OVER ({by_slice}) - runs AS spells_before",
+            f"lead(first_ts) OVER ({by_slice}) AS next_slice_ts",
         )
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.functions.numbers import parse_double, zero_or_one
 from ebbwatch.functions.sql import literal, named
-from ebbwatch.runtime import map_concurrently, small_table
+from ebbwatch.runtime import map_concurrently, materialize, small_table
 from ebbwatch.schema import ddl, features_among
 from ebbwatch.sources import storage
 
@@ -39,7 +39,9 @@ def read_features(spark: SparkSession, path: str, features: Sequence[str] | None
 
     key = "string(user_id)" if "user_id" in present else "string(NULL)"
     numbers = {name: number(name) for name in features}
-    return rows.select(*named(user_id=key, **numbers, churn=zero_or_one(number("churn"))))
+    typed = rows.select(*named(user_id=key, **numbers, churn=zero_or_one(number("churn"))))
+    # Training and monitoring make many passes, and text should be parsed only once.
+    return materialize(typed) if is_csv else typed
 
 
 def read_batches(spark: SparkSession, locations: Mapping[int, str], features: Sequence[str]) -> DataFrame:

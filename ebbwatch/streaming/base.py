@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from threading import Lock
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ebbwatch.functions.sql import named, quoted
 from ebbwatch.operators.features import add_tallies
-from ebbwatch.runtime import scratch_scope
+from ebbwatch.runtime import is_local, scratch_scope
 from ebbwatch.sources import storage
 from ebbwatch.sources.incremental import BLOCK_SIZE, KeyedTable, MergedTable
 
@@ -48,8 +48,12 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str] | None = None, **aggre
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the settings that the session leaves open, for as long as it takes to start a query."""
+    settings = dict(STATE_DEFAULTS)
+    if is_local(spark):
+        # Every partition opens a store of its own, and one machine gains nothing from 200 of them.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
@@ -97,7 +101,7 @@ class StreamJob(ABC):
             .foreachBatch(self._store_and_tidy)
             .trigger(**trigger)
         )
-        with _STARTING, _defaults(self.spark, STATE_DEFAULTS):
+        with _STARTING, _state_defaults(self.spark):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ class ScoreMonitor(StreamJob):
 class RequestDriftMonitor(StreamJob):
     """Keeps, per day, the verdict on whether the values sent have drifted from the baseline.
 
-    The counts of sent values are stored by date. A micro-batch tests only the days it touches.
+    The counts of sent values are stored, and a micro-batch tests only the days it touches.
     """
 
     def __init__(
@@ -96,7 +96,7 @@ class RequestDriftMonitor(StreamJob):
         super().__init__(spark, folder)
         self.baseline = baseline
         self.feature_limit = feature_limit
-        self.sent = StepTable(spark, self._path("sent_values"), partition_by=["request_date"])
+        self.sent = StepTable(spark, self._path("sent_values"))
         self.days = self._keyed_table("days", "request_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -107,10 +107,10 @@ class RequestDriftMonitor(StreamJob):
         return first_arrivals(valid, ["request_id"])
 
     def store(self, batch: DataFrame, step: int) -> None:
+        # Sorted by date, the files' own statistics let a later micro-batch skip the other days.
+        arrived = value_counts(batch, ["request_date"]).sortWithinPartitions("request_date")
         baseline_counts, _ = concurrently(
-            self.spark,
-            lambda: self._baseline_counts,
-            lambda: self.sent.write(step, value_counts(batch, ["request_date"])),
+            self.spark, lambda: self._baseline_counts, lambda: self.sent.write(step, arrived)
         )
         dates = [row[0] for row in self.sent.read([step]).select("request_date").distinct().collect()]
         touched = f"request_date IN ({literals(dates)})" if dates else "false"

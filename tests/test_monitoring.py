@@ -15,6 +15,8 @@ from ebbwatch.plans import monitoring, sql, streams
 from ebbwatch.runtime import map_concurrently
 from ebbwatch.schema import FEATURE_TABLE, TABLE_SCHEMAS
 from ebbwatch.sources.catalog import Catalog
+from ebbwatch.sources.csv_files import write_csv
+from ebbwatch.sources.tables import write_table
 from ebbwatch.streaming.retraining import ContinuousRetraining
 from tests.support import (
     by_key,
@@ -75,6 +77,13 @@ def test_an_absent_batch_changes_nothing(monitor, tmp_path):
     assert sorted(tmp_path.rglob("*")) == before
 
 
+def test_a_csv_batch_at_its_own_location_is_retrained_on(spark, monitor, tmp_path):
+    write_csv(feature_table(spark, learnable_records(40, seed=5, shift=900)), tmp_path / "new.csv")
+    stored = replace(monitor, baseline=write_table(monitor.baseline, tmp_path / "baseline"))
+    decision = stored.check_location(7, str(tmp_path / "new.csv"))
+    assert (decision.batch_id, decision.outcome, decision.combined_rows) == (7, "promoted", 240)
+
+
 def test_stable_unlabelled_and_drifted_batches(spark, monitor):
     batches = [
         *(values | {"batch_id": 1} for values in BASELINE),

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from itertools import groupby
 from random import Random
 
 import pytest
 
 from ebbwatch.functions.time import LATEST_MS
 from ebbwatch.operators.ordered import SLICE, running_totals, slice_by_range, with_shuffled_positions
+from ebbwatch.operators.sessions import plan_spells
 from ebbwatch.operators.snapshots import exact_snapshots
-from ebbwatch.runtime import small_table
+from ebbwatch.runtime import materialize, small_table
 from tests.support import rows
 
 
@@ -21,7 +23,8 @@ def test_running_totals_carry_across_slices_with_ties_and_null_groups(spark):
         {"g": random.choice("aaab") if n % 9 else None, "s": n % 3, "x": random.randrange(400), "n": n}
         for n in range(1500)
     ]
-    sliced = slice_by_range(small_table(spark, data, "g string, s int, x int, n bigint"), ["g", "x"])
+    table = small_table(spark, data, "g string, s int, x int, n bigint")
+    sliced = materialize(slice_by_range(table, ["g", "x"]))
     assert sliced.where("g = 'a'").select(SLICE).distinct().count() > 2
 
     totals = running_totals(sliced, ["g"], ["x"], {"all": "n", "own": "n"}, within={"own": ["s"]}).collect()
@@ -46,6 +49,19 @@ def test_shuffled_positions_are_a_permutation_of_each_group(spark):
     assert rows(placed, "g", "position", "group_size") == [(g, n, 450) for g in (0, 1) for n in range(450)]
 
 
+def test_spells_of_a_dominant_user_are_stitched_across_slices(spark):
+    random = Random(8)
+    levels = [level for _ in range(60) for level in [random.choice("fp")] * random.choice([1, 2, 900])]
+    points = sorted((n // 2, level) for n, level in enumerate(levels))
+    data = [{"user_id": "venue", "ts": ts, "level": level} for ts, level in points]
+    spells = plan_spells(small_table(spark, data, "user_id string, ts bigint, level string"))
+
+    runs = [list(run) for _, run in groupby(points, key=lambda point: point[1])]
+    ends = [*(run[0][0] for run in runs[1:]), None]
+    expected = [(n, *run[0], end, len(run)) for n, (run, end) in enumerate(zip(runs, ends), start=1)]
+    assert rows(spells, "spell_no", "from_ts", "level", "to_ts", "n_events") == expected
+
+
 TIME_SETS = {
     "one event": [7],
     "two far apart": [0, LATEST_MS],
