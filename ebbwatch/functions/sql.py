@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from datetime import date
 
@@ -18,7 +19,7 @@ def literal(value: str | float | date) -> str:
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     if isinstance(value, float):
-        return f"({float(value)!r}D)"
+        return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
     return f"({int(value)}L)"
 
 

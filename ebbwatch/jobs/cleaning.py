@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from typing import NamedTuple
 
@@ -45,5 +46,6 @@ def clean_logs(logs: cleaning.Logs, folder: str) -> tuple[DataFrame, CleaningRep
     events = table.read()
     kept, users = events.selectExpr("count(*)", "count(DISTINCT user_id)").first()
     report = CleaningReport(rows_read, quarantined, rows_read - quarantined - kept, kept, users)
+    storage.write_text(spark, storage.join(table.path, "_report.json"), json.dumps(report._asdict()))
     log.info("cleaned %s into %s: %s", ", ".join(logs), folder, report)
     return events, report

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -18,6 +19,7 @@ from ebbwatch.operators.features import LONGEST_WINDOW_MS, TRAILING_WINDOWS, VAL
 from ebbwatch.operators.novelty import rows_not_in
 from ebbwatch.operators.records import users_per_label
 from ebbwatch.runtime import materialize
+from ebbwatch.sources import storage
 from ebbwatch.sources.event_table import EVENT_DATE, EventTable
 from ebbwatch.sources.incremental import STEP, MergedTable, StepTable
 from ebbwatch.sources.tables import write_partitions, write_table
@@ -29,7 +31,7 @@ class FeatureReport(NamedTuple):
     """The snapshot in epoch milliseconds, and the number of users per label."""
 
     snapshot_ts: int
-    users_per_label: dict[int, int]
+    users_per_label: dict[int | None, int]
 
 
 def build_features(
@@ -51,6 +53,7 @@ def build_features(
         snapshot_ts = snapshots.exact_snapshot(events, quantile)
     table = write_table(features.labelled_features(events, snapshot_ts, pages), path)
     report = FeatureReport(snapshot_ts, users_per_label(table))
+    storage.write_text(events.sparkSession, storage.join(path, "_report.json"), json.dumps(report._asdict()))
     log.info("built the features in %s: %s", path, report)
     return table, report
 

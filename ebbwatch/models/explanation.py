@@ -42,6 +42,7 @@ def stored_importances(inputs: DataFrame, nodes: DataFrame) -> DataFrame:
         .repartition("run_id", "tree_no")
         .groupBy("run_id", "tree_no", "split_no")
         .agg(*named(input_no="max(split_input)", gain="sum(gain)"))
+        .where("input_no IS NOT NULL")
         .selectExpr("*", "sum(gain) OVER (PARTITION BY run_id, tree_no) AS tree_gain")
         .groupBy("run_id", "input_no")
         .agg(*named(shares="sum(if(tree_gain > 0, gain / tree_gain, 0))", n_splits="count(*)"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.numbers import as_doubles
+from ebbwatch.functions.numbers import finite_or_null
 from ebbwatch.functions.sql import literal
 from ebbwatch.models.trees import Trees
 from ebbwatch.operators.preparation import Scaler
@@ -50,14 +50,15 @@ class Forest:
             if run_id is None:
                 raise LookupError("there is no stored model")
         is_run = f"run_id = {literal(run_id)}"
-        scaler, table = concurrently(
+        listed, table = concurrently(
             nodes.sparkSession,
-            lambda: Scaler.from_table(inputs.where(is_run)),
+            inputs.where(is_run).collect,
             nodes.where(is_run).select(*NODE_COLUMNS).limit(MAX_NODES + 1).toArrow,
         )
         if not 0 < len(table) <= MAX_NODES:
             raise ValueError(f"model {run_id} must have between 1 and {MAX_NODES} nodes")
-        return cls(scaler, table.to_pandas(), run_id)
+        places = {number: place for place, number in enumerate(sorted(row.input_no for row in listed))}
+        return cls(Scaler.from_rows(listed), table.to_pandas().replace({"input_no": places}), run_id)
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -81,11 +82,13 @@ class Forest:
         return replace(self, nodes=nodes, run_id=None)
 
     def probability(self, values: str | None = None) -> Column:
-        """The churn probability of each row; null if one of its inputs is not finite.
+        """The churn probability of each row; null if one of its inputs is null.
 
-        ``values`` is a SQL array of the raw inputs, by default the columns named like them.
+        ``values`` is a SQL array of the raw inputs. By default these are the columns named like the
+        inputs, with NaN and the infinities taken as null.
         """
-        return self._apply(Trees.probability, values or as_doubles(self.features))[0]
+        values = values or f"array({', '.join(map(finite_or_null, self.features))})"
+        return self._apply(Trees.probability, values)[0]
 
     def contributions(self, values: str) -> Column:
         """An array of each row's probability followed by the contribution of every input."""
@@ -112,30 +115,34 @@ class Forest:
 
     def _apply(self, walk: Callable[..., np.ndarray], *arrays: str) -> Column:
         trees, means, scales = self._trees, np.array(self.scaler.means), np.array(self.scaler.scales)
-        step = max(1, _WALK_SIZE // len(trees.roots))
 
         def apply(*batch: pa.Array) -> pa.Array:
-            raw = [part.flatten().to_numpy(zero_copy_only=False) for part in batch]
-            raw = [values.reshape(-1, len(means)) for values in raw]
-            if not len(raw[0]):
-                return pa.array([], pa.list_(pa.float64()))
-            with np.errstate(over="ignore"):
-                scaled = [(values - means) / scales for values in raw]
-            results = np.concatenate(
-                [
-                    walk(trees, *(values[start : start + step] for values in scaled))
-                    for start in range(0, len(raw[0]), step)
-                ]
-            )
-            return pa.ListArray.from_arrays(
-                np.arange(0, results.size + 1, results.shape[1], dtype=np.int32),
-                results.ravel(),
-                mask=pa.array(~np.isfinite(raw[0]).all(axis=1)),
-            )
+            return _walk_batch(walk, trees, [_standardized(part, means, scales) for part in batch], batch[0])
 
         return F.arrow_udf(apply, "array<double>")(*map(F.expr, arrays))
 
 
+def _standardized(rows: pa.ListArray, means: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    """Arrays of raw inputs as a matrix. NaN becomes infinity: neither is at or below any cut."""
+    with np.errstate(all="ignore"):
+        scaled = (rows.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(means)) - means) / scales
+    return np.where(np.isnan(scaled), np.inf, scaled)
+
+
+def _walk_batch(
+    walk: Callable[..., np.ndarray], trees: Trees, matrices: list[np.ndarray], rows: pa.ListArray
+) -> pa.ListArray:
+    """The result of the walk for each of the ``rows``; null for those that hold a null."""
+    if not len(rows):
+        return pa.array([], pa.list_(pa.float64()))
+    step = max(1, _WALK_SIZE // len(trees.roots))
+    chunks = ([matrix[start : start + step] for matrix in matrices] for start in range(0, len(rows), step))
+    results = np.concatenate([walk(trees, *chunk) for chunk in chunks])
+    has_null = rows.flatten().is_null().to_numpy(zero_copy_only=False).reshape(len(rows), -1).any(axis=1)
+    offsets = np.arange(0, results.size + 1, results.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, results.ravel(), mask=pa.array(has_null))
+
+
 def load_all(inputs: DataFrame, nodes: DataFrame) -> list[Forest]:
     """Every run of the two model tables, oldest first."""
     run_ids = sorted(row.run_id for row in inputs.select("run_id").distinct().collect())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.config import EVALUATION_THRESHOLD, SERVING_THRESHOLD, PageNames
-from ebbwatch.functions.numbers import nine_decimals
+from ebbwatch.functions.numbers import as_doubles, finite_or_null, nine_decimals
 from ebbwatch.functions.sql import literal, named
 from ebbwatch.functions.time import DAY_MS
 from ebbwatch.models.forest import Forest
@@ -80,7 +80,9 @@ def score_batches(batches: DataFrame, forest: Forest) -> DataFrame:
         .agg(*named(is_absent=f"array({flags})"))
         .selectExpr("*", "size(array_remove(is_absent, false)) AS n_defaulted")
     )
-    values = ", ".join(f"if(is_absent[{n}], 0D, {name})" for n, name in enumerate(forest.features))
+    values = ", ".join(
+        f"if(is_absent[{n}], 0D, {finite_or_null(name)})" for n, name in enumerate(forest.features)
+    )
     probability = forest.probability(f"array({values})").alias("churn_prob")
     return (
         batches.join(absences, "batch_id")
@@ -95,7 +97,7 @@ def score_users(
     """Each user's features at the snapshot, with probability, class and early-warning flag."""
     return (
         features_at(events, [snapshot], pages)
-        .withColumn("churn_prob", forest.probability())
+        .withColumn("churn_prob", forest.probability(as_doubles(forest.features)))
         .select("*", *named(churn_pred=f"int({IS_PREDICTED})", flagged=IS_FLAGGED))
     )
 
@@ -116,7 +118,7 @@ def at_risk_payers(
     return (
         features_at(events, [snapshot], pages, extra={"qualifies": qualifies})
         .where("qualifies")
-        .withColumn("churn_prob", forest.probability())
+        .withColumn("churn_prob", forest.probability(as_doubles(forest.features)))
         .select("user_id", *shown)
         .orderBy(F.expr(risk).desc(), "user_id")
         .limit(top)
@@ -137,7 +139,7 @@ def risk_migration(
     then, now = (f"FILTER (WHERE snapshot_ts = {literal(snapshot)})" for snapshot in (earlier, later))
     return (
         features_at(events, [earlier, later], pages)
-        .withColumn("churn_prob", forest.probability())
+        .withColumn("churn_prob", forest.probability(as_doubles(forest.features)))
         .groupBy("user_id")
         .agg(
             *named(

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.config import BoostingSettings, ForestSettings
+from ebbwatch.functions.numbers import finite_or_null
 from ebbwatch.functions.sql import literal, named
 from ebbwatch.models.forest import NODE_COLUMNS, Forest
 from ebbwatch.operators.preparation import Scaler, class_weights
@@ -41,14 +42,14 @@ class _ForestLearner(RandomForestRegressor):
 
 
 def input_vector(scaler: Scaler) -> Column:
-    """The standardised inputs of a row as the ``features`` vector that MLlib reads."""
-    values = F.expr(f"array({', '.join(scaler.expressions().values())})")
-    return array_to_vector(values).alias("features")
+    """The standardised inputs of a row as MLlib's ``features``. A value that is not finite gives 0."""
+    values = ", ".join(f"coalesce({finite_or_null(value)}, 0D)" for value in scaler.expressions().values())
+    return array_to_vector(F.expr(f"array({values})")).alias("features")
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled records with finite features, and the scaling and class weights fitted to them."""
+    """Labelled records, and the scaling and class weights fitted to them."""
 
     records: DataFrame
     scaler: Scaler
@@ -59,14 +60,9 @@ class TrainingSet:
     def of(cls, records: DataFrame, features: Sequence[str] | None = None) -> TrainingSet:
         """Fit the scaling and the class weights, by default for all features of the records."""
         features = features or features_among(records.columns)
-
-        def fit_scaler() -> Scaler:
-            try:
-                return Scaler.fit(records, features)
-            except LookupError:
-                return Scaler.identity(features)
-
-        scaler, classes = concurrently(records.sparkSession, fit_scaler, class_weights(records).collect)
+        scaler, classes = concurrently(
+            records.sparkSession, lambda: Scaler.fit(records, features), class_weights(records).collect
+        )
         weights = {row.churn: row.weight for row in classes}
         return cls(records, scaler, weights, sum(row.n_rows for row in classes))
 
@@ -111,7 +107,7 @@ class FittedModel:
     ensemble: RandomForestRegressionModel | GBTClassificationModel | None
 
     def score(self, records: DataFrame, name: str = "churn_prob") -> DataFrame:
-        """Add the churn probability to records with finite features; 0 without an ensemble."""
+        """Add the churn probability to the records; 0 without an ensemble."""
         if self.ensemble is None:
             return records.withColumn(name, F.lit(0.0))
         scored = self.ensemble.transform(records.select("*", input_vector(self.scaler)))

@@ -26,7 +26,7 @@ def _block_totals(block: pa.Table, resamples: int, seed: int) -> pa.Table:
     """For the original and each resample: class weights and rightly ordered pairs inside a block."""
     block = block.sort_by("churn_prob")
     run_id, block_no = block["run_id"][0].as_py(), block["block"][0].as_py()
-    random = np.random.default_rng([seed, run_id % 2**64, block_no])
+    random = np.random.default_rng([seed, block_no])
 
     def weights(name: str) -> np.ndarray:
         users = block[name].to_numpy()

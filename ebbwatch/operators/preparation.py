@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from ebbwatch.functions.numbers import finite_or_null
 from ebbwatch.functions.sql import literal, named, quoted
@@ -16,15 +16,16 @@ from ebbwatch.schema import FEATURES
 
 
 def scaler_statistics(records: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Each feature's mean and population deviation; a constant feature has a scale of 1."""
-    is_constant = "min(value) = max(value)"
+    """The mean and population deviation of each feature's finite values; a constant has scale 1."""
+    is_constant = "min(value) <=> max(value)"
     return (
         feature_values(records, features=features)
+        .selectExpr("input_no", f"{finite_or_null('value')} AS value")
         .groupBy("input_no")
         .agg(
             *named(
                 n_rows="count(*)",
-                mean=f"if({is_constant}, min(value), avg(value))",
+                mean=f"if({is_constant}, coalesce(min(value), 0D), avg(value))",
                 scale=f"if({is_constant}, 1D, stddev_pop(value))",
             )
         )
@@ -41,18 +42,18 @@ class Scaler:
     scales: tuple[float, ...]
 
     @classmethod
-    def from_table(cls, statistics: DataFrame) -> Scaler:
+    def from_rows(cls, statistics: Iterable[Row]) -> Scaler:
         """Read one row per input: ``input_no``, ``feature``, ``mean`` and ``scale``."""
-        rows = sorted(statistics.select("input_no", "feature", "mean", "scale").collect())
+        rows = sorted(statistics, key=lambda row: row.input_no)
         if not rows:
-            raise LookupError("there are no rows to take the scaling from")
-        _, features, means, scales = zip(*rows)
-        return cls(features, means, scales)
+            raise LookupError("the model has no inputs")
+        return cls(*zip(*((row.feature, row.mean, row.scale) for row in rows)))
 
     @classmethod
     def fit(cls, records: DataFrame, features: Sequence[str] = FEATURES) -> Scaler:
-        """Fit the scaling to the given records."""
-        return cls.from_table(scaler_statistics(records, features))
+        """Fit the scaling to the given records. Without any, it changes nothing."""
+        statistics = scaler_statistics(records, features).collect()
+        return cls.from_rows(statistics) if statistics else cls.identity(features)
 
     @classmethod
     def identity(cls, features: Sequence[str] = FEATURES) -> Scaler:
@@ -64,7 +65,7 @@ class Scaler:
         return Scaler(*zip(*(entry for entry in self._inputs() if entry[0] in features)))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """The form that ``from_table`` reads."""
+        """The form that ``from_rows`` reads."""
         rows = [
             {"input_no": input_no, "feature": feature, "mean": mean, "scale": scale}
             for input_no, (feature, mean, scale) in enumerate(self._inputs())

@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame
 
 from ebbwatch.functions.sql import literal, named
 
-# Each counting pass fixes 14 more bits of a time. The first has buckets of about three days, so
-# even times spread over the years 1970 to 9999 give under a million counts.
+# The first counting pass has buckets of about three days, so even times spread over the years 1970
+# to 9999 give under a million counts. Each later pass gives at most 1,024 counts per wanted rank.
 _FIRST_SHIFT = 28
-_BITS_PER_PASS = 14
-_MAX_LISTED_TIMES = 2**15
+_BITS_PER_PASS = 10
 
 
 class _Place(NamedTuple):
@@ -47,7 +46,7 @@ def exact_snapshots(events: DataFrame, quantiles: Sequence[float]) -> list[int]:
     """Exact quantiles of ``ts``, linearly interpolated and floored. Without events they are 0.
 
     Nothing is sorted. Events are counted per bucket of time, and only the buckets that hold a
-    wanted rank are counted again, more finely. That takes at most three passes over one column.
+    wanted rank are counted again, more finely. That takes at most four passes over one column.
     """
     if not all(0 <= quantile <= 1 for quantile in quantiles):
         raise ValueError("quantiles lie between 0 and 1")
@@ -62,8 +61,8 @@ def exact_snapshots(events: DataFrame, quantiles: Sequence[float]) -> list[int]:
     ranks = {bound(position) for position in positions for bound in (math.floor, math.ceil)}
     places = {rank: _find(histogram, rank) for rank in ranks}
     while shift:
-        few = max(place.size for place in places.values()) <= _MAX_LISTED_TIMES
-        finer = 0 if few else shift - _BITS_PER_PASS
+        few = max(place.size for place in places.values()) <= 2**_BITS_PER_PASS
+        finer = 0 if few else max(shift - _BITS_PER_PASS, 0)
         spans = {
             f"ts BETWEEN {literal(bucket << shift)} AND {literal(((bucket + 1) << shift) - 1)}"
             for bucket, _, _ in places.values()

@@ -62,7 +62,8 @@ class DataFolder(Catalog):
     def live_scaler(self) -> Scaler:
         """The inputs and scaling of the model in use."""
         stored = self.table("model_inputs")
-        return Scaler.from_table(stored.where(stored.run_id == stored.selectExpr("max(run_id)").scalar()))
+        latest = stored.selectExpr("max(run_id)").scalar()
+        return Scaler.from_rows(stored.where(stored.run_id == latest).collect())
 
     def event_table_in(self, project: str) -> EventTable:
         """The event table of a project folder, filled from the logs if it is not there yet."""

@@ -67,7 +67,7 @@ def stored_model_importance(spark: SparkSession, data_dir: str, output: str | No
     """Rank the features of every stored model by mean impurity decrease, and store that as CSV."""
     data = open_folder(spark, data_dir)
     ranking = materialize(explanation.stored_importances(*data.model_tables()))
-    write_csv(ranking.sortWithinPartitions("run_id", "place"), output_path(spark, output))
+    write_csv(ranking.coalesce(1).sortWithinPartitions("run_id", "place"), output_path(spark, output))
     return ranking
 
 

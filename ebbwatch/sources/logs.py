@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.sql import named
 from ebbwatch.functions.text import is_blank
 from ebbwatch.functions.time import to_milliseconds
-from ebbwatch.runtime import small_table
+from ebbwatch.runtime import materialize, small_table
 from ebbwatch.schema import EVENT_TYPES, JSON_FIELDS, ORIGIN_COLUMNS, UNREADABLE_LINE
 from ebbwatch.sources.event_table import LAYOUT_COLUMNS
 from ebbwatch.sources.json_lines import explode_fields, parse_lines
@@ -73,7 +73,9 @@ def read_json_log(spark: SparkSession, path: str, time_unit: str = "ms") -> Data
     lines = read_lines(spark, path).where(f"NOT {is_blank('line')}")
     lines = lines.selectExpr("line_id AS line_no", "line")
     log = parse_lines(lines, _extra_fields(lines), time_unit)
-    return log.withColumn(UNREADABLE_LINE, F.expr("if(parsed, NULL, line)")).drop("line", "parsed")
+    log = log.withColumn(UNREADABLE_LINE, F.expr("if(parsed, NULL, line)"))
+    # Cleaning reads a log more than once, and parsing costs far more than a scan of Parquet.
+    return materialize(log.drop("line", "parsed"))
 
 
 def _extra_fields(lines: DataFrame) -> dict[str, str]:

@@ -16,7 +16,16 @@ from ebbwatch.models.registry import ModelRegistry
 from ebbwatch.models.training import TrainingSet, fit_model
 from ebbwatch.plans import inputs, scoring
 from ebbwatch.schema import FEATURES
-from tests.support import by_key, feature_table, learnable_records, pairwise_auc, rows, stopping_before, stump
+from tests.support import (
+    by_key,
+    feature_table,
+    learnable_records,
+    pairwise_auc,
+    record,
+    rows,
+    stopping_before,
+    stump,
+)
 
 SMALL = ForestSettings(n_estimators=12, max_depth=4)
 
@@ -119,6 +128,20 @@ def test_a_stop_during_promotion_leaves_the_old_model_live(spark, tmp_path, mome
     assert registry.live().nodes.cut.max() == 3
 
 
+def test_absurd_values_neither_stop_a_fit_nor_hide_the_other_features(spark):
+    absurd = [record("a", total_listen_time=np.inf, error_rate=1e300), record("b", paid_ratio=np.nan)]
+    model = fit_model(TrainingSet.of(feature_table(spark, [*learnable_records(400), *absurd])), SMALL)
+    importances = model.importances()
+    assert max(importances, key=importances.get) == "days_since_last_activity"
+    assert importances["total_listen_time"] > 0
+
+
+def test_inputs_need_not_be_numbered_without_gaps(spark):
+    tables = stump("active_days", 1, 0.25, 0.75).to_tables(spark, run_id=1)
+    forest = Forest.load(*(table.withColumn("input_no", 2 * table.input_no + 1) for table in tables))
+    assert feature_table(spark, [record("a", active_days=2)]).select(forest.probability()).first()[0] == 0.75
+
+
 def test_an_oversized_forest_is_not_sent_to_the_executors(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(forest_module, "MAX_NODES", 10)
     with pytest.raises(ValueError, match="nodes"):

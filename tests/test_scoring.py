@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from decimal import Decimal
 
 from ebbwatch.jobs.scoring import answer_requests, score_batches, score_current_users
@@ -45,3 +46,10 @@ def test_a_nightly_rerun_replaces_only_its_snapshot(spark, tmp_path):
         score_current_users(log_of(spark, events), FOREST, tmp_path)
     stored = spark.read.parquet(str(tmp_path)).select("snapshot_ts", "user_id", "flagged", "run_id")
     assert rows(stored) == [(10, "a", True, 4), (20, "c", False, 4)]
+
+
+def test_a_user_with_an_endless_track_is_still_scored(spark, tmp_path):
+    plays = [event("a", 1, page="NextSong", length=math.inf), event("b", 1, page="NextSong", length=5.0)]
+    forest = stump("total_listen_time", 10, low=0.25, high=0.75, run_id=1)
+    scores = score_current_users(log_of(spark, plays), forest, tmp_path)
+    assert rows(scores, "user_id", "churn_prob") == [("a", 0.75), ("b", 0.25)]
