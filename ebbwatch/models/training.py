@@ -24,9 +24,8 @@ from ebbwatch.runtime import concurrently, scratch_path
 from ebbwatch.schema import features_among
 from ebbwatch.sources import storage
 
-# Every partition sends split statistics for every node, so it should hold many rows per leaf. It also
-# caches a bootstrap count per row and tree, so it must not be huge.
-ROWS_PER_LEAF = 64
+# Every partition sends a full set of split statistics per tree level, so it should not be tiny. It
+# also caches a bootstrap count per row and tree, so it must not be huge.
 MIN_PARTITION_ROWS = 2_000
 MAX_PARTITION_ROWS = 250_000
 
@@ -81,15 +80,15 @@ class TrainingSet:
         """The same records with fewer inputs."""
         return replace(self, scaler=self.scaler.restricted_to(features))
 
-    def vectors(self, tree_depth: int = 0) -> DataFrame:
+    def vectors(self) -> DataFrame:
         """The rows as ``features``, ``label`` and ``weight``.
 
         Rows are dealt out evenly, however many are alike. MLlib draws its random numbers by row order,
         so each partition is sorted; one that is lost and redone then gets the same bootstrap sample.
         """
         cores = self.records.sparkSession.sparkContext.defaultParallelism
-        fewest_rows = max(MIN_PARTITION_ROWS, ROWS_PER_LEAF * 2**tree_depth)
-        partitions = max(min(cores, self.size // fewest_rows), math.ceil(self.size / MAX_PARTITION_ROWS), 1)
+        useful = min(cores, self.size // MIN_PARTITION_ROWS)
+        partitions = max(useful, math.ceil(self.size / MAX_PARTITION_ROWS), 1)
         columns = [*self.scaler.features, "churn"]
         return (
             self.records.selectExpr(*columns)
@@ -155,7 +154,7 @@ def fit_model(training: TrainingSet, settings: ForestSettings = ForestSettings()
     else:
         candidates = str(math.isqrt(len(training.scaler.features)))
         learner = _ForestLearner(numTrees=settings.n_estimators, featureSubsetStrategy=candidates, **shape)
-    return FittedModel(training.scaler, learner.fit(training.vectors(settings.max_depth)))
+    return FittedModel(training.scaler, learner.fit(training.vectors()))
 
 
 def fit_forest(records: DataFrame, settings: ForestSettings = ForestSettings()) -> Forest:
