@@ -91,7 +91,7 @@ class MergedTable:
 
     A step stores only its changes, and ``merge`` combines a key's versions when the table is read.
     The first step of every block of ``block_size`` step numbers stores the whole merged table. A key
-    therefore has at most that many versions, and the folders of earlier blocks may be expired.
+    therefore has at most that many versions, and the rows of earlier blocks are never read again.
     """
 
     def __init__(
@@ -102,9 +102,18 @@ class MergedTable:
         self._changes = StepTable(spark, path)
         self._merge = merge
 
-    def steps(self, before: int | None = None) -> list[int]:
-        """The finished steps in rising order, optionally only those below ``before``."""
-        return self._changes.steps(before)
+    def steps(self) -> list[int]:
+        """All finished steps in rising order."""
+        return self._changes.steps()
+
+    def live_steps(self, before: int | None = None) -> list[int]:
+        """The steps of the last block, which make up the table now or as it stood before a step."""
+        if before and self._changes.has(before - 1):
+            # The usual case in a stream, where listing all steps would take longer every day.
+            block = range(self._block_start(before - 1), before)
+            return [step for step in block if self._changes.has(step)]
+        steps = self._changes.steps(before)
+        return [step for step in steps if step >= self._block_start(steps[-1])]
 
     def next_step(self) -> int:
         """The step after the last finished one."""
@@ -112,17 +121,17 @@ class MergedTable:
 
     def versions(self, before: int | None = None) -> DataFrame:
         """The unmerged rows that make up the table, each with its ``step``."""
-        return self._changes.scan(self._last_block(self.steps(before)))
+        return self._changes.scan(self.live_steps(before))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that stood before a step."""
-        block = self._last_block(self.steps(before))
+        block = self.live_steps(before)
         return self._combine(self._changes.scan(block)) if len(block) > 1 else self._changes.read(block)
 
     def upsert(self, step: int, changes: DataFrame) -> None:
         """Store ``changes``, at most one row per key, as the given step."""
-        earlier = self.steps(before=step)
-        if earlier and earlier[-1] // self.block_size != step // self.block_size:
+        earlier = self.live_steps(before=step)
+        if earlier and earlier[-1] < self._block_start(step):
             newest = changes.withColumn(STEP, F.lit(step))
             changes = self._combine(self.versions(before=step).unionByName(newest))
         self._changes.write(step, changes)
@@ -130,8 +139,8 @@ class MergedTable:
     def _combine(self, versions: DataFrame) -> DataFrame:
         return self._merge(versions).drop(STEP)
 
-    def _last_block(self, steps: Sequence[int]) -> list[int]:
-        return [step for step in steps if step // self.block_size == steps[-1] // self.block_size]
+    def _block_start(self, step: int) -> int:
+        return step - step % self.block_size
 
 
 class KeyedTable(MergedTable):

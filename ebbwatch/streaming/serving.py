@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.config import DriftSettings
-from ebbwatch.functions.sql import literals, named
+from ebbwatch.functions.sql import named
 from ebbwatch.functions.time import hour_start_of_timestamp
 from ebbwatch.jobs.scoring import with_version
 from ebbwatch.models import scoring
@@ -15,7 +15,7 @@ from ebbwatch.models.forest import Forest
 from ebbwatch.operators import drift
 from ebbwatch.operators.records import value_counts
 from ebbwatch.operators.requests import decode_requests
-from ebbwatch.runtime import concurrently
+from ebbwatch.runtime import concurrently, materialize
 from ebbwatch.sources.incremental import StepTable
 from ebbwatch.sources.tables import write_table
 from ebbwatch.streaming.base import StreamJob, first_arrivals
@@ -96,7 +96,7 @@ class RequestDriftMonitor(StreamJob):
         super().__init__(spark, folder)
         self.baseline = baseline
         self.feature_limit = feature_limit
-        self.sent = StepTable(spark, self._path("sent_values"))
+        self.sent = self._summed_table("sent_values", "request_date", "input_no", "value")
         self.days = self._keyed_table("days", "request_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -107,20 +107,19 @@ class RequestDriftMonitor(StreamJob):
         return first_arrivals(valid, ["request_id"])
 
     def store(self, batch: DataFrame, step: int) -> None:
-        # Sorted by date, the files' own statistics let a later micro-batch skip the other days.
-        arrived = value_counts(batch, ["request_date"]).sortWithinPartitions("request_date")
-        baseline_counts, _ = concurrently(
-            self.spark, lambda: self._baseline_counts, lambda: self.sent.write(step, arrived)
+        baseline_counts, arrived = concurrently(
+            self.spark,
+            lambda: self._baseline_counts,
+            lambda: materialize(value_counts(batch, ["request_date"]), self.spark),
         )
-        dates = [row[0] for row in self.sent.read([step]).select("request_date").distinct().collect()]
-        touched = f"request_date IN ({literals(dates)})" if dates else "false"
-        sent = (
-            self.sent.read(self.sent.steps(before=step + 1))
-            .where(touched)
-            .groupBy("request_date", "input_no", "value")
-            .agg(*named(n="sum(n)"))
+        days, _ = concurrently(
+            self.spark,
+            arrived.select("request_date").distinct().collect,
+            lambda: self.sent.upsert(step, arrived),
         )
-        self.days.upsert(step, drift.daily_verdicts(baseline_counts, sent, self.feature_limit))
+        sent = self.sent.read(before=step + 1)
+        touched = sent.where(sent.request_date.isin([day.request_date for day in days]))
+        self.days.upsert(step, drift.daily_verdicts(baseline_counts, touched, self.feature_limit))
 
     def result(self) -> DataFrame:
         return self.days.read()

@@ -23,7 +23,7 @@ from ebbwatch.streaming.base import StreamJob, first_arrivals
 
 def _merge_into(table: KeyedTable, step: int, fragments: DataFrame, gap_ms: int) -> None:
     """Upsert the spans that a micro-batch's fragments open, extend or join."""
-    if not table.steps(before=step):
+    if not table.live_steps(before=step):
         table.upsert(step, merge_spans(fragments, gap_ms))
         return
     fragments = materialize(fragments, table.spark)
@@ -79,7 +79,7 @@ class SilenceAlertStream(StreamJob):
     def store(self, batch: DataFrame, step: int) -> None:
         _merge_into(self.spans, step, span_fragments(batch, self.gap_ms, {}), self.gap_ms)
         clock = self._clock(before=step + 1)
-        if not self.alerts.steps(before=step):
+        if not self.alerts.live_steps(before=step):
             self.alerts.upsert(step, self._silences(self.spans.read(before=step + 1), clock))
             return
 

@@ -17,6 +17,7 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and with summer time, so that any reliance on the session's zone shows.
