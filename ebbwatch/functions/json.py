@@ -1,7 +1,8 @@
 """Strict reading of JSON objects with Spark's own parser.
 
 ``from_json`` is lenient in two ways that matter for logs and requests. It ignores whatever follows
-the first value, and it gives the same text for the string "12" and the number 12.
+the first value, and it gives the same text for the string "12" and the number 12. So texts are
+parsed inside a wrapper that must survive intact, and where types matter every string is tagged first.
 """
 
 from __future__ import annotations

@@ -31,11 +31,14 @@ MAX_PARTITION_ROWS = 250_000
 
 
 class _ForestModel(RandomForestRegressionModel):
-    # As a cached property, this is evaluated after every fit, at thousands of calls to the JVM.
+    """MLlib's model, except that it does not wrap every tree after a fit, which takes seconds."""
+
     trees = property(RandomForestRegressionModel.trees.func)
 
 
 class _ForestLearner(RandomForestRegressor):
+    """MLlib's learner, returning that model."""
+
     def _create_model(self, java_model: JavaObject) -> _ForestModel:
         return _ForestModel(java_model)
 
