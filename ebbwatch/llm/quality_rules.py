@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ SYMBOLS = "#*$%&|<>"
 # The table of weights is broadcast, with one row per bucket.
 MAX_BUCKETS = 2**22
 
-_OTHER_WHITE_SPACE = "\t\n\x0b\x0c\r"
+_WHITE_SPACE = r"\x20\x09-\x0D"
 
 
 @dataclass(frozen=True)
@@ -38,8 +37,8 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_score: float = -0.25
-    buckets: int = 2**18
+    min_score: float = -0.125
+    buckets: int = 2**16
     smoothing: float = 3.0
 
     def __post_init__(self) -> None:
@@ -68,14 +67,13 @@ def judge(docs: DataFrame, trusted: DataFrame, rules: QualityRules = QualityRule
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Per row: words, their characters, symbols, repeated lines, and words in repeated windows."""
     text = F.coalesce("text", F.lit(""))
-    without_symbols = reduce(lambda rest, symbol: F.replace(rest, F.lit(symbol)), SYMBOLS, text)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_WHITE_SPACE}]"))
     parts = docs.select(
         document_key().alias("key"),
         "doc_id",
         _words(text).alias("words"),
         lines.alias("lines"),
-        (F.octet_length(text) - F.octet_length(without_symbols)).alias("n_symbols"),
+        F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).alias("n_symbols"),
     )
     starts = F.col("repeats")
     newly_covered = F.transform(starts, lambda start, i: F.least(F.lit(3), F.get(starts, i + 1) - start))
@@ -122,9 +120,7 @@ def log_ratios(docs: DataFrame, weights: DataFrame, buckets: int) -> DataFrame:
 
 
 def _words(text: Column) -> Column:
-    """Splitting at one literal character is several times faster than at a character class."""
-    spaced = reduce(lambda rest, white: F.replace(rest, F.lit(white), F.lit(" ")), _OTHER_WHITE_SPACE, text)
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.array_remove(F.split(text, f"[{_WHITE_SPACE}]"), "")
 
 
 def _hashed_ngrams(docs: DataFrame, buckets: int, *carried: str) -> DataFrame:
@@ -145,31 +141,29 @@ def _with_repeated_windows(rows: DataFrame) -> DataFrame:
     Windows are first sorted as numbers, with a hash above the start. Only those that share a hash are
     then compared as text.
     """
-    words = F.col("words")
 
-    def window(start: Column) -> list[Column]:
-        return [F.get(words, start + step) for step in range(3)]
+    def window(first: Column, start: Column) -> list[Column]:
+        # The last two windows are cut short, and so equal no other.
+        return [first, F.get("words", start + 1), F.get("words", start + 2)]
 
-    def start_of(tag: Column) -> Column:
-        return tag.bitwiseAND(2**32 - 1).cast("int")
+    def tagged(word: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(word, start)), 32) + start
 
-    def with_equal_neighbour(name: str, part: Callable[[Column], Column]) -> Column:
-        def shared(item: Column, i: Column) -> Column:
-            return (part(item) == part(F.get(name, i - 1))) | (part(item) == part(F.get(name, i + 1)))
+    def shares_hash_with_previous(at: Column) -> Column:
+        return F.shiftright(F.get("tags", at).bitwiseXOR(F.get("tags", at - 1)), 32) == 0
 
-        return F.filter(name, shared)
+    def spelled(at: Column) -> Column:
+        start = F.get("tags", at).bitwiseAND(2**32 - 1).cast("int")
+        text = F.concat_ws(" ", *window(F.get("words", start), start))
+        return F.struct(text.alias("text"), start.alias("start"))
 
-    def tagged(start: Column) -> Column:
-        return F.shiftleft(F.hash(*window(start)).cast("long"), 32) + start
+    def has_twin(suspect: Column, at: Column) -> Column:
+        return suspect["text"].isin(F.get("suspects", at - 1)["text"], F.get("suspects", at + 1)["text"])
 
-    def spelled(tag: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *window(start_of(tag))).alias("text"), start_of(tag).alias("start"))
-
-    starts = F.slice(F.sequence(F.lit(0), F.size(words)), 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    suspects = with_equal_neighbour("tags", lambda tag: F.shiftright(tag, 32))
-    confirmed = with_equal_neighbour("suspects", lambda suspect: suspect["text"])
+    paired = F.array_union("seconds", F.transform("seconds", lambda at: at - 1))
     return (
-        rows.withColumn("tags", F.sort_array(F.transform(starts, tagged)))
-        .withColumn("suspects", F.sort_array(F.transform(suspects, spelled)))
-        .withColumn("repeats", F.sort_array(confirmed["start"]))
+        rows.withColumn("tags", F.sort_array(F.transform("words", tagged)))
+        .withColumn("seconds", F.filter(F.sequence(F.lit(0), F.size("tags")), shares_hash_with_previous))
+        .withColumn("suspects", F.sort_array(F.transform(paired, spelled)))
+        .withColumn("repeats", F.sort_array(F.filter("suspects", has_twin)["start"]))
     )
