@@ -25,11 +25,17 @@ class PageNames:
     add_friend: str = "AddFriend"
     logout: str = "Logout"
     help: str = "Help"
+    advert: str = "Advert"
+    upgrade: str = "Upgrade"
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Shape of the random forest and of the cross-validation that judges it."""
+    """Shape of the random forest and of the cross-validation that judges it.
+
+    The same records and settings give the same forest on any cluster. Bootstrap samples are drawn per
+    partition, so ``min_partitions`` is part of that, like ``seed``.
+    """
 
     n_estimators: int = 100
     max_depth: int = 5
@@ -37,12 +43,13 @@ class ForestSettings:
     cv_folds: int = 3
     threshold: float = EVALUATION_THRESHOLD
     seed: int = SEED
+    min_partitions: int = 4
 
     model_type = "RandomForest"
 
     def __post_init__(self) -> None:
-        if min(self.n_estimators, self.max_depth, self.min_samples_leaf) < 1:
-            raise ValueError("trees, depth and leaf size must be at least 1")
+        if min(self.n_estimators, self.max_depth, self.min_samples_leaf, self.min_partitions) < 1:
+            raise ValueError("trees, depth, leaf size and partitions must be at least 1")
         if self.cv_folds < 2:
             raise ValueError("cross-validation needs at least 2 folds")
         if not 0 <= self.threshold <= 1:

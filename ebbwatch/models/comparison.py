@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +14,7 @@ from ebbwatch.models.scoring import scores_by_model, with_rounded_scores
 from ebbwatch.operators import evaluation
 from ebbwatch.operators.ordered import running_totals
 from ebbwatch.operators.records import batch_ids, stack_batches, usable_records
+from ebbwatch.runtime import materialize
 from ebbwatch.schema import BASELINE_BATCH
 
 
@@ -23,14 +25,19 @@ def aucs_on(records: DataFrame, *forests: Forest) -> list[float | None]:
     return [aucs.get(number) for number in range(len(forests))]
 
 
-def compare_on_batches(forests: Sequence[Forest], baseline: DataFrame, batches: DataFrame) -> DataFrame:
+def compare_on_batches(lots: Iterable[Sequence[Forest]], baseline: DataFrame, batches: DataFrame) -> DataFrame:
     """The ROC-AUC of every forest on the baseline plus each batch, marking the ``best`` per batch.
 
     The baseline is scored and ranked once per forest. Its own pairs count for every batch, and a
-    batch adds only the pairs that hold one of its rows.
+    batch adds only the pairs that hold one of its rows. Each lot of forests stores its scores before
+    the next is asked for, so the forests need not fit into memory together.
     """
     records = usable_records(stack_batches(baseline, batches))
-    scores = scores_by_model(records, {f.run_id: f for f in forests}, "run_id", ["batch_id", "churn"])
+    by_lot = (
+        materialize(scores_by_model(records, {f.run_id: f for f in lot}, "run_id", ["batch_id", "churn"]))
+        for lot in lots
+    )
+    scores = reduce(DataFrame.union, by_lot)
     is_old = f"batch_id = {BASELINE_BATCH}"
     ranked = running_totals(
         evaluation.score_counts(scores, ["run_id", "batch_id"]),

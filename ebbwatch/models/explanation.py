@@ -16,6 +16,8 @@ from ebbwatch.operators.ordered import with_shuffled_positions
 from ebbwatch.operators.records import feature_name
 from ebbwatch.runtime import materialize, small_table
 
+RANKING_SCHEMA = "feature string, importance double, place int"
+
 
 def ranked_importances(spark: SparkSession, importances: Mapping[str, float]) -> DataFrame:
     """A fitted model's features by falling importance, ties by name, with their ``place``."""
@@ -24,7 +26,7 @@ def ranked_importances(spark: SparkSession, importances: Mapping[str, float]) ->
         {"feature": name, "importance": importances[name], "place": place}
         for place, name in enumerate(ranking, start=1)
     ]
-    return small_table(spark, rows, "feature string, importance double, place int")
+    return small_table(spark, rows, RANKING_SCHEMA)
 
 
 def stored_importances(inputs: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ training weight, and the forest's probability is the mean value of the leaves th
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -21,14 +21,14 @@ from ebbwatch.functions.numbers import finite_or_null
 from ebbwatch.functions.sql import literal
 from ebbwatch.models.trees import Trees
 from ebbwatch.operators.preparation import Scaler
-from ebbwatch.runtime import concurrently
+from ebbwatch.runtime import concurrently, map_concurrently
 from ebbwatch.schema import TABLE_SCHEMAS
 
 NODE_COLUMNS = ["tree_no", "node_no", "is_leaf", "input_no", "cut", "weight_stay", "weight_churn"]
 
-# A forest is sent to every executor, at 32 bytes per node. Its size follows from its settings and
-# not from the data; this limit admits a thousand full trees of depth 12.
-MAX_NODES = 2**23
+# Forests are fetched, and sent to the executors, in groups of whole trees with about this many nodes,
+# at 32 bytes each. The number of groups follows from a forest's settings and not from the data.
+GROUP_NODES = 2**21
 
 # Records times trees per walk, chosen so that the working arrays stay in the processor's cache.
 _WALK_SIZE = 2**15
@@ -53,12 +53,12 @@ class Forest:
         listed, table = concurrently(
             nodes.sparkSession,
             inputs.where(is_run).collect,
-            nodes.where(is_run).select(*NODE_COLUMNS).limit(MAX_NODES + 1).toArrow,
+            lambda: fetch_nodes(nodes.where(is_run).select(*NODE_COLUMNS)),
         )
-        if not 0 < len(table) <= MAX_NODES:
-            raise ValueError(f"model {run_id} must have between 1 and {MAX_NODES} nodes")
+        if table.empty:
+            raise LookupError(f"there is no model {run_id}")
         places = {number: place for place, number in enumerate(sorted(row.input_no for row in listed))}
-        return cls(Scaler.from_rows(listed), table.to_pandas().replace({"input_no": places}), run_id)
+        return cls(Scaler.from_rows(listed), table.replace({"input_no": places}), run_id)
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -99,30 +99,59 @@ class Forest:
         return self._apply(Trees.substitution_effects, values, substitutes)
 
     @cached_property
-    def _trees(self) -> Trees:
-        nodes = self.nodes.sort_values(["tree_no", "node_no"])
-        node_no, is_leaf = nodes.node_no.to_numpy(np.int64), nodes.is_leaf.to_numpy()
-        tree_start = nodes.tree_no.to_numpy(np.int64) << 32
-        left_child = np.searchsorted(tree_start + node_no, tree_start + 2 * node_no)
-        return Trees(
-            roots=np.flatnonzero(node_no == 1),
-            depth=int(node_no.max()).bit_length() - 1,
-            input_no=np.where(is_leaf, 0, nodes.input_no).astype(np.intp),
-            cut=np.where(is_leaf, np.inf, nodes.cut),
-            left=np.where(is_leaf, np.arange(len(nodes)), left_child),
-            value=(nodes.weight_churn / (nodes.weight_stay + nodes.weight_churn)).to_numpy(),
-        )
+    def tree_groups(self) -> list[Trees]:
+        """The trees in the form in which tasks walk them, about ``GROUP_NODES`` nodes at a time."""
+        ranges = _lots(self.nodes.tree_no.value_counts().to_dict())
+        return [_as_trees(self.nodes[self.nodes.tree_no.between(*numbers)]) for numbers in ranges]
 
     def _apply(self, walk: Callable[..., np.ndarray], *arrays: str) -> Column:
-        trees, means, scales = self._trees, np.array(self.scaler.means), np.array(self.scaler.scales)
+        """Every walk gives means over trees, so the groups' results add up in proportion to their trees."""
+        means, scales = np.array(self.scaler.means), np.array(self.scaler.scales)
+        n_trees = self.nodes.tree_no.nunique()
+
+        def share_of(trees: Trees) -> Column:
+            def apply(*batch: pa.Array) -> pa.Array:
+                matrices = [standardized(part, means, scales) for part in batch]
+                return _walk_batch(walk, trees, len(trees.roots) / n_trees, matrices, batch[0])
+
+            return F.arrow_udf(apply, "array<double>")(*map(F.expr, arrays))
+
+        shares = map(share_of, self.tree_groups)
+        return reduce(lambda total, share: F.zip_with(total, share, lambda a, b: a + b), shares)
+
+
+def _lots(sizes: Mapping[int, int]) -> list[tuple[int, int]]:
+    """Ranges of trees or runs that have about ``GROUP_NODES`` nodes together, from the nodes of each."""
+    nodes = pd.Series(sizes).sort_index()
+    groups = nodes.groupby((nodes.cumsum() - 1) // GROUP_NODES)
+    return [(int(group.index[0]), int(group.index[-1])) for _, group in groups]
+
+
+def fetch_nodes(nodes: DataFrame) -> pd.DataFrame:
+    """The nodes of one run. Most forests are one group and need a single query."""
+    table = nodes.limit(GROUP_NODES + 1).toArrow()
+    if len(table) > GROUP_NODES:
+        ranges = _lots(dict(nodes.groupBy("tree_no").count().collect()))
+        table = pa.concat_tables(nodes.where(nodes.tree_no.between(*trees)).toArrow() for trees in ranges)
+    return table.to_pandas()
 
-        def apply(*batch: pa.Array) -> pa.Array:
-            return _walk_batch(walk, trees, [_standardized(part, means, scales) for part in batch], batch[0])
 
-        return F.arrow_udf(apply, "array<double>")(*map(F.expr, arrays))
+def _as_trees(nodes: pd.DataFrame) -> Trees:
+    nodes = nodes.sort_values(["tree_no", "node_no"])
+    node_no, is_leaf = nodes.node_no.to_numpy(np.int64), nodes.is_leaf.to_numpy()
+    tree_start = nodes.tree_no.to_numpy(np.int64) << 32
+    left_child = np.searchsorted(tree_start + node_no, tree_start + 2 * node_no)
+    return Trees(
+        roots=np.flatnonzero(node_no == 1),
+        depth=int(node_no.max()).bit_length() - 1,
+        input_no=np.where(is_leaf, 0, nodes.input_no).astype(np.intp),
+        cut=np.where(is_leaf, np.inf, nodes.cut),
+        left=np.where(is_leaf, np.arange(len(nodes)), left_child),
+        value=(nodes.weight_churn / (nodes.weight_stay + nodes.weight_churn)).to_numpy(),
+    )
 
 
-def _standardized(rows: pa.ListArray, means: np.ndarray, scales: np.ndarray) -> np.ndarray:
+def standardized(rows: pa.ListArray, means: np.ndarray, scales: np.ndarray) -> np.ndarray:
     """Arrays of raw inputs as a matrix. NaN becomes infinity: neither is at or below any cut."""
     with np.errstate(all="ignore"):
         scaled = (rows.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(means)) - means) / scales
@@ -130,21 +159,22 @@ def _standardized(rows: pa.ListArray, means: np.ndarray, scales: np.ndarray) ->
 
 
 def _walk_batch(
-    walk: Callable[..., np.ndarray], trees: Trees, matrices: list[np.ndarray], rows: pa.ListArray
+    walk: Callable[..., np.ndarray], trees: Trees, share: float, matrices: list[np.ndarray], rows: pa.Array
 ) -> pa.ListArray:
-    """The result of the walk for each of the ``rows``; null for those that hold a null."""
+    """A ``share`` of the result of the walk for each of the ``rows``; null for those that hold a null."""
     if not len(rows):
         return pa.array([], pa.list_(pa.float64()))
     step = max(1, _WALK_SIZE // len(trees.roots))
     chunks = ([matrix[start : start + step] for matrix in matrices] for start in range(0, len(rows), step))
-    results = np.concatenate([walk(trees, *chunk) for chunk in chunks])
+    results = share * np.concatenate([walk(trees, *chunk) for chunk in chunks])
     has_null = rows.flatten().is_null().to_numpy(zero_copy_only=False).reshape(len(rows), -1).any(axis=1)
     offsets = np.arange(0, results.size + 1, results.shape[1], dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, results.ravel(), mask=pa.array(has_null))
 
 
-def load_all(inputs: DataFrame, nodes: DataFrame) -> list[Forest]:
-    """Every run of the two model tables, oldest first."""
-    run_ids = sorted(row.run_id for row in inputs.select("run_id").distinct().collect())
-    loads = [lambda run_id=run_id: Forest.load(inputs, nodes, run_id) for run_id in run_ids]
-    return concurrently(nodes.sparkSession, *loads)
+def load_in_turn(inputs: DataFrame, nodes: DataFrame) -> Iterator[list[Forest]]:
+    """Every run of the two model tables, oldest first, in lots of about ``GROUP_NODES`` nodes."""
+    sizes = dict(nodes.groupBy("run_id").count().collect())
+    for first, last in _lots(sizes):
+        run_ids = sorted(run_id for run_id in sizes if first <= run_id <= last)
+        yield map_concurrently(nodes.sparkSession, partial(Forest.load, inputs, nodes), run_ids)

@@ -18,7 +18,8 @@ from ebbwatch.sources.incremental import StepTable
 
 _DECISION_SCHEMA = (
     "outcome string, live_version bigint, batch_id bigint, drifted_features int, "
-    "retrained boolean, combined_rows bigint, live_batch_id bigint, old_auc double, new_auc double"
+    "retrained boolean, combined_rows bigint, live_batch_id bigint, old_auc double, new_auc double, "
+    "batch_digest bigint"
 )
 
 SUMMARY_TYPES = {"scored_folds": "int"} | {
@@ -36,6 +37,7 @@ class Decision:
     """An entry of the register: what was decided, on which evidence, and what is live afterwards.
 
     ``live_batch_id`` is the batch whose model was the one to beat, or 0 if none had produced it.
+    ``batch_digest`` stands for the records that the decision rested on.
     """
 
     outcome: str
@@ -47,6 +49,7 @@ class Decision:
     live_batch_id: int | None = None
     old_auc: float | None = None
     new_auc: float | None = None
+    batch_digest: int | None = None
 
 
 class ModelRegistry:
@@ -109,6 +112,10 @@ class ModelRegistry:
         """Whether any version has been made live."""
         return bool(self._register.steps())
 
+    def stamp(self) -> int:
+        """A value that changes whenever another version may have gone live."""
+        return self._register.next_step()
+
     def live(self) -> Forest:
         """The version that the latest decision left live."""
         decisions = self.decisions()

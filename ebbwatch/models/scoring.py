@@ -91,15 +91,17 @@ def score_batches(batches: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
+def with_risk(users: DataFrame, forest: Forest) -> DataFrame:
+    """Add probability, class and early-warning flag to features that were built from events."""
+    scored = users.withColumn("churn_prob", forest.probability(as_doubles(forest.features)))
+    return scored.select("*", *named(churn_pred=f"int({IS_PREDICTED})", flagged=IS_FLAGGED))
+
+
 def score_users(
     events: DataFrame, snapshot: int, forest: Forest, pages: PageNames = PageNames()
 ) -> DataFrame:
     """Each user's features at the snapshot, with probability, class and early-warning flag."""
-    return (
-        features_at(events, [snapshot], pages)
-        .withColumn("churn_prob", forest.probability(as_doubles(forest.features)))
-        .select("*", *named(churn_pred=f"int({IS_PREDICTED})", flagged=IS_FLAGGED))
-    )
+    return with_risk(features_at(events, [snapshot], pages), forest)
 
 
 def at_risk_payers(

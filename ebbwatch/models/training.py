@@ -18,16 +18,17 @@ from pyspark.sql import functions as F
 from ebbwatch.config import BoostingSettings, ForestSettings
 from ebbwatch.functions.numbers import finite_or_null
 from ebbwatch.functions.sql import literal, named
-from ebbwatch.models.forest import NODE_COLUMNS, Forest
-from ebbwatch.operators.preparation import Scaler, class_weights
-from ebbwatch.runtime import concurrently, scratch_path
+from ebbwatch.models.forest import NODE_COLUMNS, Forest, fetch_nodes
+from ebbwatch.operators.preparation import Scaler, feature_moments
+from ebbwatch.runtime import scratch_path
 from ebbwatch.schema import features_among
 from ebbwatch.sources import storage
 
-# Every partition sends a full set of split statistics per tree level, so it should not be tiny. It
-# also caches a bootstrap count per row and tree, so it must not be huge.
-MIN_PARTITION_ROWS = 2_000
-MAX_PARTITION_ROWS = 250_000
+# A partition caches a bootstrap count per row and tree, so large tables get one per this many rows.
+PARTITION_ROWS = 250_000
+
+# Class weights are multiples of this, so that their sums are exact in whatever order tasks report.
+_WEIGHT_STEP = 2.0**-16
 
 
 class _ForestModel(RandomForestRegressionModel):
@@ -62,11 +63,14 @@ class TrainingSet:
     def of(cls, records: DataFrame, features: Sequence[str] | None = None) -> TrainingSet:
         """Fit the scaling and the class weights, by default for all features of the records."""
         features = features or features_among(records.columns)
-        scaler, classes = concurrently(
-            records.sparkSession, lambda: Scaler.fit(records, features), class_weights(records).collect
-        )
-        weights = {row.churn: row.weight for row in classes}
-        return cls(records, scaler, weights, sum(row.n_rows for row in classes))
+        return cls.from_moments(records, features, feature_moments(records, ["churn"], features))
+
+    @classmethod
+    def from_moments(cls, records: DataFrame, features: Sequence[str], moments: pd.DataFrame) -> TrainingSet:
+        """The same without a pass over the records, from their ``feature_moments`` by label."""
+        sizes = moments[moments.churn.isin([0, 1]) & (moments.input_no == 0)].groupby("churn").n_rows.sum()
+        balanced = (sizes.sum() / (len(sizes) * sizes) / _WEIGHT_STEP).round() * _WEIGHT_STEP
+        return cls(records, Scaler.from_moments(moments, features), balanced.to_dict(), int(sizes.sum()))
 
     @property
     def has_both_classes(self) -> bool:
@@ -83,20 +87,21 @@ class TrainingSet:
         """The same records with fewer inputs."""
         return replace(self, scaler=self.scaler.restricted_to(features))
 
-    def vectors(self) -> DataFrame:
+    def vectors(self, settings: ForestSettings = ForestSettings()) -> DataFrame:
         """The rows as ``features``, ``label`` and ``weight``.
 
-        Rows are dealt out evenly, however many are alike. MLlib draws its random numbers by row order,
-        so each partition is sorted; one that is lost and redone then gets the same bootstrap sample.
+        MLlib draws its random numbers by partition and row order. Both follow here from a hash of seed,
+        key and values, so neither the files, nor the cluster, nor a lost task can change a fit. Values
+        are hashed at single precision, which hides the rounding noise of sums.
         """
-        cores = self.records.sparkSession.sparkContext.defaultParallelism
-        useful = min(cores, self.size // MIN_PARTITION_ROWS)
-        partitions = max(useful, math.ceil(self.size / MAX_PARTITION_ROWS), 1)
+        partitions = max(settings.min_partitions, math.ceil(self.size / PARTITION_ROWS))
         columns = [*self.scaler.features, "churn"]
+        key = ["user_id"] if "user_id" in self.records.columns else []
+        draw = F.xxhash64(F.lit(settings.seed), *key, *(F.col(name).cast("float") for name in columns))
         return (
-            self.records.selectExpr(*columns)
-            .repartition(partitions)
-            .sortWithinPartitions(F.expr(f"xxhash64({', '.join(columns)})"))
+            self.records.select(*columns, draw.alias("_draw"))
+            .repartition(partitions, "_draw")
+            .sortWithinPartitions("_draw")
             .select(input_vector(self.scaler), *named(label="double(churn)", weight=self.weight))
         )
 
@@ -157,7 +162,7 @@ def fit_model(training: TrainingSet, settings: ForestSettings = ForestSettings()
     else:
         candidates = str(math.isqrt(len(training.scaler.features)))
         learner = _ForestLearner(numTrees=settings.n_estimators, featureSubsetStrategy=candidates, **shape)
-    return FittedModel(training.scaler, learner.fit(training.vectors()))
+    return FittedModel(training.scaler, learner.fit(training.vectors(settings)))
 
 
 def fit_forest(records: DataFrame, settings: ForestSettings = ForestSettings()) -> Forest:
@@ -183,7 +188,7 @@ def _node_table(spark: SparkSession, model: RandomForestRegressionModel) -> pd.D
             weight_churn="greatest(impurityStats[1], 0D)",
         ),
     )
-    nodes = nodes.toArrow().to_pandas().sort_values(["tree_no", "id"], ignore_index=True)
+    nodes = fetch_nodes(nodes).sort_values(["tree_no", "id"], ignore_index=True)
 
     # MLlib numbers each tree's nodes from 0 in depth-first order; renumber them level by level.
     tree_start = nodes.index.to_numpy() - nodes.id.to_numpy()

@@ -71,5 +71,26 @@ class Trees(NamedTuple):
             effect += np.bincount(swapped, change, inputs.size)
         return self._with_probability(leaf, effect.reshape(inputs.shape))
 
+    def sweep(self, inputs: np.ndarray, input_no: int, values: np.ndarray) -> np.ndarray:
+        """Per record, the sum of the leaves it reaches with one input set to each of the rising ``values``.
+
+        A walk carries a range of the values, and forks where a split on that input cuts the range.
+        """
+        n_records, width = len(inputs), len(values) + 1
+        below_cut = np.searchsorted(values, self.cut, side="right")
+        record, node = np.repeat(np.arange(n_records), len(self.roots)), np.tile(self.roots, n_records)
+        low, high = np.zeros_like(node), np.full_like(node, len(values))
+        for _ in range(self.depth):
+            tested, border, left = self.input_no.take(node), below_cut.take(node), self.left.take(node)
+            swept = tested == input_no
+            node = left + np.where(swept, low >= border, inputs[record, tested] > self.cut.take(node))
+            forks = np.flatnonzero(swept & (low < border) & (border < high))
+            record, node = np.append(record, record[forks]), np.append(node, left[forks] + 1)
+            low, high = np.append(low, border[forks]), np.append(high, high[forks])
+            high[forks] = border[forks]
+        value = self.value.take(node)
+        rises, falls = (np.bincount(record * width + at, value, n_records * width) for at in (low, high))
+        return (rises - falls).reshape(n_records, width).cumsum(axis=1)[:, :-1]
+
     def _with_probability(self, leaf: np.ndarray, sums: np.ndarray) -> np.ndarray:
         return np.column_stack([self.value.take(leaf).mean(axis=1), sums / len(self.roots)])

@@ -15,7 +15,7 @@ from ebbwatch.functions.sql import named
 from ebbwatch.models.scoring import scores_by_model
 from ebbwatch.models.training import TrainingSet, fit_model
 from ebbwatch.operators.evaluation import roc_auc
-from ebbwatch.operators.preparation import with_stratified_folds
+from ebbwatch.operators.preparation import feature_moments, with_stratified_folds
 from ebbwatch.runtime import concurrently, map_concurrently, materialize, small_table
 from ebbwatch.schema import features_among
 
@@ -37,10 +37,14 @@ class CrossValidation:
         self.features = features_among(records.columns)
         labelled = records.selectExpr("user_id", *self.features, "churn")
         self.records = materialize(with_stratified_folds(labelled, settings.cv_folds, settings.seed))
-        self._training = map_concurrently(self.spark, self._without, self.folds)
+        moments = feature_moments(self.records, ["fold", "churn"], self.features)
+        self._training = [
+            TrainingSet.from_moments(self._others(fold), self.features, moments[moments.fold != fold])
+            for fold in self.folds
+        ]
 
-    def _without(self, fold: int) -> TrainingSet:
-        return TrainingSet.of(self.records.where(f"fold != {fold}"), self.features)
+    def _others(self, fold: int) -> DataFrame:
+        return self.records.where(f"fold != {fold}")
 
     def _held_out(self, fold: int) -> DataFrame:
         return self.records.where(f"fold = {fold}")

@@ -5,7 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import finite_or_null
 from ebbwatch.functions.sql import literal, named, quoted
@@ -33,6 +36,31 @@ def scaler_statistics(records: DataFrame, features: Sequence[str] = FEATURES) ->
     )
 
 
+def feature_moments(records: DataFrame, by: Sequence[str], features: Sequence[str]) -> pd.DataFrame:
+    """Per feature and each of a few groups, the statistics from which the scaling of any union follows."""
+    values = feature_values(records, by, features).withColumn("value", F.expr(finite_or_null("value")))
+    moments = named(
+        n_rows="count(*)",
+        n="count(value)",
+        centre="avg(value)",
+        variance="var_pop(value)",
+        low="min(value)",
+        high="max(value)",
+    )
+    return values.groupBy(*by, "input_no").agg(*moments).toArrow().to_pandas()
+
+
+def _pooled_scaling(groups: pd.DataFrame) -> tuple[float, float]:
+    """Mean and scale of one feature, to ten digits so that the order of summation does not show."""
+    groups = groups[groups.n > 0]
+    if groups.empty or groups.low.min() == groups.high.max():
+        return float(max(groups.high, default=0)), 1.0
+    with np.errstate(all="ignore"):
+        mean = np.average(groups.centre, weights=groups.n)
+        scale = np.sqrt(np.average(groups.variance + (groups.centre - mean) ** 2, weights=groups.n))
+    return float(f"{mean:.10g}"), float(f"{scale:.10g}")
+
+
 @dataclass(frozen=True)
 class Scaler:
     """The ordered inputs of a model, and the statistics that standardise them."""
@@ -50,10 +78,10 @@ class Scaler:
         return cls(*zip(*((row.feature, row.mean, row.scale) for row in rows)))
 
     @classmethod
-    def fit(cls, records: DataFrame, features: Sequence[str] = FEATURES) -> Scaler:
-        """Fit the scaling to the given records. Without any, it changes nothing."""
-        statistics = scaler_statistics(records, features).collect()
-        return cls.from_rows(statistics) if statistics else cls.identity(features)
+    def from_moments(cls, moments: pd.DataFrame, features: Sequence[str]) -> Scaler:
+        """The scaling of all the groups in some rows of ``feature_moments``."""
+        pooled = (_pooled_scaling(moments[moments.input_no == n]) for n in range(len(features)))
+        return cls(tuple(features), *zip(*pooled))
 
     @classmethod
     def identity(cls, features: Sequence[str] = FEATURES) -> Scaler:
