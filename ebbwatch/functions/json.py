@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from ebbwatch.functions.sql import literal, quoted
+from ebbwatch.functions.sql import literal, literals, quoted
 
 _STRICT = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"""
@@ -53,6 +53,24 @@ def object_map(text: str) -> str:
     return _parse_whole_object(text, "map<string, string>")
 
 
+def fields_and_others(tagged: str, fields: Mapping[str, str], others: str) -> str:
+    """Like ``object_fields`` on tagged text, with all other non-null fields as one sorted JSON object."""
+    entries = f"reverse(map_entries({object_map(tagged)}))"
+    wanted = (
+        f"get(found.value, int(array_position(found.key, {literal(field)})) - 1) AS {quoted(name)}"
+        for name, field in fields.items()
+    )
+    # The sort is stable, so the last of repeated names comes first.
+    unknown = f"""array_sort(
+        filter(found, entry -> entry.key NOT IN ({literals(fields.values())})),
+        (one, other) -> int(one.key > other.key) - int(one.key < other.key))"""
+    kept = "filter(rest, (entry, n) -> entry.value IS NOT NULL AND NOT entry.key <=> get(rest, n - 1).key)"
+    plain = f"transform({kept}, entry -> struct({untagged('entry.key')}, {untagged_value('entry.value')}))"
+    as_text = f"transform(array({unknown}), rest -> nullif(to_json(map_from_entries({plain})), '{{}}'))[0]"
+    parts = f"struct({', '.join(wanted)}, {as_text} AS {quoted(others)})"
+    return f"transform(array({entries}), found -> if(found IS NULL, NULL, {parts}))[0]"
+
+
 def tag_strings(text: str) -> str:
     """JSON text in which every string, field names included, begins with ``STRING_TAG``."""
     string = literal(f'"{_REST_OF_STRING}')

@@ -9,6 +9,7 @@ from ebbwatch.functions.sql import literal, quoted
 # Spark's casts also accept padding, 'NaN', 'Infinity', '1d' and hexadecimal, so text is matched first.
 _INTEGER = literal(r"^[+-]?\d++\z")
 _DECIMAL = literal(r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z")
+_NOT_FINITE = literal(r"(?i)^(?:[+-]?inf(?:inity)?|nan)\z")
 _MODEST_DECIMAL = literal(r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,2})?\z")
 
 
@@ -55,6 +56,11 @@ def parse_double(text: str) -> str:
     return finite_or_null(f"if({text} RLIKE {_DECIMAL}, try_cast({text} AS double), NULL)")
 
 
+def parse_any_double(text: str) -> str:
+    """Like ``parse_double``, but it keeps overflows, 'inf', 'Infinity' and 'NaN', in any case."""
+    return f"if({text} RLIKE {_DECIMAL} OR {text} RLIKE {_NOT_FINITE}, try_cast({text} AS double), NULL)"
+
+
 def is_integer(text: str) -> str:
     """Whether the text is only digits, with an optional sign."""
     return f"({text} RLIKE {_INTEGER})"

@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 _STRING_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
+_EXACT_TIMES = """map(
+    'timeZone', 'UTC',
+    'timestampFormat', 'yyyyMMddHHmmss.SSSSSS',
+    'timestampNTZFormat', 'yyyyMMddHHmmss.SSSSSS'
+)"""
 
 
 def literal(value: str | float | date) -> str:
@@ -38,8 +45,36 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{text} AS {quoted(name)}") for name, text in expressions.items()]
 
 
-def fingerprint(columns: Iterable[str]) -> dict[str, str]:
-    """Two 64-bit hashes that together stand in for the given columns when rows are compared."""
-    # Spark's hashes skip nulls; without the flags, (null, 'a') and ('a', null) would be alike.
-    parts = "".join(f", {name}, {name} IS NULL" for name in map(quoted, columns))
+def fingerprint(rows: DataFrame, columns: Iterable[str]) -> dict[str, str]:
+    """Two 64-bit hashes that together stand in for the given columns when rows are compared.
+
+    Spark's hashes skip nulls, so each value that is there is tagged with its column. A column that is
+    null leaves no trace, and a fingerprint stays valid when a log gains columns.
+    """
+    parts = ""
+    for name in sorted(columns):
+        value, kind = quoted(name), rows.schema[name].dataType
+        parts += f", nvl2({value}, {literal(zlib.crc32(name.encode()))}, NULL), "
+        is_nested = isinstance(kind, ArrayType | MapType | StructType)
+        parts += f"to_json({_without_maps(value, kind)}, {_EXACT_TIMES})" if is_nested else value
     return {f"_fingerprint_{seed}": f"xxhash64({seed}{parts})" for seed in (1, 2)}
+
+
+def content_digest(columns: Iterable[str]) -> str:
+    """An aggregate that tells whether two groups hold the same rows, in whatever order."""
+    row = f"xxhash64(to_json(struct({', '.join(map(quoted, columns))})))"
+    return f"xxhash64(sum(CAST({row} AS decimal(28, 0))))"
+
+
+def _without_maps(value: str, kind: DataType, depth: int = 0) -> str:
+    """The value with every map in it turned into its sorted entries."""
+    item = f"_item_{depth}"
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return f"sort_array({_without_maps(f'map_entries({value})', ArrayType(entry), depth)})"
+    if isinstance(kind, ArrayType):
+        return f"transform({value}, {item} -> {_without_maps(item, kind.elementType, depth + 1)})"
+    if isinstance(kind, StructType):
+        fields = (_without_maps(f"{value}.{quoted(each.name)}", each.dataType, depth) for each in kind)
+        return f"if({value} IS NULL, NULL, struct({', '.join(fields)}))"
+    return value

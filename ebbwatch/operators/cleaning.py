@@ -76,7 +76,7 @@ def narrowed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     others = [name for name in event_columns(rows) if name not in columns]
     origin = [name for name in ORIGIN_COLUMNS if name in rows.columns]
-    return rows.select(*origin, *map(quoted, columns), *named(**fingerprint(others)))
+    return rows.select(*origin, *map(quoted, columns), *named(**fingerprint(rows, others)))
 
 
 def _first_lines(sources: Sequence[str]) -> dict[str, str]:

@@ -22,7 +22,7 @@ def rows_not_in(
     their hashes are broadcast first, and only stored rows that match one leave the scan at all.
     ``new`` is read several times, so it should be a plain scan.
     """
-    hashes = fingerprint(columns)
+    hashes = fingerprint(new, columns)
     marked, known = new.select("*", *named(**hashes)), stored.select(*named(**hashes))
     if new.count() <= max_broadcast:
         half = next(iter(hashes))

@@ -42,6 +42,9 @@ ORIGIN_COLUMNS = ("source", "line_no")
 # In a log read from JSON, the text of a line that could not be read. Only the quarantine keeps it.
 UNREADABLE_LINE = "unreadable_line"
 
+# In a log read from JSON, the fields without a column of their own, as one object sorted by name.
+OTHER_FIELDS = "other_fields"
+
 # The features of a user, in model input order.
 FEATURE_TYPES = {
     "total_events": "bigint",

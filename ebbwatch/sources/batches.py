@@ -7,24 +7,31 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.functions.numbers import parse_double, zero_or_one
+from ebbwatch.functions.numbers import parse_any_double, zero_or_one
 from ebbwatch.functions.sql import literal, named
 from ebbwatch.runtime import map_concurrently, materialize, small_table
 from ebbwatch.schema import ddl, features_among
 from ebbwatch.sources import storage
 
-_CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
+_CSV_OPTIONS = {"header": True, "escape": '"', "mode": "FAILFAST", "enforceSchema": False}
 
 
-def read_features(spark: SparkSession, path: str, features: Sequence[str] | None = None) -> DataFrame:
+def read_features(
+    spark: SparkSession, path: str, features: Sequence[str] | None = None, multi_line: bool = False
+) -> DataFrame:
     """A feature table with ``user_id``, the features and ``churn``. A path ending in .csv is CSV.
 
     Columns are found by name, and the key may be headed ``userId``. By default the features are
-    the table's own; of given ones, any that it lacks is null throughout. CSV cells may hold line
-    breaks, so a file is read by one task: deliver a large table as a folder of files.
+    the table's own; of given ones, any that it lacks is null throughout. Infinities and NaN are kept.
+
+    A CSV file is split among tasks at line breaks, and a record with a break inside a cell raises. With
+    ``multi_line`` such cells are read, but each file by a single task.
     """
     is_csv = str(path).rstrip("/").endswith(".csv")
-    rows = spark.read.options(**_CSV_OPTIONS).csv(str(path)) if is_csv else spark.read.parquet(str(path))
+    if is_csv:
+        rows = spark.read.csv(str(path), multiLine=multi_line, **_CSV_OPTIONS)
+    else:
+        rows = spark.read.parquet(str(path), mergeSchema=True)
     if "user_id" not in rows.columns:
         rows = rows.withColumnRenamed("userId", "user_id")
     present = rows.columns
@@ -35,23 +42,28 @@ def read_features(spark: SparkSession, path: str, features: Sequence[str] | None
     def number(name: str) -> str:
         if name not in present:
             return "double(NULL)"
-        return parse_double(name) if is_csv else f"double({name})"
+        return parse_any_double(name) if is_csv else f"double({name})"
 
     key = "string(user_id)" if "user_id" in present else "string(NULL)"
     numbers = {name: number(name) for name in features}
-    typed = rows.select(*named(user_id=key, **numbers, churn=zero_or_one(number("churn"))))
-    # Training and monitoring make many passes, and text should be parsed only once.
-    return materialize(typed) if is_csv else typed
+    typed = named(user_id=key, **numbers, churn=zero_or_one(number("churn")))
+    if not is_csv:
+        return rows.select(*typed)
+    # Training and monitoring make many passes, and text should be parsed only once. Spark counts a
+    # record's cells only if all of them are asked for.
+    return materialize(rows.select(*typed, *named(_all_cells="hash(*) = 0"))).drop("_all_cells")
 
 
-def read_batches(spark: SparkSession, locations: Mapping[int, str], features: Sequence[str]) -> DataFrame:
+def read_batches(
+    spark: SparkSession, locations: Mapping[int, str], features: Sequence[str], multi_line: bool = False
+) -> DataFrame:
     """Stack the batches that have arrived, each under its ``batch_id``.
 
     A batch whose location does not exist adds no rows. One that exists but cannot be read raises.
     """
 
     def read(batch_id: int) -> DataFrame:
-        rows = read_features(spark, locations[batch_id], features)
+        rows = read_features(spark, locations[batch_id], features, multi_line)
         return rows.selectExpr(f"{literal(batch_id)} AS batch_id", "*")
 
     arrived = [batch_id for batch_id, path in locations.items() if storage.exists(spark, path)]

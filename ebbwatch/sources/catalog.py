@@ -6,10 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.runtime import map_concurrently
 from ebbwatch.schema import TABLE_SCHEMAS
 from ebbwatch.sources import storage
-from ebbwatch.sources.logs import read_parquet_log, with_declared_types
+from ebbwatch.sources.logs import LogFiles, read_parquet_log, stream_schema, with_declared_types
 
 # The logs by source name. Of two copies of an event, the one from the earlier log is kept.
 LOG_TABLES = {"sample": "listen_sample", "full": "listen_log"}
@@ -32,13 +31,17 @@ class Catalog:
             return read_parquet_log(self.spark, self.path(name))
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
+    def log_files(self) -> LogFiles:
+        """Where the raw logs lie."""
+        return LogFiles({source: self.path(name) for source, name in LOG_TABLES.items()})
+
     def logs(self) -> dict[str, DataFrame]:
         """The raw logs by source name, in input order."""
-        return dict(zip(LOG_TABLES, map_concurrently(self.spark, self.table, LOG_TABLES.values())))
+        return self.log_files().read(self.spark)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The named table as a stream of its present and future files."""
-        schema = TABLE_SCHEMAS.get(name) or self.spark.read.parquet(self.path(name)).schema
+        schema = TABLE_SCHEMAS.get(name) or stream_schema(self.spark, self.path(name))
         reader = self.spark.readStream.schema(schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

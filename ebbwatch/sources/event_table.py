@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.time import event_date
 from ebbwatch.sources import storage
 from ebbwatch.sources.incremental import STEP, StepTable
+from ebbwatch.sources.tables import finished_at
 
 EVENT_DATE = "event_date"
 LAYOUT_COLUMNS = (STEP, EVENT_DATE)
@@ -29,14 +33,26 @@ class EventTable:
         """The step that the next merge writes."""
         return self._table.next_step()
 
-    def replace(self, events: DataFrame) -> None:
-        """Make ``events`` the whole table."""
-        self._table.replace(_dated(events))
+    def stamp(self) -> tuple[int | None, int]:
+        """A value that changes whenever the table is replaced or added to."""
+        return finished_at(self.spark, self._table.folder(0)), self.next_step()
+
+    def replace(self, events: DataFrame, read_as: Mapping[str, Any] | None = None) -> None:
+        """Make ``events`` the whole table, and note how their logs were read."""
+        self._table.replace(_dated(events), read_as)
+
+    def read_as(self) -> dict[str, Any]:
+        """How the logs were read, and so how deliveries must be."""
+        return self._table.notes(0)
 
     def add(self, step: int, events: DataFrame) -> None:
         """Store events that the table lacks as the given step."""
         self._table.write(step, _dated(events))
 
+    def pack(self, step: int, fan_in: int) -> None:
+        """Compact the steps up to this one where a tier is full; for writers of many small steps."""
+        self._table.pack(step, fan_in)
+
     def scan(self) -> DataFrame:
         """The events with their ``event_date`` and ``step``. A filter on those skips whole folders."""
         return self._table.scan()

@@ -3,23 +3,34 @@
 Step ``n`` lives in the folder ``step=n`` and counts once it is marked finished. A job computes it
 from the steps before ``n`` alone, so writing it again after a stop gives the same table. Each table
 has one writer at a time.
+
+Small steps are compacted in tiers: ``fan_in`` folders of one tier become one of the next. The folders
+that a reader opens, and the times that a row is written again, grow only with the logarithm of the
+number of steps. Folders that have been compacted are left where they are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
+from itertools import count, takewhile
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.sql import quoted
 from ebbwatch.sources import storage, tables
 
 STEP = "step"
 DELETED = "is_deleted"
-BLOCK_SIZE = 32
+FAN_IN = 8
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_NOTES_FILE = "_notes.json"
+_PACKED_STEP = "_packed_step"
+
 
 class StepTable:
     """An append-only table: its rows are those of all finished steps."""
@@ -35,9 +46,9 @@ class StepTable:
 
     def steps(self, before: int | None = None) -> list[int]:
         """The finished steps in rising order, optionally only those below ``before``."""
-        names = storage.subfolders_holding(self.spark, self.path, tables.SCHEMA_FILE)
-        numbers = [int(name.partition("=")[2]) for name in names if name.startswith(f"{STEP}=")]
-        return sorted(number for number in numbers if before is None or number < before)
+        packs = self._live_packs()
+        numbers = [*range(max(packs, default=-1) + 1), *self._loose_steps(packs)]
+        return [number for number in numbers if before is None or number < before]
 
     def has(self, step: int) -> bool:
         """Whether the step is finished."""
@@ -47,35 +58,81 @@ class StepTable:
         """The step after the last finished one."""
         return max(self.steps(), default=-1) + 1
 
-    def write(self, step: int, rows: DataFrame) -> None:
+    def notes(self, step: int) -> dict[str, Any]:
+        """The few values that were stored together with a step."""
+        return storage.read_json(self.spark, storage.join(self.folder(step), _NOTES_FILE), {})
+
+    def write(self, step: int, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Store ``rows`` as the given step, in place of any earlier attempt at it."""
         self._save(self._clustered(rows), self.folder(step), self.partition_by)
-        tables.mark_finished(self.spark, self.folder(step), rows.schema)
+        self._finish(step, rows, notes)
 
     def append(self, rows: DataFrame) -> None:
         """Store ``rows`` as the next step."""
         self.write(self.next_step(), rows)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Start the table afresh, with ``rows`` as step 0."""
         storage.require_replaceable(self.spark, self.path)
         first = self._clustered(rows).withColumn(STEP, F.lit(0))
         self._save(first, self.path, [STEP, *self.partition_by])
-        tables.mark_finished(self.spark, self.folder(0), rows.schema)
+        self._finish(0, rows, notes)
+
+    def pack(self, step: int, fan_in: int = FAN_IN) -> None:
+        """Copy the latest steps into one folder if this one completes a tier. No step may be missing."""
+        size = 1
+        while (step + 1) % (size * fan_in) == 0:
+            size *= fan_in
+        if size == 1 or step in (packs := self._live_packs()):
+            return
+        kept = [last for last in packs if last <= step - size]
+        rows = self._scan_packed(packs[len(kept) :], range(max(packs, default=-1) + 1, step + 1))
+        self._packs().write(step, rows.withColumnRenamed(STEP, _PACKED_STEP).hint("rebalance"))
+        storage.write_text(self.spark, self._pack_list(), json.dumps([*kept, step]))
 
     def scan(self, steps: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given steps, by default all finished ones, with their ``step``."""
-        steps = self.steps() if steps is None else steps
+        if steps is None:
+            packs = self._live_packs()
+            return self._scan_packed(packs, self._loose_steps(packs))
         if not steps:
             raise tables.UnfinishedTableError(f"no finished step in {self.path}")
         schema = tables.stored_schema(self.spark, self.folder(steps[-1])).add(STEP, "long")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self.folder, steps))
+        rows = reader.parquet(*map(self.folder, steps))
+        return rows.selectExpr(*map(quoted, schema.names)) if self.partition_by else rows
 
     def read(self, steps: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given steps, by default all finished ones."""
         return self.scan(steps).drop(STEP)
 
+    def _packs(self) -> StepTable:
+        """Each pack is numbered by the last step that it holds."""
+        return StepTable(self.spark, storage.join(self.path, "_packs"), self.partition_by)
+
+    def _pack_list(self) -> str:
+        return storage.join(self.path, "_packs.json")
+
+    def _live_packs(self) -> list[int]:
+        return storage.read_json(self.spark, self._pack_list(), [])
+
+    def _loose_steps(self, packs: Sequence[int]) -> list[int]:
+        if packs:
+            return list(takewhile(self.has, count(packs[-1] + 1)))
+        names = storage.subfolders_holding(self.spark, self.path, tables.SCHEMA_FILE)
+        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{STEP}="))
+
+    def _scan_packed(self, packs: Sequence[int], steps: Sequence[int]) -> DataFrame:
+        if not packs:
+            return self.scan(steps)
+        packed = self._packs().read(packs).withColumn(STEP, F.col(_PACKED_STEP)).drop(_PACKED_STEP)
+        return packed.unionByName(self.scan(steps)) if steps else packed
+
+    def _finish(self, step: int, rows: DataFrame, notes: Mapping[str, Any] | None) -> None:
+        if notes:
+            storage.write_text(self.spark, storage.join(self.folder(step), _NOTES_FILE), json.dumps(notes))
+        tables.mark_finished(self.spark, self.folder(step), rows.schema)
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         # Few files per partition; adaptive execution splits a partition that is too large for one.
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
@@ -89,35 +146,43 @@ class StepTable:
 class MergedTable:
     """A table with one row per key, into which changes are upserted without reading it.
 
-    A step stores only its changes, and ``merge`` combines a key's versions when the table is read.
-    The first step of every block of ``block_size`` step numbers stores the whole merged table. A key
-    therefore has at most that many versions, and the rows of earlier blocks are never read again.
+    A step stores its changes, merged with those of the steps that it compacts, and notes which steps
+    make up the table from then on. ``merge`` combines a key's versions. Files are sorted by ``order``,
+    so that Parquet's statistics let a filter on those columns skip most of the table.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, merge: Transform, block_size: int = BLOCK_SIZE
+        self,
+        spark: SparkSession,
+        path: str,
+        merge: Transform,
+        fan_in: int = FAN_IN,
+        order: Sequence[str] = (),
     ) -> None:
         self.spark = spark
-        self.block_size = block_size
+        self.fan_in = fan_in
         self._changes = StepTable(spark, path)
         self._merge = merge
+        self._order = order
+        self._last_attempt = storage.join(path, "_last_attempt.json")
 
     def steps(self) -> list[int]:
         """All finished steps in rising order."""
         return self._changes.steps()
 
+    def notes(self, before: int | None = None) -> dict[str, Any]:
+        """The notes of the last step, or of the last before a given one. Folders are seldom listed."""
+        likely = storage.read_json(self.spark, self._last_attempt, -1) if before is None else before - 1
+        finished = [likely] if self._changes.has(likely) else self._changes.steps(before)
+        return self._changes.notes(finished[-1]) if finished else {"tiers": []}
+
     def live_steps(self, before: int | None = None) -> list[int]:
-        """The steps of the last block, which make up the table now or as it stood before a step."""
-        if before and self._changes.has(before - 1):
-            # The usual case in a stream, where listing all steps would take longer every day.
-            block = range(self._block_start(before - 1), before)
-            return [step for step in block if self._changes.has(step)]
-        steps = self._changes.steps(before)
-        return [step for step in steps if step >= self._block_start(steps[-1])]
+        """The steps that make up the table, now or as it stood before a step."""
+        return [step for step, _ in self.notes(before)["tiers"]]
 
     def next_step(self) -> int:
         """The step after the last finished one."""
-        return self._changes.next_step()
+        return max(self.live_steps(), default=-1) + 1
 
     def versions(self, before: int | None = None) -> DataFrame:
         """The unmerged rows that make up the table, each with its ``step``."""
@@ -125,31 +190,38 @@ class MergedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that stood before a step."""
-        block = self.live_steps(before)
-        return self._combine(self._changes.scan(block)) if len(block) > 1 else self._changes.read(block)
+        live = self.live_steps(before)
+        return self._combine(self._changes.scan(live)) if len(live) > 1 else self._changes.read(live)
 
-    def upsert(self, step: int, changes: DataFrame) -> None:
+    def upsert(self, step: int, changes: DataFrame, **notes: Any) -> None:
         """Store ``changes``, at most one row per key, as the given step."""
-        earlier = self.live_steps(before=step)
-        if earlier and earlier[-1] < self._block_start(step):
-            newest = changes.withColumn(STEP, F.lit(step))
-            changes = self._combine(self.versions(before=step).unionByName(newest))
-        self._changes.write(step, changes)
+        tiers, tier, absorbed = self.notes(before=step)["tiers"], 0, []
+        while len(peers := [earlier for earlier, level in tiers if level == tier]) >= self.fan_in - 1:
+            tiers, tier, absorbed = tiers[: -len(peers)], tier + 1, peers + absorbed
+        if absorbed:
+            versions = self._changes.scan(absorbed).unionByName(changes.withColumn(STEP, F.lit(step)))
+            changes = self._merge(versions).drop(STEP) if tiers else self._combine(versions)
+        storage.write_text(self.spark, self._last_attempt, json.dumps(step))
+        rows = changes.sortWithinPartitions(*self._order) if self._order else changes
+        self._changes.write(step, rows, {**notes, "tiers": [*tiers, (step, tier)]})
 
     def _combine(self, versions: DataFrame) -> DataFrame:
+        """The rows that remain of versions which no older ones precede."""
         return self._merge(versions).drop(STEP)
 
-    def _block_start(self, step: int) -> int:
-        return step - step % self.block_size
-
 
 class KeyedTable(MergedTable):
     """A merged table in which a key's latest version wins, and a true ``is_deleted`` removes it."""
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], block_size: int = BLOCK_SIZE
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        fan_in: int = FAN_IN,
+        order: Sequence[str] = (),
     ) -> None:
-        super().__init__(spark, path, self._latest, block_size)
+        super().__init__(spark, path, self._latest, fan_in, order)
         self.keys = list(keys)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -162,14 +234,17 @@ class KeyedTable(MergedTable):
         """
         return self._combine(narrow(self.versions(before))).drop(DELETED)
 
-    def upsert(self, step: int, changes: DataFrame, replacing: DataFrame | None = None) -> None:
+    def upsert(self, step: int, changes: DataFrame, replacing: DataFrame | None = None, **notes: Any) -> None:
         """Store ``changes``, and delete those rows of ``replacing`` whose key is not among them."""
         versions = changes.withColumn(DELETED, F.lit(False))
         if replacing is not None:
             gone = replacing.join(changes, self.keys, "left_anti")
             versions = versions.unionByName(gone.withColumn(DELETED, F.lit(True)))
-        super().upsert(step, versions)
+        super().upsert(step, versions, **notes)
+
+    def _combine(self, versions: DataFrame) -> DataFrame:
+        return super()._combine(versions).where(f"NOT {DELETED}")
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {STEP} DESC)"
-        return versions.withColumn("_age", F.expr(age)).where(f"_age = 1 AND NOT {DELETED}").drop("_age")
+        return versions.withColumn("_age", F.expr(age)).where("_age = 1").drop("_age")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from ebbwatch.functions.sql import literals, named, quoted
 from ebbwatch.functions.text import is_blank
 from ebbwatch.functions.time import parse_iso_milliseconds, to_milliseconds
 from ebbwatch.runtime import materialize
-from ebbwatch.schema import EVENT_TYPES, JSON_FIELDS
+from ebbwatch.schema import EVENT_TYPES, JSON_FIELDS, ORIGIN_COLUMNS, OTHER_FIELDS, UNREADABLE_LINE
 from ebbwatch.sources import storage
+from ebbwatch.sources.event_table import LAYOUT_COLUMNS
 
 # Why a parsed line gives no event; null if it gives one.
 REJECTION_REASON = f"""CASE
@@ -22,8 +24,45 @@ REJECTION_REASON = f"""CASE
     WHEN {is_blank("user_id")} THEN 'keyless'
 END"""
 
+_WORKING_COLUMNS = (OTHER_FIELDS, UNREADABLE_LINE, "parsed", "reason", "rejected", "copies")
+_DELIVERY_COLUMNS = ("line_id", "file_name", "delivered_at", "line")
+_TAKEN_NAMES = ("", *EVENT_TYPES, *ORIGIN_COLUMNS, *LAYOUT_COLUMNS, *_WORKING_COLUMNS, *_DELIVERY_COLUMNS)
+
+
+@dataclass(frozen=True)
+class LineFormat:
+    """How JSON lines become events.
+
+    ``ts`` comes out in milliseconds, from ISO 8601 text or from a number in ``time_unit``. The undeclared
+    ``fields`` become text columns. With ``keep_others``, all remaining fields that are not null go into
+    ``other_fields``, however many they are.
+    """
+
+    time_unit: str = "ms"
+    fields: Sequence[str] = ()
+    keep_others: bool = False
+
+    @property
+    def sent_as(self) -> dict[str, str]:
+        """The field of each column. A field whose name is taken gets a column with an underscore added."""
+        columns, taken = dict(JSON_FIELDS), set(_TAKEN_NAMES)
+        for field in sorted(set(self.fields) - set(JSON_FIELDS.values())):
+            name = field
+            while name.lower() in taken:
+                name += "_"
+            taken.add(name.lower())
+            columns[name] = field
+        return columns
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns of an event."""
+        return [*self.sent_as, OTHER_FIELDS] if self.keep_others else list(self.sent_as)
+
 
 def _typed_value(column: str, tagged: str, time_unit: str) -> str:
+    if column == OTHER_FIELDS:
+        return tagged
     if column not in EVENT_TYPES:
         return json.untagged_value(tagged)
     text, kind = json.untagged(tagged), EVENT_TYPES[column]
@@ -37,19 +76,19 @@ def _typed_value(column: str, tagged: str, time_unit: str) -> str:
     return parse_double(text) if kind == "double" else parse_whole(text, kind)
 
 
-def parse_lines(
-    lines: DataFrame, extra_fields: Mapping[str, str] | None = None, time_unit: str = "ms"
-) -> DataFrame:
+def parse_lines(lines: DataFrame, line_format: LineFormat = LineFormat()) -> DataFrame:
     """Add ``parsed`` and the event columns to a table or stream with a text column ``line``.
 
     A line that is not one JSON object has ``parsed`` false and null event columns. A value that
-    does not fit its column is null in that column alone. ``extra_fields`` maps further columns
-    to the fields that they keep as text. ``ts`` comes out in milliseconds, from ISO 8601 text or
-    from a number in ``time_unit``.
+    does not fit its column is null in that column alone. Of repeated names the last counts.
     """
-    sent_as = JSON_FIELDS | dict(extra_fields or {})
-    fields = json.object_fields("_tagged", {name: json.STRING_TAG + field for name, field in sent_as.items()})
-    values = {name: _typed_value(name, f"_fields.{quoted(name)}", time_unit) for name in sent_as}
+    sent_as = {name: json.STRING_TAG + field for name, field in line_format.sent_as.items()}
+    if line_format.keep_others:
+        fields = json.fields_and_others("_tagged", sent_as, OTHER_FIELDS)
+    else:
+        fields = json.object_fields("_tagged", sent_as)
+    unit = line_format.time_unit
+    values = {name: _typed_value(name, f"_fields.{quoted(name)}", unit) for name in line_format.columns}
     # Filters are not pushed through a generator, so each line is parsed once whatever follows.
     return (
         lines.withColumn("_tagged", F.expr(json.tag_strings("line")))

@@ -2,24 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ebbwatch.functions.sql import named
 from ebbwatch.functions.text import is_blank
 from ebbwatch.functions.time import to_milliseconds
-from ebbwatch.runtime import materialize, small_table
-from ebbwatch.schema import EVENT_TYPES, JSON_FIELDS, ORIGIN_COLUMNS, UNREADABLE_LINE
-from ebbwatch.sources.event_table import LAYOUT_COLUMNS
-from ebbwatch.sources.json_lines import explode_fields, parse_lines
-
-# Each file of a folder gets its own range of line numbers, wide enough for four terabytes.
-_FILE_RANGE = 2**42
+from ebbwatch.operators.ordered import with_positions
+from ebbwatch.runtime import map_concurrently, materialize, small_table
+from ebbwatch.schema import EVENT_TYPES, TABLE_SCHEMAS, UNREADABLE_LINE, ddl
+from ebbwatch.sources import storage
+from ebbwatch.sources.json_lines import LineFormat, parse_lines
+
+# Each file of a folder gets its own range of line numbers, wide enough for a terabyte.
+_FILE_RANGE = 2**40
 _ROWS_PER_TASK = 2**33
 
-MAX_EXTRA_FIELDS = 1000
-_WORKING_COLUMNS = (UNREADABLE_LINE, "line", "parsed", "reason")
-_RESERVED_NAMES = ("", *EVENT_TYPES, *ORIGIN_COLUMNS, *LAYOUT_COLUMNS, *_WORKING_COLUMNS)
+# Up to this many files, their first line numbers are broadcast, at 16 bytes each.
+MAX_BROADCAST_FILES = 2**22
+
+_FILE_COLUMNS = {
+    "file_name": "_metadata.file_path",
+    "delivered_at": "convert_timezone('UTC', _metadata.file_modification_time)",
+}
+_READ_AS = "read_as"
 
 
 def with_declared_types(log: DataFrame) -> DataFrame:
@@ -33,76 +43,126 @@ def with_declared_types(log: DataFrame) -> DataFrame:
 
 
 def read_parquet_log(spark: SparkSession, path: str, time_unit: str = "ms") -> DataFrame:
-    """A log table with ``line_no`` and any of the event columns. Further columns are kept."""
-    log = with_declared_types(spark.read.parquet(str(path)))
-    return log if time_unit == "ms" else log.withColumn("ts", F.expr(to_milliseconds("ts", time_unit)))
+    """A log table with ``line_no`` and every column that any of its files has."""
+    log = with_declared_types(spark.read.parquet(str(path), mergeSchema=True))
+    if time_unit == "ms":
+        return log
+    return _marked(log.withColumn("ts", F.expr(to_milliseconds("ts", time_unit))), LineFormat(time_unit))
+
+
+def stream_schema(spark: SparkSession, path: str) -> StructType:
+    """The columns of a log's present files, and the declared ones that later files may bring."""
+    present = spark.read.parquet(str(path), mergeSchema=True).schema
+    declared = StructType.fromDDL(ddl(EVENT_TYPES))
+    return StructType([*present, *(field for field in declared if field.name not in present.names)])
+
+
+def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """``path``, ``length``, ``file_name`` and ``delivered_at`` of files, without reading them."""
+    listing = spark.read.format("binaryFile").load(paths)
+    return listing.select("path", "length", *named(**_FILE_COLUMNS))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, without: DataFrame | None = None) -> DataFrame:
     """The lines of a text file or folder as ``line_id``, ``file_name``, ``delivered_at``, ``line``.
 
     ``line_id`` rises through each file and from one file name to the next. It has gaps, because a
     split of a large file starts counting at its byte offset; that spares a pass to count lines.
+    Files that ``without`` lists by name and time are not opened.
     """
-    listing = spark.read.format("binaryFile").load(str(path)).select("_metadata.file_path")
-    names = sorted(row.file_path for row in listing.collect())
-    ranges = small_table(
-        spark,
-        [{"file_name": name, "first_id": 1 + n * _FILE_RANGE} for n, name in enumerate(names)],
-        "file_name string, first_id bigint",
+    paths = [str(path)]
+    if without is not None:
+        new = list_files(spark, paths).join(without, list(_FILE_COLUMNS), "left_anti")
+        paths = [storage.escape_glob(row.path) for row in new.select("path").collect()]
+        if not paths:
+            return small_table(spark, [], TABLE_SCHEMAS["inbox_lines"])
+    files = list_files(spark, paths).select("file_name")
+    ranges = materialize(
+        with_positions(files, [], ["file_name"]).select(
+            *named(file="xxhash64(file_name)", first_id=f"1 + position * {_FILE_RANGE}")
+        )
     )
-    lines = spark.read.text(str(path), lineSep="\n").select(
+    lines = spark.read.text(paths, lineSep="\n").select(
         *named(
+            **_FILE_COLUMNS,
+            file="xxhash64(_metadata.file_path)",
             place=f"_metadata.file_block_start + monotonically_increasing_id() % {_ROWS_PER_TASK}",
-            file_name="_metadata.file_path",
-            delivered_at="convert_timezone('UTC', _metadata.file_modification_time)",
             line="value",
         )
     )
-    return lines.join(ranges, "file_name").selectExpr(
-        "first_id + place AS line_id", "file_name", "delivered_at", "line"
-    )
+    numbered = lines.join(F.broadcast(ranges) if ranges.count() <= MAX_BROADCAST_FILES else ranges, "file")
+    return numbered.selectExpr("first_id + place AS line_id", *_FILE_COLUMNS, "line")
 
 
-def read_json_log(spark: SparkSession, path: str, time_unit: str = "ms") -> DataFrame:
-    """A JSON-lines log with ``line_no`` and the event columns; other fields become text columns.
+def read_json_log(
+    spark: SparkSession, path: str, time_unit: str = "ms", fields: Sequence[str] = ()
+) -> DataFrame:
+    """A JSON-lines log with ``line_no``, the event columns, the named ``fields`` and ``other_fields``.
 
     Blank lines are skipped. A line that cannot be read has only its text, in ``unreadable_line``;
     cleaning sets it aside because it names no user.
     """
+    line_format = LineFormat(time_unit, fields, keep_others=True)
     lines = read_lines(spark, path).where(f"NOT {is_blank('line')}")
-    lines = lines.selectExpr("line_id AS line_no", "line")
-    log = parse_lines(lines, _extra_fields(lines), time_unit)
+    log = parse_lines(lines.selectExpr("line_id AS line_no", "line"), line_format)
     log = log.withColumn(UNREADABLE_LINE, F.expr("if(parsed, NULL, line)"))
     # Cleaning reads a log more than once, and parsing costs far more than a scan of Parquet.
-    return materialize(log.drop("line", "parsed"))
-
-
-def _extra_fields(lines: DataFrame) -> dict[str, str]:
-    """The log's unknown fields by column name. A name that is taken gains an underscore."""
-    others = explode_fields(lines, "line").where(~F.col("field").isin(*JSON_FIELDS.values()))
-    fields = sorted(row.field for row in others.select("field").distinct().take(MAX_EXTRA_FIELDS + 1))
-    if len(fields) > MAX_EXTRA_FIELDS:
-        raise ValueError(f"the log has over {MAX_EXTRA_FIELDS} unknown fields, too many for columns")
-    columns, taken = {}, set(_RESERVED_NAMES)
-    for field in fields:
-        name = field
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        columns[name] = field
-    return columns
+    return _marked(materialize(log.drop("line", "parsed")), line_format)
 
 
 def read_log(
-    spark: SparkSession, path: str, file_format: str | None = None, time_unit: str = "ms"
+    spark: SparkSession,
+    path: str,
+    file_format: str | None = None,
+    time_unit: str = "ms",
+    fields: Sequence[str] = (),
 ) -> DataFrame:
     """Read a log as 'parquet' or 'json', and turn its ``ts`` from ``time_unit`` into milliseconds.
 
-    By default, paths ending in .json or .jsonl are JSON.
+    By default, paths ending in .json or .jsonl are JSON. ``fields`` names undeclared JSON fields that
+    get a column of their own.
     """
-    if file_format is None:
-        name = str(path).rstrip("/").removesuffix(".gz")
-        file_format = "json" if name.endswith((".json", ".jsonl")) else "parquet"
-    readers = {"json": read_json_log, "parquet": read_parquet_log}
-    return readers[file_format](spark, path, time_unit)
+    looks_like_json = str(path).rstrip("/").removesuffix(".gz").endswith((".json", ".jsonl"))
+    if {"json": True, "parquet": False, None: looks_like_json}[file_format]:
+        return read_json_log(spark, path, time_unit, fields)
+    return read_parquet_log(spark, path, time_unit)
+
+
+def delivery_format(logs: Iterable[DataFrame]) -> LineFormat:
+    """How to read deliveries so that they match these logs: in the last one's unit, with all their fields."""
+    marks = (log.schema["ts"].metadata.get(_READ_AS, {}) for log in logs if "ts" in log.columns)
+    formats = [LineFormat(), *(LineFormat(**mark) for mark in marks)]
+    fields = dict.fromkeys(field for each in formats for field in each.fields)
+    return LineFormat(formats[-1].time_unit, list(fields), any(each.keep_others for each in formats))
+
+
+@dataclass(frozen=True)
+class LogFiles:
+    """Where the logs lie, by source name in input order, and how ``read_log`` is to read them."""
+
+    paths: Mapping[str, str]
+    file_format: str | None = None
+    time_unit: str = "ms"
+    fields: Sequence[str] = ()
+
+    def read(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """The logs by source name."""
+
+        def read_one(path: str) -> DataFrame:
+            return read_log(spark, path, self.file_format, self.time_unit, self.fields)
+
+        return dict(zip(self.paths, map_concurrently(spark, read_one, self.paths.values())))
+
+    def stamp(self, spark: SparkSession) -> list[tuple[int, int | None]]:
+        """A summary that changes whenever a file of a log is added, removed or written again."""
+
+        def summarize(path: str) -> tuple[int, int | None]:
+            files = spark.read.load(str(path), "binaryFile", recursiveFileLookup=True)
+            digest = "bit_xor(xxhash64(path, length, modificationTime))"
+            return tuple(files.selectExpr("count(*)", digest).first())
+
+        return map_concurrently(spark, summarize, self.paths.values())
+
+
+def _marked(log: DataFrame, line_format: LineFormat) -> DataFrame:
+    return log.withMetadata("ts", {_READ_AS: asdict(line_format)})

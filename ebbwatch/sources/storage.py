@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -49,6 +51,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str, default: Any) -> Any:
+    """The value in a small JSON file, or ``default`` if there is none or a stop left it half-written."""
+    try:
+        return json.loads(read_text(spark, path)) if exists(spark, path) else default
+    except json.JSONDecodeError:
+        return default
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in epoch milliseconds."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Set the content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

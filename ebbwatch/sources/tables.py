@@ -32,6 +32,11 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return storage.exists(spark, storage.join(path, SCHEMA_FILE))
 
 
+def finished_at(spark: SparkSession, path: str) -> int | None:
+    """When the table in ``path`` was completely written, if it was."""
+    return storage.modified_at(spark, storage.join(path, SCHEMA_FILE)) if is_finished(spark, path) else None
+
+
 def stored_schema(spark: SparkSession, path: str) -> StructType:
     """The schema that the table in ``path`` was written with."""
     if not is_finished(spark, path):
@@ -59,7 +64,12 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def write_partitions(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
-    """Replace only the partitions that ``rows`` fall into, and return a scan of the whole table."""
+    """Replace only the partitions that ``rows`` fall into, and return a scan of the whole table.
+
+    Spark stages the new partitions and swaps them in at the end, so the table stays finished meanwhile.
+    """
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*by).parquet(str(path))
+    if not is_finished(rows.sparkSession, path):
+        mark_finished(rows.sparkSession, path, rows.schema)
     return _scan(rows.sparkSession, path, rows.schema)
