@@ -25,6 +25,9 @@ BEYOND_FIVE_PERCENT_LIMIT = (
     f"{kolmogorov.scaled_distance('ks_d', 'n_old', 'n_new')} > {kolmogorov.FIVE_PERCENT_LIMIT}D"
 )
 
+# Features that are summed up from events are compared to this many decimals.
+NOISE_DECIMALS = 6
+
 STABILITY_BINS = 10
 _SMALLEST_SHARE = 0.0001
 
@@ -128,15 +131,18 @@ def _mean(amount: str, condition: str = "true") -> str:
     return f"sum(value * try_divide({amount}, {amount}_total)) FILTER (WHERE {condition})"
 
 
-def table_drift(old: DataFrame, new: DataFrame, decimals: int = 6) -> DataFrame:
+def rounded(records: DataFrame, features: Sequence[str], decimals: int) -> DataFrame:
+    """The records with their features rounded half up."""
+    return records.withColumns({name: F.round(name, decimals) for name in features})
+
+
+def table_drift(old: DataFrame, new: DataFrame, decimals: int = NOISE_DECIMALS) -> DataFrame:
     """Compare two feature tables, feature by feature, at the large-sample 5% limit.
 
     Values are rounded first, so that noise in the last digits of a sum cannot split a tie.
     """
-    rounded = named(**{name: f"round({name}, {decimals})" for name in FEATURES})
-    gaps = distribution_gaps(
-        value_counts(old.select(*rounded)), value_counts(new.select(*rounded)), by=["input_no"]
-    )
+    counts = (value_counts(rounded(table, FEATURES, decimals)) for table in (old, new))
+    gaps = distribution_gaps(*counts, by=["input_no"])
     return (
         gaps.groupBy(*named(feature=feature_name()))
         .agg(

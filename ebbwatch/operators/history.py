@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ebbwatch.config import PageNames
 from ebbwatch.functions.sql import literal, literals, named
@@ -70,6 +71,23 @@ def weekly_features(events: DataFrame, pages: PageNames = PageNames()) -> DataFr
     return totals.select("snapshot_ts", "user_id", *features.feature_columns(), "churn")
 
 
+def features_of_weeks(
+    events: DataFrame, snapshots: Sequence[int], pages: PageNames = PageNames()
+) -> DataFrame:
+    """The rows of ``weekly_features`` at a few snapshots. Of later events only user and time are read."""
+    asked = " OR ".join(f"ts BETWEEN {literal(end - WEEK_MS + 1)} AND {literal(end)}" for end in snapshots)
+    week_ends = events.where(asked).selectExpr(_week_end(week_number("ts"))).distinct()
+    if missing := sorted(set(snapshots) - {row[0] for row in week_ends.collect()}):
+        raise ValueError(f"no week with events ends at {missing}")
+
+    later = events.where(f"ts > {literal(min(snapshots))}")
+    last_seen = materialize(later.groupBy("user_id").agg(*named(last_seen="max(ts)")))
+    end = last_seen.selectExpr("max(last_seen)").scalar()
+    churn = F.when(F.col("snapshot_ts") < end, F.expr("int(last_seen > snapshot_ts IS NOT TRUE)"))
+    users = features.features_at(events, snapshots, pages)
+    return users.join(last_seen, "user_id", "left").select(*users.columns, churn.alias("churn"))
+
+
 def _weekly_trailing_counts(pages: PageNames) -> tuple[dict[str, str], dict[str, str]]:
     """Aggregates per user and week, and the window expressions that make the trailing counts of them.
 
@@ -143,7 +161,10 @@ def _whole_hour_counts(timed: DataFrame, pages: PageNames) -> DataFrame:
 
 
 def _events_before_the_start(timed: DataFrame, anchors: DataFrame, pages: PageNames) -> DataFrame:
-    """A correction of -1 for each event that ``_whole_hour_counts`` took into a window wrongly."""
+    """A correction of -1 for each event that ``_whole_hour_counts`` took into a window wrongly.
+
+    Events of one millisecond are counted first, so even a burst at a single time is one row in the join.
+    """
     windows = materialize(anchors.selectExpr("user_id", "anchor_ts", "explode(overcounted) AS span_ms"))
     starts = windows.selectExpr(
         "*",
@@ -151,11 +172,13 @@ def _events_before_the_start(timed: DataFrame, anchors: DataFrame, pages: PageNa
         f"explode(sequence(0, {HOUR_SALTS - 1})) AS salt",
     )
     corrections = {
-        name: f"if(span_ms = {window.span_ms} AND {window.admits(pages)}, -1L, 0L)"
+        name: f"if(span_ms = {window.span_ms} AND {window.admits(pages)}, -n, 0L)"
         for name, window in TRAILING_WINDOWS.items()
     }
     return (
-        timed.selectExpr("*", f"pmod(hash(ts), {HOUR_SALTS}) AS salt")
+        timed.groupBy("user_id", "hour", "ts", "page")
+        .agg(*named(n="count(*)"))
+        .selectExpr("*", f"pmod(hash(ts), {HOUR_SALTS}) AS salt")
         .join(starts, ["user_id", "hour", "salt"])
         .where("ts < anchor_ts - span_ms")
         .select("user_id", "anchor_ts", *named(**corrections))
