@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from ebbwatch.operators import cleaning
 from ebbwatch.runtime import concurrently
 from ebbwatch.sources import storage
 from ebbwatch.sources.event_table import EventTable
+from ebbwatch.sources.logs import delivery_format
 from ebbwatch.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -32,6 +34,12 @@ def event_table(spark: SparkSession, folder: str) -> EventTable:
     return EventTable(spark, storage.join(folder, "events"))
 
 
+def cleaning_report(spark: SparkSession, folder: str) -> CleaningReport:
+    """The report of the last ``clean_logs`` into ``folder``."""
+    text = storage.read_text(spark, event_table(spark, folder).annex("report.json"))
+    return CleaningReport(**json.loads(text))
+
+
 def clean_logs(logs: cleaning.Logs, folder: str) -> tuple[DataFrame, CleaningReport]:
     """Replace ``events`` and ``quarantine`` in ``folder``; return the stored events and a report."""
     raw = cleaning.stack_logs(logs)
@@ -39,13 +47,13 @@ def clean_logs(logs: cleaning.Logs, folder: str) -> tuple[DataFrame, CleaningRep
     table = event_table(spark, folder)
     _, quarantined, rows_read = concurrently(
         spark,
-        lambda: table.replace(cleaning.clean_events(logs)),
+        lambda: table.replace(cleaning.clean_events(logs), asdict(delivery_format(logs.values()))),
         lambda: write_table(cleaning.keyless_rows(raw), storage.join(folder, "quarantine")).count(),
         raw.count,
     )
     events = table.read()
     kept, users = events.selectExpr("count(*)", "count(DISTINCT user_id)").first()
     report = CleaningReport(rows_read, quarantined, rows_read - quarantined - kept, kept, users)
-    storage.write_text(spark, storage.join(table.path, "_report.json"), json.dumps(report._asdict()))
+    storage.write_text(spark, table.annex("report.json"), json.dumps(report._asdict()))
     log.info("cleaned %s into %s: %s", ", ".join(logs), folder, report)
     return events, report

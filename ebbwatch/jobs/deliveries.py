@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ebbwatch.functions.sql import literals, named, quoted
+from ebbwatch.functions.sql import content_digest, literals, named, quoted
 from ebbwatch.functions.time import event_date
 from ebbwatch.operators import cleaning
 from ebbwatch.operators.novelty import MAX_BROADCAST_HASHES, rows_not_in
 from ebbwatch.runtime import concurrently, materialize, spread
-from ebbwatch.schema import EVENT_TYPES
 from ebbwatch.sources.event_table import EVENT_DATE, LAYOUT_COLUMNS, EventTable
 from ebbwatch.sources.incremental import StepTable
-from ebbwatch.sources.json_lines import REJECTION_REASON, parse_lines
+from ebbwatch.sources.json_lines import REJECTION_REASON, LineFormat, parse_lines
+from ebbwatch.sources.logs import read_lines
 
 INBOX_SOURCE = "inbox"
 
@@ -36,13 +36,17 @@ class DeliveryLog:
         return [step for step in self.table.steps() if step > 0]
 
     def merged_files(self) -> DataFrame:
-        """One row per merged file, with its inserted, skipped and quarantined rows."""
+        """One row per merged file, or part of one, with its inserted, skipped and quarantined rows."""
         return self.files.read(self.finished_merges())
 
     def quarantine(self) -> DataFrame:
         """The unreadable and keyless lines, with their text, file and reason."""
         return self.rejects.read(self.finished_merges())
 
+    def new_lines(self, landing: str) -> DataFrame:
+        """The lines of those files in ``landing`` that have not been merged. The others are not opened."""
+        return read_lines(self.table.spark, landing, self.merged_files() if self.finished_merges() else None)
+
 
 def merge_deliveries(
     lines: DataFrame, table: EventTable, max_broadcast: int = MAX_BROADCAST_HASHES
@@ -51,34 +55,37 @@ def merge_deliveries(
 
     Stored files are only read, and only those of the dates that the delivery touches. The new
     events are written last and make the merge count, so a stopped merge can simply be run again.
-    Files that were merged before are passed over.
+    Lines are parsed as the table's logs were. A file is passed over only if the same lines of it were
+    merged before, so one that arrives in parts is merged part by part.
     """
     spark, record, step = table.spark, DeliveryLog(table), table.next_step()
-    lines = spread(lines)
+    lines, line_format = spread(lines), LineFormat(**table.read_as())
+    parts = lines.groupBy(*_DELIVERY).agg(*named(digest=content_digest(["line"])))
     if record.finished_merges():
-        lines = lines.join(record.merged_files(), _DELIVERY, "left_anti")
-    stored, parsed = concurrently(spark, table.scan, lambda: materialize(_parsed(lines)))
+        parts = materialize(parts.join(record.merged_files(), [*_DELIVERY, "digest"], "left_anti"))
+        lines = lines.join(parts, _DELIVERY, "left_semi")
+    stored, parsed = concurrently(spark, table.scan, lambda: materialize(_parsed(lines, line_format)))
     dates = [row[0] for row in parsed.selectExpr(event_date("ts")).distinct().collect()]
     if not dates:
         return record
 
     candidates = stored.where(_is_one_of(dates)).drop(*LAYOUT_COLUMNS)
-    delivered = materialize(_first_copies(parsed, candidates.schema))
+    delivered = materialize(_first_copies(parsed, line_format, candidates.schema))
     columns = cleaning.event_columns(candidates)
     inserted = materialize(rows_not_in(delivered, candidates, columns, max_broadcast))
     rejected = parsed.where("reason IS NOT NULL").select("line_id", *_DELIVERY, "line", "reason")
     concurrently(
         spark,
         lambda: record.rejects.write(step, rejected),
-        lambda: record.files.write(step, _file_counts(parsed, inserted)),
+        lambda: record.files.write(step, _file_counts(parsed, inserted).join(parts, _DELIVERY)),
     )
     table.add(step, inserted.select(*map(quoted, candidates.columns)))
     return record
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
+def _parsed(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     """The typed lines. Only the rejected ones, which have a ``reason``, keep their text."""
-    judged = parse_lines(lines).selectExpr("*", f"{REJECTION_REASON} AS reason")
+    judged = parse_lines(lines, line_format).selectExpr("*", f"{REJECTION_REASON} AS reason")
     return judged.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
 
 
@@ -89,11 +96,11 @@ def _is_one_of(dates: list[date | None]) -> str:
     return " OR ".join(conditions)
 
 
-def _first_copies(parsed: DataFrame, schema: StructType) -> DataFrame:
+def _first_copies(parsed: DataFrame, line_format: LineFormat, schema: StructType) -> DataFrame:
     """Each delivered event once, in the stored columns, with the ``_delivery`` that brought it first."""
     events = (
         cleaning.normalize(parsed)
-        .groupBy(*EVENT_TYPES)
+        .groupBy(*map(quoted, line_format.columns))
         .agg(*named(_delivery="min(struct(delivered_at, line_id, file_name))"))
         .select("*", *named(source=f"'{INBOX_SOURCE}'", line_no="_delivery.line_id"))
     )

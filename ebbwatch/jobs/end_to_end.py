@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.config import SNAPSHOT_QUANTILE, ForestSettings, PageNames
-from ebbwatch.jobs.cleaning import clean_logs, event_table
-from ebbwatch.jobs.features import build_features
+from ebbwatch.jobs import training
+from ebbwatch.jobs.cleaning import clean_logs, cleaning_report, event_table
+from ebbwatch.jobs.features import labelled_and_current
 from ebbwatch.jobs.scoring import with_version
-from ebbwatch.jobs.training import model_registry
-from ebbwatch.models.scoring import score_users
+from ebbwatch.models.scoring import with_risk
 from ebbwatch.models.training import fit_forest
-from ebbwatch.operators.cleaning import Logs
-from ebbwatch.operators.snapshots import latest_snapshot
+from ebbwatch.runtime import concurrently, small_table
 from ebbwatch.sources import storage
-from ebbwatch.sources.tables import read_table, write_table
+from ebbwatch.sources.logs import LogFiles
+from ebbwatch.sources.tables import finished_at, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -29,71 +30,122 @@ STAGES = ("clean", "features", "train", "score")
 class ChurnWorkflow:
     """The four stages over one folder. Each reads only what the stages before it stored there.
 
-    A progress file lists the finished stages. A stage takes itself and all later ones off that list
-    before it writes, so output that is half-written or out of date never counts as finished.
+    A progress file notes for each finished stage its settings and the state of its input. A stage is due
+    again once either differs. It takes itself and all later ones out of the file before it writes, so
+    output that is half-written or out of date never counts as finished.
+
+    With ``evaluate``, training also cross-validates, and leaves metrics, importances and a run record.
     """
 
     spark: SparkSession
-    read_logs: Callable[[], Logs]
+    logs: LogFiles
     folder: str
     quantile: float = SNAPSHOT_QUANTILE
     pages: PageNames = PageNames()
     settings: ForestSettings = ForestSettings()
+    evaluate: bool = False
 
     def finished_stages(self) -> tuple[str, ...]:
         """The stages whose output is complete and up to date."""
-        if not storage.exists(self.spark, self._path("progress")):
-            return ()
-        listed = tuple(storage.read_text(self.spark, self._path("progress")).split())
-        return listed if listed == STAGES[: len(listed)] else ()
+        noted = self._progress()
+        return tuple(takewhile(lambda stage: stage in noted and noted[stage] == self._basis(stage), STAGES))
 
     def run(self) -> DataFrame:
-        """Go on from the first unfinished stage, and return the scores."""
-        for stage in STAGES[len(self.finished_stages()) :]:
-            self.run_stage(stage)
+        """Go on from the first stage that is due, and return the scores."""
+        self._run_through("score")
         return read_table(self.spark, self._path("scores"))
 
     def run_stage(self, stage: str) -> None:
         """Run one stage, even if it is finished. The later ones are then due again."""
-        earlier = STAGES[: STAGES.index(stage)]
-        if missing := earlier[len(self.finished_stages()) :]:
+        if missing := STAGES[len(self.finished_stages()) : STAGES.index(stage)]:
             raise RuntimeError(f"stage {stage!r} needs stage {missing[0]!r} to finish first")
+        self._run(stage)
+
+    def model_report(self) -> DataFrame:
+        """Go on until a model is evaluated, and list the run's counts, metrics and importances."""
+        if not self.evaluate:
+            raise ValueError("only a workflow with evaluate=True has a model report")
+        self._run_through("train")
+        cleaning = cleaning_report(self.spark, self.folder)
+        users, churners = self._table("features").selectExpr("count(*)", "count_if(churn = 1)").first()
+        counts = {
+            "rows_read": cleaning.rows_read,
+            "keyless_rows": cleaning.quarantined,
+            "surplus_rows": cleaning.repeated,
+            "clean_rows": cleaning.events,
+            "users": users,
+            "churners": churners,
+        }
+        rows = [{"section": "count", "item": item, "n": n} for item, n in counts.items()]
+        importances = training.read_importances(self.spark, self._path("importances"))
+        return (
+            small_table(self.spark, rows, "section string, item string, n bigint, value double, std double")
+            .union(self._table("metrics").selectExpr("'metric'", "metric", "folds", "mean", "std"))
+            .union(importances.selectExpr("'importance'", "feature", "NULL", "importance", "NULL"))
+        )
+
+    def _run_through(self, last: str) -> None:
+        for stage in STAGES[len(self.finished_stages()) : STAGES.index(last) + 1]:
+            self._run(stage)
+
+    def _run(self, stage: str) -> None:
         actions = dict(zip(STAGES, (self._clean, self._build_features, self._train, self._score)))
-        storage.write_text(self.spark, self._path("progress"), " ".join(earlier))
+        noted, basis = self._progress(), self._basis(stage)
+        earlier = {name: noted[name] for name in STAGES[: STAGES.index(stage)]}
+        storage.write_text(self.spark, self._path("progress"), json.dumps(earlier))
         actions[stage]()
-        storage.write_text(self.spark, self._path("progress"), " ".join([*earlier, stage]))
+        storage.write_text(self.spark, self._path("progress"), json.dumps(earlier | {stage: basis}))
         log.info("finished stage %r in %s", stage, self.folder)
 
+    def _progress(self) -> dict[str, str]:
+        return storage.read_json(self.spark, self._path("progress"), {})
+
+    def _basis(self, stage: str) -> str:
+        """What a stage's output depends on, as it stands now."""
+        match stage:
+            case "clean":
+                return repr((self.logs, self.logs.stamp(self.spark)))
+            case "features":
+                return repr((self.quantile, self.pages, event_table(self.spark, self.folder).stamp()))
+            case "train":
+                return repr((self.settings, self.evaluate, finished_at(self.spark, self._path("features"))))
+            case _:
+                return repr(training.model_registry(self.spark, self.folder).stamp())
+
     def _path(self, name: str) -> str:
         return storage.join(self.folder, name)
 
-    def _events(self) -> DataFrame:
-        return event_table(self.spark, self.folder).read()
+    def _table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self._path(name))
 
     def _clean(self) -> None:
-        clean_logs(self.read_logs(), self.folder)
+        clean_logs(self.logs.read(self.spark), self.folder)
 
     def _build_features(self) -> None:
-        build_features(self._events(), self._path("features"), quantile=self.quantile, pages=self.pages)
+        events = event_table(self.spark, self.folder).read()
+        labelled, current = labelled_and_current(events, self.quantile, self.pages)
+        concurrently(
+            self.spark,
+            lambda: write_table(labelled, self._path("features")),
+            lambda: write_table(current, self._path("current_features")),
+        )
 
     def _train(self) -> None:
-        forest = fit_forest(read_table(self.spark, self._path("features")), self.settings)
-        model_registry(self.spark, self.folder).install(forest)
+        labelled = self._table("features")
+        if self.evaluate:
+            write_table(training.train_model(labelled, self.folder, self.settings), self._path("metrics"))
+        else:
+            training.model_registry(self.spark, self.folder).install(fit_forest(labelled, self.settings))
 
     def _score(self) -> None:
-        events, forest = self._events(), model_registry(self.spark, self.folder).live()
-        trained_on = read_table(self.spark, self._path("features")).select("user_id", "churn")
-        scores = (
-            score_users(events, latest_snapshot(events), forest, self.pages)
-            .join(trained_on, "user_id", "left")
-            .selectExpr(
-                "user_id",
-                "churn IS NOT NULL AS in_training",
-                "total_events",
-                "days_since_last_activity",
-                "churn_prob",
-                "churn_pred",
-                "snapshot_ts",
-            )
+        forest = training.model_registry(self.spark, self.folder).live()
+        scores = with_risk(self._table("current_features"), forest).select(
+            "user_id",
+            "in_training",
+            "total_events",
+            "days_since_last_activity",
+            "churn_prob",
+            "churn_pred",
+            "snapshot_ts",
         )
         write_table(with_version(scores, forest), self._path("scores"))

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.config import SNAPSHOT_QUANTILE, PageNames
-from ebbwatch.functions.sql import literal, literals, named
+from ebbwatch.functions.sql import literal, named
 from ebbwatch.functions.time import event_date, to_milliseconds
 from ebbwatch.jobs.deliveries import INBOX_SOURCE
 from ebbwatch.operators import features, history, snapshots
 from ebbwatch.operators.features import LONGEST_WINDOW_MS, TRAILING_WINDOWS, VALUE_KEY
 from ebbwatch.operators.novelty import rows_not_in
 from ebbwatch.operators.records import users_per_label
-from ebbwatch.runtime import materialize
+from ebbwatch.runtime import concurrently, materialize
 from ebbwatch.sources import storage
 from ebbwatch.sources.event_table import EVENT_DATE, EventTable
 from ebbwatch.sources.incremental import STEP, MergedTable, StepTable
@@ -58,6 +58,27 @@ def build_features(
     return table, report
 
 
+def labelled_and_current(
+    events: DataFrame, quantile: float = SNAPSHOT_QUANTILE, pages: PageNames = PageNames()
+) -> tuple[DataFrame, DataFrame]:
+    """The labelled features at the quantile, and everyone's features as of the latest event.
+
+    Both come from one pass. The second table also has ``snapshot_ts``, and ``in_training`` for the users
+    of the first.
+    """
+    snapshot, now = concurrently(
+        events.sparkSession,
+        lambda: snapshots.exact_snapshot(events, quantile),
+        lambda: snapshots.latest_snapshot(events),
+    )
+    cut = literal(snapshot)
+    extra = {"in_training": f"min(ts) <= {cut}", "churn": f"int(max(ts) <= {cut})"}
+    both = materialize(features.features_at(events, [snapshot, now], pages, extra))
+    then, current = (both.where(both.snapshot_ts == at) for at in (snapshot, now))
+    labelled = then.drop("snapshot_ts", *extra).join(current.select("user_id", "churn"), "user_id")
+    return labelled, current.drop("churn")
+
+
 def backfill_features(
     events: DataFrame,
     path: str,
@@ -65,10 +86,11 @@ def backfill_features(
     pages: PageNames = PageNames(),
 ) -> DataFrame:
     """Write the weekly feature tables by ``snapshot_ts``. Snapshots not named stay as they are."""
-    weekly = history.weekly_features(events, pages)
     if only_snapshots:
-        weekly = weekly.where(f"snapshot_ts IN ({literals(only_snapshots)})")
-    return write_partitions(weekly, path, by=["snapshot_ts"])
+        weekly = history.features_of_weeks(events, only_snapshots, pages)
+    else:
+        weekly = history.weekly_features(events, pages)
+    return write_partitions(weekly.hint("rebalance", "snapshot_ts"), path, by=["snapshot_ts"])
 
 
 def refresh_features(table: EventTable, path: str, pages: PageNames = PageNames()) -> DataFrame:

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 
 from ebbwatch.config import DriftSettings, ForestSettings
-from ebbwatch.functions.sql import literal
+from ebbwatch.functions.sql import content_digest, literal, named
 from ebbwatch.models.comparison import aucs_on
 from ebbwatch.models.forest import Forest
 from ebbwatch.models.registry import Decision, ModelRegistry
@@ -19,6 +19,7 @@ from ebbwatch.operators import drift
 from ebbwatch.operators.records import stack_batches, usable_records
 from ebbwatch.runtime import concurrently, map_concurrently, materialize
 from ebbwatch.schema import BASELINE_BATCH, features_among
+from ebbwatch.sources import storage
 from ebbwatch.sources.batches import read_batches
 from ebbwatch.sources.tables import write_partitions
 
@@ -59,7 +60,8 @@ class Monitor:
     """Watches new batches of feature records on behalf of the live model of a registry.
 
     Both models are judged on the challenger's own training records, which favours the challenger.
-    Give labelled ``holdout`` records to judge them on those instead.
+    Give labelled ``holdout`` records to judge them on those instead. With ``decimals``, the drift test
+    alone sees both sides rounded.
     """
 
     baseline: DataFrame
@@ -68,38 +70,57 @@ class Monitor:
     drift_settings: DriftSettings = DriftSettings()
     forest_settings: ForestSettings = ForestSettings()
     holdout: DataFrame | None = None
+    decimals: int | None = None
+
+    @property
+    def late_path(self) -> str:
+        """Where records are kept that arrive after their batch was decided."""
+        return storage.join(self.report_path, "_late_records")
 
     @property
     def features(self) -> tuple[str, ...]:
         """The features that are tested and retrained on: those of the baseline."""
         return features_among(self.baseline.columns)
 
-    def check_location(self, batch_id: int, path: str) -> Decision | None:
+    def check_location(self, batch_id: int, path: str, multi_line: bool = False) -> Decision | None:
         """Decide on the batch expected at ``path``. If it is not there, nothing changes."""
-        decisions = self.check(read_batches(self.registry.spark, {batch_id: path}, self.features))
+        decisions = self.check(read_batches(self.registry.spark, {batch_id: path}, self.features, multi_line))
         return decisions[0] if decisions else None
 
     def check(self, batches: DataFrame, in_sequence: bool = True) -> list[Decision]:
         """Decide on every batch that has no decision yet, in rising order, and record the results.
 
         In sequence, a promoted model is the one that the next challenger must match. Otherwise
-        each batch is a run of its own against the model that is live now.
+        each batch is a run of its own against the model that is live now. A batch is decided once: other
+        records that come under its number later are stored in ``late_path``, with a warning.
         """
         history = self.registry.decisions()
-        if decided := [entry.batch_id for entry in history if entry.batch_id is not None]:
-            batches = batches.where(~batches.batch_id.isin(decided))
-        if batches.isEmpty():
+        decided = {entry.batch_id: entry.batch_digest for entry in history}
+        digest = named(digest=content_digest(["user_id", *self.features, "churn"]))
+        digests = dict(batches.groupBy("batch_id").agg(*digest).collect())
+        if late := sorted(batch for batch in digests if decided.get(batch, digests[batch]) != digests[batch]):
+            self._keep_late_records(batches, {batch: digests[batch] for batch in late})
+        if not (new := sorted(digests.keys() - decided.keys())):
             log.info("there is no new batch to check")
             return []
 
+        batches = batches.where(batches.batch_id.isin(new))
         spark = self.registry.spark
         verdicts, live = concurrently(spark, lambda: self._test(batches), self.registry.live)
         challenges = map_concurrently(spark, partial(self._challenge, batches, live), verdicts)
         decisions = self._promote(zip(verdicts, challenges), live, history, in_sequence)
+        decisions = [replace(decision, batch_digest=digests[decision.batch_id]) for decision in decisions]
         self.registry.record(decisions)
         log.info("recorded %s", decisions)
         return decisions
 
+    def _keep_late_records(self, batches: DataFrame, digests: Mapping[int, int]) -> None:
+        """Each late part has a partition of its own, so seeing it again changes nothing."""
+        for batch_id, digest in digests.items():
+            part = batches.where(batches.batch_id == batch_id).selectExpr("*", f"{literal(digest)} AS part")
+            write_partitions(part, self.late_path, by=["batch_id", "part"])
+            log.warning("batch %s was decided without the records now in %s", batch_id, self.late_path)
+
     def _promote(
         self,
         reviews: Iterable[tuple[Row, _Challenge | None]],
@@ -123,7 +144,10 @@ class Monitor:
 
     def _test(self, batches: DataFrame) -> list[Row]:
         """Write the drift report of the batches, and return its verdict on each in rising order."""
-        report = materialize(drift.drift_report(self.baseline, batches, self.drift_settings))
+        sides = [self.baseline, batches]
+        if self.decimals is not None:
+            sides = [drift.rounded(side, self.features, self.decimals) for side in sides]
+        report = materialize(drift.drift_report(*sides, self.drift_settings))
         verdicts, _ = concurrently(
             self.registry.spark,
             drift.retrain_decisions(report, [], self.drift_settings).collect,

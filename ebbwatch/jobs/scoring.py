@@ -33,6 +33,28 @@ def answer_requests(requests: DataFrame, forest: Forest, folder: str) -> DataFra
     return scores
 
 
+def answered_records(records: DataFrame, forest: Forest) -> DataFrame:
+    """Add the result, and for valid lines the JSON ``response``, to a table or stream of ``record`` texts."""
+    scored = scoring.request_probabilities(records.selectExpr("*", "record AS body"), forest)
+    return with_version(scoring.with_responses(scored), forest)
+
+
+def answer_record_files(records: DataFrame, forest: Forest, folder: str) -> DataFrame:
+    """Score plain JSON records. They have no ids, so equal lines are each answered.
+
+    ``scores`` in ``folder`` gets every line. ``responses`` gets one line of JSON per valid record, with
+    its file and text.
+    """
+    scores = write_table(answered_records(records, forest), storage.join(folder, "scores"))
+    write_json_lines(record_responses(scores), storage.join(folder, "responses"))
+    return scores
+
+
+def record_responses(scores: DataFrame) -> DataFrame:
+    """What the sender of valid records is told."""
+    return scores.where("valid").select("file_name", "record", "churn_pred", "churn_prob")
+
+
 def score_batches(batches: DataFrame, forest: Forest, path: str) -> DataFrame:
     """Replace the scores of the given batches in ``path``, and return the whole table."""
     scores = with_version(scoring.score_batches(batches, forest), forest)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.config import BoostingSettings, ForestSettings, PageNames
 from ebbwatch.functions.sql import literal
-from ebbwatch.models.explanation import ranked_importances
+from ebbwatch.models.explanation import RANKING_SCHEMA, ranked_importances
 from ebbwatch.models.forest import Forest
 from ebbwatch.models.registry import ModelRegistry, Run, RunLog
 from ebbwatch.models.training import FittedModel, TrainingSet, fit_forest, fit_model
@@ -20,7 +20,7 @@ from ebbwatch.models.validation import CrossValidation
 from ebbwatch.operators import evaluation, features, records, snapshots
 from ebbwatch.runtime import concurrently, materialize, small_table
 from ebbwatch.sources import storage
-from ebbwatch.sources.csv_files import write_csv
+from ebbwatch.sources.csv_files import read_csv, write_csv
 from ebbwatch.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -43,6 +43,11 @@ def write_importances(spark: SparkSession, model: FittedModel, path: str) -> Dat
     return ranking
 
 
+def read_importances(spark: SparkSession, path: str) -> DataFrame:
+    """The ranking that ``write_importances`` left in ``path``."""
+    return read_csv(spark, path, RANKING_SCHEMA)
+
+
 def train_model(labelled: DataFrame, folder: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Cross-validate the forest, refit it on all users and make that the live model.
 

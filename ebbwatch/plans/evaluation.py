@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.jobs.experiments import record_promotions, record_runs
-from ebbwatch.operators import bootstrap, evaluation, significance, sketches
+from ebbwatch.operators import bootstrap, calibration, evaluation, significance, sketches
 from ebbwatch.plans.inputs import open_folder, output_path
+from ebbwatch.runtime import concurrently
+from ebbwatch.sources.tables import write_table
 
 
 def fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +48,18 @@ def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.calibration_bins(data.table("holdout_scores"), ["run_id"])
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Turn each fold's scores into observed churn rates by the other folds, and store each run's curve."""
+    scores = open_folder(spark, data_dir).table("holdout_scores")
+    curves = calibration.isotonic_fit(evaluation.score_counts(scores, ["run_id"]), ["run_id"])
+    calibrated, _ = concurrently(
+        spark,
+        lambda: calibration.cross_calibrate(scores),
+        lambda: write_table(curves, output_path(spark, output)),
+    )
+    return calibrated.select("run_id", "user_id", "fold", "churn", "churn_prob", "calibrated_prob")
+
+
 def lift_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many churners a campaign reaches with each tenth of the users, riskiest first."""
     data = open_folder(spark, data_dir)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbwatch.config import SNAPSHOT_QUANTILE
 from ebbwatch.jobs.deliveries import merge_deliveries
 from ebbwatch.jobs.features import backfill_features, build_features, refresh_features
-from ebbwatch.operators import history, sketches, snapshots
+from ebbwatch.operators import history, sketches, snapshots, taste
 from ebbwatch.operators.cleaning import keyed_rows
 from ebbwatch.operators.features import FEATURE_INPUTS
 from ebbwatch.operators.measures import DEFAULT_MEASURES, Measure, user_measures
@@ -28,6 +28,12 @@ def build_user_features(spark: SparkSession, data_dir: str, output: str | None =
     return table
 
 
+def taste_and_offer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe how each user's listening spreads over artists, and how they react to adverts."""
+    data = open_folder(spark, data_dir)
+    return taste.taste_and_offer_features(*data.events_and_snapshot("user_id", "ts", "page", "artist"))
+
+
 def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each user by their silence after the snapshot, with the evidence."""
     data = open_folder(spark, data_dir)

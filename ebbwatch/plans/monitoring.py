@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbwatch.jobs.monitoring import decide_on_retraining
+from ebbwatch.jobs.update_cycle import run_cycle
 from ebbwatch.models import comparison
-from ebbwatch.models.forest import load_all
+from ebbwatch.models.forest import load_in_turn
 from ebbwatch.models.scoring import with_rounded_scores
 from ebbwatch.operators import drift, records, sketches
 from ebbwatch.operators.features import FEATURE_INPUTS, features_at
@@ -50,6 +52,29 @@ def monitor_and_retrain(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+def deliveries_to_retrained_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Merge the deliveries, label a new batch, retrain and promote on drift, and score every user."""
+    data, folder = open_folder(spark, data_dir), output_path(spark, output)
+    _, monitor = concurrently(spark, lambda: data.event_table_in(folder), lambda: data.monitor_in(folder))
+    scores, batch_rows, decision = run_cycle(data.table("inbox_lines"), folder, monitor)
+    evidence = {
+        "drifted_features": "int",
+        "retrained": "boolean",
+        "old_auc": "double",
+        "new_auc": "double",
+        "outcome": "string",
+    }
+    return scores.select(
+        "user_id",
+        F.lit(batch_rows).cast("long").alias("batch_rows"),
+        *(F.lit(getattr(decision, name, None)).cast(kind).alias(name) for name, kind in evidence.items()),
+        "churn_prob",
+        "churn_pred",
+    )
+
+
 def population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size each feature's shift, since on large batches even a trivial one tests as significant."""
     data = open_folder(spark, data_dir)
@@ -99,5 +124,4 @@ def live_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare all stored models on the baseline plus each batch, each with its own scaling."""
     data = open_folder(spark, data_dir)
-    forests = load_all(*data.model_tables())
-    return comparison.compare_on_batches(forests, data.baseline(), data.batches())
+    return comparison.compare_on_batches(load_in_turn(*data.model_tables()), data.baseline(), data.batches())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.functions.time import WEEK_MS
 from ebbwatch.jobs import scoring
-from ebbwatch.models import explanation
+from ebbwatch.models import explanation, what_if
 from ebbwatch.models.forest import Forest
 from ebbwatch.models.scoring import RESULT_COLUMNS, at_risk_payers, risk_migration
 from ebbwatch.operators.features import FEATURE_INPUTS
@@ -83,6 +83,12 @@ def defaulted_feature_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return explanation.omission_impact(spread(data.baseline()), data.live_model())
 
 
+def what_if_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how mean risk and verdicts change as each feature moves through its whole range."""
+    data = open_folder(spark, data_dir)
+    return what_if.what_if_curves(spread(data.baseline()), data.live_model())
+
+
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the ROC-AUC that the live model loses when each feature is shuffled."""
     data = open_folder(spark, data_dir)

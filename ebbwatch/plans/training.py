@@ -35,10 +35,16 @@ def fit_feature_importance(spark: SparkSession, data_dir: str, output: str | Non
 def logs_to_churn_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run every stage: clean the logs, build features, train, and score each user as of now."""
     data = open_folder(spark, data_dir)
-    workflow = ChurnWorkflow(spark, data.logs, output_path(spark, output))
+    workflow = ChurnWorkflow(spark, data.log_files(), output_path(spark, output))
     return workflow.run().drop("snapshot_ts", "run_id")
 
 
+def logs_to_evaluated_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Clean the logs, build features, cross-validate and refit; report counts, metrics and importances."""
+    data = open_folder(spark, data_dir)
+    return ChurnWorkflow(spark, data.log_files(), output_path(spark, output), evaluate=True).model_report()
+
+
 def retrain_challenger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Retrain on all labelled records, and compare with the live model on held-out users."""
     data = open_folder(spark, data_dir)

@@ -16,7 +16,7 @@ from ebbwatch.functions.sql import named, quoted
 from ebbwatch.operators.features import add_tallies
 from ebbwatch.runtime import is_local, scratch_scope
 from ebbwatch.sources import storage
-from ebbwatch.sources.incremental import BLOCK_SIZE, KeyedTable, MergedTable
+from ebbwatch.sources.incremental import FAN_IN, KeyedTable, MergedTable
 
 # State that is never expired belongs on disk, and only its changes should be uploaded per batch.
 STATE_DEFAULTS = {
@@ -72,8 +72,8 @@ class StreamJob(ABC):
     twice. To resume, start the job on the same folder.
     """
 
-    # Tables with one row per key are compacted once in this many micro-batches.
-    block_size = BLOCK_SIZE
+    # This many micro-batches, or compactions of one tier, are compacted into one folder.
+    fan_in = FAN_IN
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -116,8 +116,8 @@ class StreamJob(ABC):
     def _path(self, name: str) -> str:
         return storage.join(self.folder, name)
 
-    def _keyed_table(self, name: str, *keys: str) -> KeyedTable:
-        return KeyedTable(self.spark, self._path(name), keys, self.block_size)
+    def _keyed_table(self, name: str, *keys: str, order: Sequence[str] = ()) -> KeyedTable:
+        return KeyedTable(self.spark, self._path(name), keys, self.fan_in, order)
 
-    def _summed_table(self, name: str, *keys: str) -> MergedTable:
-        return MergedTable(self.spark, self._path(name), partial(add_tallies, keys=keys), self.block_size)
+    def _summed_table(self, name: str, *keys: str, order: Sequence[str] = ()) -> MergedTable:
+        return MergedTable(self.spark, self._path(name), partial(add_tallies, keys=keys), self.fan_in, order)

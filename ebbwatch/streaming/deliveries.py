@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.functions.sql import named
+from ebbwatch.functions.sql import named, quoted
 from ebbwatch.operators.cleaning import CLEANED_VALUES
 from ebbwatch.runtime import concurrently, materialize
-from ebbwatch.schema import EVENT_TYPES
 from ebbwatch.sources.event_table import EventTable
 from ebbwatch.sources.incremental import StepTable
-from ebbwatch.sources.json_lines import REJECTION_REASON, parse_lines
+from ebbwatch.sources.json_lines import REJECTION_REASON, LineFormat, parse_lines
 from ebbwatch.streaming.base import StreamJob, first_arrivals
 
 
@@ -30,25 +29,28 @@ class DeliveryCleaner(StreamJob):
     lines that agree in all of those share a row, which counts their ``copies``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, line_format: LineFormat = LineFormat()) -> None:
         super().__init__(spark, folder)
+        self.line_format = line_format
         self.events = EventTable(spark, self._path("events"))
         self.quarantine = StepTable(spark, self._path("quarantine"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # A rejected line keeps its input columns, which tell it from every other line and event.
         rejected = f"if(reason IS NULL, NULL, struct({', '.join(stream.columns)}, reason))"
-        cleaned = {name: CLEANED_VALUES.get(name, name) for name in EVENT_TYPES}
-        lines = parse_lines(stream).selectExpr("*", f"{REJECTION_REASON} AS reason")
+        cleaned = {name: CLEANED_VALUES.get(name, quoted(name)) for name in self.line_format.columns}
+        lines = parse_lines(stream, self.line_format).selectExpr("*", f"{REJECTION_REASON} AS reason")
         return first_arrivals(lines.select(*named(**cleaned, rejected=rejected)), copies="count(*)")
 
     def store(self, batch: DataFrame, step: int) -> None:
         rows = materialize(batch, self.spark)
         rejected = rows.where("rejected IS NOT NULL").select("rejected.*", "copies")
-        events = rows.where("rejected IS NULL").select(*EVENT_TYPES)
+        events = rows.where("rejected IS NULL").drop("rejected", "copies")
         concurrently(
             self.spark, lambda: self.quarantine.write(step, rejected), lambda: self.events.add(step, events)
         )
+        for table in (self.quarantine, self.events):
+            table.pack(step, self.fan_in)
 
     def result(self) -> DataFrame:
         return self.events.read()

@@ -13,7 +13,8 @@ class ContinuousRetraining(StreamJob):
     """Hands each arriving batch to a monitor, so each challenger meets the latest promoted model.
 
     The model register is the only state. It names the live model and the batches that are decided,
-    so a replayed micro-batch decides nothing twice. All files of a batch must land together.
+    so a replayed micro-batch decides nothing twice. A batch is decided on the files that land
+    together; the monitor reports and keeps any that come after.
     """
 
     def __init__(self, spark: SparkSession, folder: str, monitor: Monitor) -> None:

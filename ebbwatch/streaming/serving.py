@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbwatch.config import DriftSettings
 from ebbwatch.functions.sql import named
 from ebbwatch.functions.time import hour_start_of_timestamp
-from ebbwatch.jobs.scoring import with_version
+from ebbwatch.jobs.scoring import answered_records, record_responses, with_version
 from ebbwatch.models import scoring
 from ebbwatch.models.forest import Forest
 from ebbwatch.operators import drift
 from ebbwatch.operators.records import value_counts
 from ebbwatch.operators.requests import decode_requests
 from ebbwatch.runtime import concurrently, materialize
-from ebbwatch.sources.incremental import StepTable
+from ebbwatch.sources.incremental import STEP, StepTable
+from ebbwatch.sources.json_lines import write_json_lines
 from ebbwatch.sources.tables import write_table
 from ebbwatch.streaming.base import StreamJob, first_arrivals
 
@@ -43,11 +44,36 @@ class RequestScorer(StreamJob):
             batch.write.format("noop").mode("append").save()
         else:
             self.responses.write(step, batch)
+        self.responses.pack(step, self.fan_in)
 
     def result(self) -> DataFrame:
         return self.responses.read()
 
 
+class RecordScorer(StreamJob):
+    """Answers every line of the plain JSON-lines files that land. It needs no state.
+
+    Each micro-batch leaves its JSON responses in a numbered folder below ``responses``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, forest: Forest) -> None:
+        super().__init__(spark, folder)
+        self.forest = forest
+        self.scores = StepTable(spark, self._path("scores"))
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return answered_records(stream, self.forest)
+
+    def store(self, batch: DataFrame, step: int) -> None:
+        if not self.scores.has(step):
+            self.scores.write(step, batch)
+        write_json_lines(record_responses(self.scores.read([step])), self._path(f"responses/{STEP}={step}"))
+        self.scores.pack(step, self.fan_in)
+
+    def result(self) -> DataFrame:
+        return self.scores.read()
+
+
 class ScoreMonitor(StreamJob):
     """Keeps, per hour, the volume of requests, the bad ones and the risk that was served."""
 
@@ -96,7 +122,8 @@ class RequestDriftMonitor(StreamJob):
         super().__init__(spark, folder)
         self.baseline = baseline
         self.feature_limit = feature_limit
-        self.sent = self._summed_table("sent_values", "request_date", "input_no", "value")
+        keys = ["request_date", "input_no", "value"]
+        self.sent = self._summed_table("sent_values", *keys, order=["request_date"])
         self.days = self._keyed_table("days", "request_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -2,35 +2,49 @@
 
 Both rest on a user's spans of activity, which end after a gap. New events can extend a span or join
 two, but never split one, so each micro-batch is merged with the stored spans and old events are not
-needed again.
+needed again. The stored spans are sorted, and a micro-batch asks for those of its own times or users
+by literal bounds, so the scan skips the rest.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.config import PageNames
 from ebbwatch.functions.sql import literal, named
-from ebbwatch.functions.time import DAY_MS, MINUTE_MS
+from ebbwatch.functions.time import DAY_MS, MINUTE_MS, day_number
 from ebbwatch.operators.features import is_play, listen_time
 from ebbwatch.operators.sessions import merge_spans, span_fragments
-from ebbwatch.runtime import materialize
-from ebbwatch.sources.incremental import STEP, KeyedTable
+from ebbwatch.runtime import concurrently, materialize
+from ebbwatch.sources.incremental import KeyedTable
 from ebbwatch.streaming.activity import event_copies, timed_rows
 from ebbwatch.streaming.base import StreamJob, first_arrivals
 
+# Limits on the filters that are handed to the scan. Beyond them it reads more, with the same result.
+MAX_TIME_RANGES = 16
+MAX_LISTED_USERS = 200
 
-def _merge_into(table: KeyedTable, step: int, fragments: DataFrame, gap_ms: int) -> None:
-    """Upsert the spans that a micro-batch's fragments open, extend or join."""
-    if not table.live_steps(before=step):
-        table.upsert(step, merge_spans(fragments, gap_ms))
-        return
-    fragments = materialize(fragments, table.spark)
-    reach = fragments.groupBy(*named(reached="user_id")).agg(*named(since=f"min(start_ts) - {gap_ms}"))
-    within_reach = F.expr("user_id = reached AND end_ts >= since")
-    earlier = materialize(table.read_some(step, lambda spans: spans.join(reach, within_reach, "left_semi")))
-    table.upsert(step, merge_spans(fragments.unionByName(earlier), gap_ms), replacing=earlier)
+
+def _near_in_time(fragments: DataFrame, gap_ms: int) -> str:
+    """A condition on spans that holds for all within ``gap_ms`` of any fragment, as a few time ranges."""
+    days = fragments.groupBy(F.expr(day_number("start_ts"))).agg(F.min("start_ts"), F.max("end_ts"))
+    _, starts, ends = np.array(sorted(days.collect()), np.int64).reshape(-1, 3).T
+    if not len(starts):
+        return "false"
+    widest_pauses = np.sort(np.argsort(ends[:-1] - starts[1:])[: MAX_TIME_RANGES - 1]) + 1
+    return " OR ".join(
+        f"(end_ts >= {literal(low.min() - gap_ms)} AND start_ts <= {literal(high.max() + gap_ms)})"
+        for low, high in zip(np.split(starts, widest_pauses), np.split(ends, widest_pauses))
+    )
+
+
+def _store_difference(table: KeyedTable, step: int, old: DataFrame | None, new: DataFrame, **notes) -> None:
+    if old is None:
+        table.upsert(step, new, **notes)
+    else:
+        table.upsert(step, new.subtract(old), replacing=old.subtract(new), **notes)
 
 
 class ListeningSessionStream(StreamJob):
@@ -42,7 +56,7 @@ class ListeningSessionStream(StreamJob):
         super().__init__(spark, folder)
         self.gap_ms = gap_minutes * MINUTE_MS
         self.pages = pages
-        self.sessions = self._keyed_table("sessions", "user_id", "start_ts")
+        self.sessions = self._keyed_table("sessions", "user_id", "start_ts", order=["end_ts"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_arrivals(event_copies(stream, ["user_id", "ts", "page", "length"]))
@@ -53,11 +67,25 @@ class ListeningSessionStream(StreamJob):
             "plays": f"count_if({is_play(self.pages)})",
             "listen_time": listen_time(self.pages),
         }
-        _merge_into(self.sessions, step, span_fragments(batch, self.gap_ms, counters), self.gap_ms)
+        fragments, earlier = span_fragments(batch, self.gap_ms, counters), None
+        if self.sessions.live_steps(before=step):
+            fragments = materialize(fragments, self.spark)
+            earlier = self._within_reach(fragments, step)
+            fragments = fragments.unionByName(earlier)
+        self.sessions.upsert(step, merge_spans(fragments, self.gap_ms), replacing=earlier)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
 
+    def _within_reach(self, fragments: DataFrame, step: int) -> DataFrame:
+        """The stored sessions that the fragments may extend or join."""
+        near = _near_in_time(fragments, self.gap_ms)
+        since = named(since=f"min(start_ts) - {self.gap_ms}")
+        reach = fragments.groupBy(*named(reached="user_id")).agg(*since)
+        reached = F.expr("user_id = reached AND end_ts >= since")
+        found = self.sessions.read_some(step, lambda spans: spans.where(near).join(reach, reached, "semi"))
+        return materialize(found)
+
 
 class SilenceAlertStream(StreamJob):
     """Keeps one alert per silence of more than ``silent_days``, by event time alone.
@@ -69,7 +97,8 @@ class SilenceAlertStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, silent_days: int = 7) -> None:
         super().__init__(spark, folder)
         self.gap_ms = silent_days * DAY_MS
-        self.spans = self._keyed_table("active_spans", "user_id", "start_ts")
+        self.spans = self._keyed_table("spans_by_user", "user_id", "start_ts", order=["user_id"])
+        self.endings = self._keyed_table("spans_by_end", "user_id", "start_ts", order=["end_ts"])
         self.alerts = self._keyed_table("alerts", "user_id", "last_seen_ts")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -77,28 +106,38 @@ class SilenceAlertStream(StreamJob):
         return timed_rows(stream).select("user_id", "ts")
 
     def store(self, batch: DataFrame, step: int) -> None:
-        _merge_into(self.spans, step, span_fragments(batch, self.gap_ms, {}), self.gap_ms)
-        clock = self._clock(before=step + 1)
-        if not self.alerts.live_steps(before=step):
-            self.alerts.upsert(step, self._silences(self.spans.read(before=step + 1), clock))
-            return
-
-        # Alerts change for users with new events, and for those whose silence has just fallen due.
-        fell_due = f"end_ts + {self.gap_ms} BETWEEN {literal(self._clock(before=step))} AND {clock}"
-        stirred = self.spans.versions(before=step + 1).where(f"{STEP} = {step} OR {fell_due}")
-        users = materialize(stirred.select("user_id").distinct())
-
-        def of_those_users(rows: DataFrame) -> DataFrame:
-            return rows.join(users, "user_id", "left_semi")
-
-        current = self._silences(self.spans.read_some(step + 1, of_those_users), clock)
-        self.alerts.upsert(step, current, replacing=self.alerts.read_some(step, of_those_users))
+        spans = materialize(merge_spans(span_fragments(batch, self.gap_ms, {}), self.gap_ms), self.spark)
+        old_clock = self.spans.notes(before=step).get("clock")
+        clock = max(old_clock or 0, spans.selectExpr("coalesce(max(end_ts), 0)").first()[0])
+        old_spans = old_alerts = None
+        if old_clock is not None:
+            # Alerts change for users with new events, and for those whose silence has just fallen due.
+            ended = f"end_ts BETWEEN {literal(old_clock - self.gap_ms)} AND {literal(clock - self.gap_ms)}"
+            due = self.endings.versions(before=step).where(ended)
+            old_spans = self._spans_of(spans.select("user_id").union(due.select("user_id")), step)
+            old_alerts = self._silences(old_spans, old_clock)
+            spans = materialize(merge_spans(spans.unionByName(old_spans), self.gap_ms))
+        concurrently(
+            self.spark,
+            lambda: _store_difference(self.spans, step, old_spans, spans, clock=clock),
+            lambda: _store_difference(self.endings, step, old_spans, spans),
+            lambda: _store_difference(self.alerts, step, old_alerts, self._silences(spans, clock)),
+        )
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _clock(self, before: int) -> int:
-        return self.spans.versions(before).selectExpr("coalesce(max(end_ts), 0)").first()[0]
+    def _spans_of(self, users: DataFrame, step: int) -> DataFrame:
+        users = materialize(users.distinct())
+        listed = [row.user_id for row in users.take(MAX_LISTED_USERS + 1)]
+
+        def of_those_users(spans: DataFrame) -> DataFrame:
+            if len(listed) > MAX_LISTED_USERS:
+                return spans.join(users, "user_id", "semi")
+            # Parquet skips pages by each equality, but by a long IN list only through its extremes.
+            return spans.where(" OR ".join(f"user_id = {literal(user)}" for user in listed) or "false")
+
+        return materialize(self.spans.read_some(step, of_those_users))
 
     def _silences(self, spans: DataFrame, clock: int) -> DataFrame:
         return spans.selectExpr(
