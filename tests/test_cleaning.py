@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from ebbwatch.jobs.cleaning import CleaningReport, clean_logs
 from ebbwatch.operators import cleaning, profiling
+from ebbwatch.plans import sql
+from ebbwatch.plans.features import build_user_features
+from ebbwatch.plans.streams import stream_hourly_activity
 from ebbwatch.runtime import small_table
 from ebbwatch.sources.catalog import Catalog
-from ebbwatch.sources.json_lines import parse_lines
+from ebbwatch.sources.json_lines import LineFormat, parse_lines
 from ebbwatch.sources.logs import read_lines, read_log
 from ebbwatch.sources.tables import read_table
-from tests.support import assert_same_table, event, log_of, rows
+from tests.support import assert_same_table, event, log_of, rows, run_sql
 
 # A made-up line, corrupted on purpose.
 CUT_OFF = '{"userId": "7", "ts": 40'
@@ -61,7 +66,7 @@ def test_json_logs_are_cleaned_quarantined_and_reported(spark, tmp_path):
 
 def test_unknown_fields_survive_and_tell_events_apart(spark, tmp_path):
     lines = [{"userId": "1", "geo.city": city, "tags": [1]} for city in ("Aville", "Btown", "Aville")]
-    logs = {"only": read_log(spark, write_lines(tmp_path / "log.json", *lines))}
+    logs = {"only": read_log(spark, write_lines(tmp_path / "log.json", *lines), fields=["geo.city", "tags"])}
     events, _ = clean_logs(logs, tmp_path / "out")
     assert rows(events, "`geo.city`", "tags") == [("Aville", "[1]"), ("Btown", "[1]")]
     assert cleaning.select_events(logs, ["user_id"]).count() == 2
@@ -69,12 +74,44 @@ def test_unknown_fields_survive_and_tell_events_apart(spark, tmp_path):
 
 def test_nested_unknown_fields_keep_their_text(spark, tmp_path):
     log = read_log(spark, write_lines(tmp_path / "log.json", {"userId": "1", "device": {"os": "six"}}))
-    assert json.loads(log.first().device) == {"os": "six"}
+    assert json.loads(json.loads(log.first().other_fields)["device"]) == {"os": "six"}
+
+
+def test_any_number_of_unnamed_fields_is_kept_and_tells_events_apart(spark, tmp_path):
+    many = {f"key {n}": str(n) for n in range(5000)}
+    alike = [{"userId": 1, "a": "x", "b": 2}, '{"b": 9, "c": null, "b": 2, "a": "\\u0078", "userId": "1"}']
+    lines = [{"userId": 1} | many, {"userId": 1}, *alike, {"userId": 1, "a": "y", "b": 2}]
+    events = cleaning.clean_events({"only": read_log(spark, write_lines(tmp_path / "log.json", *lines))})
+    kept = [json.loads(text or "{}") for _, text in rows(events, "line_no", "other_fields")]
+    assert kept == [many, {}, {"a": "x", "b": "2"}, {"a": "y", "b": "2"}]
+
+
+def test_a_log_in_files_with_differing_columns_loses_nothing(spark, awkward_dir, tmp_path):
+    whole, folder = pq.read_table(f"{awkward_dir}/listen_log.parquet"), tmp_path / "listen_log.parquet"
+    (tmp_path / "listen_sample.parquet").symlink_to(f"{awkward_dir}/listen_sample.parquet")
+    folder.mkdir()
+    early, late = whole.filter(whole["last_auth"].is_null()), whole.filter(whole["last_auth"].is_valid())
+    pq.write_table(early.drop_columns("last_auth"), folder / "1.parquet")
+    stream_hourly_activity(spark, tmp_path, output=tmp_path / "out")
+    pq.write_table(pa.concat_tables([late, early]), folder / "2.parquet")
+
+    assert_same_table(*(cleaning.clean_events(Catalog(spark, at).logs()) for at in (tmp_path, awkward_dir)))
+    streamed = stream_hourly_activity(spark, tmp_path, output=tmp_path / "out")
+    assert_same_table(streamed, run_sql(awkward_dir, sql.statement("stream_hourly_activity")))
+
+
+def test_a_map_column_counts_by_its_entries_in_any_order(spark, tmp_path):
+    tags = "map('a', 1, 'b', 2), map('b', 2, 'a', 1), map('a', 1, 'b', NULL), map(), NULL"
+    log = log_of(spark, [event("1", 0)]).selectExpr("*", f"explode(array({tags})) AS tags")
+    for name in ("listen_log", "listen_sample"):
+        log.selectExpr("*", "array(struct(tags)) AS nested").write.parquet(f"{tmp_path}/{name}.parquet")
+    assert build_user_features(spark, tmp_path).first().total_events == 4
 
 
 def test_a_field_named_like_a_column_is_kept_under_another_name(spark, tmp_path):
     line = {"userId": "1", "page": "Home", "Page": "x", "source": "web"}
-    events = cleaning.clean_events({"only": read_log(spark, write_lines(tmp_path / "log.json", line))})
+    log = read_log(spark, write_lines(tmp_path / "log.json", line), fields=["Page", "source"])
+    events = cleaning.clean_events({"only": log})
     assert rows(events, "page", "Page_", "source", "source_") == [("Home", "x", "only", "web")]
 
 
@@ -115,6 +152,7 @@ def test_cleaning_clean_events_changes_nothing(spark, awkward_dir):
         ('{"status": "OK", "length": "2.5"}', "length", 2.5),
     ],
 )
-def test_fields_are_typed_one_by_one(spark, line, column, expected):
-    parsed = parse_lines(small_table(spark, [{"line": line}], "line string")).first()
+@pytest.mark.parametrize("line_format", [LineFormat(), LineFormat(keep_others=True)])
+def test_fields_are_typed_one_by_one(spark, line_format, line, column, expected):
+    parsed = parse_lines(small_table(spark, [{"line": line}], "line string"), line_format).first()
     assert (parsed.parsed, parsed[column]) == (True, expected)

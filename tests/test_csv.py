@@ -11,8 +11,10 @@ from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from ebbwatch.jobs.batches import import_uploads
+from ebbwatch.operators.drift import drift_report
 from ebbwatch.plans.records import read_feature_files
 from ebbwatch.runtime import small_table
 from ebbwatch.schema import FEATURES, TABLE_SCHEMAS
@@ -98,5 +100,28 @@ def test_files_on_disk_are_read_by_header_name(spark, tmp_path):
     path.write_text('churn,remark,userId,total_events\r\n1,"two\nlines",007,12.0\r\n,x,NA,oops\r\n')
     columns = ("user_id", "total_events", "error_rate", "churn")
     expected = [("007", 12.0, None, 1), ("NA", None, None, None)]
-    assert rows(read_features(spark, path, FEATURES), *columns) == expected
+    assert rows(read_features(spark, path, FEATURES, multi_line=True), *columns) == expected
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_features(spark, path, FEATURES)
     assert rows(import_uploads(read_uploads(spark, path.parent), tmp_path / "out"), *columns) == expected
+
+
+def test_infinities_drift_alike_from_csv_and_from_parquet(spark, tmp_path):
+    cells = [*map(str, range(100, 140)), "inf", "-inf", "Infinity", "1e999"]
+    (tmp_path / "batch.csv").write_text("x,y\n" + "".join(f"{cell},NaN\n" for cell in cells))
+    pq.write_table(pa.table({"x": list(map(float, cells)), "y": [math.nan] * 44}), tmp_path / "batch.parquet")
+    baseline = spark.range(40).selectExpr("id AS x", "id AS y")
+    from_csv, from_parquet = (
+        drift_report(baseline, read_features(spark, tmp_path / name).selectExpr("1L AS batch_id", "*"))
+        for name in ("batch.csv", "batch.parquet")
+    )
+    assert_same_table(from_csv, from_parquet)
+    assert rows(from_csv, "method", "drifted") == [("exact", True), ("incomplete", False)]
+
+
+def test_one_large_file_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "big.csv").write_text("userId,x\n" + "".join(f'"u,{n}",{n}\n' for n in range(5000)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    table = read_features(session, tmp_path / "big.csv")
+    assert len(table.inputFiles()) >= 4 and rows(table, "x") == [(n,) for n in range(5000)]

@@ -9,13 +9,15 @@ from pathlib import Path
 import pytest
 
 from ebbwatch.functions.time import DAY_MS
-from ebbwatch.jobs.deliveries import merge_deliveries
+from ebbwatch.jobs.cleaning import clean_logs, event_table
+from ebbwatch.jobs.deliveries import DeliveryLog, merge_deliveries
 from ebbwatch.jobs.features import refresh_features
 from ebbwatch.operators.cleaning import clean_events
 from ebbwatch.operators.features import features_at
 from ebbwatch.runtime import small_table
 from ebbwatch.schema import FEATURES, JSON_FIELDS, TABLE_SCHEMAS
 from ebbwatch.sources.event_table import EventTable
+from ebbwatch.sources.logs import read_log
 from tests.support import assert_same_table, event, log_of, rows, stopping_before
 
 STORED = [event("a", 0, page="NextSong", song="A", session_id=1), event("b", 5 * DAY_MS), event("b", None)]
@@ -77,6 +79,31 @@ def test_a_stopped_merge_can_be_run_again_even_with_other_files(spark, table):
     assert rows(record.merged_files(), *FILE_COLUMNS) == FILES
 
 
+def test_the_later_part_of_a_delivery_is_merged_too(spark, table):
+    whole = delivery(spark, 2, SECOND)
+    for part in ("line_id = 20", "line_id > 20", "line_id > 20"):
+        record = merge_deliveries(whole.where(part), table)
+    assert rows(record.merged_files(), *FILE_COLUMNS) == [("2.jsonl", 1, 0, 0), ("2.jsonl", 2, 0, 0)]
+
+
+def test_deliveries_are_parsed_as_the_log_was_and_merged_files_stay_closed(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    line = {"userId": 1, "ts": 1_740_000_000, "method": "GET", "zone": {"id": 4}}
+    (landing / "day 1.json").write_text(json.dumps(line))
+    clean_logs({"log": read_log(spark, landing, "json", time_unit="s", fields=["method"])}, tmp_path)
+    table = event_table(spark, tmp_path)
+    record = DeliveryLog(table)
+    merge_deliveries(record.new_lines(landing), table)
+    assert table.read().count() == 1 and record.new_lines(landing).isEmpty()
+
+    (landing / "day [2] 100%.json").write_text(json.dumps(line | {"zone": {"id": 5}}))
+    lines = record.new_lines(landing)
+    assert len([file for file in lines.inputFiles() if "/landing/" in file]) == 1
+    merge_deliveries(lines, table)
+    assert rows(table.read(), "ts", "method") == [(1_740_000_000_000, "GET")] * 2
+
+
 def test_refreshing_equals_a_rebuild_despite_stops_and_repeats(spark, table, tmp_path):
     path = tmp_path / "features"
     refresh_features(table, path)

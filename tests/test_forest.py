@@ -11,20 +11,24 @@ from ebbwatch.config import ForestSettings
 from ebbwatch.functions.numbers import as_doubles
 from ebbwatch.models import forest as forest_module
 from ebbwatch.models.explanation import stored_importances
-from ebbwatch.models.forest import Forest
+from ebbwatch.models.forest import Forest, load_in_turn
 from ebbwatch.models.registry import ModelRegistry
-from ebbwatch.models.training import TrainingSet, fit_model
-from ebbwatch.plans import inputs, scoring
-from ebbwatch.schema import FEATURES
+from ebbwatch.models.training import TrainingSet, fit_forest, fit_model
+from ebbwatch.models.what_if import SLIDERS, Slider, what_if_curves
+from ebbwatch.plans import inputs, monitoring, scoring, sql
+from ebbwatch.schema import FEATURE_TABLE, FEATURES
 from tests.support import (
+    assert_same_table,
     by_key,
     feature_table,
     learnable_records,
     pairwise_auc,
     record,
     rows,
+    run_sql,
     stopping_before,
     stump,
+    write_parquet,
 )
 
 SMALL = ForestSettings(n_estimators=12, max_depth=4)
@@ -142,7 +146,60 @@ def test_inputs_need_not_be_numbered_without_gaps(spark):
     assert feature_table(spark, [record("a", active_days=2)]).select(forest.probability()).first()[0] == 0.75
 
 
-def test_an_oversized_forest_is_not_sent_to_the_executors(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(forest_module, "MAX_NODES", 10)
-    with pytest.raises(ValueError, match="nodes"):
-        inputs.open_folder(spark, awkward_dir).live_model()
+def test_a_forest_of_several_groups_of_trees_answers_as_one(spark, awkward_dir, monkeypatch):
+    data = inputs.open_folder(spark, awkward_dir)
+
+    def answers() -> np.ndarray:
+        forest = data.live_model()
+        records = data.baseline().orderBy("user_id").selectExpr(f"{as_doubles(forest.features)} AS own")
+        walks = forest.contributions("own"), forest.substitution_effects("own", "reverse(own)")
+        return np.array(records.select(*walks).collect())
+
+    as_one = answers()
+    monkeypatch.setattr(forest_module, "GROUP_NODES", len(data.live_model().nodes) // 3)
+    assert len(data.live_model().tree_groups) > 1 and len(list(load_in_turn(*data.model_tables()))) > 1
+    assert answers() == pytest.approx(as_one)
+    expected = run_sql(awkward_dir, sql.statement("compare_stored_models"))
+    assert_same_table(monitoring.compare_stored_models(spark, awkward_dir), expected)
+
+
+def test_the_seed_fixes_the_forest_whatever_the_files_and_cores(spark, tmp_path, monkeypatch):
+    many = learnable_records(12_000)
+    write_parquet(tmp_path / "one" / "all.parquet", many, FEATURE_TABLE)
+    for part in range(3):
+        write_parquet(tmp_path / "three" / f"{part}.parquet", many[::-1][part::3], FEATURE_TABLE)
+    from_one = fit_forest(spark.read.parquet(str(tmp_path / "one")), SMALL)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    from_three = fit_forest(session.read.parquet(str(tmp_path / "three")), SMALL)
+    assert from_three.scaler == from_one.scaler and from_three.nodes.equals(from_one.nodes)
+
+
+def test_a_forest_cut_back_equals_a_shallow_fit(spark, records, fitted):
+    shallow = fit_forest(records, replace(SMALL, max_depth=2))
+    both = records.select(fitted.to_forest(spark).cut_back(2).probability(), shallow.probability()).collect()
+    assert [row[0] for row in both] == pytest.approx([row[1] for row in both], abs=1e-12)
+
+
+def test_what_if_curves_equal_scoring_every_value(spark, awkward_dir):
+    data = inputs.open_folder(spark, awkward_dir)
+    forest, curves = data.live_model(), scoring.what_if_curves(spark, awkward_dir).toPandas()
+    values = data.baseline().toPandas()[list(forest.features)].to_numpy(float)
+    assert curves.groupby("feature").size().to_dict() == {f: len(s.values()) for f, s in SLIDERS.items()}
+    for point in curves[(curves.step_no < 12) | (curves.step_no % 97 == 0)].itertuples():
+        changed = values.copy()
+        changed[:, forest.features.index(point.feature)] = point.value
+        probabilities = walk_node_by_node(forest, changed)
+        assert point.value == SLIDERS[point.feature].values()[point.step_no]
+        assert point.mean_prob == pytest.approx(probabilities.mean())
+        assert point.churned_users == (probabilities.round(9) >= 0.5).sum()
+
+
+def test_a_what_if_value_on_a_cut_goes_left_and_one_half_is_churned(spark):
+    sliders = {"error_rate": Slider(1, per_unit=4), "is_paid": Slider(1)}
+    curves = what_if_curves(feature_table(spark, [record("a")]), stump("error_rate", 0.25, 0.2, 0.5), sliders)
+    assert rows(curves, "feature", "value", "churned_users") == [
+        *(("error_rate", step / 4, int(step > 1)) for step in range(5)),
+        *(("is_paid", value, 0) for value in (0, 1)),
+    ]

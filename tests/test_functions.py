@@ -82,7 +82,7 @@ def test_weeks_run_from_monday_to_sunday(spark):
 def test_fingerprints_tell_where_a_null_is(spark):
     pairs = [(None, "a"), ("a", None), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc"), (None, None)]
     table = small_table(spark, [{"a": a, "b": b} for a, b in pairs], "a string, b string")
-    assert table.select(*named(**fingerprint(["a", "b"]))).distinct().count() == len(pairs)
+    assert table.select(*named(**fingerprint(table, ["a", "b"]))).distinct().count() == len(pairs)
 
 
 def is_one_object(line: str) -> bool:

@@ -16,7 +16,7 @@ from ebbwatch.runtime import map_concurrently
 from ebbwatch.schema import FEATURE_TABLE, TABLE_SCHEMAS
 from ebbwatch.sources.catalog import Catalog
 from ebbwatch.sources.csv_files import write_csv
-from ebbwatch.sources.tables import write_table
+from ebbwatch.sources.tables import is_finished, read_table, write_table
 from ebbwatch.streaming.retraining import ContinuousRetraining
 from tests.support import (
     by_key,
@@ -102,6 +102,15 @@ def test_stable_unlabelled_and_drifted_batches(spark, monitor):
     assert (monitor.registry.versions(), monitor.registry.live().run_id) == ([1, 2], 2)
     assert spark.read.parquet(monitor.report_path).count() == 3 * 23
     assert monitor.check(feature_table(spark, batches)) == []
+    assert not is_finished(spark, monitor.late_path)
+
+
+def test_records_that_come_after_their_batch_was_decided_are_kept_and_reported(spark, monitor, caplog):
+    monitor.check(feature_table(spark, [values | {"batch_id": 1} for values in BASELINE]))
+    for user in ("late", "late", "later"):
+        assert monitor.check(feature_table(spark, [record(user, batch_id=1)])) == []
+    assert rows(read_table(spark, monitor.late_path), "batch_id", "user_id") == [(1, "late"), (1, "later")]
+    assert "batch 1 was decided without" in caplog.text
 
 
 @pytest.mark.parametrize(

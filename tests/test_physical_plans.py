@@ -8,11 +8,13 @@ import pytest
 
 from ebbwatch.functions.time import DAY_MS
 from ebbwatch.models.scoring import request_probabilities
-from ebbwatch.operators import cleaning, drift, evaluation, features
+from ebbwatch.operators import cleaning, drift, evaluation, features, history
+from ebbwatch.runtime import materialize
 from ebbwatch.sources.catalog import Catalog
 from ebbwatch.sources.event_table import EventTable
-from ebbwatch.sources.json_lines import parse_lines
-from tests.support import event, log_of, stump
+from ebbwatch.sources.json_lines import LineFormat, parse_lines
+from ebbwatch.sources.logs import read_lines
+from tests.support import assert_same_table, event, log_of, stump
 
 
 @pytest.fixture
@@ -58,6 +60,25 @@ def test_json_is_parsed_once_whatever_filters_follow(plan_of, catalog):
         assert plan.count("from_json(") == 1 and not shuffles(plan)
 
 
+def test_raw_lines_are_parsed_once_and_not_shuffled_even_with_broadcasts_off(spark, plan_of, tmp_path):
+    (tmp_path / "log.json").write_text("{}")
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(parse_lines(read_lines(session, tmp_path), LineFormat(fields=["a"], keep_others=True)))
+    assert plan.count("from_json(") == 1 and not shuffles(plan)
+
+
+def test_redoing_some_weeks_bounds_the_scan_and_gives_the_same_rows(plan_of, catalog):
+    events = materialize(cleaning.clean_events(catalog.logs()))
+    weekly = materialize(history.weekly_features(events))
+    ends = sorted({row.snapshot_ts for row in weekly.collect()})
+    assert f"LessThanOrEqual(ts,{ends[1]})" in plan_of(history.features_of_weeks(events, ends[:2]))
+    for some in ([ends[1], ends[-2], ends[-1]], ends[-1:]):
+        assert_same_table(history.features_of_weeks(events, some), weekly[weekly.snapshot_ts.isin(some)])
+    with pytest.raises(ValueError, match="no week"):
+        history.features_of_weeks(events, [ends[1] + 1])
+
+
 def test_values_are_ranked_only_inside_slices(plan_of, catalog):
     report = drift.drift_report(catalog.table("baseline_features"), catalog.table("fresh_features"))
     for table in (report, evaluation.roc_curve(catalog.table("holdout_scores"), ["run_id"])):

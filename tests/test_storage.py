@@ -12,9 +12,10 @@ from ebbwatch.jobs.batches import upsert_batches, validate_batches
 from ebbwatch.operators.features import add_tallies
 from ebbwatch.operators.records import latest_records
 from ebbwatch.runtime import concurrently, materialize, scratch_scope, shared_folder, small_table
+from ebbwatch.sources import storage
 from ebbwatch.sources.csv_files import write_csv
 from ebbwatch.sources.incremental import KeyedTable, MergedTable, StepTable
-from ebbwatch.sources.tables import UnfinishedTableError, read_table, write_table
+from ebbwatch.sources.tables import UnfinishedTableError, read_table, write_partitions, write_table
 from tests.support import feature_table, record, rows, stopping_before
 
 
@@ -42,16 +43,16 @@ def test_a_stopped_step_is_invisible_and_its_retry_replaces_it(spark, tmp_path):
 
 
 def test_sums_survive_compaction_and_replay(spark, tmp_path):
-    table = MergedTable(spark, tmp_path, add_tallies, block_size=2)
-    for step in (0, 1, 1, 2, 2, 3):
+    table = MergedTable(spark, tmp_path, add_tallies, fan_in=2)
+    for step in (0, 1, 1, 2, 2, 3, 3, 4):
         table.upsert(step, pairs(spark, a=1, **{f"only_{step}": step}))
-    assert rows(table.read()) == [("a", 4), *((f"only_{step}", step) for step in range(4))]
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"step=2", "step=3"}
+    assert rows(table.read()) == [("a", 5), *((f"only_{step}", step) for step in range(5))]
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"step=3", "step=4"}
 
 
-@pytest.mark.parametrize("block_size", [2, 32])
-def test_the_latest_version_of_a_key_wins_and_deletions_hold(spark, tmp_path, block_size):
-    table = KeyedTable(spark, tmp_path, ["user_id"], block_size)
+@pytest.mark.parametrize("fan_in", [2, 32])
+def test_the_latest_version_of_a_key_wins_and_deletions_hold(spark, tmp_path, fan_in):
+    table = KeyedTable(spark, tmp_path, ["user_id"], fan_in)
     table.upsert(0, pairs(spark, a=1, b=1, c=1))
     table.upsert(1, pairs(spark, a=2), replacing=pairs(spark, a=1, b=1))
     table.upsert(2, pairs(spark, d=3), replacing=pairs(spark, c=1))
@@ -59,6 +60,37 @@ def test_the_latest_version_of_a_key_wins_and_deletions_hold(spark, tmp_path, bl
     table.upsert(3, pairs(spark, b=4))
     assert rows(table.read()) == [("a", 2), ("b", 4), ("d", 3)]
     assert rows(table.read(before=2)) == [("a", 2), ("c", 1)]
+    table.upsert(4, pairs(spark), replacing=pairs(spark, a=2))
+    table.upsert(5, pairs(spark, e=5))
+    assert rows(table.read()) == [("b", 4), ("d", 3), ("e", 5)]
+
+
+def test_packed_steps_are_read_from_few_folders_without_listing(spark, tmp_path, monkeypatch):
+    table = StepTable(spark, tmp_path, partition_by=["n"])
+    for step in (0, 1, 2, 3, 3, 4, 5, 6):
+        table.write(step, pairs(spark, a=step % 2))
+        table.pack(step, fan_in=2)
+    expected = sorted(("a", step % 2, step) for step in range(7))
+    with monkeypatch.context() as patched:
+        patched.delattr(storage, "subfolders_holding")
+        assert (table.steps(), rows(table.scan())) == (list(range(7)), expected)
+        assert len({Path(file).parents[1] for file in table.read().inputFiles()}) == 3
+    storage.write_text(spark, tmp_path / "_packs.json", "[3, ")
+    assert rows(table.scan()) == expected
+
+
+def test_a_partitioned_output_can_be_read_back(spark, tmp_path):
+    write_partitions(pairs(spark, a=1, b=2), tmp_path, by=["n"])
+    write_partitions(pairs(spark, c=2), tmp_path, by=["n"])
+    assert rows(read_table(spark, tmp_path)) == [("a", 1), ("c", 2)]
+
+
+def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    skewed = session.range(0, 300_000, 1, 8).selectExpr("xxhash64(id) AS x", "int(id % 100 = 0) AS n")
+    StepTable(session, tmp_path, partition_by=["n"]).append(skewed)
+    assert len(list((tmp_path / "step=0" / "n=0").glob("*.parquet"))) >= 4
 
 
 def test_upserts_apply_whole_batches_and_can_be_repeated(spark, tmp_path):

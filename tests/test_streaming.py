@@ -12,12 +12,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from ebbwatch.functions.time import DAY_MS, MINUTE_MS
+from ebbwatch.jobs.scoring import answer_record_files
 from ebbwatch.plans import all_plans, sql
+from ebbwatch.runtime import materialize
 from ebbwatch.schema import TABLE_SCHEMAS
+from ebbwatch.sources import storage
 from ebbwatch.sources.catalog import Catalog
+from ebbwatch.sources.record_files import arriving_records, read_records
+from ebbwatch.streaming import spans
 from ebbwatch.streaming.base import StreamJob
 from ebbwatch.streaming.deliveries import DeliveryCleaner, arriving_lines
-from ebbwatch.streaming.serving import RequestScorer
+from ebbwatch.streaming.serving import RecordScorer, RequestScorer
 from ebbwatch.streaming.spans import ListeningSessionStream, SilenceAlertStream
 from tests.support import (
     LOG_SCHEMA,
@@ -78,7 +83,7 @@ def run_in_pieces(session, name: str, source: Path, folder: Path):
 def piecewise(session, awkward_dir, tmp_path_factory):
     """The outcome of ``run_in_pieces`` for every stream. The crash hits a step that compacts."""
     crashes = [f"{written_last}/step=2" for _, written_last in STREAMS.values()]
-    with mock.patch.object(StreamJob, "block_size", 2), interrupting(*crashes), ThreadPoolExecutor() as pool:
+    with mock.patch.object(StreamJob, "fan_in", 2), interrupting(*crashes), ThreadPoolExecutor() as pool:
         return {
             name: pool.submit(run_in_pieces, session, name, Path(awkward_dir), tmp_path_factory.mktemp(name))
             for name in STREAMS
@@ -123,6 +128,62 @@ def test_a_late_event_joins_two_sessions(session, tmp_path):
     assert session.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+@pytest.mark.parametrize("stream", [ListeningSessionStream, SilenceAlertStream])
+def test_a_micro_batch_reads_little_of_a_long_history(spark, tmp_path, monkeypatch, stream):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(StreamJob, "fan_in", 3)
+    job, scanned = stream(session, tmp_path), []
+
+    def events(ids: range):
+        return session.range(ids.start, ids.stop).selectExpr(
+            "string(id) AS user_id", f"id * {MINUTE_MS} AS ts", "'Home' AS page", "0D AS length"
+        )
+
+    def counting_rows(table, *spark):
+        query = table.select("*")._jdf.queryExecution()
+        query.toRdd().count()
+        leaves = query.executedPlan().collectLeaves()
+        scanned[-1] += sum(leaves.apply(n).longMetric("numOutputRows").value() for n in range(leaves.size()))
+        return materialize(table, *spark)
+
+    history = 400_000
+    job.store(events(range(history)), 0)
+    monkeypatch.setattr(spans, "materialize", counting_rows)
+    monkeypatch.delattr(storage, "subfolders_holding")
+    for step in range(1, 7):
+        scanned.append(0)
+        very_late = events(range(step, step + 1))
+        job.store(events(range(history + 10 * step, history + 10 * step + 10)).union(very_late), step)
+    assert 0 < max(scanned) < history / 3
+    assert len({Path(file).parent for file in job.result().inputFiles()}) == 3
+
+
+def test_plain_records_get_the_same_answers_in_batch_and_as_a_stream(session, tmp_path):
+    landing, forest = tmp_path / "landing", stump("is_paid", 0, 0.25, 0.5, run_id=1)
+    landing.mkdir()
+    # Made-up records; the cut-off line is deliberate.
+    (landing / "1.jsonl").write_text('{"is_paid": 1}\r\n{"is_paid": \n \n\n{"is_paid": 1}\n')
+    job = RecordScorer(session, tmp_path / "stream", forest)
+    job.catch_up(arriving_records(session, landing))
+    (landing / "2.jsonl").write_text(' {"other": 1}')
+    with interrupting("scores/step=1"), expect_stop():
+        job.catch_up(arriving_records(session, landing))
+    streamed = job.catch_up(arriving_records(session, landing))
+
+    at_once = answer_record_files(read_records(session, landing), forest, tmp_path / "batch")
+    assert_same_table(streamed, at_once)
+    assert rows(streamed, "record", "n_defaulted", "churn_prob", "churn_pred", "verdict") == [
+        (' {"other": 1}', 23, 0.25, 0, "retained"),
+        ('{"is_paid": ', None, None, None, None),
+        *[('{"is_paid": 1}', 22, 0.5, 0, "churned")] * 2,
+    ]
+    for mode in ("batch", "stream"):
+        responses = session.read.json(str(tmp_path / mode / "responses")).collect()
+        assert sorted(Path(row.file_name).name for row in responses) == ["1.jsonl", "1.jsonl", "2.jsonl"]
+
+
 def test_a_restart_serves_the_new_model_and_keeps_earlier_answers(session, tmp_path):
     class KilledAfterAnswering(RequestScorer):
         def store(self, batch, step):
