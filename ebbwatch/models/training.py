@@ -27,7 +27,7 @@ from ebbwatch.sources import storage
 # A partition caches a bootstrap count per row and tree, so large tables get one per this many rows.
 PARTITION_ROWS = 250_000
 
-# Class weights are multiples of this, so that their sums are exact in whatever order tasks report.
+_SCALING_DIGITS = 10
 _WEIGHT_STEP = 2.0**-16
 
 
@@ -69,7 +69,7 @@ class TrainingSet:
     def from_moments(cls, records: DataFrame, features: Sequence[str], moments: pd.DataFrame) -> TrainingSet:
         """The same without a pass over the records, from their ``feature_moments`` by label."""
         sizes = moments[moments.churn.isin([0, 1]) & (moments.input_no == 0)].groupby("churn").n_rows.sum()
-        balanced = (sizes.sum() / (len(sizes) * sizes) / _WEIGHT_STEP).round() * _WEIGHT_STEP
+        balanced = sizes.sum() / (len(sizes) * sizes)
         return cls(records, Scaler.from_moments(moments, features), balanced.to_dict(), int(sizes.sum()))
 
     @property
@@ -87,6 +87,14 @@ class TrainingSet:
         """The same records with fewer inputs."""
         return replace(self, scaler=self.scaler.restricted_to(features))
 
+    def without_noise(self) -> TrainingSet:
+        """The same with rounded scaling, and with weights whose sums are exact in any order.
+
+        A split can turn on the last bit of either, which would let the order of summation change a tree.
+        """
+        weights = {label: round(each / _WEIGHT_STEP) * _WEIGHT_STEP for label, each in self.weights.items()}
+        return replace(self, scaler=self.scaler.rounded(_SCALING_DIGITS), weights=weights)
+
     def vectors(self, settings: ForestSettings = ForestSettings()) -> DataFrame:
         """The rows as ``features``, ``label`` and ``weight``.
 
@@ -151,6 +159,7 @@ def fit_model(training: TrainingSet, settings: ForestSettings = ForestSettings()
     """
     if not training.has_both_classes:
         return FittedModel(training.scaler, None)
+    training = training.without_noise()
     shape = {
         "maxDepth": settings.max_depth,
         "minInstancesPerNode": settings.min_samples_leaf,

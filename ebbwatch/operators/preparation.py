@@ -51,14 +51,14 @@ def feature_moments(records: DataFrame, by: Sequence[str], features: Sequence[st
 
 
 def _pooled_scaling(groups: pd.DataFrame) -> tuple[float, float]:
-    """Mean and scale of one feature, to ten digits so that the order of summation does not show."""
+    """Mean and scale of one feature over several groups."""
     groups = groups[groups.n > 0]
     if groups.empty or groups.low.min() == groups.high.max():
         return float(max(groups.high, default=0)), 1.0
     with np.errstate(all="ignore"):
         mean = np.average(groups.centre, weights=groups.n)
         scale = np.sqrt(np.average(groups.variance + (groups.centre - mean) ** 2, weights=groups.n))
-    return float(f"{mean:.10g}"), float(f"{scale:.10g}")
+    return float(mean), float(scale)
 
 
 @dataclass(frozen=True)
@@ -92,6 +92,11 @@ class Scaler:
         """The same scaling for fewer inputs, which keep their order."""
         return Scaler(*zip(*(entry for entry in self._inputs() if entry[0] in features)))
 
+    def rounded(self, digits: int) -> Scaler:
+        """The same scaling to so many significant digits."""
+        means, scales = (tuple(float(f"{x:.{digits}g}") for x in part) for part in (self.means, self.scales))
+        return Scaler(self.features, means, scales)
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The form that ``from_rows`` reads."""
         rows = [
