@@ -83,9 +83,9 @@ def metrics_by_plan(forest: Forest, batches: DataFrame) -> DataFrame:
     groups = ["batch_id", "is_paid"]
     percents = ", ".join(str(round(100 * t)) for t in (EVALUATION_THRESHOLD, SERVING_THRESHOLD))
     scores = with_rounded_scores(usable_records(batches), forest, [*groups, "churn"])
-    ranked = evaluation.rank_scores(scores, groups)
-    both = ranked.selectExpr("*", f"explode(array({percents})) AS threshold_pct")
-    metrics = evaluation.metrics_of_ranked(both, [*groups, "threshold_pct"], "threshold_pct / 100D")
+    counts = evaluation.score_counts(scores, groups)
+    both = counts.selectExpr("*", f"explode(array({percents})) AS threshold_pct")
+    metrics = evaluation.metrics_of_counts(both, [*groups, "threshold_pct"], "threshold_pct / 100D")
     return metrics.selectExpr(
         *groups,
         "threshold_pct",

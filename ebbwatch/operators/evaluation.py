@@ -12,14 +12,10 @@ from pyspark.sql import Column, DataFrame
 
 from ebbwatch.functions.numbers import ratio_or_zero
 from ebbwatch.functions.sql import literal, named
+from ebbwatch.operators.auc import auc_of_counts
 from ebbwatch.operators.ordered import running_totals, with_positions
 from ebbwatch.schema import METRICS
 
-# Pairs are counted in decimals: their number outgrows a long, and equal AUCs must compare equal.
-ROC_AUC = """try_divide(
-    double(sum(CAST(pos AS decimal(19, 0)) * (2 * neg_upto - neg)) FILTER (WHERE pos > 0)),
-    2D * sum(pos) * sum(neg))"""
-
 _CLASS_COUNTS = {"churners": "count_if(churn = 1)", "retained": "count_if(churn = 0)"}
 
 
@@ -27,13 +23,17 @@ def _scored(scores: DataFrame) -> DataFrame:
     return scores.where("churn_prob IS NOT NULL")
 
 
+def _outcomes(predicts_churn: str) -> dict[str, str]:
+    return {
+        "tp": f"if({predicts_churn}, churners, 0)",
+        "fp": f"if({predicts_churn}, retained, 0)",
+        "fn": f"if({predicts_churn}, 0, churners)",
+        "tn": f"if({predicts_churn}, 0, retained)",
+    }
+
+
 def _confusion(predicts_churn: str) -> list[Column]:
-    return named(
-        tp=f"sum(if({predicts_churn}, churners, 0))",
-        fp=f"sum(if({predicts_churn}, retained, 0))",
-        fn=f"sum(if({predicts_churn}, 0, churners))",
-        tn=f"sum(if({predicts_churn}, 0, retained))",
-    )
+    return named(**{name: f"sum({users})" for name, users in _outcomes(predicts_churn).items()})
 
 
 def _ratios() -> list[Column]:
@@ -59,36 +59,32 @@ def rank_scores(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     return rank_counts(score_counts(scores, groups), groups)
 
 
-def auc_of_ranked(ranked: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """``n_rows`` and ``roc_auc`` per group of ranked scores."""
-    return ranked.groupBy(*groups).agg(*named(n_rows="sum(pos + neg)", roc_auc=ROC_AUC))
-
-
 def roc_auc(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The exact share of (churned, retained) pairs in the right order, ties counting half.
 
     It is null for a group with one class.
     """
-    return auc_of_ranked(rank_scores(scores, groups), groups)
+    return auc_of_counts(score_counts(scores, groups), groups, n_rows="churners + retained")
 
 
-def metrics_of_ranked(ranked: DataFrame, groups: Sequence[str], threshold: str) -> DataFrame:
-    """Confusion counts and the five metrics per group. ``threshold`` is a SQL expression."""
-    counts = ranked.groupBy(*groups).agg(*_confusion(f"churn_prob > {threshold}"), *named(auc=ROC_AUC))
+def metrics_of_counts(counts: DataFrame, groups: Sequence[str], threshold: str) -> DataFrame:
+    """Confusion counts and the five metrics from ``score_counts``. ``threshold`` is a SQL expression."""
+    outcomes = _outcomes(f"churn_prob > {threshold}")
+    totals = auc_of_counts(counts, groups, **outcomes)
     accuracy = named(accuracy="(tp + tn) / (tp + fp + fn + tn)")
-    return counts.select("*", *accuracy, *_ratios(), *named(roc_auc="auc")).drop("auc")
+    return totals.select(*groups, *outcomes, *accuracy, *_ratios(), "roc_auc")
 
 
 def classification_metrics(scores: DataFrame, groups: Sequence[str], threshold: float) -> DataFrame:
     """Confusion counts and the five metrics per group, at one threshold."""
-    return metrics_of_ranked(rank_scores(scores, groups), groups, literal(float(threshold)))
+    return metrics_of_counts(score_counts(scores, groups), groups, literal(float(threshold)))
 
 
 def fold_metrics(scores: DataFrame, runs: DataFrame) -> DataFrame:
     """The metrics of every fold of the given runs, each at its run's own ``threshold``."""
     groups = ["run_id", "fold"]
-    ranked = rank_scores(scores, groups).join(runs.select("run_id", "threshold"), "run_id")
-    return metrics_of_ranked(ranked, groups, "threshold")
+    counts = score_counts(scores, groups).join(runs.select("run_id", "threshold"), "run_id")
+    return metrics_of_counts(counts, groups, "threshold")
 
 
 def summarize_folds(metrics: DataFrame, groups: Sequence[str]) -> DataFrame:
