@@ -25,7 +25,9 @@ def aucs_on(records: DataFrame, *forests: Forest) -> list[float | None]:
     return [aucs.get(number) for number in range(len(forests))]
 
 
-def compare_on_batches(lots: Iterable[Sequence[Forest]], baseline: DataFrame, batches: DataFrame) -> DataFrame:
+def compare_on_batches(
+    lots: Iterable[Sequence[Forest]], baseline: DataFrame, batches: DataFrame
+) -> DataFrame:
     """The ROC-AUC of every forest on the baseline plus each batch, marking the ``best`` per batch.
 
     The baseline is scored and ranked once per forest. Its own pairs count for every batch, and a

@@ -28,6 +28,14 @@ BEYOND_FIVE_PERCENT_LIMIT = (
 # Features that are summed up from events are compared to this many decimals.
 NOISE_DECIMALS = 6
 
+# The larger gap between two distribution functions, at a value or just below it.
+_GAP = """try_divide(
+    greatest(
+        abs(double(old_upto) * new_total - double(new_upto) * old_total),
+        abs(double(old_below) * new_total - double(new_below) * old_total)),
+    double(old_total) * new_total)"""
+_CHUNK_VALUES = 128
+
 STABILITY_BINS = 10
 _SMALLEST_SHARE = 0.0001
 
@@ -53,12 +61,46 @@ def distribution_gaps(
         "new": f"if(NOT is_baseline AND {has_value}, n, 0)",
     }
     ranked = running_totals(counts, by, ["value"], amounts, within={"new": sample_keys})
-    at, below = (
-        f"abs(double(old_{part}) * new_total - double(new_{part}) * old_total)"
-        for part in ("upto", "below")
+    return ranked.selectExpr("*", f"if(is_baseline, NULL, {_GAP}) AS gap")
+
+
+def cumulative_chunks(baseline_counts: DataFrame) -> DataFrame:
+    """Rank a baseline's ``value_counts`` once, for samples that keep arriving.
+
+    A row holds the ``steps`` of some consecutive values of a feature, and the count of all ``before`` them.
+    """
+    values = baseline_counts.where("value IS NOT NULL AND NOT isnan(value)")
+    return (
+        running_totals(values, ["input_no"], ["value"], {"old": "n", "place": "1L"})
+        .groupBy("input_no", *named(chunk=f"place_below DIV {_CHUNK_VALUES}"))
+        .agg(
+            *named(
+                lowest="min(value)",
+                before="min(old_below)",
+                old_total="max(old_total)",
+                steps="collect_list(struct(value, n))",
+            )
+        )
+    )
+
+
+def gaps_to_chunks(chunks: DataFrame, samples: DataFrame, sample_keys: Sequence[str]) -> DataFrame:
+    """The samples' rows of ``distribution_gaps``. Of the baseline only a value per chunk is ranked."""
+    marks = chunks.selectExpr("input_no", "lowest AS value")
+    amounts = {"new": "if(value IS NULL OR isnan(value), 0, coalesce(n, 0))", "mark": "int(n IS NULL)"}
+    both = samples.unionByName(marks, allowMissingColumns=True)
+
+    def baseline_count(test: str) -> str:
+        return f"aggregate(steps, before, (total, step) -> total + if(step.value {test} value, step.n, 0))"
+
+    return (
+        running_totals(both, ["input_no"], ["value"], amounts, within={"new": sample_keys})
+        .where("n IS NOT NULL")
+        .withColumn("chunk", F.expr("greatest(mark_upto - 1, 0)"))
+        .join(chunks, ["input_no", "chunk"], "left")
+        .select("*", *named(old_below=baseline_count("<"), old_upto=baseline_count("<=")))
+        .withColumn("gap", F.expr(_GAP))
     )
-    gap = f"try_divide(greatest({at}, {below}), double(old_total) * new_total)"
-    return ranked.selectExpr("*", f"if(is_baseline, NULL, {gap}) AS gap")
 
 
 def drift_report(
@@ -179,15 +221,15 @@ def serving_skew(baseline: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def daily_verdicts(baseline_counts: DataFrame, sent_counts: DataFrame, feature_limit: int) -> DataFrame:
+def daily_verdicts(baseline_chunks: DataFrame, sent_counts: DataFrame, feature_limit: int) -> DataFrame:
     """Per ``request_date``, how many features' sent values pass the large-sample 5% limit.
 
-    Both inputs are ``value_counts``; a null value stands for requests that omit the feature.
+    The inputs are ``cumulative_chunks`` and ``value_counts``, in which a null value stands for requests
+    that omit the feature.
     """
     drifted = f"count_if({BEYOND_FIVE_PERCENT_LIMIT})"
     return (
-        distribution_gaps(baseline_counts, sent_counts, ["input_no"], ["request_date"])
-        .where("NOT is_baseline")
+        gaps_to_chunks(baseline_chunks, sent_counts, ["request_date"])
         .groupBy("request_date", "input_no")
         .agg(*named(requests="sum(n)", n_old="max(old_total)", n_new="sum(new)", ks_d="max(gap)"))
         .groupBy("request_date")

@@ -109,7 +109,8 @@ class ScoreMonitor(StreamJob):
 class RequestDriftMonitor(StreamJob):
     """Keeps, per day, the verdict on whether the values sent have drifted from the baseline.
 
-    The counts of sent values are stored, and a micro-batch tests only the days it touches.
+    The baseline is ranked once per start. The counts of sent values are stored, and a micro-batch tests
+    only the days it touches.
     """
 
     def __init__(
@@ -134,9 +135,9 @@ class RequestDriftMonitor(StreamJob):
         return first_arrivals(valid, ["request_id"])
 
     def store(self, batch: DataFrame, step: int) -> None:
-        baseline_counts, arrived = concurrently(
+        baseline, arrived = concurrently(
             self.spark,
-            lambda: self._baseline_counts,
+            lambda: self._ranked_baseline,
             lambda: materialize(value_counts(batch, ["request_date"]), self.spark),
         )
         days, _ = concurrently(
@@ -146,11 +147,11 @@ class RequestDriftMonitor(StreamJob):
         )
         sent = self.sent.read(before=step + 1)
         touched = sent.where(sent.request_date.isin([day.request_date for day in days]))
-        self.days.upsert(step, drift.daily_verdicts(baseline_counts, touched, self.feature_limit))
+        self.days.upsert(step, drift.daily_verdicts(baseline, touched, self.feature_limit))
 
     def result(self) -> DataFrame:
         return self.days.read()
 
     @cached_property
-    def _baseline_counts(self) -> DataFrame:
-        return write_table(value_counts(self.baseline), self._path("baseline_values"))
+    def _ranked_baseline(self) -> DataFrame:
+        return write_table(drift.cumulative_chunks(value_counts(self.baseline)), self._path("baseline"))
