@@ -28,7 +28,7 @@ from ebbwatch.llm.tables import DOCUMENT_KEY, document_key, stored, stored_alone
 BUCKET_SIZE = 4096
 
 _SPLIT_INTO = 8
-_PLACES = f"owner {DOCUMENT_KEY}, anchor long, start long, lead long, size long"
+_PLACES = f"owner {DOCUMENT_KEY}, anchor long, start long, lead long, size long, periodic long"
 _STRETCHES = f"owner {DOCUMENT_KEY}, start long, lead long, content binary"
 _SPANS = "array<struct<start: long, end: long>>"
 
@@ -45,11 +45,16 @@ def find_repeats(docs: DataFrame, length: int = 400, bucket_size: int = BUCKET_S
 
     def build() -> DataFrame:
         texts = docs.select(document_key().alias("owner"), F.col("text").cast("binary"))
+        anchors = stored(texts.mapInArrow(partial(stretches.locate, length=length), _PLACES))
         reach = length - stretches.anchor_bytes(length) + 1
-        return _merged(_repeated_parts(_candidates(texts, length), length, reach, bucket_size))
+        parts = _repeated_parts(_candidates(texts, anchors), length, reach, bucket_size)
+        periodic = anchors.where("periodic > 0").selectExpr("owner", "start", "start + periodic")
+        return _merged(parts.union(periodic))
 
+    # The spans grow with the corpus and their files understate their size, so they are never broadcast.
+    spans = stored_alone(docs.sparkSession, build).hint("shuffle_hash")
     keyed = docs.drop("spans").select(document_key().alias("owner"), F.struct("*").alias("document"))
-    return keyed.join(stored_alone(docs.sparkSession, build), "owner", "left").select(
+    return keyed.join(spans, "owner", "left").select(
         "document.*", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans")
     )
 
@@ -61,14 +66,13 @@ def remove_repeats(docs: DataFrame, length: int = 400, bucket_size: int = BUCKET
     return found.withColumn("kept", cut(F.col("text").cast("binary"), F.col("spans")))
 
 
-def _candidates(texts: DataFrame, length: int) -> DataFrame:
+def _candidates(texts: DataFrame, anchors: DataFrame) -> DataFrame:
     """The stretches whose anchor recurs: ``owner``, ``start``, ``lead`` (bytes before it), ``content``."""
-    anchors = stored(texts.mapInArrow(partial(stretches.locate, length=length), _PLACES))
-    recurring = anchors.groupBy("anchor").count().where("count > 1")
+    recurring = stored(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
     by_owner = anchors.join(recurring, "anchor", "semi").groupBy("owner")
     # Repeated rows share an owner. Each of them cuts out all of its stretches, which thus recur.
     places = stored(by_owner.agg(F.collect_set(F.struct("start", "lead", "size")).alias("places")))
-    return texts.join(places, "owner").mapInArrow(stretches.cut_out, _STRETCHES)
+    return texts.join(places.hint("shuffle_hash"), "owner").mapInArrow(stretches.cut_out, _STRETCHES)
 
 
 def _repeated_parts(candidates: DataFrame, length: int, reach: int, bucket_size: int) -> DataFrame:
@@ -94,7 +98,7 @@ def _repeated_parts(candidates: DataFrame, length: int, reach: int, bucket_size:
     parts = parts.union(shards.applyInArrow(lambda shard: stretches.compare(shard, length), schema))
 
     covered = parts.groupBy("digest").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    placed = candidates.join(covered, "digest")
+    placed = candidates.join(stored(covered), "digest")
     return placed.selectExpr("owner", "start + low AS start", "start + high AS end")
 
 

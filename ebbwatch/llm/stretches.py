@@ -23,7 +23,11 @@ def anchor_bytes(length: int) -> int:
 
 
 def locate(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """For rows of ``owner`` and ``text``: the anchor's hash and the place of every stretch."""
+    """For rows of ``owner`` and ``text``: the anchor's hash and the place of every stretch.
+
+    Periodic text has the same stretch once per period. Only the first of these is listed, with the number
+    of bytes that they all cover as ``periodic``.
+    """
     for batch in sliced(batches):
         data, bounds = unpacked(batch["text"], np.uint8)
         found = []
@@ -31,11 +35,11 @@ def locate(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
             text = data[bounds[row] : bounds[row + 1]]
             for first in range(0, len(text) - length + 1, _TILE_WINDOWS):
                 tile = text[first : first + _TILE_WINDOWS + length - 1]
-                anchors, starts, leads, sizes = _minimizers(tile, length)
-                found.append((np.full(len(starts), row), anchors, first + starts, leads, sizes))
+                anchors, starts, *extents = _fold_periods(tile, _minimizers(tile, length))
+                found.append((np.full(len(starts), row), anchors, first + starts, *extents))
         if found:
             rows, *columns = map(np.concatenate, zip(*found))
-            names = ["owner", "anchor", "start", "lead", "size"]
+            names = ["owner", "anchor", "start", "lead", "size", "periodic"]
             yield pa.record_batch([batch["owner"].take(rows), *columns], names)
 
 
@@ -79,7 +83,7 @@ def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(kept, pa.binary())
 
 
-def _minimizers(text: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def _minimizers(text: np.ndarray, length: int) -> np.ndarray:
     """Anchor hash, start, lead and size of the stretches of some text. Both passes work by doubling."""
     hashes = text.astype(np.uint64)
     for level in range(anchor_bytes(length).bit_length() - 1):
@@ -96,7 +100,20 @@ def _minimizers(text: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     runs = run_bounds(smallest)
     starts = runs[:-1]
     at = (smallest[starts] % 2**_POSITION_BITS).view(np.int64)
-    return hashes[at].view(np.int64), starts, at - starts, runs[1:] - starts + length - 1
+    return np.stack([hashes[at].view(np.int64), starts, at - starts, runs[1:] - starts + length - 1])
+
+
+def _fold_periods(text: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Keep the first of each run of equal stretches, and add a row with the bytes that the run covers."""
+    anchors, starts, leads, sizes = found
+    periodic, kept = np.zeros_like(starts), np.ones(len(starts), bool)
+    alike = run_bounds(anchors ^ leads << _POSITION_BITS ^ sizes)
+    for run in np.flatnonzero(np.diff(alike) > 1).tolist():
+        first, last = alike[run], alike[run + 1] - 1
+        covered, period = text[starts[first] : starts[last] + sizes[last]], starts[first + 1] - starts[first]
+        if np.array_equal(covered[:-period], covered[period:]):
+            periodic[first], kept[first + 1 : last + 1] = len(covered), False
+    return np.vstack([found, periodic])[:, kept]
 
 
 def _symbols(data: np.ndarray, origins: np.ndarray, lengths: np.ndarray, direction: int) -> np.ndarray:

@@ -27,6 +27,9 @@ def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and scan them.
 
     The table survives lost executors, so the shuffle files that led to it are released at once.
+
+    An aggregate is also stored before it is joined back by a key that may be hot: adaptive execution
+    splits a skewed join of two tables, but not one that shares its shuffle with an aggregation.
     """
     return _write(rows, scratch_path(rows.sparkSession))
 
