@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 DOCUMENTS = pa.schema(
-    {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+    {"doc_id": pa.int64(), **dict.fromkeys(["text", "lang", "source"], pa.string()), "n_chars": pa.int64()}
 )
 
 SYLLABLES = {
@@ -28,10 +28,10 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "  Two\x0bWORDS \n",
-    "no break here\x1c\x85 İ ẞ ÉÉ éé",
+    "no\u00a0break\u2003here\x1c\x85 İ ẞ ÉÉ éé",
     "\x00 nul \x00",
     "12 34 !!",
-    "日本語のテキスト 😀😀 á",
+    "日本語のテキスト 😀😀 a\u0301",
 ]
 
 # Names that the operators use for their own columns.

@@ -22,7 +22,8 @@ class PlainModel:
 
     def __init__(self, texts: list[str | None], smoothing: automaton.Smoothing) -> None:
         self.smoothing = smoothing
-        self.counts = Counter(gram[at:] for text in texts for gram in self.grams(text) for at in range(len(gram)))
+        longest = (gram for text in texts for gram in self.grams(text))
+        self.counts = Counter(gram[at:] for gram in longest for at in range(len(gram)))
         self.followers = Counter()
         for gram, count in self.counts.items():
             self.followers[gram[:-1]] += count
@@ -36,7 +37,8 @@ class PlainModel:
         if len(gram) == 1:
             return (self.counts[gram] + 0.5) / self.mass
         shorter, mix, prior = self.probability(gram[1:]), self.smoothing.mix, self.smoothing.prior
-        return (1 - mix) * (self.counts[gram] + prior * shorter) / (self.followers[gram[:-1]] + prior) + mix * shorter
+        own = (self.counts[gram] + prior * shorter) / (self.followers[gram[:-1]] + prior)
+        return (1 - mix) * own + mix * shorter
 
 
 @pytest.mark.parametrize("smoothing", [automaton.Smoothing(), automaton.Smoothing(order=4, mix=0, prior=2)])

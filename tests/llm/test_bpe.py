@@ -20,8 +20,9 @@ from tests.llm.corpus import bag, frame, numbered, prose, with_odd_rows, write
 
 FRAGMENTS = [
     *"'s 't 're 've 'm 'll 'd ' 'S 'r a the aaa 1 000 ! ... é 語 😀 ² <|endoftext|> <|endoftext <".split(),
-    *[" ", "  ", "\n", "\t", "\x1c", "\x85", " ", " ", "​", "\0"],
+    *[" ", "  ", "\n", "\t", "\x1c", "\x85", "\u00a0", "\u2003", "\u200b", "\0"],
 ]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +40,7 @@ def packed_ids(library, text: str | None) -> bytes:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1, max_size=5))
+@given(st.lists(TEXTS, min_size=1, max_size=5))
 def test_ids_equal_those_of_the_library(codec, library, texts):
     assert codec.encode(pa.array(texts)).to_pylist() == [packed_ids(library, text) for text in texts]
 
@@ -78,7 +79,8 @@ def test_any_ids_decode_as_in_the_library(codec, library, ids):
 
 def test_digests(spark, library, tmp_path):
     rng = random.Random(0)
-    rows = with_odd_rows(numbered([prose(rng, 50_000, "de"), "x" * 30_000, prose(rng, 9000).replace(" ", "")]))
+    long_words = ["x" * 30_000, prose(rng, 9000).replace(" ", "")]
+    rows = with_odd_rows(numbered([prose(rng, 50_000, "de"), *long_words]))
     expected = Counter(
         (row["doc_id"], len(ids) // 4, *(hashlib.sha256(data).hexdigest() for data in (ids, text.encode())))
         for row in rows

@@ -36,7 +36,8 @@ class TextbookModel:
         self.probability = cache(self.probability)
 
     def trigrams(self, text: str | None) -> list[tuple]:
-        tokens = ["< s", "< s", *(word if word in self.vocabulary else "< unk" for word in words(text)), "< end"]
+        known = (word if word in self.vocabulary else "< unk" for word in words(text))
+        tokens = ["< s", "< s", *known, "< end"]
         return list(zip(tokens, tokens[1:], tokens[2:]))
 
     def probability(self, gram: tuple) -> float:
@@ -69,7 +70,7 @@ def test_perplexities_equal_the_recursion(spark, size, shard_entries):
 
     model = kneser_ney.fit(frame(spark, trusted), size, shard_entries)
     result = kneser_ney.perplexities(frame(spark, rows), model, task_text_bytes=4000)
-    expected = {(row["doc_id"], len(words(row["text"])) + 1): textbook.perplexity(row["text"]) for row in rows}
+    expected = {(r["doc_id"], len(words(r["text"])) + 1): textbook.perplexity(r["text"]) for r in rows}
     actual = result.collect()
     assert len(actual) == len(rows)
     assert {(row.doc_id, row.n_tokens): row.perplexity for row in actual} == pytest.approx(expected, rel=1e-4)
@@ -90,7 +91,8 @@ def test_each_language_has_its_own_threshold(spark):
 
 def test_without_trusted_text_all_documents_tie(spark):
     model = kneser_ney.fit(frame(spark, []))
-    assert all(row.kept for row in kneser_ney.classify(frame(spark, numbered(["a", "b c"])), model, 50).collect())
+    verdicts = kneser_ney.classify(frame(spark, numbered(["a", "b c"])), model, 50)
+    assert all(row.kept for row in verdicts.collect())
     assert not kneser_ney.classify(frame(spark, []), model).count()
 
 

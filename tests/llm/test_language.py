@@ -19,8 +19,10 @@ PIECES = {b"a": 0.3, b"b": 0.2, b"ab": 0.15, b"ba": 0.1, b"aba": 0.2, b"bbbb": 0
 
 
 def segmentations(word: bytes) -> list[list[bytes]]:
+    if not word:
+        return [[]]
     starts = (piece for piece in PIECES if word.startswith(piece))
-    return [[piece, *rest] for piece in starts for rest in segmentations(word[len(piece) :])] if word else [[]]
+    return [[piece, *rest] for piece in starts for rest in segmentations(word[len(piece) :])]
 
 
 def test_the_lattice_sums_over_all_segmentations():
@@ -42,7 +44,7 @@ def test_the_lattice_sums_over_all_segmentations():
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(1)
-    rows = [{"doc_id": n, "lang": lang, "text": prose(rng, 80, lang)} for lang in SYLLABLES for n in range(15)]
+    rows = [row for lang in SYLLABLES for row in numbered([prose(rng, 1200, lang)], lang=lang)]
     return language.fit(frame(spark, with_odd_rows(rows)), queries.language_pieces())
 
 

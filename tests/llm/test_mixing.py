@@ -19,10 +19,10 @@ def corpus(**sizes: int) -> list[dict]:
 
 
 def largest_lag(sequence: list, weights: dict) -> Fraction:
-    given_so_far, lags = Counter(), []
+    given_so_far, lags, total = Counter(), [], sum(weights.values())
     for slots, source in enumerate(sequence, 1):
         given_so_far[source] += 1
-        lags += [abs(Fraction(slots * w, sum(weights.values())) - given_so_far[s]) for s, w in weights.items()]
+        lags += [abs(Fraction(slots * w, total) - given_so_far[s]) for s, w in weights.items()]
     return max(lags)
 
 
@@ -49,7 +49,7 @@ def test_the_mix_follows_the_weights_until_a_source_runs_out(spark):
 
 
 def test_only_a_dominant_source_is_cut_and_small_ones_are_pooled(spark):
-    odd = [{"doc_id": None, "text": None, "source": None}] * 3 + [{"doc_id": 1, "text": "x" * 10**6, "source": ""}]
+    odd = [{"source": None}] * 3 + [{"doc_id": 1, "text": "x" * 10**6, "source": ""}]
     docs = frame(spark, corpus(web=800, a=100, b=60, c=30, d=6) + odd)
     recipe = mixing.capped_recipe(docs, block_size=2, named=4)
     assert recipe.weights == {"web": 200, "a": 50, "b": 30, "c": 15, None: 5}

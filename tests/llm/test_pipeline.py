@@ -21,7 +21,8 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     clean[1]["text"] += " write to someone@mail.example"
     clean[2]["lang"] = None
     unreadable = [{"doc_id": 200 + n, "text": text} for n, text in enumerate([None, "", "1234 !!"])]
-    copies = [clean[0], clean[0] | {"doc_id": None}, clean[3] | {"doc_id": 300, "text": clean[3]["text"] + " x"}]
+    near_copy = clean[3] | {"doc_id": 300, "text": clean[3]["text"] + " x"}
+    copies = [clean[0], clean[0] | {"doc_id": None}, near_copy]
     docs = frame(spark, clean + unreadable + copies)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
-from itertools import pairwise
 
 import pytest
 import xxhash
@@ -29,7 +28,7 @@ def by_counting(text: str | None) -> tuple:
 def buckets_of(text: str | None, n_buckets: int) -> list[int]:
     tokens = [word.encode() for word in words(text, lower=False)]
     single = [xxhash.xxh64_intdigest(word, 42) for word in tokens]
-    pairs = [xxhash.xxh64_intdigest(second, xxhash.xxh64_intdigest(first, 42)) for first, second in pairwise(tokens)]
+    pairs = [xxhash.xxh64_intdigest(second, first) for first, second in zip(single, tokens[1:])]
     return [value % n_buckets for value in single + pairs]
 
 
@@ -45,9 +44,12 @@ def test_statistics_scores_and_verdicts(spark):
     judged = quality_rules.judge(frame(spark, rows), frame(spark, trusted), rules)
     assert "Python" not in judged._jdf.queryExecution().executedPlan().toString()
     verdicts = judged.collect()
-    assert Counter(row[:7] for row in verdicts) == Counter((r["doc_id"], *by_counting(r["text"])) for r in rows)
+    counted = Counter((row["doc_id"], *by_counting(row["text"])) for row in rows)
+    assert Counter(row[:7] for row in verdicts) == counted
 
-    raw, target = (Counter(b for row in side for b in buckets_of(row["text"], 2**14)) for side in (rows, trusted))
+    raw, target = (
+        Counter(b for row in side for b in buckets_of(row["text"], 2**14)) for side in (rows, trusted)
+    )
     scale = target.total() / raw.total()
     weight = {b: math.log((target[b] + rules.smoothing) / (raw[b] * scale + rules.smoothing)) for b in raw}
     expected = {

@@ -7,6 +7,7 @@ import os
 import random
 import re
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -83,9 +84,8 @@ def test_suffixes_are_sorted_within_their_buckets(buckets):
 
 
 def test_hash_collisions_are_caught_and_the_sort_is_repeated(monkeypatch):
-    verdicts, verify = [], suffix_sort._verified
-    monkeypatch.setattr(suffix_sort, "_verified", lambda *given: verdicts.append(verify(*given)) or verdicts[-1])
+    monkeypatch.setattr(suffix_sort, "_verified", verify := mock.Mock(wraps=suffix_sort._verified))
     rng = random.Random(3)
     strings = [bytes(rng.choices(b"abcdefgh", k=6)) for _ in range(16)]
     order, _ = suffix_sort.sort_suffixes(as_symbols(strings), np.array([0, 16]), prime=53)
-    assert [strings[at] for at in order] == sorted(strings) and not verdicts[0]
+    assert [strings[at] for at in order] == sorted(strings) and verify.call_count > 1

@@ -58,7 +58,7 @@ def test_quantisation_and_broken_vectors(spark, tmp_path):
     rows = [{"vec_id": vec_id, "embedding": vector} for vec_id, vector in (usable | broken).items()]
     whole = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in usable.items()]
     found = queries.nearest_vectors(spark, write(tmp_path, "embeddings", rows, EMBEDDINGS))
-    assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
+    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:bigint>"
     assert bag(found) == by_all_pairs(whole[:2], whole, 5)
 
 
