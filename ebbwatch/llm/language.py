@@ -33,6 +33,9 @@ UNDETERMINED = "und"
 # Every task gets the table of languages by pieces. This allows 1,300 languages with 50,000 pieces.
 MAX_MODEL_BYTES = 2**28
 
+# How likely a text is, before it is read, to be in none of the learned languages.
+OTHER_LANGUAGE_PRIOR = 0.01
+
 _LATTICE_BYTES = 2**17
 _LANGUAGES_AT_ONCE = 8
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
@@ -94,22 +97,29 @@ class LanguageModel:
     log_probabilities: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        """The most probable language of each text and its posterior probability."""
+        """The most probable learned language of each text and its posterior probability.
+
+        The languages also compete with one in which all pieces are equally likely. A text that none of
+        them explains better than that gets a probability near 0.
+        """
         names = np.full(len(texts), UNDETERMINED, object)
         scores = np.zeros(len(texts))
         if self.languages:
             readable = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
-            joint = (self.log_likelihoods(texts) + self.log_priors)[readable]
-            names[readable] = np.array(self.languages, object)[joint.argmax(axis=1)]
-            scores[readable] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            priors = np.append(self.log_priors, np.log(OTHER_LANGUAGE_PRIOR))
+            joint = (self.log_likelihoods(texts) + priors)[readable]
+            names[readable] = np.array(self.languages, object)[joint[:, :-1].argmax(axis=1)]
+            scores[readable] = np.exp(joint[:, :-1].max(axis=1) - np.logaddexp.reduce(joint, axis=1))
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """Log-likelihood of each text (rows) in each language (columns)."""
+        """Log-likelihood of each text (rows) in each language, and last in the uniform one (columns)."""
         words, ids, bounds = _spaced_words(texts)
         totals = []
-        for low in range(0, len(self.languages), _LANGUAGES_AT_ONCE):
+        for low in range(0, len(self.languages) + 1, _LANGUAGES_AT_ONCE):
             table = self.log_probabilities[:, low : low + _LANGUAGES_AT_ONCE]
+            if table.shape[1] < _LANGUAGES_AT_ONCE:
+                table = np.pad(table, [(0, 0), (0, 1)], constant_values=-np.log(len(table)))
             lattices = (Lattice(self.trie, words[rows]) for rows in slices(words, _LATTICE_BYTES))
             by_word = np.concatenate([each.log_likelihoods(table[each.pieces]) for each in lattices])
             by_word[np.asarray(pc.equal(words, " "))] = 0
@@ -199,7 +209,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _refit(model: LanguageModel, words: DataFrame, floor: float) -> LanguageModel:
-    """One round of expectation maximisation. At most one row per cell of the table is collected."""
+    """One step of expectation maximisation. At most one row per cell of the table is collected."""
     partial = words.mapInArrow(model.expected_counts, "cell long, n double")
     sums = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(model.log_probabilities.shape)

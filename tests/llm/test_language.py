@@ -59,13 +59,15 @@ def test_predictions_follow_the_text_alone(spark, model):
 
 
 def test_rejected_rows_go_and_the_others_stay_unchanged(spark, model):
-    docs = frame(spark, [*numbered(["schung einkeit", "123", None]), *numbered(["schung einkeit"])])
+    rejected = ["123", None, "日本語のテキスト", "русский текст"]
+    docs = frame(spark, [*numbered(["schung einkeit", *rejected]), *numbered(["schung einkeit"])])
     assert bag(language.keep_identified(docs, model)) == bag(docs.where("doc_id = 0"))
 
 
 def test_a_tie_goes_to_the_first_language(spark):
     docs = frame(spark, [{"lang": lang, "text": "a"} for lang in ("nl", "af")])
-    assert bag(language.identify(docs, language.fit(docs, [], iterations=1))) == {(None, "af", 0.5): 2}
+    found = language.identify(docs, language.fit(docs, [], iterations=1)).collect()
+    assert found == [(None, "af", pytest.approx(0.5))] * 2
 
 
 def test_without_labels_no_language_is_known(spark):
