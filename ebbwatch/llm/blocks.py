@@ -17,20 +17,29 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from ebbwatch.llm.arrays import packed, unpacked
+from ebbwatch.llm.arrays import compressed, decompressed, packed, unpacked
 from ebbwatch.llm.tables import shuffle_partitions, stored
-from ebbwatch.llm.texts import sliced, tokenize, word_hashes
+from ebbwatch.llm.texts import SLICE_BYTES, SLICE_ROWS, sliced, tokenize, word_hashes
 
-BLOCK_BYTES = 6 * 2**20
-SHARD_KEYS = 2**21
+BLOCK_BYTES = SLICE_BYTES
+SHARD_KEYS = 2**20
+
+# Rows are numbered within their block, and blocks within the task that cut them.
+_BLOCKS_PER_TASK = 2**20
+
+# A task gets one shard or block, unless that takes more than this many per shuffle partition.
+_TASKS_PER_PARTITION = 8
+
+# Counts travel as single bytes. This one stands for the next entry of a second list.
+_LARGE = 255
 
-_ROW_BITS = 33
 _BLOCK_COLUMNS = "block long, n_tokens long, hashes binary, ids binary, bounds binary"
-_ANSWERS = "block long, shard int, counts binary, shard_keys long, shard_total long"
+_QUESTIONS = "block long, shard int, keys binary, small binary, large binary"
+_ANSWERS = "block long, shard int, small binary, large binary, shard_keys long, shard_total long"
 
 
 @dataclass(frozen=True)
@@ -50,9 +59,9 @@ class Block:
     @classmethod
     def from_row(cls, row: pa.Table | pa.RecordBatch) -> Block:
         """Read a block from its one stored row."""
-        types = {"hashes": np.uint64, "ids": np.int32, "bounds": np.int64}
-        arrays = (unpacked(row[name], dtype)[0] for name, dtype in types.items())
-        return cls(row["block"][0].as_py(), row["rows"][0].values, *arrays)
+        hashes, _ = unpacked(row["hashes"], np.uint64)
+        (ids,), (bounds,) = (decompressed(row[name][0].as_py()) for name in ("ids", "bounds"))
+        return cls(row["block"][0].as_py(), row["rows"][0].values, hashes, ids, bounds)
 
 
 class BlockedCorpus:
@@ -61,10 +70,13 @@ class BlockedCorpus:
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> None:
         schema = StructType.fromDDL(_BLOCK_COLUMNS).add("rows", ArrayType(docs.drop("text").schema))
         self._blocks = stored(docs.mapInArrow(lambda batches: _cut(batches, block_bytes), schema))
-        n_tokens = self._blocks.agg(F.sum("n_tokens")).first()[0] or 0
+        task, place = F.expr(f"block div {SLICE_ROWS * _BLOCKS_PER_TASK}"), F.expr(f"block div {SLICE_ROWS}")
+        extent = self._blocks.agg(F.sum("n_tokens"), F.max(task) + 1, F.max(place % _BLOCKS_PER_TASK) + 1)
+        n_tokens, n_tasks, per_task = (value or 1 for value in extent.first())
+        self._slot = (task * per_task + place % _BLOCKS_PER_TASK).cast("int")
+        self._n_slots = n_tasks * per_task
         spark = docs.sparkSession
         self._n_shards = max(math.ceil(n_tokens / SHARD_KEYS), spark.sparkContext.defaultParallelism)
-        self._n_tasks = min(self._n_shards, 4 * shuffle_partitions(spark))
 
     def count(self, keys_of: Callable[[Block], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
         """Sum up counts over all blocks. ``keys_of`` gives ascending distinct 64-bit hashes and counts."""
@@ -76,8 +88,7 @@ class BlockedCorpus:
                     block = Block.from_row(batch[row : row + 1])
                     yield _messages(block.first_row, *keys_of(block), n_shards)
 
-        questions = self._blocks.mapInArrow(ask, "block long, shard int, keys binary, counts binary")
-        by_shard = questions.repartitionById(self._n_tasks, "shard").groupBy("shard")
+        by_shard = _dealt(self._blocks.mapInArrow(ask, _QUESTIONS), "shard", n_shards)
         return stored(by_shard.applyInArrow(_answer, _ANSWERS))
 
     @staticmethod
@@ -93,15 +104,24 @@ class BlockedCorpus:
 
         def run(block_row: pa.Table, answers: pa.Table) -> pa.Table:
             parts = (answers.filter(pc.field("part") == part).sort_by("shard") for part in range(n_counted))
-            return work(Block.from_row(block_row), *(unpacked(part["counts"], np.int64)[0] for part in parts))
+            return work(Block.from_row(block_row), *map(_unpack_counts, parts))
 
         tagged = (answers.withColumn("part", F.lit(part)) for part, answers in enumerate(counted))
-        answers = reduce(DataFrame.unionByName, tagged)
-        return self._blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
+        blocks, answers = (
+            _dealt(side.withColumn("slot", self._slot), "slot", self._n_slots)
+            for side in (self._blocks, reduce(DataFrame.unionByName, tagged))
+        )
+        return blocks.cogroup(answers).applyInArrow(run, schema)
+
+
+def _dealt(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Groups that are numbered from 0, dealt to the tasks in turn. Hashing would pile some up."""
+    n_tasks = min(n_groups, _TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    return rows.repartitionById(n_tasks, number).groupBy(number)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    first_row = TaskContext.get().partitionId() << _ROW_BITS
+    first_row = TaskContext.get().partitionId() * _BLOCKS_PER_TASK * SLICE_ROWS
     for batch in sliced(batches, block_bytes):
         words, ids, bounds = tokenize(batch["text"])
         rows = batch.drop_columns("text").to_struct_array()
@@ -110,12 +130,12 @@ def _cut(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Rec
                 "block": [first_row],
                 "n_tokens": [len(ids)],
                 "hashes": packed(word_hashes(words)),
-                "ids": packed(ids),
-                "bounds": packed(bounds),
+                "ids": [compressed(ids)],
+                "bounds": [compressed(bounds)],
                 "rows": pa.ListArray.from_arrays([0, len(rows)], rows),
             }
         )
-        first_row += len(batch)
+        first_row += SLICE_ROWS
 
 
 def _messages(block: int, keys: np.ndarray, counts: np.ndarray, n_shards: int) -> pa.RecordBatch:
@@ -126,7 +146,7 @@ def _messages(block: int, keys: np.ndarray, counts: np.ndarray, n_shards: int) -
         "block": np.full(n_shards, block),
         "shard": np.arange(n_shards, dtype=np.int32),
         "keys": packed(keys, bounds),
-        "counts": packed(counts.astype(np.int32), bounds),
+        **_pack_counts(counts, bounds),
     }
     return pa.record_batch(messages).filter(np.diff(bounds) > 0)
 
@@ -135,13 +155,27 @@ def _answer(messages: pa.Table) -> pa.Table:
     keys, bounds = unpacked(messages["keys"], np.uint64)
     slots, distinct = pd.factorize(keys)
     totals = np.zeros(len(distinct), np.int64)
-    np.add.at(totals, slots, unpacked(messages["counts"], np.int32)[0].astype(np.int64))
+    np.add.at(totals, slots, _unpack_counts(messages))
     return pa.table(
         {
             "block": messages["block"],
             "shard": messages["shard"],
-            "counts": packed(totals[slots], bounds),
+            **_pack_counts(totals[slots], bounds),
             "shard_keys": np.full(len(messages), np.count_nonzero(totals)),
             "shard_total": np.full(len(messages), totals.sum()),
         }
     )
+
+
+def _pack_counts(counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    large = np.flatnonzero(counts >= _LARGE)
+    return {
+        "small": packed(np.minimum(counts, _LARGE).astype(np.uint8), bounds),
+        "large": packed(counts[large].astype(np.int64), np.searchsorted(large, bounds)),
+    }
+
+
+def _unpack_counts(messages: pa.Table) -> np.ndarray:
+    counts = unpacked(messages["small"], np.uint8)[0].astype(np.int64)
+    counts[counts == _LARGE] = unpacked(messages["large"], np.int64)[0]
+    return counts
