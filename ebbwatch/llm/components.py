@@ -12,7 +12,7 @@ def roots(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node connected to it, for a table of two node columns.
 
     Roots themselves get no row. Each step takes a minimum per node and joins it back, so no node's
-    neighbours are ever gathered, and each round starts from a stored table.
+    neighbours are ever gathered, and each pass starts from a stored table.
     """
     ends = edges.toDF("a", "b").where("a != b")
     edges = stored(ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())
@@ -22,7 +22,7 @@ def roots(edges: DataFrame) -> DataFrame:
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("smallest"))
+    return stored(edges.groupBy("high").agg(F.min("low").alias("smallest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

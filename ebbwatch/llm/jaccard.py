@@ -63,7 +63,7 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> J
     sets = _shingle_sets(docs, settings)
     distinct = _distinct_sets(sets)
     grouped = _with_group_keys(sets, distinct, settings).withColumn("hub", F.lit(None).cast("long"))
-    groups = stored(token_groups.build_groups(grouped, settings.percent))
+    groups = stored(token_groups.build_groups(grouped))
     links, named = token_groups.all_links(groups, settings.percent), distinct.select("node", "set_id", "size")
     for side in ("left", "right"):
         links = links.join(named.toDF(side, f"{side}_id", f"{side}_size"), side)
@@ -97,7 +97,7 @@ def _components(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         sets = _shingle_sets(docs, settings)
         distinct = _distinct_sets(sets)
         grouped = _with_hubs(_with_group_keys(sets, distinct, settings), settings.percent)
-        groups = stored_alone(docs.sparkSession, lambda: token_groups.build_groups(grouped, settings.percent))
+        groups = stored(token_groups.build_groups(grouped))
         connected = roots(token_groups.spanning_links(groups, settings.percent))
         rooted = distinct.join(connected, "node", "left").withColumn("root", F.coalesce("root", "node"))
         return _labelled(sets, rooted.select("fingerprint", "root"))
@@ -110,7 +110,7 @@ def _labelled(sets: DataFrame, root_of: DataFrame) -> DataFrame:
     candidates = sets.join(root_of, "fingerprint")
     first = F.min(F.struct(F.isnull("doc_id").alias("nameless"), "key"))["key"]
     labels = candidates.groupBy("root").agg(F.min("doc_id").alias("component_id"), first.alias("first"))
-    linked = candidates.join(labels, "root").selectExpr(
+    linked = candidates.join(stored(labels), "root").selectExpr(
         "doc_id", "key", "size AS n_shingles", "component_id", "key = first AS is_first"
     )
     alone = sets.where("fingerprint IS NULL")
@@ -200,7 +200,7 @@ def _with_group_keys(sets: DataFrame, distinct: DataFrame, settings: JoinSetting
     families = distinct.groupBy("family").agg(
         F.ceil(F.sum(load)).alias("n_groups"), F.max_by("node", "typicality").alias("typical")
     )
-    placed = distinct.join(families, "family").select(
+    placed = distinct.join(stored(families), "family").select(
         "node",
         F.struct("family", F.pmod(F.xxhash64("fingerprint"), "n_groups").alias("part")).alias("group_key"),
         F.when(F.col("n_groups") > 1, F.col("typical")).alias("pivot"),

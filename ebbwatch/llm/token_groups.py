@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.arrays import bounds_of, owners
+from ebbwatch.llm.tables import stored
 
 _TOKENS_AT_ONCE = 2**13
 
@@ -48,20 +49,15 @@ class Opened(NamedTuple):
     linked: np.ndarray
 
 
-def build_groups(sets: DataFrame, percent: int) -> DataFrame:
+def build_groups(sets: DataFrame) -> DataFrame:
     """One row per value of ``group_key`` and ``hub``, with its members and their token union.
 
     All sets with the same non-null ``hub`` are known to be linked to that node. Their groups form one
     ``clan``, within which nothing is compared. Any other group is a clan of its own.
-
-    Two linked sets share a token among the rarest that either can spare; ``rare`` holds those.
     """
-    spare = F.size("tokens") - F.expr(f"(size * {percent} + 99) div 100")
-    member = F.struct("node", "size", "tokens", (spare + 1).cast("int").alias("n_rare"))
     groups = sets.groupBy("group_key", "hub").agg(
-        F.min("node").alias("group"), F.collect_list(member).alias("members")
+        F.min("node").alias("group"), F.collect_list(F.struct("node", "size", "tokens")).alias("members")
     )
-    rare = F.transform("members", lambda each: F.slice(each["tokens"], 1, each["n_rare"]))
     return groups.select(
         "group",
         "hub",
@@ -69,7 +65,6 @@ def build_groups(sets: DataFrame, percent: int) -> DataFrame:
         F.size("members").alias("n_members"),
         "members",
         F.sort_array(F.array_distinct(F.flatten("members.tokens"))).alias("token_union"),
-        F.array_distinct(F.flatten(rare)).alias("rare"),
     )
 
 
@@ -85,7 +80,7 @@ def all_links(groups: DataFrame, percent: int) -> DataFrame:
                 found = [opened.queries[rows], opened.members[columns], opened.common[rows, columns]]
                 yield pa.record_batch(found, ["left", "right", "n_common"])
 
-    return _meetings(groups).mapInArrow(pairs, "left long, right long, n_common long")
+    return _meetings(groups, percent).mapInArrow(pairs, "left long, right long, n_common long")
 
 
 def spanning_links(groups: DataFrame, percent: int) -> DataFrame:
@@ -97,17 +92,37 @@ def spanning_links(groups: DataFrame, percent: int) -> DataFrame:
             yield pa.record_batch(list(np.concatenate(edges, axis=1)), ["node", "smallest"])
 
     to_hubs = groups.dropna(subset="hub").select(F.explode("members.node"), "hub")
-    return _meetings(groups).mapInArrow(stars, "node long, smallest long").union(to_hubs)
+    return _meetings(groups, percent).mapInArrow(stars, "node long, smallest long").union(to_hubs)
+
 
+def _related_clans(groups: DataFrame, percent: int) -> DataFrame:
+    """The pairs of clans that can hold a link.
 
-def _meetings(groups: DataFrame) -> DataFrame:
+    The rarest token that two sets share limits their overlap to the tokens from it on, and thereby the
+    size of a partner, its ``reach``. Only a set's first few tokens reach any partner, and fewer still one
+    of its own size, which the smaller set of a pair needs. So a passage that many sets have, but that is
+    too small a part of them, brings no clans together.
+    """
+    n_rare = f"size(tokens) - (size * {percent} + 99) div 100 + 1"
+    rare = groups.selectExpr("clan", "inline(members)").selectExpr(
+        "clan", "size", "size(tokens) AS n_shared", f"posexplode(slice(tokens, 1, {n_rare})) AS (at, token)"
+    )
+    reach = F.expr(f"bigint(n_shared - at) * {100 + percent} div {percent} - size")
+    rows = stored(rare.groupBy("token", "clan").agg(F.min("size").alias("size"), F.max(reach).alias("reach")))
+    smaller = rows.where("reach >= size").toDF("token", "other_clan", "other_size", "other_reach")
+    return (
+        rows.join(smaller, "token")
+        .where("clan != other_clan AND reach >= other_size AND other_reach >= size")
+        .selectExpr("least(clan, other_clan) AS clan", "greatest(clan, other_clan) AS other_clan")
+        .distinct()
+    )
+
+
+def _meetings(groups: DataFrame, percent: int) -> DataFrame:
     """The pairs of groups that can hold a link. The members of the smaller one are the ``queries``."""
-    rows = groups.select(F.explode("rare").alias("token"), "clan").distinct()
-    clans = rows.join(rows.toDF("token", "other_clan"), "token").where("clan < other_clan")
     listed = groups.select("clan", F.struct("n_members", "group").alias("one"))
     across = (
-        clans.drop("token")
-        .distinct()
+        _related_clans(groups, percent)
         .join(listed, "clan")
         .join(listed.toDF("other_clan", "other"), "other_clan")
         .selectExpr("least(one, other).group AS visitor", "greatest(one, other).group AS group")

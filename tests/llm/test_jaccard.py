@@ -8,13 +8,14 @@ from itertools import combinations
 
 import pytest
 
-from ebbwatch.llm import components, jaccard
+from ebbwatch.llm import components, jaccard, token_groups
 from tests.llm.corpus import bag, frame, numbered, prose, with_odd_rows, words
 
 
 def shingles(text: str | None, width: int) -> frozenset:
     tokens = words(text)
-    return frozenset(tuple(tokens[at : at + width]) for at in range(max(len(tokens) - width + 1, bool(tokens))))
+    starts = range(max(len(tokens) - width + 1, bool(tokens)))
+    return frozenset(tuple(tokens[at : at + width]) for at in starts)
 
 
 def linked(left: frozenset, right: frozenset, percent: int) -> bool:
@@ -28,8 +29,8 @@ def by_all_pairs(rows: list[dict], settings: jaccard.JoinSettings) -> Counter:
         if groups[a] is not groups[b] and linked(sets[a], sets[b], settings.percent):
             for member in (merged := groups[a] | groups[b]):
                 groups[member] = merged
-    ids = [{rows[n]["doc_id"] for n in group} - {None} for group in groups]
-    return Counter((row["doc_id"], len(own), min(known, default=None)) for row, own, known in zip(rows, sets, ids))
+    smallest = [min({rows[n]["doc_id"] for n in group} - {None}, default=None) for group in groups]
+    return Counter(zip((row["doc_id"] for row in rows), map(len, sets), smallest))
 
 
 def edited(rng: random.Random, text: str, n_edits: int) -> str:
@@ -50,7 +51,8 @@ def rows() -> list[dict]:
         chain.append(edited(rng, chain[-1], 1))
     exactly_at_threshold = ["a b c d e f g", "a b c d e f g h"]
     just_below = ["k l m n o p", "k l m n o p q"]
-    texts += [*chain, *exactly_at_threshold, *just_below, "Few words", "few\tWORDS", "few", long, edited(rng, long, 99)]
+    texts += [*chain, *exactly_at_threshold, *just_below, "Few words", "few\tWORDS", "few"]
+    texts += [long, edited(rng, long, 99)]
     rng.shuffle(texts)
     return with_odd_rows(numbered(texts))
 
@@ -95,5 +97,24 @@ def test_an_empty_table(spark):
 
 def test_a_long_path_becomes_one_component(spark):
     path = random.Random(2).sample(range(40), 40)
-    edges = spark.createDataFrame([*zip(path, path[1:]), (100, 101), (101, 100), (200, 200)], "a long, b long")
+    edges = spark.createDataFrame([*zip(path, path[1:]), (100, 101), (101, 100), (200, 200)])
     assert bag(components.roots(edges)) == Counter([*((node, 0) for node in range(1, 40)), (101, 100)])
+
+
+def test_a_common_passage_and_a_huge_family_cause_few_meetings(spark, monkeypatch):
+    rng = random.Random(7)
+    passage, base = prose(rng, 84), prose(rng, 200)
+    unlinked = [f"{passage} {' '.join(f'{n}-{word}' for word in range(20))}" for n in range(300)]
+    rows = numbered([base, *(edited(rng, base, 2) for _ in range(300)), *unlinked])
+    held, meetings = [], token_groups._meetings
+
+    def counting(groups, percent):
+        held.append((groups.count(), meetings(groups, percent).count()))
+        return meetings(groups, percent)
+
+    monkeypatch.setattr(token_groups, "_meetings", counting)
+    found = jaccard.components(frame(spark, rows), jaccard.JoinSettings(group_tokens=1000))
+    assert bag(found, "component_id") == {(0,): 301} | {(n,): 1 for n in range(301, 601)}
+    [(n_groups, n_meetings)] = held
+    # Each group meets itself or the few strays of its family. All pairs within families would be 2,000.
+    assert n_groups > 80 and n_meetings < 3 * n_groups
