@@ -17,9 +17,10 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.sql import quoted
 from ebbwatch.llm.tables import shuffle_partitions, stored
 from ebbwatch.runtime import small_table
 
@@ -107,15 +108,21 @@ def schedule(docs: DataFrame, recipe: Recipe, seed: int = 0) -> DataFrame:
     The order within a source follows a hash of ``seed`` with ``doc_id`` and ``text``, which may be
     null. Repeated rows get consecutive places.
     """
-    return _placed(docs.drop(*PLACEMENT_COLUMNS), recipe, seed).select("document.*", *PLACEMENT_COLUMNS)
+    docs = docs.drop(*PLACEMENT_COLUMNS)
+    return _placed(docs, recipe, seed).select(*_own_columns(docs), *PLACEMENT_COLUMNS)
 
 
 def mix(docs: DataFrame, recipe: Recipe, seed: int = 0) -> DataFrame:
     """The rows that ``schedule`` puts in the mix, unchanged and in its order."""
-    return _placed(docs, recipe, seed).where("in_mix").orderBy("position").select("document.*")
+    return _placed(docs, recipe, seed).where("in_mix").orderBy("position").select(*_own_columns(docs))
+
+
+def _own_columns(docs: DataFrame) -> list[Column]:
+    return [F.col(f"own_{n}").alias(name) for n, name in enumerate(docs.columns)]
 
 
 def _placed(docs: DataFrame, recipe: Recipe, seed: int) -> DataFrame:
+    """The placement of each row. Its own columns are numbered, so they cannot clash and can be pruned."""
     spark, weights = docs.sparkSession, recipe.whole_weights()
     period = sum(weights.values())
     lanes = {source: lane for lane, source in enumerate(weights)}
@@ -130,7 +137,8 @@ def _placed(docs: DataFrame, recipe: Recipe, seed: int) -> DataFrame:
     )
 
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    keyed = docs.select(F.struct("*").alias("document"), "source", draw.alias("draw"))
+    numbered = (F.col(quoted(name)).alias(f"own_{n}") for n, name in enumerate(docs.columns))
+    keyed = docs.select(*numbered, "source", draw.alias("draw"))
     unnamed = {"lane": lanes.get(None, -1), "weight": weights.get(None, 0)}
     ranked, sizes = _rank_within_lanes(keyed.join(F.broadcast(lane_table), "source", "left").fillna(unnamed))
     n_blocks = recipe.n_blocks
