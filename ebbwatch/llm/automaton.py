@@ -126,7 +126,8 @@ def score(
     Tokens are the words, with A-Z lower-cased, and one end; a null or empty text has only the end.
     Repeated rows each count. The result has ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens
     seen in training), ``train_tokens``, and the text's log10 probability under the unigram model
-    (``base_score``) and under the automaton (``score``). Without training rows both are 0.
+    (``base_score``) and under the automaton (``score``). Without training rows both are 0. Texts are read
+    whole, other columns are ignored, and no rows give no rows.
     """
     flag = F.coalesce(held_out, F.lit(False)).alias("held_out")
     corpus = BlockedCorpus(docs.select(F.col("doc_id").cast("long"), flag, "text"), block_bytes)

@@ -200,7 +200,8 @@ class BytePairCodec:
 def encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` to every row, replacing columns of those names.
 
-    A null text is encoded as an empty one. Texts are never truncated or padded.
+    A null text is encoded as an empty one. Texts are never truncated or padded. Rows do not affect each
+    other, so repeated rows get the same ids and an empty table stays empty.
     """
     token_ids = map_slices(codec.encode, F.make_valid_utf8("text"), "binary")
     return _with_token_count(docs.withColumn("token_ids", token_ids))

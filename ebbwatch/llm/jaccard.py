@@ -80,7 +80,8 @@ def components(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Data
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links, of every row.
 
     Rows are linked by their texts alone, whether their ids repeat or are null. ``component_id`` is null
-    only where no row of a component has an id.
+    only where no row of a component has an id. A similarity exactly at the threshold links. Texts are read
+    whole, other columns are ignored, and no rows give no rows.
     """
     return _components(docs, settings).select("doc_id", "n_shingles", "component_id")
 

@@ -169,7 +169,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and its posterior probability ``score`` for every row, from ``text`` alone.
 
     A text that is null or has no letter gets ``und`` with score 0, as does every text if the model
-    knows no language. Ties go to the language that sorts first.
+    knows no language. Ties go to the language that sorts first. Texts are read whole, repeated rows each
+    get their answer, other columns are ignored, and no rows give no rows.
     """
     return docs.select("doc_id", _prediction(model).alias("found")).select("doc_id", "found.*")
 

@@ -106,7 +106,8 @@ def schedule(docs: DataFrame, recipe: Recipe, seed: int = 0) -> DataFrame:
     weight is not in the mix, and its other placement columns are null.
 
     The order within a source follows a hash of ``seed`` with ``doc_id`` and ``text``, which may be
-    null. Repeated rows get consecutive places.
+    null. Repeated rows get consecutive places. Empty and very long texts count as one document each, and
+    an empty table gives an empty schedule.
     """
     docs = docs.drop(*PLACEMENT_COLUMNS)
     return _placed(docs, recipe, seed).select(*_own_columns(docs), *PLACEMENT_COLUMNS)

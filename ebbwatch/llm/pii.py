@@ -99,7 +99,8 @@ class Scanner:
 def find_spans(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add ``spans`` (start, end, kind) to every row, replacing a column of that name.
 
-    A null or empty text has no spans. A match that fails validation is skipped as a whole.
+    A null or empty text has no spans. A match that fails validation is skipped as a whole. Texts are read
+    whole and do not affect each other, so repeated rows get the same spans and an empty table stays empty.
     """
 
     def scan(texts: pa.Array) -> pa.Array:

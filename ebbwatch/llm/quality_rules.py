@@ -49,7 +49,8 @@ def judge(docs: DataFrame, trusted: DataFrame, rules: QualityRules = QualityRule
     """The ``text_statistics`` of every row, with ``base_failed``, ``kept`` and the score ``log_ratio``.
 
     A text without words, null included, fails and has a null score. Repeated rows each count towards
-    the raw corpus and get the same verdict. Without trusted words all scores are 0.
+    the raw corpus and get the same verdict. Without trusted words all scores are 0. A score equal to the
+    threshold is kept. Texts are read whole, other columns are ignored, and no rows give no rows.
     """
     scores = log_ratios(docs, bucket_weights(docs, trusted, rules), rules.buckets)
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")

@@ -38,7 +38,8 @@ def find_repeats(docs: DataFrame, length: int = 400, bucket_size: int = BUCKET_S
 
     These are the maximal byte ranges (start, end exclusive) of the UTF-8 text that are covered by
     strings of ``length`` bytes which also start elsewhere, in the same or another row. All occurrences
-    count, so repeated rows cover each other. Null and shorter texts have no spans.
+    count, so repeated rows cover each other. Null and shorter texts have no spans, and longer ones are read
+    whole. Ids may repeat or be null. An empty table stays empty.
     """
     if length < 1 or bucket_size < 1:
         raise ValueError("length and bucket_size must be positive")

@@ -54,7 +54,8 @@ def search(queries: DataFrame, candidates: DataFrame, k: int, block_values: int
 
     Both inputs have ``vec_id`` and an integer array ``vector``; rows where either is null take no
     part. A query never finds its own id, and ties go to the smaller id. Shorter vectors are padded with
-    zeros. Rows that share an id count as one, with the best of their scores.
+    zeros. Rows that share an id count as one, with the best of their scores. Other columns are ignored,
+    and without queries or candidates the result is empty.
     """
     queries, candidates = (
         stored(side.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).dropna())
