@@ -20,12 +20,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.arrays import compressed, decompressed, owners, run_bounds, tally
-from ebbwatch.llm.tables import document_key, stored
+from ebbwatch.llm.tables import document_key, stored, stored_alone
 from ebbwatch.llm.texts import sliced, tokenize
+from ebbwatch.operators.ordered import running_totals
+from ebbwatch.runtime import scratch_scope
 
 ORDER = 3
 START, END, UNKNOWN, FIRST_WORD = 1, 2, 3, 4
@@ -42,7 +44,6 @@ PRESENCE_BYTES = 2**23
 
 # Weights are whole numbers of this many to a factor of ten, so that sums do not depend on their order.
 _UNIT = 2**20
-_LEVELS_PER_DECADE = 10_000
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
@@ -105,25 +106,13 @@ def fit(
     """
     if not 0 <= vocabulary_size <= MAX_VOCABULARY:
         raise ValueError(f"the vocabulary holds at most {MAX_VOCABULARY} words")
-    texts = stored(trusted.select("text"))
-    words, n_unknown = _vocabulary(texts, vocabulary_size)
-    weights = stored(_weights(_trigram_counts(texts, words), n_symbols=len(words) + 2))
-
-    short = weights.where(F.col("gram") < RADIX).toArrow()
-    unigram_weights = np.zeros(RADIX, np.int64)
-    np.add.at(unigram_weights, short["gram"].to_numpy(), short["weight"].to_numpy())
-    unigram_weights[END:] += unigram_weights[0] - round(_UNIT * math.log10(len(words) + 2))
-    unigram_weights[UNKNOWN] -= round(_UNIT * math.log10(max(n_unknown, 1)))
-
-    n_shards = weights.count() // shard_entries + 1
-    n_bytes = PRESENCE_BYTES // n_shards + 1
-    by_shard = weights.where(F.col("gram") >= RADIX).withColumn("shard", _shard_of(F.col("gram"), n_shards))
-    schema = "shard long, weights binary, presence binary"
-    shards = stored(by_shard.groupBy("shard").applyInArrow(lambda rows: _pack_shard(rows, n_bytes), schema))
-    presence = np.zeros((n_shards, n_bytes), np.uint8)
-    for shard, bitmap in shards.select("shard", "presence").collect():
-        presence[shard] = np.frombuffer(bitmap, np.uint8)
-    return KneserNeyModel(Router(words, unigram_weights, presence), shards.drop("presence"))
+    spark, texts = trusted.sparkSession, stored(trusted.select("text"))
+    with scratch_scope(spark):
+        words, n_unknown = _vocabulary(texts, vocabulary_size)
+    n_symbols = len(words) + len([END, UNKNOWN])
+    weights = stored_alone(spark, lambda: _weights(_trigram_counts(texts, words), n_symbols))
+    shards, presence = _sharded(weights.where(F.col("gram") >= RADIX), shard_entries)
+    return KneserNeyModel(Router(words, _unigram_weights(weights, n_symbols, n_unknown), presence), shards)
 
 
 def perplexities(docs: DataFrame, model: KneserNeyModel, task_text_bytes: int = TASK_TEXT_BYTES) -> DataFrame:
@@ -153,28 +142,23 @@ def perplexities(docs: DataFrame, model: KneserNeyModel, task_text_bytes: int =
 def classify(docs: DataFrame, model: KneserNeyModel, keep_percent: int = 90) -> DataFrame:
     """The ``perplexities`` of every row, with its language's ``threshold`` and the verdict ``kept``.
 
-    The threshold is the smallest that keeps ``keep_percent`` of a language's rows, found over all of
-    them in steps of 0.023%; ties are kept together. A null ``lang`` is a language of its own. A text
-    without words, null included, is not kept and does not count towards the threshold.
+    The threshold is the smallest that keeps ``keep_percent`` of a language's rows, found exactly over
+    all of them; ties are kept together. A null ``lang`` is a language of its own. A text without words,
+    null included, is not kept and does not count towards the threshold. Repeated rows each count. Texts
+    are read whole, other columns are ignored, and no rows give no rows.
     """
     if not 0 < keep_percent <= 100:
         raise ValueError("keep_percent must be above 0 and at most 100")
-    level = F.when(F.col("n_tokens") > 1, F.ceil(F.log10("perplexity") * _LEVELS_PER_DECADE))
-    scored = stored(perplexities(docs, model).withColumn("level", level))
-    language = Window.partitionBy("lang")
-    up_to_here, in_all = (F.sum("count").over(rows) for rows in (language.orderBy("level"), language))
-    histogram = scored.dropna(subset="level").groupBy("lang", "level").count()
-    cuts = (
-        histogram.withColumn("reached", 100 * up_to_here >= keep_percent * in_all)
-        .where("reached")
+    scored, has_words = stored(perplexities(docs, model)), F.col("n_tokens") > 1
+    counts = scored.where(has_words).groupBy("lang", "perplexity").count()
+    thresholds = stored(
+        running_totals(counts, ["lang"], ["perplexity"], {"n": "count"})
+        .where(100 * F.col("n_upto") >= keep_percent * F.col("n_total"))
         .groupBy(F.col("lang").alias("language"))
-        .agg(F.min("level").alias("cut"))
-    )
-    return scored.join(stored(cuts), F.col("lang").eqNullSafe(F.col("language")), "left").select(
-        *scored.drop("level").columns,
-        F.pow(F.lit(10.0), F.col("cut") / _LEVELS_PER_DECADE).alias("threshold"),
-        F.coalesce(F.col("level") <= F.col("cut"), F.lit(False)).alias("kept"),
+        .agg(F.min("perplexity").alias("threshold"))
     )
+    judged = scored.join(thresholds, F.col("lang").eqNullSafe(F.col("language")), "left").drop("language")
+    return judged.withColumn("kept", has_words & (F.col("perplexity") <= F.col("threshold")))
 
 
 def _vocabulary(texts: DataFrame, size: int) -> tuple[pa.Array, int]:
@@ -253,6 +237,29 @@ def _discounts(counts: DataFrame) -> list[float]:
     return list(_FALLBACK_DISCOUNTS)
 
 
+def _unigram_weights(weights: DataFrame, n_symbols: int, n_unknown: int) -> np.ndarray:
+    """What each word adds whatever its context, down to the uniform distribution."""
+    rows = weights.where(F.col("gram") < RADIX).toArrow()
+    by_word = np.zeros(RADIX, np.int64)
+    np.add.at(by_word, rows["gram"].to_numpy(), rows["weight"].to_numpy())
+    by_word[END:] += by_word[0] - round(_UNIT * math.log10(n_symbols))
+    by_word[UNKNOWN] -= round(_UNIT * math.log10(max(n_unknown, 1)))
+    return by_word
+
+
+def _sharded(weights: DataFrame, shard_entries: int) -> tuple[DataFrame, np.ndarray]:
+    """The weights packed into a row per shard, and the presence bitmap with a row per shard."""
+    n_shards = weights.count() // shard_entries + 1
+    n_bytes = PRESENCE_BYTES // n_shards + 1
+    by_shard = weights.withColumn("shard", _shard_of(F.col("gram"), n_shards)).groupBy("shard")
+    schema = "shard long, weights binary, presence binary"
+    shards = stored(by_shard.applyInArrow(lambda entries: _pack_shard(entries, n_bytes), schema))
+    presence = np.zeros((n_shards, n_bytes), np.uint8)
+    for shard, bitmap in shards.select("shard", "presence").collect():
+        presence[shard] = np.frombuffer(bitmap, np.uint8)
+    return shards.drop("presence"), presence
+
+
 def _shard_of(grams: np.ndarray | Column, n_shards: int) -> np.ndarray | Column:
     """Plain arithmetic on the last two words, so that NumPy and Spark agree."""
     return grams % RADIX**2 * 1_000_000_007 % (2**31 - 1) % n_shards
