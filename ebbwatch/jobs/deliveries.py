@@ -62,8 +62,9 @@ def merge_deliveries(
     lines, line_format = spread(lines), LineFormat(**table.read_as())
     parts = lines.groupBy(*_DELIVERY).agg(*named(digest=content_digest(["line"])))
     if record.finished_merges():
-        parts = materialize(parts.join(record.merged_files(), [*_DELIVERY, "digest"], "left_anti"))
-        lines = lines.join(parts, _DELIVERY, "left_semi")
+        parts = materialize(parts)
+        known = materialize(parts.join(record.merged_files(), [*_DELIVERY, "digest"], "left_semi"))
+        lines = lines if known.isEmpty() else lines.join(known, _DELIVERY, "left_anti")
     stored, parsed = concurrently(spark, table.scan, lambda: materialize(_parsed(lines, line_format)))
     dates = [row[0] for row in parsed.selectExpr(event_date("ts")).distinct().collect()]
     if not dates:
