@@ -33,6 +33,9 @@ TOKEN_TYPE = np.dtype("<u4")
 _NEVER = np.iinfo(np.int32).max
 _WORD_BATCH_BYTES = 2**18
 
+# Failing words up to this length are merged together, longer ones one by one, with the same result.
+_SHORT_WORD_BYTES = 64
+
 
 def _byte_alphabet() -> dict[str, int]:
     """The characters that stand for bytes in a vocabulary: themselves if visible, else U+0100 on."""
@@ -50,7 +53,7 @@ class MergeTable:
         self._n_tokens = n_tokens
         self._pairs = pd.Index(lefts * n_tokens + rights)
         self._rank_of_pair = dict(zip(self._pairs.tolist(), ranks.tolist()))
-        self._results = results.tolist()
+        self._results = results
         self._made_at, self._left, self._right = np.full((3, n_tokens), -1)
         self._made_at[results], self._left[results], self._right[results] = ranks, lefts, rights
         parts_made_at = np.maximum(self._made_at[lefts], self._made_at[rights])
@@ -67,8 +70,7 @@ class MergeTable:
         fits = np.ones(len(left), bool)
         pending = np.arange(len(left))
         while len(pending):
-            across = self._pairs.get_indexer(left * self._n_tokens + right)
-            crossed = (across >= 0) & (across < until)
+            crossed = self._ranks(left, right) < until
             fits[pending[crossed]] = False
             left_rank, right_rank = self._made_at[left], self._made_at[right]
             undo_left = left_rank > right_rank
@@ -81,7 +83,7 @@ class MergeTable:
 
     def reachable(self, byte_tokens: Sequence[int]) -> set[int]:
         """The tokens that are the encoding of their own bytes. Merging never ends in any other."""
-        results = np.array(self._results, np.int64)
+        results = self._results
         lefts, rights = self._left[results], self._right[results]
         intact = self.compatible(lefts, rights, self._made_at[results])
         tokens = set(byte_tokens)
@@ -101,7 +103,7 @@ class MergeTable:
             right = after[at]
             if right == end or rank_of(symbols[at] * width + symbols[right]) != rank:
                 continue
-            merged = symbols[at] = self._results[rank]
+            merged = symbols[at] = self._results.item(rank)
             symbols[right] = -1
             left, right = before[at], after[right]
             after[at], before[right] = right, at
@@ -111,6 +113,27 @@ class MergeTable:
                 heapq.heappush(queue, (rank, at))
         return [symbol for symbol in symbols if symbol >= 0]
 
+    def apply_together(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``apply`` for many short words between ``bounds``. In each pass every word makes its next merge."""
+        ranks = self._ranks(symbols, np.roll(symbols, -1))
+        while True:
+            ranks[bounds[1:] - 1] = _NEVER
+            at = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), bounds[:-1]) & (2**32 - 1)
+            merging = ranks[at] < _NEVER
+            if not merging.any():
+                return symbols, bounds
+            at = at[merging]
+            merged = self._results[ranks[at]]
+            symbols, ranks = np.delete(symbols, at + 1), np.delete(ranks, at + 1)
+            at, bounds = at - np.arange(len(at)), bounds - bounds_of(merging)
+            symbols[at] = merged
+            seams = np.append(at - 1, at)
+            ranks[seams] = self._ranks(symbols[seams], symbols.take(seams + 1, mode="wrap"))
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        ranks = self._pairs.get_indexer(left * self._n_tokens + right)
+        return np.where(ranks < 0, _NEVER, ranks)
+
 
 class BytePairCodec:
     """Encodes and decodes Arrow arrays with one vocabulary."""
@@ -121,9 +144,9 @@ class BytePairCodec:
         pieces = {token: piece for piece, token in chain(ids.items(), specials.items())}
         self.n_tokens = max(pieces) + 1
         self._pieces = pa.array([pieces.get(token, b"") for token in range(self.n_tokens + 1)], pa.binary())
-        self._byte_tokens = [ids[bytes([byte])] for byte in range(256)]
+        self._byte_tokens = np.array([ids[bytes([byte])] for byte in range(256)])
         self._merges = MergeTable([(ids[a], ids[b], ids[a + b]) for a, b in merges], self.n_tokens)
-        reachable = self._merges.reachable(self._byte_tokens)
+        reachable = self._merges.reachable(self._byte_tokens.tolist())
         self._trie = PieceTrie({pieces[token]: token for token in reachable} | dict(specials))
         self._splitter = WordSplitter(list(specials))
 
@@ -166,21 +189,30 @@ class BytePairCodec:
         return pa.array([raw.decode(errors="replace") for raw in raw_texts], pa.string())
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        tokens, bounds = self._propose(*unpacked(words, np.uint8))
+        data, byte_bounds = unpacked(words, np.uint8)
+        tokens, bounds = self._propose(data, byte_bounds)
         word_of = owners(bounds)
         seams = np.flatnonzero(word_of[:-1] == word_of[1:])
         verified = self._merges.compatible(tokens[seams], tokens[seams + 1])
         failing = np.unique(word_of[seams[~verified]])
 
-        exact = [
-            self._merges.apply([self._byte_tokens[byte] for byte in word])
-            for word in words.take(failing).to_pylist()
-        ]
-        exact_bounds = bounds_of(np.fromiter(map(len, exact), np.int64))
-        mended = packed(np.fromiter(chain.from_iterable(exact), TOKEN_TYPE), exact_bounds)
+        is_short = np.diff(byte_bounds)[failing] <= _SHORT_WORD_BYTES
+        short, long = failing[is_short], failing[~is_short]
+        mended = [self._merge_short(words.take(short)), self._merge_long(words.take(long))]
         chosen = np.arange(len(words))
-        chosen[failing] = len(words) + np.arange(len(failing))
-        return pa.concat_arrays([packed(tokens.astype(TOKEN_TYPE), bounds), mended]).take(chosen)
+        chosen[np.append(short, long)] = len(words) + np.arange(len(failing))
+        return pa.concat_arrays([packed(tokens.astype(TOKEN_TYPE), bounds), *mended]).take(chosen)
+
+    def _merge_short(self, words: pa.Array) -> pa.Array:
+        data, bounds = unpacked(words, np.uint8)
+        tokens, bounds = self._merges.apply_together(self._byte_tokens[data], bounds)
+        return packed(tokens.astype(TOKEN_TYPE), bounds)
+
+    def _merge_long(self, words: pa.Array) -> pa.Array:
+        data, bounds = unpacked(words, np.uint8)
+        merged = [self._merges.apply(self._byte_tokens[data[a:b]].tolist()) for a, b in pairwise(bounds)]
+        lengths = np.fromiter(map(len, merged), np.int64)
+        return packed(np.fromiter(chain.from_iterable(merged), TOKEN_TYPE), bounds_of(lengths))
 
     def _propose(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Tokens by greedy longest match, and the bounds of the words among them."""

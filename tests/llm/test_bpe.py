@@ -65,7 +65,8 @@ def test_made_up_vocabularies_in_which_greedy_matches_often_fail(seed):
             spaced = spaced.replace(b"[%s][%s]" % (left, right), b"[%s]" % (left + right))
         return np.array([ids[piece] for piece in spaced[1:-1].split(b"][")], "<u4").tobytes()
 
-    texts = ["".join(rng.choices("aab", k=rng.randint(1, 14))) for _ in range(300)]
+    lengths = [*(rng.randint(1, 14) for _ in range(300)), *range(15, 150)]
+    texts = ["".join(rng.choices("aab", k=length)) for length in rng.sample(lengths, len(lengths))]
     encoded = bpe.BytePairCodec(ids, merges, {}).encode(pa.array(texts))
     assert encoded.to_pylist() == list(map(merge_by_merge, texts))
 
