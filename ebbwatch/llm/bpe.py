@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.llm.arrays import bounds_of, owners, packed, unpacked
 from ebbwatch.llm.pretokenizer import WordSplitter
+from ebbwatch.llm.tables import computed_once
 from ebbwatch.llm.texts import map_slices, slices
 from ebbwatch.llm.trie import PieceTrie
 
@@ -236,12 +237,12 @@ def encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     other, so repeated rows get the same ids and an empty table stays empty.
     """
     token_ids = map_slices(codec.encode, F.make_valid_utf8("text"), "binary")
-    return _with_token_count(docs.withColumn("token_ids", token_ids))
+    return _with_token_count(docs.withColumn("token_ids", computed_once(token_ids)))
 
 
 def decode(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add the text of ``token_ids`` as ``decoded``, replacing such a column. Null gives empty text."""
-    return rows.withColumn("decoded", map_slices(codec.decode, F.col("token_ids"), "string"))
+    return rows.withColumn("decoded", computed_once(map_slices(codec.decode, F.col("token_ids"), "string")))
 
 
 def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -252,7 +253,8 @@ def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
         return pa.StructArray.from_arrays([token_ids, codec.decode(token_ids)], ["token_ids", "decoded"])
 
     both = map_slices(there_and_back, F.make_valid_utf8("text"), "token_ids binary, decoded string")
-    return _with_token_count(docs.select("doc_id", both.alias("both")).select("doc_id", "both.*"))
+    coded = docs.select("doc_id", computed_once(both).alias("both"))
+    return _with_token_count(coded.select("doc_id", "both.*"))
 
 
 def _with_token_count(rows: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.arrays import owners, packed, run_bounds, tally, unpacked
-from ebbwatch.llm.tables import stored
+from ebbwatch.llm.tables import computed_once, stored
 from ebbwatch.llm.texts import Tokens, map_slices, sliced, slices, tokenize
 from ebbwatch.llm.trie import PieceTrie
 from ebbwatch.runtime import scratch_scope
@@ -172,7 +172,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     knows no language. Ties go to the language that sorts first. Texts are read whole, repeated rows each
     get their answer, other columns are ignored, and no rows give no rows.
     """
-    return docs.select("doc_id", _prediction(model).alias("found")).select("doc_id", "found.*")
+    return docs.select("doc_id", computed_once(_prediction(model)).alias("found")).select("doc_id", "found.*")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:

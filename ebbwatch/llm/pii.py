@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.llm import pii_parsers as parse
+from ebbwatch.llm.tables import computed_once
 from ebbwatch.llm.texts import map_slices
 
 SPANS_TYPE = "array<struct<start: int, end: int, kind: string>>"
@@ -108,7 +109,7 @@ def find_spans(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         span = pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.string()})
         return pa.array([scanner.spans(text or "") for text in texts.to_pylist()], pa.list_(span))
 
-    return docs.withColumn("spans", map_slices(scan, F.make_valid_utf8("text"), SPANS_TYPE))
+    return docs.withColumn("spans", computed_once(map_slices(scan, F.make_valid_utf8("text"), SPANS_TYPE)))
 
 
 def redact(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -118,4 +119,4 @@ def redact(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         scanner = Scanner(rules)
         return pa.array([text and scanner.redact(text) for text in texts.to_pylist()], pa.string())
 
-    return docs.withColumn("text", map_slices(replace, F.make_valid_utf8("text"), "string"))
+    return docs.withColumn("text", computed_once(map_slices(replace, F.make_valid_utf8("text"), "string")))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.tables import document_key, stored
+from ebbwatch.llm.tables import computed_once, document_key, stored
 
 # Characters that mark decoration or markup rather than prose.
 SYMBOLS = "#*$%&|<>"
@@ -84,8 +84,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": F.aggregate(newly_covered, F.lit(0), lambda total, n: total + n),
     }
-    named = (count.cast("long").alias(name) for name, count in counts.items())
-    return _with_repeated_windows(parts).select("key", "doc_id", *named)
+    named = F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
+    counted = _with_repeated_windows(parts).select("key", "doc_id", computed_once(named).alias("counts"))
+    return counted.select("key", "doc_id", "counts.*")
 
 
 def bucket_weights(docs: DataFrame, trusted: DataFrame, rules: QualityRules) -> DataFrame:

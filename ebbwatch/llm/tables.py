@@ -54,6 +54,16 @@ def document_key() -> Column:
     )
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as an item of a select list that later filters cannot reach into.
+
+    Spark pushes a filter below a projection by copying the projection's expressions into it. That runs a
+    Python function twice, and rebuilds an array for every element of a lambda that reads it. A generator
+    of one row stops this, and still lets filters on other columns through to the scan.
+    """
+    return F.explode_outer(F.array(value))
+
+
 def _write(rows: DataFrame, path: str) -> DataFrame:
     with _releasing_shuffles(rows.sparkSession):
         rows.write.options(**_PARQUET_OPTIONS).parquet(path)
