@@ -4,6 +4,12 @@ Words and pairs of adjacent words are hashed into buckets. Trusted text and the
 a multinomial over the buckets, and a document's score is the mean log ratio of the two over its
 n-grams. Text never leaves the task that reads it: only bucket counts and one row per document are
 shuffled.
+
+The raw corpus is weighted to the same mix of languages as the trusted text. Otherwise a language that
+is scarcer there would score low as a whole, however good its documents.
+
+A document is itself part of the raw counts. That lowers its score noticeably only in a corpus that is
+smaller than the trusted text and too small to fill the buckets; use fewer buckets there.
 """
 
 from __future__ import annotations
@@ -13,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.sql import quoted
 from ebbwatch.llm.tables import computed_once, document_key, stored
 
 # Characters that mark decoration or markup rather than prose.
@@ -31,7 +38,8 @@ class QualityRules:
     A document fails outright with fewer than ``min_words`` words, or if over ``max_repeat_percent``
     of them lie in repeated three-word windows. Otherwise it is kept if its score, in nats per
     n-gram, is at least ``min_score``. ``smoothing`` is added to each bucket of the trusted counts,
-    and in proportion to the raw ones.
+    and in proportion to the raw ones. ``balance_by`` names the column of both inputs whose mix is
+    evened out, with null as a value of its own; ``None`` compares the inputs as they are.
     """
 
     min_words: int = 50
@@ -39,6 +47,7 @@ class QualityRules:
     min_score: float = -0.125
     buckets: int = 2**16
     smoothing: float = 3.0
+    balance_by: str | None = "lang"
 
     def __post_init__(self) -> None:
         if not 0 < self.buckets <= MAX_BUCKETS or self.smoothing <= 0:
@@ -94,18 +103,19 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, rules: QualityRules) ->
 
     Whole numbers add up to the same sum in any order, so verdicts do not depend on partitioning.
     """
+    stratum = F.xxhash64(quoted(rules.balance_by) if rules.balance_by else F.lit(0)).alias("stratum")
 
     def count(texts: DataFrame, name: str) -> DataFrame:
-        ngrams = _hashed_ngrams(texts, rules.buckets)
-        buckets = ngrams.select(F.explode(F.array("unigram", "bigram")).alias("bucket")).dropna()
-        return buckets.groupBy("bucket").agg(F.count("*").alias(name))
+        ngrams = _hashed_ngrams(texts.select(stratum, "text"), rules.buckets, "stratum")
+        buckets = ngrams.select("stratum", F.explode(F.array("unigram", "bigram")).alias("bucket"))
+        return buckets.dropna().groupBy("stratum", "bucket").agg(F.count("*").alias(name))
 
-    both = count(docs, "raw").join(count(trusted, "target"), "bucket", "full")
+    both = count(docs, "raw").join(count(trusted, "target"), ["stratum", "bucket"], "full")
     counts = stored(both.fillna(0))
-    raw_total, target_total = counts.agg(F.sum("raw"), F.sum("target")).first()
-    scaled_raw = F.col("raw") * (target_total / raw_total if raw_total else 0.0)
-    ratio = (F.col("target") + rules.smoothing) / (scaled_raw + rules.smoothing)
-    return counts.select("bucket", F.round(F.log(ratio) * 1e6).cast("long").alias("weight"))
+    scaled_raw = F.sum((F.col("raw") * F.col("scale")).cast("decimal(28, 9)")).cast("double")
+    ratio = (F.sum("target") + rules.smoothing) / (scaled_raw + rules.smoothing)
+    by_bucket = counts.join(_raw_scales(counts), "stratum").groupBy("bucket")
+    return by_bucket.agg(F.round(F.log(ratio) * 1e6).cast("long").alias("weight"))
 
 
 def log_ratios(docs: DataFrame, weights: DataFrame, buckets: int) -> DataFrame:
@@ -120,6 +130,21 @@ def log_ratios(docs: DataFrame, weights: DataFrame, buckets: int) -> DataFrame:
     return scores.select(F.struct("id", "digest").alias("key"), "log_ratio")
 
 
+def _raw_scales(counts: DataFrame) -> DataFrame:
+    """Per ``stratum``, the ``scale`` that brings its raw counts to the size of the trusted text.
+
+    The strata that both sides have get the trusted text's proportions. Any other keeps its share.
+    """
+    strata = stored(counts.groupBy("stratum").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")))
+    in_both = (F.col("raw") > 0) & (F.col("target") > 0)
+    overall, shared = (
+        some.agg(F.try_divide(F.sum("target"), F.sum("raw"))).first()[0]
+        for some in (strata, strata.where(in_both))
+    )
+    balance = F.when(in_both, F.col("target") / F.col("raw") / F.lit(shared)).otherwise(1.0)
+    return strata.select("stratum", (balance * (overall or 0.0)).alias("scale"))
+
+
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, f"[{_WHITE_SPACE}]"), "")
 

@@ -67,6 +67,21 @@ def test_without_trusted_text_only_the_limits_decide(spark):
     assert not quality_rules.judge(nothing, docs).collect()
 
 
+@pytest.mark.parametrize(("balance_by", "german_kept"), [("lang", True), (None, False)])
+def test_a_language_that_is_scarce_in_trusted_text_is_not_taken_for_junk(spark, balance_by, german_kept):
+    rng = random.Random(4)
+
+    def texts(n: int, lang: str) -> list[dict]:
+        return numbered((prose(rng, 400, lang) for _ in range(n)), lang=lang)
+
+    junk = [{"text": prose(rng, 400).replace(" ", " ### "), "lang": "en"} for _ in range(3)]
+    kinds = [texts(300, "en"), texts(300, "de"), junk]
+    docs = frame(spark, [row | {"doc_id": kind} for kind, rows in enumerate(kinds) for row in rows])
+    trusted = frame(spark, texts(80, "en") + texts(4, "de"))
+    judged = quality_rules.judge(docs, trusted, quality_rules.QualityRules(balance_by=balance_by))
+    assert bag(judged, "doc_id", "kept") == {(0, True): 300, (1, german_kept): 300, (2, False): 3}
+
+
 def test_junk_goes_and_good_documents_that_were_not_trusted_stay(spark, sample_dir):
     docs, labels = (queries.read(spark, sample_dir, table) for table in ("documents", "labels"))
     judged = quality_rules.judge(docs, queries.trusted_documents(docs, labels.where("doc_id % 4 > 0")))
