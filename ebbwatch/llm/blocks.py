@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from ebbwatch.llm.arrays import compressed, decompressed, packed, unpacked
+from ebbwatch.llm.arrays import compressed, decompressed, packed, run_bounds, unpacked
 from ebbwatch.llm.tables import shuffle_partitions, stored
 from ebbwatch.llm.texts import SLICE_BYTES, SLICE_ROWS, sliced, tokenize, word_hashes
 
@@ -139,16 +139,19 @@ def _cut(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Rec
 
 
 def _messages(block: int, keys: np.ndarray, counts: np.ndarray, n_shards: int) -> pa.RecordBatch:
-    """Shards own equal ranges of the hashes, so each gets one stretch of the sorted keys."""
-    lowest = np.arange(n_shards, dtype=np.uint64) * np.uint64((2**64 - 1) // n_shards)
-    bounds = np.append(np.searchsorted(keys, lowest), len(keys))
+    """Shards own equal ranges of the hashes, so each gets one stretch of the sorted keys.
+
+    The work follows the block's keys and not the number of shards, which grows with the corpus.
+    """
+    shards = np.minimum(keys // np.uint64((2**64 - 1) // n_shards), n_shards - 1).astype(np.int32)
+    bounds = run_bounds(shards)
     messages = {
-        "block": np.full(n_shards, block),
-        "shard": np.arange(n_shards, dtype=np.int32),
+        "block": np.full(len(bounds) - 1, block),
+        "shard": shards[bounds[:-1]],
         "keys": packed(keys, bounds),
         **_pack_counts(counts, bounds),
     }
-    return pa.record_batch(messages).filter(np.diff(bounds) > 0)
+    return pa.record_batch(messages)
 
 
 def _answer(messages: pa.Table) -> pa.Table:
