@@ -6,7 +6,7 @@ slot ``ceil((j + 1) / w)``. Every slot goes to the released block with the earli
 number of slots, each source is then less than one block away from its share.
 
 With whole-number weights the schedule repeats after their sum. Only that one period is worked out
-in sequence, and every block finds its slot by a lookup.
+in sequence, by a task that streams it into a table, and every block finds its slot by a join.
 """
 
 from __future__ import annotations
@@ -15,13 +15,16 @@ import heapq
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, islice
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.sql import quoted
 from ebbwatch.llm.tables import shuffle_partitions, stored
+from ebbwatch.operators.ordered import with_positions
 from ebbwatch.runtime import small_table
 
 # Weights are rounded to this many parts, which bounds the table of one period.
@@ -29,7 +32,11 @@ WEIGHT_RESOLUTION = 2**16
 
 PLACEMENT_COLUMNS = ("target_share", "block", "release", "deadline", "slot", "position", "in_mix")
 
+# Tables of up to this many sources or slots are broadcast. Spark plans larger joins, with the same result.
+MAX_BROADCAST_ROWS = 2**16
+
 _SLICES_PER_TASK = 4
+_TURNS_PER_BATCH = 2**14
 
 
 @dataclass(frozen=True)
@@ -59,6 +66,17 @@ class Recipe:
         return {source: int(weight) // divisor for source, weight in parts.items()}
 
 
+@dataclass(frozen=True)
+class Quotas:
+    """A recipe for any number of sources, in which each gives its own number of blocks.
+
+    ``blocks`` has one row per ``source``, null included, with a positive ``quota`` that is also its weight.
+    """
+
+    blocks: DataFrame
+    block_size: int
+
+
 class Turn(NamedTuple):
     """The ``turn``-th block of source number ``lane`` within a period."""
 
@@ -69,36 +87,53 @@ class Turn(NamedTuple):
     slot: int
 
 
-def pfair_period(weights: Sequence[int]) -> Iterator[Turn]:
-    """One period of the schedule, slot by slot. Equal deadlines go to the source that comes first."""
-    period = sum(weights)
-    waiting = [(0, lane, 0) for lane in range(len(weights))]
-    released: list[tuple[int, int, int, int]] = []
+class _Layout(NamedTuple):
+    """Rows with their ``lane``, ``weight`` and ``rank``, a table of turns, and the two lengths in slots."""
+
+    ranked: DataFrame
+    turns: DataFrame
+    period: int
+    n_blocks: int
+
+
+def pfair_period(weights: Sequence[int], n_sources: Sequence[int] | None = None) -> Iterator[Turn]:
+    """One period of the schedule, slot by slot. Equal deadlines go to the source that comes first.
+
+    ``n_sources`` says how many consecutive sources have each weight, by default one. They are released
+    and due together, so memory follows the number of weights and not that of sources.
+    """
+    n_sources = n_sources or [1] * len(weights)
+    first_lanes = [0, *accumulate(n_sources)]
+    period = sum(weight * n for weight, n in zip(weights, n_sources))
+    waiting = [(0, group, 0) for group in range(len(weights))]
+    released: list[tuple[int, int, int, int, int]] = []
     for slot in range(period):
         while waiting and waiting[0][0] <= slot:
-            release, lane, turn = heapq.heappop(waiting)
-            deadline = -(-(turn + 1) * period // weights[lane])
-            heapq.heappush(released, (deadline, lane, turn, release))
-        deadline, lane, turn, release = heapq.heappop(released)
-        heapq.heappush(waiting, ((turn + 1) * period // weights[lane], lane, turn + 1))
+            release, group, turn = heapq.heappop(waiting)
+            deadline = -(-(turn + 1) * period // weights[group])
+            heapq.heappush(released, (deadline, first_lanes[group], group, turn, release))
+        deadline, lane, group, turn, release = heapq.heappop(released)
+        if lane + 1 < first_lanes[group + 1]:
+            heapq.heappush(released, (deadline, lane + 1, group, turn, release))
+        else:
+            heapq.heappush(waiting, ((turn + 1) * period // weights[group], group, turn + 1))
         yield Turn(lane, turn, release, deadline, slot)
 
 
-def capped_recipe(docs: DataFrame, cap: float = 2.0, block_size: int = 8, named: int = 1000) -> Recipe:
-    """Weights by size, except that no source gives more than ``cap`` times the mean source.
+def capped_recipe(docs: DataFrame, cap: float = 2.0, block_size: int = 8) -> Quotas:
+    """Quotas by size, except that no source gives more than ``cap`` times the mean of all sources.
 
-    The ``named`` largest sources get a weight of their own, and the others share one.
+    Null is a source too. A quota is rounded up to whole blocks.
     """
+    if block_size < 1 or not cap > 0:
+        raise ValueError("the block size and the cap must be positive")
     counts = stored(docs.groupBy("source").count())
-    sizes = dict(sorted(counts.dropna().orderBy(F.desc("count"), "source").take(named)))
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    if others := total - sum(sizes.values()):
-        sizes[None] = others
-    blocks = {source: math.ceil(min(n, cap * total / len(sizes)) / block_size) for source, n in sizes.items()}
-    return Recipe(blocks, block_size, sum(blocks.values()))
+    total, n_sources = counts.agg(F.sum("count"), F.count("*")).first()
+    capped = F.least("count", F.lit(cap * total / n_sources if n_sources else 0))
+    return Quotas(counts.select("source", F.ceil(capped / block_size).alias("quota")), block_size)
 
 
-def schedule(docs: DataFrame, recipe: Recipe, seed: int = 0) -> DataFrame:
+def schedule(docs: DataFrame, recipe: Recipe | Quotas, seed: int = 0) -> DataFrame:
     """Add ``PLACEMENT_COLUMNS`` to every row, replacing columns of those names.
 
     ``block`` counts within the source, ``slot`` within the mix, and ``position`` orders all documents.
@@ -113,7 +148,7 @@ def schedule(docs: DataFrame, recipe: Recipe, seed: int = 0) -> DataFrame:
     return _placed(docs, recipe, seed).select(*_own_columns(docs), *PLACEMENT_COLUMNS)
 
 
-def mix(docs: DataFrame, recipe: Recipe, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, recipe: Recipe | Quotas, seed: int = 0) -> DataFrame:
     """The rows that ``schedule`` puts in the mix, unchanged and in its order."""
     return _placed(docs, recipe, seed).where("in_mix").orderBy("position").select(*_own_columns(docs))
 
@@ -122,36 +157,19 @@ def _own_columns(docs: DataFrame) -> list[Column]:
     return [F.col(f"own_{n}").alias(name) for n, name in enumerate(docs.columns)]
 
 
-def _placed(docs: DataFrame, recipe: Recipe, seed: int) -> DataFrame:
+def _placed(docs: DataFrame, recipe: Recipe | Quotas, seed: int) -> DataFrame:
     """The placement of each row. Its own columns are numbered, so they cannot clash and can be pruned."""
-    spark, weights = docs.sparkSession, recipe.whole_weights()
-    period = sum(weights.values())
-    lanes = {source: lane for lane, source in enumerate(weights)}
-    turns = list(pfair_period(list(weights.values())))
-    lane_table = small_table(
-        spark,
-        ({"source": source, "lane": lane, "weight": weights[source]} for source, lane in lanes.items()),
-        "source string, lane int, weight long",
-    )
-    turn_table = small_table(
-        spark, map(Turn._asdict, turns), "lane int, turn long, release long, deadline long, slot long"
-    )
-
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     numbered = (F.col(quoted(name)).alias(f"own_{n}") for n, name in enumerate(docs.columns))
     keyed = docs.select(*numbered, "source", draw.alias("draw"))
-    unnamed = {"lane": lanes.get(None, -1), "weight": weights.get(None, 0)}
-    ranked, sizes = _rank_within_lanes(keyed.join(F.broadcast(lane_table), "source", "left").fillna(unnamed))
-    n_blocks = recipe.n_blocks
-    if n_blocks is None:
-        blocks = [math.ceil(sizes.get(lane, 0) / recipe.block_size) for lane in lanes.values()]
-        n_blocks = _first_empty_slot(turns, list(weights.values()), blocks)
+    lay_out = _quota_layout if isinstance(recipe, Quotas) else _recipe_layout
+    ranked, turns, period, n_blocks = lay_out(keyed, recipe)
 
     period_start = F.expr("block div nullif(weight, 0)") * period
     return (
         ranked.withColumn("block", F.when(F.col("weight") > 0, F.expr(f"rank div {recipe.block_size}")))
         .withColumn("turn", F.try_mod("block", "weight"))
-        .join(F.broadcast(turn_table), ["lane", "turn"], "left")
+        .join(turns, ["lane", "turn"], "left")
         .withColumns({name: period_start + F.col(name) for name in ("release", "deadline", "slot")})
         .withColumn("target_share", F.try_divide(F.nullifzero("weight"), F.lit(period)))
         .withColumn("position", F.col("slot") * recipe.block_size + F.col("rank") % recipe.block_size)
@@ -159,7 +177,62 @@ def _placed(docs: DataFrame, recipe: Recipe, seed: int) -> DataFrame:
     )
 
 
-def _rank_within_lanes(rows: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+def _quota_layout(rows: DataFrame, quotas: Quotas) -> _Layout:
+    """Sources in order of quota and name. The mix is whole periods, so each gets exactly its quota."""
+    # Different quotas are few: k of them take at least k * (k + 1) / 2 blocks.
+    having = dict(sorted(quotas.blocks.groupBy("quota").count().collect()))
+    n_blocks, n_periods = sum(quota * n for quota, n in having.items()), math.gcd(*having) or 1
+    period, weights = n_blocks // n_periods, [quota // n_periods for quota in having]
+    lanes = stored(
+        with_positions(quotas.blocks, [], ["quota", "source"]).selectExpr(
+            "source AS lane_source", "position AS lane", f"quota div {n_periods} AS weight"
+        )
+    )
+    lanes = _broadcast_if_small(lanes, sum(having.values()))
+    rows = rows.join(lanes, F.col("source").eqNullSafe(F.col("lane_source")), "left")
+    ranked, _ = _rank_within_lanes(rows.fillna({"lane": -1, "weight": 0}))
+    turns = _turn_table(rows.sparkSession, period, weights, list(having.values()))
+    return _Layout(ranked, turns, period, n_blocks)
+
+
+def _recipe_layout(rows: DataFrame, recipe: Recipe) -> _Layout:
+    """Sources in the order in which the recipe names them."""
+    spark, weights = rows.sparkSession, recipe.whole_weights()
+    period, parts = sum(weights.values()), list(weights.values())
+    lanes = {source: lane for lane, source in enumerate(weights)}
+    lane_table = small_table(
+        spark,
+        ({"source": source, "lane": lane, "weight": weights[source]} for source, lane in lanes.items()),
+        "source string, lane long, weight long",
+    )
+    unnamed = {"lane": lanes.get(None, -1), "weight": weights.get(None, 0)}
+    ranked, counts = _rank_within_lanes(rows.join(F.broadcast(lane_table), "source", "left").fillna(unnamed))
+    sizes = dict(counts.collect())
+    blocks = [math.ceil(sizes.get(lane, 0) / recipe.block_size) for lane in lanes.values()]
+    turns = _turn_table(spark, period, parts)
+    n_blocks = _first_empty_slot(turns, parts, blocks) if recipe.n_blocks is None else recipe.n_blocks
+    return _Layout(ranked, turns, period, n_blocks)
+
+
+def _turn_table(
+    spark: SparkSession, n_slots: int, weights: Sequence[int], n_sources: Sequence[int] | None = None
+) -> DataFrame:
+    """The first ``n_slots`` turns of ``pfair_period``, written out batch by batch."""
+
+    def work_out(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turns = islice(pfair_period(weights, n_sources), n_slots)
+        while batch := list(islice(turns, _TURNS_PER_BATCH)):
+            yield pa.record_batch(dict(zip(Turn._fields, map(pa.array, zip(*batch)))))
+
+    schema = ", ".join(f"{name} long" for name in Turn._fields)
+    return _broadcast_if_small(stored(spark.range(1, numPartitions=1).mapInArrow(work_out, schema)), n_slots)
+
+
+def _broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
+    return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS else table
+
+
+def _rank_within_lanes(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Number the rows of each lane from 0, and count them.
 
     Every lane is dealt over all tasks by ranges of ``draw``, so a dominant source is no heavier than
@@ -171,15 +244,16 @@ def _rank_within_lanes(rows: DataFrame) -> tuple[DataFrame, dict[int, int]]:
     earlier = F.sum("count").over(Window.partitionBy("lane").orderBy("slice")) - F.col("count")
     within = F.row_number().over(Window.partitionBy("lane", "slice").orderBy("draw")) - 1
     ranked = rows.join(counts.withColumn("earlier", earlier), ["lane", "slice"])
-    sizes = dict(counts.groupBy("lane").agg(F.sum("count")).collect())
+    sizes = counts.groupBy("lane").agg(F.sum("count"))
     return ranked.withColumn("rank", F.col("earlier") + within), sizes
 
 
-def _first_empty_slot(turns: Sequence[Turn], weights: Sequence[int], blocks: Sequence[int]) -> int:
+def _first_empty_slot(turns: DataFrame, weights: Sequence[int], blocks: Sequence[int]) -> int:
     """The first slot that is due to a source which has no block left."""
+    period = sum(weights)
     missed = (
-        blocks[lane] // weights[lane] * len(turns) + slot
-        for lane, turn, _, _, slot in turns
-        if turn == blocks[lane] % weights[lane]
+        {"lane": lane, "turn": n % weight, "start": n // weight * period}
+        for lane, (weight, n) in enumerate(zip(weights, blocks))
     )
-    return min(missed, default=0)
+    wanted = small_table(turns.sparkSession, missed, "lane long, turn long, start long")
+    return wanted.join(turns, ["lane", "turn"]).agg(F.min(F.col("start") + F.col("slot"))).first()[0] or 0

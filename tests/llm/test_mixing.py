@@ -33,6 +33,12 @@ def test_no_source_is_ever_a_whole_block_off(weights):
     assert largest_lag([turn.lane for turn in turns], dict(enumerate(weights))) < 1
 
 
+@given(st.lists(st.tuples(st.integers(1, 30), st.integers(1, 5)), min_size=1, max_size=7))
+def test_sources_of_equal_weight_are_scheduled_as_if_listed_one_by_one(groups):
+    listed = [weight for weight, n_sources in groups for _ in range(n_sources)]
+    assert list(mixing.pfair_period(*zip(*groups))) == list(mixing.pfair_period(listed))
+
+
 def test_the_mix_follows_the_weights_until_a_source_runs_out(spark):
     weights = {"web": 5, "books": 3, "code": 2}
     docs = frame(spark, corpus(web=900, books=200, code=60, spam=10))
@@ -48,14 +54,34 @@ def test_the_mix_follows_the_weights_until_a_source_runs_out(spark):
     assert [row.doc_id for row in kept.collect()] == [row.doc_id for row in mixed]
 
 
-def test_only_a_dominant_source_is_cut_and_small_ones_are_pooled(spark):
+def test_only_a_dominant_source_is_cut_and_small_ones_count_towards_the_mean(spark):
     odd = [{"source": None}] * 3 + [{"doc_id": 1, "text": "x" * 10**6, "source": ""}]
     docs = frame(spark, corpus(web=800, a=100, b=60, c=30, d=6) + odd)
-    recipe = mixing.capped_recipe(docs, block_size=2, named=4)
-    assert recipe.weights == {"web": 200, "a": 50, "b": 30, "c": 15, None: 5}
+    recipe = mixing.capped_recipe(docs, block_size=2)
+    # Twice the mean of 1,000 documents in seven sources is 285.7, or 143 blocks.
+    assert dict(recipe.blocks.collect()) == {"web": 143, "a": 50, "b": 30, "c": 15, "d": 3, None: 2, "": 1}
     placed = mixing.schedule(docs, recipe).where("in_mix")
-    assert bag(placed, "position") == Counter((position,) for position in range(600))
-    assert bag(docs, "source") - bag(placed, "source") == {("web",): 400}
+    half_full = placed.where("source = '' OR (source IS NULL AND block = 1)").collect()
+    gaps = {2 * row.slot + 1 for row in half_full}
+    assert bag(placed, "position") == Counter((position,) for position in set(range(488)) - gaps)
+    assert bag(docs, "source") - bag(placed, "source") == {("web",): 514}
+
+
+def test_thousands_of_even_sources_lose_nothing(spark):
+    docs = spark.range(200_000).selectExpr("id AS doc_id", "'text' AS text", "string(id % 2000) AS source")
+    assert mixing.mix(docs, mixing.capped_recipe(docs)).count() == 200_000
+
+
+def test_every_source_of_a_long_tail_has_its_own_cap_and_share(spark):
+    sizes = {f"site{n}": 20 if n < 1100 else 1 + n % 3 for n in range(4000)}
+    quotas = {source: min(size, 14) for source, size in sizes.items()}
+    docs, n_slots = frame(spark, corpus(**sizes)), sum(quotas.values())
+    mixed = mixing.schedule(docs, mixing.capped_recipe(docs, block_size=1)).where("in_mix").collect()
+    assert Counter(row.source for row in mixed) == quotas
+    assert sorted(row.slot for row in mixed) == list(range(n_slots))
+    for row in mixed:
+        share = Fraction(quotas[row.source], n_slots)
+        assert row.block < (row.slot + 1) * share and row.slot * share < row.block + 1
 
 
 def test_fractional_weights_are_rounded_and_bad_ones_refused():
