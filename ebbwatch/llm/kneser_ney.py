@@ -5,7 +5,8 @@ occurrence: what the n-gram gains over backing off, plus the backoff cost that i
 word. An n-gram that trusted text lacks weighs nothing. Scoring is therefore a join of each
 document's n-gram counts with a table of weights, which is sharded by the last two words.
 
-A word is a 16-bit number, and an n-gram is its words' numbers side by side, the last one lowest.
+A word is a 32-bit number, and an n-gram is two longs. Its ``tail`` holds the last two words side by
+side, the last one lowest. Its ``head`` is the word before them, or 0 if it is shorter.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -23,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.arrays import compressed, decompressed, owners, run_bounds, tally
+from ebbwatch.llm.arrays import compressed, decompressed, extend_hash, owners
 from ebbwatch.llm.tables import document_key, stored, stored_alone
 from ebbwatch.llm.texts import sliced, tokenize
 from ebbwatch.operators.ordered import running_totals
@@ -31,8 +32,7 @@ from ebbwatch.runtime import scratch_scope
 
 ORDER = 3
 START, END, UNKNOWN, FIRST_WORD = 1, 2, 3, 4
-RADIX = 2**16
-MAX_VOCABULARY = RADIX - FIRST_WORD
+RADIX = 2**32
 
 SHARD_ENTRIES = 2**19
 
@@ -59,59 +59,57 @@ class Router:
         """Count each document's n-grams and pack them into one message per shard and slice of text."""
         n_shards = len(self.presence)
         for batch in sliced(batches):
-            grams, bounds = _trigrams(batch["text"], self.words)
-            local = [np.diff(bounds) - 1, np.add.reduceat(self.unigram_weights[grams % RADIX], bounds[:-1])]
-            grams = self._longest_present(grams)
-            keys, counts = tally((owners(bounds) * RADIX**ORDER + grams)[grams > 0])
-            shards = _shard_of(keys, n_shards)
+            heads, tails, bounds = _trigrams(batch["text"], self.words)
+            local = [np.diff(bounds) - 1, np.add.reduceat(self.unigram_weights[tails % RADIX], bounds[:-1])]
+            # Only the longest ending that may have a weight is sent. A trigram has one only if its tail has.
+            sent = self._may_have_weight(np.zeros_like(heads), tails)
+            rows, heads, tails = owners(bounds)[sent], heads[sent], tails[sent]
+            keys, tails, counts = _summed(rows * RADIX + heads * self._may_have_weight(heads, tails), tails)
+            shards = _shard_of(tails, n_shards)
             order = np.argsort(shards, kind="stable")
             cuts = np.searchsorted(shards[order], np.arange(n_shards + 1))
+            entries = np.stack([keys, tails, counts])[:, order]
             names = [batch["id"].to_numpy(), batch["digest"].to_numpy()]
             yield pa.record_batch(
                 {
                     "shard": np.arange(n_shards),
                     "documents": [compressed(*names, *np.multiply(local, at == 0)) for at in range(n_shards)],
-                    "ngrams": [compressed(keys[order[a:b]], counts[order[a:b]]) for a, b in pairwise(cuts)],
+                    "ngrams": [compressed(*entries[:, a:b]) for a, b in pairwise(cuts)],
                 }
             )
 
-    def _longest_present(self, trigrams: np.ndarray) -> np.ndarray:
-        """The longest ending of two or more words that may have a weight, or 0."""
+    def _may_have_weight(self, heads: np.ndarray, tails: np.ndarray) -> np.ndarray:
+        """True for every n-gram that has a weight, and for a few that have none."""
         n_shards, n_bytes = self.presence.shape
-        shards = _shard_of(trigrams, n_shards)
-        longest = np.zeros_like(trigrams)
-        for n in range(2, ORDER + 1):
-            grams = trigrams & (RADIX**n - 1)
-            bits = _presence_bit(grams, n_bytes)
-            longest = np.where(self.presence[shards, bits >> 3] >> (bits & 7) & 1, grams, longest)
-        return longest
+        bits = _presence_bit(heads, tails, n_bytes)
+        return (self.presence[_shard_of(tails, n_shards), bits >> 3] >> (bits & 7) & 1).astype(bool)
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """A router of fixed size, and a table with the bigram and trigram weights of one shard per row."""
+    """A router, and a table with the bigram and trigram weights of one shard per row."""
 
     router: Router
     shards: DataFrame
 
 
 def fit(
-    trusted: DataFrame, vocabulary_size: int = MAX_VOCABULARY, shard_entries: int = SHARD_ENTRIES
+    trusted: DataFrame, vocabulary_size: int | None = None, shard_entries: int = SHARD_ENTRIES
 ) -> KneserNeyModel:
     """Estimate the model from every ``text`` of ``trusted``; a null text counts as an empty one.
 
-    The vocabulary holds the most frequent words that occur at least twice. All others are one unknown
-    word, whose probability is shared evenly among as many as trusted text has. Without trusted rows the
-    model is uniform.
+    The vocabulary holds every word that occurs at least twice, unless ``vocabulary_size`` asks for only
+    the most frequent. All others are one unknown word, whose probability is shared evenly among as many as
+    trusted text has. Without trusted rows the model is uniform.
     """
-    if not 0 <= vocabulary_size <= MAX_VOCABULARY:
-        raise ValueError(f"the vocabulary holds at most {MAX_VOCABULARY} words")
+    if vocabulary_size is not None and vocabulary_size < 0:
+        raise ValueError("the vocabulary size must not be negative")
     spark, texts = trusted.sparkSession, stored(trusted.select("text"))
     with scratch_scope(spark):
         words, n_unknown = _vocabulary(texts, vocabulary_size)
     n_symbols = len(words) + len([END, UNKNOWN])
     weights = stored_alone(spark, lambda: _weights(_trigram_counts(texts, words), n_symbols))
-    shards, presence = _sharded(weights.where(F.col("gram") >= RADIX), shard_entries)
+    shards, presence = _sharded(weights.where(F.col("tail") >= RADIX), shard_entries)
     return KneserNeyModel(Router(words, _unigram_weights(weights, n_symbols, n_unknown), presence), shards)
 
 
@@ -161,7 +159,7 @@ def classify(docs: DataFrame, model: KneserNeyModel, keep_percent: int = 90) ->
     return judged.withColumn("kept", has_words & (F.col("perplexity") <= F.col("threshold")))
 
 
-def _vocabulary(texts: DataFrame, size: int) -> tuple[pa.Array, int]:
+def _vocabulary(texts: DataFrame, size: int | None) -> tuple[pa.Array, int]:
     """The words that get a number, and how many others there are."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,59 +169,89 @@ def _vocabulary(texts: DataFrame, size: int) -> tuple[pa.Array, int]:
 
     partial_counts = texts.mapInArrow(count_words, "word string, n long").where("word != ''")
     counts = stored(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
-    frequent = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(size)
-    words = frequent.toArrow()["word"].combine_chunks()
+    frequent = counts.where("n > 1").orderBy(F.desc("n"), "word")
+    words = (frequent if size is None else frequent.limit(size)).toArrow()["word"].combine_chunks()
     return words, counts.count() - len(words)
 
 
-def _trigrams(texts: pa.Array, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The trigram that ends at each token, and the texts' bounds. Each text opens with one of starts."""
+def _trigrams(texts: pa.Array, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Head and tail of each token's trigram, and the texts' bounds. Each text opens with one of starts."""
     tokens = tokenize(texts)
     numbers = FIRST_WORD + pc.index_in(tokens.words, words).fill_null(UNKNOWN - FIRST_WORD).to_numpy()
     stream = numbers.astype(np.int64)[tokens.ids]
     stream[tokens.bounds[1:] - 1] = END
     stream = np.insert(stream, tokens.bounds[:-1], START)
     bounds = tokens.bounds + np.arange(len(tokens.bounds))
-    grams, earlier = stream.copy(), stream
-    for back in range(1, ORDER):
-        earlier = np.roll(earlier, 1)
-        earlier[bounds[:-1]] = START
-        grams += earlier * RADIX**back
-    return grams, bounds
+    previous = np.roll(stream, 1)
+    previous[bounds[:-1]] = START
+    heads = np.roll(previous, 1)
+    heads[bounds[:-1]] = START
+    return heads, previous * RADIX + stream, bounds
+
+
+def _summed(heads: np.ndarray, tails: np.ndarray, amounts: np.ndarray | None = None) -> list[np.ndarray]:
+    """The distinct pairs of head and tail in ascending order, and the count or total amount of each."""
+    order = np.lexsort((tails, heads))
+    heads, tails = heads[order], tails[order]
+    firsts = np.flatnonzero(np.diff(heads, prepend=-1) | np.diff(tails, prepend=-1))
+    amounts = np.ones_like(heads) if amounts is None else amounts[order]
+    return [heads[firsts], tails[firsts], np.add.reduceat(amounts, firsts)]
 
 
 def _trigram_counts(texts: DataFrame, words: pa.Array) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            grams, bounds = _trigrams(batch["text"], words)
-            yield pa.record_batch(list(tally(np.delete(grams, bounds[:-1]))), ["gram", "n"])
+            heads, tails, bounds = _trigrams(batch["text"], words)
+            counted = _summed(np.delete(heads, bounds[:-1]), np.delete(tails, bounds[:-1]))
+            yield pa.record_batch(counted, ["head", "tail", "n"])
 
-    return texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    partial_counts = texts.mapInArrow(count, "head long, tail long, n long")
+    return partial_counts.groupBy("head", "tail").agg(F.sum("n").alias("n"))
 
 
 def _weights(trigram_counts: DataFrame, n_symbols: int) -> DataFrame:
-    """Rows of ``gram`` and ``weight``: one for each n-gram's gain, and one for each context's backoff."""
+    """Rows of ``head``, ``tail`` and ``weight``: each n-gram's gain, and each context's backoff."""
+    spark, no_word = trigram_counts.sparkSession, F.lit(0).cast("long")
+    suffixes = {3: F.col("tail"), 2: F.col("tail") % RADIX, 1: no_word}
     counts = {ORDER: stored(trigram_counts)}
     for n in range(ORDER - 1, 0, -1):
-        continuations = counts[n + 1].groupBy((F.col("gram") % RADIX**n).alias("gram"))
-        counts[n] = stored(continuations.agg(F.count("*").alias("n")))
+        continuations = counts[n + 1].groupBy(suffixes[n + 1].alias("tail"))
+        counts[n] = stored(continuations.agg(F.count("*").alias("n"))).withColumn("head", no_word)
 
-    factors, shorter = [], None
+    weights, shorter = [], 1 / n_symbols
     for n in range(1, ORDER + 1):
-        grams = counts[n].withColumn("context", F.expr(f"gram div {RADIX}"))
+        grams = counts[n].withColumn("context", F.expr(f"head * {RADIX} + tail div {RADIX}"))
         grade, discounts = F.least("n", F.lit(3)).cast("int"), _discounts(grams)
         taken = sum(discount * F.count_if(grade == k) for k, discount in enumerate(discounts, 1))
         contexts = stored(
             grams.groupBy("context").agg(F.sum("n").alias("total"), (taken / F.sum("n")).alias("backoff"))
         )
-        grams = grams.join(contexts, "context").withColumn("suffix", F.col("gram") % RADIX ** (n - 1))
-        grams = grams.join(shorter, "suffix") if n > 1 else grams.withColumn("shorter", F.lit(1 / n_symbols))
-        backed_off = F.col("backoff") * F.col("shorter")
-        probability = (F.col("n") - F.element_at(F.lit(discounts), grade)) / F.col("total") + backed_off
-        shorter = grams.select(F.col("gram").alias("suffix"), probability.alias("shorter"))
-        factors += [grams.select("gram", probability / backed_off), contexts.select("context", "backoff")]
-    stacked = reduce(DataFrame.union, factors).toDF("gram", "factor")
-    return stacked.select("gram", F.rint(F.log10("factor") * _UNIT).cast("long").alias("weight"))
+        own = (F.col("n") - F.element_at(F.lit(discounts), grade)) / F.col("total")
+        grams = grams.join(contexts, "context").select("head", "tail", own.alias("own"), "backoff")
+        grams = stored_alone(spark, partial(_interpolated, grams, suffixes[n], shorter, n == ORDER))
+        if n < ORDER:
+            shorter = grams.select(F.col("tail").alias("suffix"), F.col("probability").alias("shorter"))
+        weights.append(grams.select("head", "tail", "weight"))
+        weights.append(contexts.select(no_word, "context", _weight_of(F.col("backoff"))))
+    return reduce(DataFrame.union, weights)
+
+
+def _interpolated(grams: DataFrame, suffix: Column, shorter: DataFrame | float, longest: bool) -> DataFrame:
+    """Each n-gram's gain as a ``weight``, and its ``probability`` if longer n-grams will need it.
+
+    ``grams`` is stored first, so that the shuffle files of only one join are on disk at a time.
+    """
+    grams = stored(grams).withColumn("suffix", suffix)
+    uniform = isinstance(shorter, float)
+    grams = grams.withColumn("shorter", F.lit(shorter)) if uniform else grams.join(shorter, "suffix")
+    backed_off = F.col("backoff") * F.col("shorter")
+    probability = F.col("own") + backed_off
+    columns = ["head", "tail", _weight_of(probability / backed_off)]
+    return grams.select(columns if longest else [*columns, probability.alias("probability")])
+
+
+def _weight_of(factor: Column) -> Column:
+    return F.rint(F.log10(factor) * _UNIT).cast("long").alias("weight")
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -239,9 +267,9 @@ def _discounts(counts: DataFrame) -> list[float]:
 
 def _unigram_weights(weights: DataFrame, n_symbols: int, n_unknown: int) -> np.ndarray:
     """What each word adds whatever its context, down to the uniform distribution."""
-    rows = weights.where(F.col("gram") < RADIX).toArrow()
-    by_word = np.zeros(RADIX, np.int64)
-    np.add.at(by_word, rows["gram"].to_numpy(), rows["weight"].to_numpy())
+    rows = weights.where(F.col("tail") < RADIX).toArrow()
+    by_word = np.zeros(END + n_symbols, np.int64)
+    np.add.at(by_word, rows["tail"].to_numpy(), rows["weight"].to_numpy())
     by_word[END:] += by_word[0] - round(_UNIT * math.log10(n_symbols))
     by_word[UNKNOWN] -= round(_UNIT * math.log10(max(n_unknown, 1)))
     return by_word
@@ -251,7 +279,7 @@ def _sharded(weights: DataFrame, shard_entries: int) -> tuple[DataFrame, np.ndar
     """The weights packed into a row per shard, and the presence bitmap with a row per shard."""
     n_shards = weights.count() // shard_entries + 1
     n_bytes = PRESENCE_BYTES // n_shards + 1
-    by_shard = weights.withColumn("shard", _shard_of(F.col("gram"), n_shards)).groupBy("shard")
+    by_shard = weights.withColumn("shard", _shard_of(F.col("tail"), n_shards)).groupBy("shard")
     schema = "shard long, weights binary, presence binary"
     shards = stored(by_shard.applyInArrow(lambda entries: _pack_shard(entries, n_bytes), schema))
     presence = np.zeros((n_shards, n_bytes), np.uint8)
@@ -260,27 +288,26 @@ def _sharded(weights: DataFrame, shard_entries: int) -> tuple[DataFrame, np.ndar
     return shards.drop("presence"), presence
 
 
-def _shard_of(grams: np.ndarray | Column, n_shards: int) -> np.ndarray | Column:
+def _shard_of(tails: np.ndarray | Column, n_shards: int) -> np.ndarray | Column:
     """Plain arithmetic on the last two words, so that NumPy and Spark agree."""
-    return grams % RADIX**2 * 1_000_000_007 % (2**31 - 1) % n_shards
+    return tails % 2_654_435_761 * 1_000_000_007 % (2**31 - 1) % n_shards
 
 
-def _presence_bit(grams: np.ndarray, n_bytes: int) -> np.ndarray:
+def _presence_bit(heads: np.ndarray, tails: np.ndarray, n_bytes: int) -> np.ndarray:
     """Fibonacci hashing into a bitmap."""
-    scattered = grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 32
+    grams = extend_hash(heads.view(np.uint64), tails.view(np.uint64))
+    scattered = grams * np.uint64(0x9E3779B97F4A7C15) >> 32
     return (scattered * (8 * n_bytes) >> 32).view(np.int64)
 
 
 def _pack_shard(entries: pa.Table, n_bytes: int) -> pa.Table:
-    order = np.argsort(entries["gram"].to_numpy())
-    grams, weights = entries["gram"].to_numpy()[order], entries["weight"].to_numpy()[order]
-    firsts = run_bounds(grams)[:-1]
+    heads, tails, weights = _summed(*(entries[name].to_numpy() for name in ("head", "tail", "weight")))
     present = np.zeros(8 * n_bytes, bool)
-    present[_presence_bit(grams, n_bytes)] = True
+    present[_presence_bit(heads, tails, n_bytes)] = True
     return pa.table(
         {
             "shard": entries["shard"][:1],
-            "weights": [compressed(grams[firsts], np.add.reduceat(weights, firsts))],
+            "weights": [compressed(heads, tails, weights)],
             "presence": [np.packbits(present, bitorder="little").tobytes()],
         }
     )
@@ -288,15 +315,19 @@ def _pack_shard(entries: pa.Table, n_bytes: int) -> pa.Table:
 
 def _join_shard(messages: pa.Table, shard: pa.Table) -> pa.Table:
     """For each document of the messages, the sum of its counts times this shard's weights."""
-    known, weights = decompressed(shard["weights"][0].as_py()) if len(shard) else np.empty((2, 0), np.int64)
-    index, weights = pd.Index(known), np.append(weights, 0)
+    entries = decompressed(shard["weights"][0].as_py()) if len(shard) else np.empty((3, 0), np.int64)
+    known_heads, known_tails, weights = entries
+    # A tail's number within the shard leaves room for the head in one long. An absent tail's is negative.
+    numbers, tail_index = pd.Index(known_tails).factorize()
+    index, weights = pd.Index(numbers * RADIX + known_heads), np.append(weights, 0)
     results = [np.empty((4, 0), np.int64)]
     for documents, ngrams in zip(messages["documents"], messages["ngrams"]):
         result = decompressed(documents.as_py()).copy()
-        keys, counts = decompressed(ngrams.as_py())
-        rows, grams = np.divmod(keys, RADIX**ORDER)
-        for n in range(2, ORDER + 1):
-            found = weights[index.get_indexer(grams % RADIX**n)] * (grams >= RADIX ** (n - 1))
-            np.add.at(result[-1], rows, counts * found)
+        keys, tails, counts = decompressed(ngrams.as_py())
+        rows, heads = np.divmod(keys, RADIX)
+        bigrams = tail_index.get_indexer(tails) * RADIX
+        found = weights[index.get_indexer(bigrams)]
+        found += weights[index.get_indexer(bigrams + heads)] * (heads > 0)
+        np.add.at(result[-1], rows, counts * found)
         results.append(result)
     return pa.table(list(np.concatenate(results, axis=1)), ["id", "digest", "n_tokens", "weight"])

@@ -17,7 +17,7 @@ from tests.llm.corpus import frame, numbered, prose, with_odd_rows, words
 class TextbookModel:
     """Interpolated modified Kneser-Ney over dictionaries."""
 
-    def __init__(self, texts: list[str | None], size: int) -> None:
+    def __init__(self, texts: list[str | None], size: int | None) -> None:
         seen = Counter(word for text in texts for word in words(text))
         ranked = sorted((word for word in seen if seen[word] > 1), key=lambda word: (-seen[word], word))
         self.vocabulary = set(ranked[:size])
@@ -59,7 +59,7 @@ def zipf_text(rng: random.Random, n_words: int) -> str:
     return " ".join(f"w{int(rng.paretovariate(0.6))}" for _ in range(n_words))
 
 
-@pytest.mark.parametrize(("size", "shard_entries"), [(kneser_ney.MAX_VOCABULARY, 10**6), (40, 500)])
+@pytest.mark.parametrize(("size", "shard_entries"), [(None, 10**6), (40, 500)])
 def test_perplexities_equal_the_recursion(spark, size, shard_entries):
     rng = random.Random(4)
     trusted = numbered([None, *(zipf_text(rng, rng.randrange(80)) for _ in range(150))])
@@ -76,6 +76,18 @@ def test_perplexities_equal_the_recursion(spark, size, shard_entries):
     assert {(row.doc_id, row.n_tokens): row.perplexity for row in actual} == pytest.approx(expected, rel=1e-4)
 
 
+def test_every_repeated_word_of_a_large_vocabulary_keeps_its_counts(spark):
+    texts = [" ".join(f"w{n:05}" for n in range(first, first + 100)) for first in range(0, 70_000, 100)]
+    trusted = [*texts, *texts, "seen only once"]
+    model = kneser_ney.fit(frame(spark, numbered(trusted)), shard_entries=10**5)
+    assert len(model.router.words) == 70_000
+
+    probes = [texts[0][:34], texts[-1][-34:], "w65531 w65532 w65533", "w04461 w69998 w69999", "never seen"]
+    textbook = TextbookModel(trusted, None)
+    actual = kneser_ney.perplexities(frame(spark, numbered(probes)), model).orderBy("doc_id").collect()
+    assert [row.perplexity for row in actual] == pytest.approx([*map(textbook.perplexity, probes)], rel=1e-4)
+
+
 def test_each_language_has_its_own_threshold(spark):
     rng = random.Random(6)
     model = kneser_ney.fit(frame(spark, numbered(prose(rng, 200) for _ in range(40))))
