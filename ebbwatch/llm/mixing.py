@@ -27,7 +27,7 @@ from ebbwatch.llm.tables import shuffle_partitions, stored
 from ebbwatch.operators.ordered import with_positions
 from ebbwatch.runtime import small_table
 
-# Weights are rounded to this many parts, which bounds the table of one period.
+# Fractional weights are rounded to this many parts. Whole numbers are exact at any size.
 WEIGHT_RESOLUTION = 2**16
 
 PLACEMENT_COLUMNS = ("target_share", "block", "release", "deadline", "slot", "position", "in_mix")
@@ -57,10 +57,10 @@ class Recipe:
             raise ValueError("the block size must be positive, and weights finite and not negative")
 
     def whole_weights(self) -> dict[str | None, int]:
-        """The positive weights as small whole numbers, rounded only if they are not such already."""
+        """The positive weights as whole numbers in lowest terms, rounded only if some are fractional."""
         parts = {source: weight for source, weight in self.weights.items() if weight > 0}
         total = sum(parts.values())
-        if total > WEIGHT_RESOLUTION or any(weight % 1 for weight in parts.values()):
+        if any(weight % 1 for weight in parts.values()):
             parts = {source: max(1, round(WEIGHT_RESOLUTION * w / total)) for source, w in parts.items()}
         divisor = math.gcd(*map(int, parts.values()))
         return {source: int(weight) // divisor for source, weight in parts.items()}
@@ -209,7 +209,9 @@ def _recipe_layout(rows: DataFrame, recipe: Recipe) -> _Layout:
     ranked, counts = _rank_within_lanes(rows.join(F.broadcast(lane_table), "source", "left").fillna(unnamed))
     sizes = dict(counts.collect())
     blocks = [math.ceil(sizes.get(lane, 0) / recipe.block_size) for lane in lanes.values()]
-    turns = _turn_table(spark, period, parts)
+    # Large weights make a long period, which is needed only until every source has missed a turn.
+    needed = max(((n + 1) * period // weight + 1 for weight, n in zip(parts, blocks)), default=0)
+    turns = _turn_table(spark, min(period, needed), parts)
     n_blocks = _first_empty_slot(turns, parts, blocks) if recipe.n_blocks is None else recipe.n_blocks
     return _Layout(ranked, turns, period, n_blocks)
 

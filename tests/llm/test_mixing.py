@@ -84,6 +84,28 @@ def test_every_source_of_a_long_tail_has_its_own_cap_and_share(spark):
         assert row.block < (row.slot + 1) * share and row.slot * share < row.block + 1
 
 
+def test_a_mix_of_very_many_blocks_keeps_exact_quotas(spark):
+    source = "CASE WHEN id < 4 THEN 'tiny' WHEN id < 18 THEN 'small' ELSE string(id % 3) END AS source"
+    total = 3 * mixing.WEIGHT_RESOLUTION + 13_417
+    docs = spark.range(total).selectExpr("id AS doc_id", "'text' AS text", source)
+    placed = mixing.schedule(docs, mixing.capped_recipe(docs, block_size=1)).toArrow().to_pandas()
+    assert int(placed.in_mix.sum()) == total
+    assert sorted(placed.slot) == list(range(total))
+    size = placed.groupby("source").doc_id.transform("size")
+    assert (placed.release == placed.block * total // size).all()
+    assert (placed.deadline == -(-(placed.block + 1) * total // size)).all()
+    assert ((placed.release <= placed.slot) & (placed.slot < placed.deadline)).all()
+
+
+def test_large_whole_weights_are_not_rounded(spark):
+    recipe = mixing.Recipe({"web": 2 * 10**12 + 1, "code": 10**12}, block_size=1)
+    assert recipe.whole_weights() == recipe.weights
+    placed = mixing.schedule(frame(spark, corpus(web=50, code=10)), recipe).orderBy("slot").collect()
+    assert all(row.release <= row.slot < row.deadline for row in placed)
+    mixed = [row.source for row in placed if row.in_mix]
+    assert mixed.count("code") == 10 and largest_lag(mixed, recipe.weights) < 1
+
+
 def test_fractional_weights_are_rounded_and_bad_ones_refused():
     assert mixing.Recipe({"a": 0.75, "b": 0.25, "c": 0}).whole_weights() == {"a": 3, "b": 1}
     with pytest.raises(ValueError):
