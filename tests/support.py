@@ -90,6 +90,19 @@ def stump(feature: str, cut: float, low: float, high: float, run_id: int | None
     return Forest(Scaler.identity(), pd.DataFrame(nodes, columns=NODE_COLUMNS), run_id)
 
 
+def shuffled_rows(table: DataFrame) -> int:
+    """How many rows the shuffles of a table's own plan write when it is collected."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    table.collect()
+    return below(table._jdf.queryExecution().executedPlan().executedPlan())
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 
