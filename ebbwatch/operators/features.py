@@ -7,6 +7,7 @@ the weekly backfill, the incremental refresh and the stream therefore share one
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -16,6 +17,7 @@ from ebbwatch.config import PageNames
 from ebbwatch.functions.numbers import ratio_or_zero
 from ebbwatch.functions.sql import literal, literals, named
 from ebbwatch.functions.time import DAY_MS, day_number, elapsed_days
+from ebbwatch.runtime import EVENTS_PER_TASK
 from ebbwatch.schema import FEATURES
 
 # The event columns that features read.
@@ -28,6 +30,9 @@ IS_PAID = "level = 'paid'"
 DISTINCT_COUNTS = ("total_sessions", "active_days", "unique_artists", "unique_songs")
 VALUE_KEY = ("user_id", "_kind", "_number", "_text")
 
+# The events of a user who has more than this many never meet in one task.
+BUSY_USER_EVENTS = 100_000
+
 
 class TrailingWindow(NamedTuple):
     """Events, or only plays, of the last ``days`` times 24 hours, both ends included."""
@@ -116,9 +121,23 @@ def counted_values(events: DataFrame, pages: PageNames) -> DataFrame:
 def distinct_values(events: DataFrame, pages: PageNames) -> DataFrame:
     """Each user's different sessions, days, artists and titles, with the ``ts`` of their first use.
 
-    The shuffle is by user and value, so even the busiest account is spread over all tasks.
+    Most users' events are shuffled once, by user, into tasks of a bounded size, and only there turned
+    into values. Busy accounts are shuffled by user and value instead, so they are spread over all tasks.
+    ``events`` is read several times, so it should be a plain scan.
     """
-    return counted_values(events, pages).groupBy(*VALUE_KEY).agg(*named(ts="min(ts)"))
+
+    def first_uses(rows: DataFrame) -> DataFrame:
+        return counted_values(rows, pages).groupBy(*VALUE_KEY).agg(*named(ts="min(ts)"))
+
+    busy_user = named(busy_user=f"if(count > {BUSY_USER_EVENTS}, xxhash64(user_id), NULL)")
+    sizes = dict(events.groupBy("user_id").count().groupBy(*busy_user).sum("count").collect())
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(sizes.pop(None, 0) / EVENTS_PER_TASK))
+    if not sizes:
+        return first_uses(events.repartition(tasks, "user_id"))
+    is_busy = f"xxhash64(user_id) IN ({literals(sizes)})"
+    ordinary = events.where(f"NOT {is_busy}").repartition(tasks, "user_id")
+    return first_uses(ordinary).union(first_uses(events.where(is_busy)))
 
 
 def distinct_counters() -> dict[str, str]:
