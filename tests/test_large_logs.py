@@ -53,3 +53,17 @@ def test_a_task_writes_the_events_that_it_read(spark, logs, all_logs_are_large,
 def test_events_scattered_over_many_dates_are_still_clustered(spark):
     assert event_table.needs_clustering(spark.range(N_EVENTS).selectExpr("id % 100 * 86400000 AS ts"))
     assert event_table.needs_clustering(spark.range(0).selectExpr("id AS ts"))
+
+
+def test_selected_columns_of_events_without_a_copy_are_not_shuffled(logs, all_logs_are_large):
+    users = cleaning.select_events(logs, ["user_id"])
+    assert len(users.collect()) == N_EVENTS
+    assert shuffled_rows(users) < 100
+
+
+@pytest.mark.parametrize("columns", [["user_id", "length"], ["source", "line_no", "page"]])
+def test_large_logs_give_the_same_selected_columns(spark, awkward_dir, monkeypatch, columns):
+    logs = Catalog(spark, awkward_dir).logs()
+    expected = cleaning.select_events(logs, columns)
+    monkeypatch.setattr(cleaning, "EVENTS_PER_TASK", 0)
+    assert_same_table(cleaning.select_events(logs, columns), expected)
