@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.sql import fingerprint, named
+from ebbwatch.operators.membership import MAY_MATCH, hash_filter, with_matches
 
 # At 8 bytes per row, a broadcast of this many hashes takes about 100 MB with its index.
 MAX_BROADCAST_HASHES = 4_000_000
@@ -18,13 +19,15 @@ def rows_not_in(
 ) -> DataFrame:
     """The rows of ``new`` that equal no stored row in ``columns``, nulls being equal.
 
-    Stored rows are never shuffled whole, only their 128-bit fingerprints. If the new rows are few,
-    their hashes are broadcast first, and only stored rows that match one leave the scan at all.
+    Stored rows are never shuffled whole, only their 128-bit fingerprints. The hashes of the new rows
+    are broadcast first, as a filter if they are many, and only stored rows that match leave the scan at all.
     ``new`` is read several times, so it should be a plain scan.
     """
     hashes = fingerprint(new, columns)
     marked, known = new.select("*", *named(**hashes)), stored.select(*named(**hashes))
+    half = next(iter(hashes))
     if new.count() <= max_broadcast:
-        half = next(iter(hashes))
         known = known.join(F.broadcast(marked.select(half)), half, "left_semi")
+    else:
+        known = with_matches(known, half, hash_filter(marked, half)).where(MAY_MATCH).drop(MAY_MATCH)
     return marked.join(known, list(hashes), "left_anti").drop(*hashes)
