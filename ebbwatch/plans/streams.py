@@ -27,7 +27,7 @@ def stream_user_features(spark: SparkSession, data_dir: str, output: str | None
     """Keep each user's cumulative features current as events arrive."""
     data = open_folder(spark, data_dir)
     job = UserFeatureStream(spark, output_path(spark, output))
-    return job.catch_up(data.stream("listen_log"))
+    return job.catch_up(data.stream("listen_log", paced=True))
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
