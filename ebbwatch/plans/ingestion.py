@@ -50,11 +50,13 @@ def first_row_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.first_row_per_user(events, SOURCES, shown)
 
 
-def export_clean_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Hand the clean events over as CSV files, and return what a reader of those files gets."""
+def export_clean_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None, compressed: bool = True
+) -> DataFrame:
+    """Hand the clean events over as CSV files, gzipped by default, and return what their reader gets."""
     data = open_folder(spark, data_dir)
     events, path = cleaning.clean_events(data.logs()), output_path(spark, output)
-    csv_files.write_csv(events, path)
+    csv_files.write_csv(events, path, compressed)
     return csv_files.read_csv(spark, path, events.schema)
 
 

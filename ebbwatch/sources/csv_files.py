@@ -22,12 +22,14 @@ _DIALECT = {
 # A file with line breaks inside cells cannot be split, so each stays small enough for one task.
 MAX_ROWS_PER_FILE = 1_000_000
 
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace ``path`` with a folder of CSV files, each with a header line."""
+
+def write_csv(rows: DataFrame, path: str, compressed: bool = False) -> None:
+    """Replace ``path`` with a folder of CSV files, each with a header line; ``.csv.gz`` if ``compressed``."""
     storage.require_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **_DIALECT)
-    writer.csv(str(path))
+    (writer.options(**_FAST_GZIP) if compressed else writer).csv(str(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
