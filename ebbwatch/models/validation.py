@@ -28,7 +28,7 @@ class CrossValidation:
     """One deal of the records into folds, on which any number of models can be compared.
 
     Scaling, class weights and trees are always fitted without the fold that they score. The fits of
-    all folds run side by side.
+    all folds run side by side, as far as their caches allow.
     """
 
     def __init__(self, records: DataFrame, settings: ForestSettings = ForestSettings()) -> None:
@@ -59,6 +59,7 @@ class CrossValidation:
             self.spark,
             lambda fit: fit_model(self._training[fit[0]].restricted_to(features), models[fit[1]]),
             fits,
+            self._training[0].fits_at_once(max((each.max_depth for each in models.values()), default=0)),
         )
         scored = [self._held_out(fold) for fold in self.folds]
         for (fold, name), model in zip(fits, fitted):
@@ -82,7 +83,8 @@ class CrossValidation:
             scores = scores_by_model(self._held_out(fold), by_depth, "max_depth", ["fold", "churn"])
             return scores.withColumn("min_samples_leaf", F.lit(leaf_size))
 
-        return _stack(map_concurrently(self.spark, score, product(leaf_sizes, self.folds)))
+        at_once = self._training[0].fits_at_once(max(depths))
+        return _stack(map_concurrently(self.spark, score, product(leaf_sizes, self.folds), at_once))
 
 
 def eliminate_features(
