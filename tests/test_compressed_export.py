@@ -7,17 +7,18 @@ import gzip
 import io
 
 from ebbwatch.plans.ingestion import export_clean_csv
-from ebbwatch.schema import TABLE_SCHEMAS
+from ebbwatch.schema import EVENT_TYPES
 from tests.support import rows, write_parquet
 
+LOG = ", ".join(["line_no bigint", *map(" ".join, EVENT_TYPES.items())])
 TITLES = ["NA", "null", ' "live", at last ', "two\r\nlines\n", "back\\slash", "é\U0001f3b5"]
 
 
 def test_the_export_is_gzipped_csv_and_replaces_a_plain_one(spark, tmp_path):
     data, output = tmp_path / "data", tmp_path / "export"
     events = [{"line_no": n, "user_id": "007", "ts": n, "song": TITLES[n % 6]} for n in range(3000)]
-    write_parquet(data / "listen_log.parquet", events, TABLE_SCHEMAS["listen_log"])
-    write_parquet(data / "listen_sample.parquet", [], TABLE_SCHEMAS["listen_sample"])
+    write_parquet(data / "listen_log.parquet", events, LOG)
+    write_parquet(data / "listen_sample.parquet", [], LOG)
     expected = [(event["line_no"], "007", event["song"]) for event in events]
 
     plain = export_clean_csv(spark, str(data), output, compressed=False)
