@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import pytest
 
 from ebbwatch.jobs.cleaning import store_events
@@ -67,3 +69,11 @@ def test_large_logs_give_the_same_selected_columns(spark, awkward_dir, monkeypat
     expected = cleaning.select_events(logs, columns)
     monkeypatch.setattr(cleaning, "EVENTS_PER_TASK", 0)
     assert_same_table(cleaning.select_events(logs, columns), expected)
+
+
+def test_more_hashes_are_counted_in_more_tasks_instead_of_larger_ones(logs, all_logs_are_large, monkeypatch):
+    monkeypatch.setattr(cleaning, "HASHES_PER_TASK", 1000, raising=False)
+    monkeypatch.setattr(cleaning, "hash_filter", build := mock.Mock(wraps=membership.hash_filter))
+    assert cleaning.select_events(logs, ["user_id"]).count() == N_EVENTS
+    recurring = build.call_args.args[0]
+    assert (recurring.count(), recurring.rdd.getNumPartitions()) == (10, 21)
