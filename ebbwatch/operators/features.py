@@ -108,13 +108,22 @@ def counted_values(events: DataFrame, pages: PageNames) -> DataFrame:
 
     ``_kind`` is the place in ``DISTINCT_COUNTS``; the value itself is in ``_number`` or ``_text``.
     """
-    values = f"""stack(4,
+    return _stacked(_value_columns(events, pages))
+
+
+def _value_columns(events: DataFrame, pages: PageNames) -> DataFrame:
+    played = {name: f"if({is_play(pages)}, {name}, NULL)" for name in ("artist", "song")}
+    return events.select("ts", *named(day=day_number("ts")), "session_id", "user_id", *named(**played))
+
+
+def _stacked(columns: DataFrame) -> DataFrame:
+    values = """stack(4,
         0, session_id, string(NULL),
-        1, {day_number("ts")}, string(NULL),
-        2, bigint(NULL), if({is_play(pages)}, artist, NULL),
-        3, bigint(NULL), if({is_play(pages)}, song, NULL)
+        1, day, string(NULL),
+        2, bigint(NULL), artist,
+        3, bigint(NULL), song
     ) AS (_kind, _number, _text)"""
-    rows = events.selectExpr("user_id", "ts", values)
+    rows = columns.selectExpr("user_id", "ts", values)
     return rows.where("_number IS NOT NULL OR _text IS NOT NULL")
 
 
@@ -123,21 +132,23 @@ def distinct_values(events: DataFrame, pages: PageNames) -> DataFrame:
 
     Most users' events are shuffled once, by user, into tasks of a bounded size, and only there turned
     into values. Busy accounts are shuffled by user and value instead, so they are spread over all tasks.
+    Pages, and tracks that were not played, stay out of both shuffles.
     ``events`` is read several times, so it should be a plain scan.
     """
 
     def first_uses(rows: DataFrame) -> DataFrame:
-        return counted_values(rows, pages).groupBy(*VALUE_KEY).agg(*named(ts="min(ts)"))
+        return _stacked(rows).groupBy(*VALUE_KEY).agg(*named(ts="min(ts)"))
 
     busy_user = named(busy_user=f"if(count > {BUSY_USER_EVENTS}, xxhash64(user_id), NULL)")
     sizes = dict(events.groupBy("user_id").count().groupBy(*busy_user).sum("count").collect())
     cores = events.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil(sizes.pop(None, 0) / EVENTS_PER_TASK))
+    columns = _value_columns(events, pages)
     if not sizes:
-        return first_uses(events.repartition(tasks, "user_id"))
+        return first_uses(columns.repartition(tasks, "user_id"))
     is_busy = f"xxhash64(user_id) IN ({literals(sizes)})"
-    ordinary = events.where(f"NOT {is_busy}").repartition(tasks, "user_id")
-    return first_uses(ordinary).union(first_uses(events.where(is_busy)))
+    ordinary = columns.where(f"NOT {is_busy}").repartition(tasks, "user_id")
+    return first_uses(ordinary).union(first_uses(columns.where(is_busy)))
 
 
 def distinct_counters() -> dict[str, str]:

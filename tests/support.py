@@ -92,11 +92,19 @@ def stump(feature: str, cut: float, low: float, high: float, run_id: int | None
 
 def shuffled_rows(table: DataFrame) -> int:
     """How many rows the shuffles of a table's own plan write when it is collected."""
+    return _shuffled(table, "shuffleRecordsWritten")
 
+
+def shuffled_bytes(table: DataFrame) -> int:
+    """How many bytes those shuffles write."""
+    return _shuffled(table, "shuffleBytesWritten")
+
+
+def _shuffled(table: DataFrame, metric: str) -> int:
     def below(node) -> int:
         if node.nodeName().endswith("QueryStage"):
             return below(node.plan())
-        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
         return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
 
     table.collect()

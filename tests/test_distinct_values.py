@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from ebbwatch.config import PageNames
 from ebbwatch.operators import features
-from tests.support import assert_same_table, event, log_of, shuffled_rows
+from tests.support import assert_same_table, event, log_of, shuffled_bytes, shuffled_rows
 
 
 def plays(user_id: str | None, count: int) -> list[dict]:
@@ -35,3 +37,11 @@ def test_more_events_get_more_tasks_instead_of_larger_ones(spark, monkeypatch):
     log = log_of(spark, [event(str(n), 0) for n in range(1000)])
     tasks = features.distinct_values(log, PageNames()).selectExpr("spark_partition_id() AS task").collect()
     assert len({row.task for row in tasks}) == 20
+
+
+def test_pages_and_tracks_that_were_not_played_are_not_shuffled(spark):
+    bare = log_of(spark, [event("a", n) for n in range(1000)])
+    wordy = bare.withColumns(dict.fromkeys(["page", "song", "artist"], F.expr("md5(string(ts))")))
+    plain, padded = (features.distinct_values(log, PageNames()) for log in (bare, wordy))
+    assert shuffled_bytes(padded) < 1.1 * shuffled_bytes(plain)
+    assert_same_table(padded, plain)
