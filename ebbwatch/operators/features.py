@@ -111,9 +111,9 @@ def counted_values(events: DataFrame, pages: PageNames) -> DataFrame:
     return _stacked(_value_columns(events, pages))
 
 
-def _value_columns(events: DataFrame, pages: PageNames) -> DataFrame:
+def _value_columns(events: DataFrame, pages: PageNames, time: str = "ts") -> DataFrame:
     played = {name: f"if({is_play(pages)}, {name}, NULL)" for name in ("artist", "song")}
-    return events.select("ts", *named(day=day_number("ts")), "session_id", "user_id", *named(**played))
+    return events.select(*named(ts=time, day=day_number("ts")), "session_id", "user_id", *named(**played))
 
 
 def _stacked(columns: DataFrame) -> DataFrame:
@@ -127,12 +127,13 @@ def _stacked(columns: DataFrame) -> DataFrame:
     return rows.where("_number IS NOT NULL OR _text IS NOT NULL")
 
 
-def distinct_values(events: DataFrame, pages: PageNames) -> DataFrame:
+def distinct_values(events: DataFrame, pages: PageNames, time: str = "ts") -> DataFrame:
     """Each user's different sessions, days, artists and titles, with the ``ts`` of their first use.
 
     Most users' events are shuffled once, by user, into tasks of a bounded size, and only there turned
     into values. Busy accounts are shuffled by user and value instead, so they are spread over all tasks.
-    Pages, and tracks that were not played, stay out of both shuffles.
+    Pages, and tracks that were not played, stay out of both shuffles. Where a coarser ``time`` of first
+    use will do, give it as a SQL expression, because milliseconds hardly compress.
     ``events`` is read several times, so it should be a plain scan.
     """
 
@@ -143,7 +144,7 @@ def distinct_values(events: DataFrame, pages: PageNames) -> DataFrame:
     sizes = dict(events.groupBy("user_id").count().groupBy(*busy_user).sum("count").collect())
     cores = events.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil(sizes.pop(None, 0) / EVENTS_PER_TASK))
-    columns = _value_columns(events, pages)
+    columns = _value_columns(events, pages, time)
     if not sizes:
         return first_uses(columns.repartition(tasks, "user_id"))
     is_busy = f"xxhash64(user_id) IN ({literals(sizes)})"
@@ -204,9 +205,9 @@ def features_at(
         return rows.selectExpr("*", each).where("ts <= snapshot_ts")
 
     counters = {**event_counters(pages), **trailing_counters(pages), **extra}
-    totals = with_distinct_counts(
-        tally(per_snapshot(history), keys, counters), per_snapshot(distinct_values(history, pages)), keys
-    )
+    next_snapshot = " ".join(f"WHEN ts <= {at} THEN {at}" for at in map(literal, sorted(set(snapshots))))
+    values = distinct_values(history, pages, f"CASE {next_snapshot} END")
+    totals = with_distinct_counts(tally(per_snapshot(history), keys, counters), per_snapshot(values), keys)
     return totals.select(*keys, *feature_columns(), *extra)
 
 

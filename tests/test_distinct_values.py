@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.config import PageNames
 from ebbwatch.operators import features
-from tests.support import assert_same_table, event, log_of, shuffled_bytes, shuffled_rows
+from tests.support import assert_same_table, event, log_of, rows, shuffled_bytes, shuffled_rows
 
 
 def plays(user_id: str | None, count: int) -> list[dict]:
@@ -45,3 +45,18 @@ def test_pages_and_tracks_that_were_not_played_are_not_shuffled(spark):
     plain, padded = (features.distinct_values(log, PageNames()) for log in (bare, wordy))
     assert shuffled_bytes(padded) < 1.1 * shuffled_bytes(plain)
     assert_same_table(padded, plain)
+
+
+def test_features_at_snapshots_shuffle_no_times_of_day(spark):
+    def bytes_for(time: str) -> int:
+        one = log_of(spark, [event("a", 0)]).drop("ts")
+        log = spark.range(20_000, numPartitions=1).selectExpr(f"{time} AS ts").crossJoin(F.broadcast(one))
+        return shuffled_bytes(features.features_at(log, [86_400_000]))
+
+    assert bytes_for("pmod(xxhash64(id), 86400000)") < 1.1 * bytes_for("id % 2")
+
+
+def test_a_value_counts_from_the_first_snapshot_at_or_after_its_use(spark):
+    table = features.features_at(log_of(spark, plays("a", 10)), [7, 2, 3, 7])
+    counts = rows(table, "snapshot_ts", *features.DISTINCT_COUNTS)
+    assert counts == [(2, 3, 1, 2, 3), (3, 4, 1, 2, 4), (7, 8, 1, 4, 8)]
