@@ -77,3 +77,12 @@ def test_more_hashes_are_counted_in_more_tasks_instead_of_larger_ones(logs, all_
     assert cleaning.select_events(logs, ["user_id"]).count() == N_EVENTS
     recurring = build.call_args.args[0]
     assert (recurring.count(), recurring.rdd.getNumPartitions()) == (10, 21)
+
+
+def test_repeated_events_are_not_clustered_twice(spark, all_logs_are_large):
+    lines = spark.range(400, numPartitions=2)
+    log = lines.selectExpr("id AS line_no", "'a' AS user_id", "id % 200 * 86400000 AS ts")
+    store_events({"only": log}, table := mock.Mock(spark=spark))
+    events, _, cluster = table.replace.call_args.args
+    assert cluster and shuffled_rows(events) == 400
+    assert sorted(row.line_no for row in events.collect()) == list(range(200))
