@@ -11,7 +11,7 @@ from ebbwatch.operators import cleaning, membership
 from ebbwatch.runtime import SMALL_SPLITS
 from ebbwatch.sources import event_table
 from ebbwatch.sources.catalog import Catalog
-from tests.support import assert_same_table, shuffled_rows
+from tests.support import assert_same_table, shuffled_bytes, shuffled_rows
 
 N_EVENTS = 20_000
 
@@ -86,3 +86,16 @@ def test_repeated_events_are_not_clustered_twice(spark, all_logs_are_large):
     events, _, cluster = table.replace.call_args.args
     assert cluster and shuffled_rows(events) == 400
     assert sorted(row.line_no for row in events.collect()) == list(range(200))
+
+
+def test_the_search_for_repeats_shuffles_less_than_whole_hashes(logs, all_logs_are_large, monkeypatch):
+    monkeypatch.setattr(cleaning, "hash_filter", build := mock.Mock(wraps=membership.hash_filter))
+    assert cleaning.select_events(logs, ["user_id"]).count() == N_EVENTS
+    whole = logs["only"].selectExpr("xxhash64(line_no) AS hash").repartition(8, "hash")
+    assert shuffled_bytes(build.call_args.args[0]) < 0.9 * shuffled_bytes(whole)
+
+
+def test_events_that_only_share_a_hash_are_all_kept(logs, all_logs_are_large, monkeypatch):
+    monkeypatch.setattr(cleaning, "_LIKENESS", "ts % 7")
+    assert cleaning.select_events(logs, ["user_id"]).count() == N_EVENTS
+    assert cleaning.clean_events(logs).count() == N_EVENTS
